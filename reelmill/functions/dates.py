@@ -42,7 +42,7 @@ def parse_date_text(text: Column, all_days: bool = False, strict: bool = False)
     day = F.coalesce(part(r"^(?:\d{4}.\d\d.|[A-Za-z]+\s)(\d\d?)(?!\d)").try_cast("bigint"), F.lit(1))
     date = F.concat_ws("-", F.regexp_replace(year, "0000", "no year"), month, day).try_cast("date")
     if strict:
-        return fail_where(token.isNotNull() & date.isNull(), "Impossible date", token, date)
+        return fail_where((token != "") & date.isNull(), "Impossible date", token, date)
     return date
 
 

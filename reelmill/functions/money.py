@@ -35,5 +35,5 @@ def parse_money(text: Column, drop_citations: bool = False, strict: bool = False
     scale = F.when(token.rlike("[mM]"), 1e6).when(token.rlike("[bB]"), 1e9).otherwise(1.0)
     amount = number * scale
     if strict:
-        return fail_where(token.isNotNull() & number.isNull(), "Amount with several dots", token, amount)
+        return fail_where((token != "") & number.isNull(), "Amount with several dots", token, amount)
     return amount

@@ -5,6 +5,7 @@ Keys match exactly, in case and spaces, and a key that holds JSON null is presen
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,4 +62,4 @@ def key_presence(
     tests = [has_key(record, key) for key in all_of] + [~has_key(record, key) for key in none_of]
     if any_of:
         tests.append(first_present(record, any_of).isNotNull())
-    return reduce(lambda left, right: left & right, tests, F.lit(True))
+    return reduce(and_, tests, F.lit(True))

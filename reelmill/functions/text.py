@@ -28,8 +28,8 @@ def match_pattern(text: Column, pattern: str, ignore_case: bool = True) -> Colum
 
 
 def first_match(text: Column, pattern: str, ignore_case: bool = False) -> Column:
-    """The leftmost match, or null."""
-    return F.regexp_substr(text, F.lit(java_pattern(pattern, ignore_case)))
+    """The leftmost match, or empty text if there is none."""
+    return F.regexp_extract(text, java_pattern(pattern, ignore_case), 0)
 
 
 def extract_groups(text: Column, pattern: str, ignore_case: bool = False) -> list[Column]:
@@ -46,7 +46,7 @@ def replace_pattern(text: Column, pattern: str, replacement: str = "") -> Column
 
 def extract_id(link: Column, pattern: str = TITLE_ID) -> Column:
     """The leftmost title id in a link, or null. A longer id is cut to the pattern's length."""
-    return first_match(link, pattern)
+    return F.nullif(first_match(link, pattern), F.lit(""))
 
 
 def strip_citations(text: Column) -> Column:

@@ -8,19 +8,16 @@ needs only logarithmically many passes, over ever smaller tables.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.skew import HotKeys, hot_keys, join_skewed, may_be_hot
-from reelmill.workspace import materialize, materialize_measured
+from reelmill.operators.skew import HotKeys, join_skewed, materialize_counts
+from reelmill.workspace import materialize
 
 
 def _choose_parents(edges: DataFrame, seed: int) -> tuple[DataFrame, HotKeys]:
     """Each node's ``parent``, and the nodes with so many edges that joins on them need salting."""
     ends = [F.struct(F.hash(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in "ab"]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    parents, measured = materialize_measured(
-        offers.groupBy("node").agg(F.min("offer")["node"].alias("parent"), F.count("*").alias("degree")),
-        degree=F.max("degree"),
-    )
-    hubs = hot_keys(parents, ["node"], weight="degree") if may_be_hot(measured["degree"]) else []
+    chosen = offers.groupBy("node").agg(F.min("offer")["node"].alias("parent"), F.count("*").alias("degree"))
+    parents, hubs = materialize_counts(chosen, ["node"], "degree")
     return parents.drop("degree"), hubs
 
 

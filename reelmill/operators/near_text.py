@@ -30,5 +30,6 @@ def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     (left_name,), (right_name,) = left.columns, right.columns
     left_keys = _masked_keys(left.dropna().distinct(), left_name, [-1, 0, 1])
     right_keys = _masked_keys(right.dropna().distinct(), right_name, [0])
-    candidates = left_keys.join(right_keys, "_key").select(left_name, right_name).distinct()
+    # Spark's size estimates ignore how many keys a text yields, so it must not choose a broadcast.
+    candidates = left_keys.join(right_keys.hint("merge"), "_key").select(left_name, right_name).distinct()
     return candidates.withColumn("edits", F.levenshtein(left_name, right_name, 1)).where(F.col("edits") >= 0)

@@ -26,7 +26,7 @@ def _each_neighbour_once(memberships: Memberships) -> DataFrame:
     return corrections.union(given)
 
 
-def pagerank(memberships: Memberships, damping: float = 0.85, error: float = 0.005) -> DataFrame:
+def pagerank(memberships: Memberships, damping: float = 0.85, error: float = 0.009) -> DataFrame:
     """``n_neighbours`` and the PageRank ``score``, averaging 1, of every item that has a neighbour.
 
     Each score is within the relative ``error`` of the exact one. The system's inverse has no negative

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.dedup import top_per_key
-from reelmill.operators.skew import HotKeys, hot_keys, join_skewed, may_be_hot
-from reelmill.workspace import materialize, materialize_measured
+from reelmill.operators.skew import HotKeys, join_skewed, materialize_counts
+from reelmill.workspace import materialize
 
 # Up to this size, pairing a group's members is cheaper than looking them up afterwards.
 LARGE_GROUP = 512
@@ -44,15 +44,17 @@ def _pair_up_in_tiles(members: DataFrame, hot_groups: HotKeys) -> DataFrame:
     tiled = join_skewed(members, widths, ["group"], spread_by=["item"], hot=hot_groups)
     own = F.pmod(F.hash("item"), F.col("width"))
     every = F.explode(F.sequence(F.lit(0), F.col("width") - 1))
+    tile = ["group", "row", "column"]
+    # A tile is small going in and large coming out, so Spark must not merge their partitions by size.
+    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return _pair_up(
-        tiled.select("*", own.alias("row"), every.alias("column")),
-        tiled.select("*", every.alias("row"), own.alias("column")),
-        ["group", "row", "column"],
+        tiled.select("*", own.alias("row"), every.alias("column")).repartition(n_tasks, *tile),
+        tiled.select("*", every.alias("row"), own.alias("column")).hint("merge"),
+        tile,
     )
 
 
-def _count_around_large_groups(members: DataFrame, large: DataFrame, min_shared: int) -> DataFrame:
-    hot_groups = hot_keys(large, ["group"], weight="size")
+def _count_around_large_groups(members: DataFrame, large: DataFrame, hot_groups: HotKeys, min_shared: int) -> DataFrame:
     in_small = join_skewed(members, large, ["group"], "left_anti", spread_by=["item"], hot=hot_groups)
     in_large = materialize(join_skewed(members, large, ["group"], spread_by=["item"], hot=hot_groups))
     sat_out = materialize(top_per_key(in_large, ["item"], [F.desc("size"), "group"], min_shared - 1))
@@ -80,19 +82,18 @@ def overlapping_pairs(members: DataFrame, min_shared: int, mark: str | None = No
     """
     members = members.select("item", "group", (F.col(mark) if mark else F.lit(False)).alias("mark"))
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    large, measured = materialize_measured(sizes.where(F.col("size") > LARGE_GROUP), n=F.count("*"))
-    if measured["n"]:
-        counted = _count_around_large_groups(members, large, min_shared)
-    else:
+    large, hot_groups = materialize_counts(sizes.where(F.col("size") > LARGE_GROUP), ["group"], "size")
+    if large.isEmpty():
         counted = _add_up(_pair_up(members, members, ["group"]))
+    else:
+        counted = _count_around_large_groups(members, large, hot_groups, min_shared)
     pairs = counted.where(F.col("n_shared") >= min_shared)
     return pairs if mark else pairs.drop("least", "greatest")
 
 
 def with_group_counts(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``n_groups_a`` and ``n_groups_b``, the number of groups that each item of a pair is in."""
-    counts, measured = materialize_measured(members.groupBy("item").count(), largest=F.max("count"))
-    hot = hot_keys(counts, ["item"], weight="count") if may_be_hot(measured["largest"]) else []
+    counts, hot = materialize_counts(members.groupBy("item").count(), ["item"], "count")
     for end, other in ("ab", "ba"):
         lookup = counts.toDF(f"item_{end}", f"n_groups_{end}")
         pairs = join_skewed(pairs, lookup, [f"item_{end}"], spread_by=[f"item_{other}"], hot=hot)

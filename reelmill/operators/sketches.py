@@ -81,7 +81,8 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     partial = values.groupBy(_merge_group()).agg(
         F.expr(f"approx_top_k_accumulate(value, {capacity})").alias("sketch"), F.count("*").alias("n")
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for an empty input, from which no sketch could be read.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {capacity})").alias("sketch"), F.sum("n").alias("n_total")
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")

@@ -6,29 +6,41 @@ side that was just aggregated or deduplicated by the join key does not, so its h
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.workspace import materialize_measured
+
 # A key is hot from this many rows. Any key beyond the thousand heaviest holds under a thousandth of
 # the table, which is also about what one salt of a key with a third of the table holds.
-HOT_ROWS = 10_000
+HOT_ROWS = 5_000
 MAX_HOT_KEYS = 1_000
 SALTS = 256
 
 HotKeys = list[int]
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotKeys:
-    """Hashes of the heaviest keys. ``weight`` names a count column if rows are already aggregated."""
-    size = F.sum(weight) if weight else F.count("*")
+def _fits_one_task(rows: DataFrame) -> bool:
+    """Whether Spark reckons the rows small enough to broadcast, in which case no key of them can hurt."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def _heaviest(rows: DataFrame, keys: Sequence[str], size: Column) -> HotKeys:
     sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).agg(size.alias("size"))
     heaviest = sizes.where(F.col("size") >= HOT_ROWS).orderBy(F.desc("size"), "key").limit(MAX_HOT_KEYS)
     return [row.key for row in heaviest.collect()]
 
 
-def may_be_hot(largest: int | None) -> bool:
-    """Whether a table whose largest key has this many rows is worth searching for hot keys."""
-    return (largest or 0) >= HOT_ROWS
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Hashes of a table's heaviest keys, from one pass over the key columns."""
+    return [] if _fits_one_task(rows) else _heaviest(rows, keys, F.count("*"))
+
+
+def materialize_counts(counts: DataFrame, keys: Sequence[str], count: str) -> tuple[DataFrame, HotKeys]:
+    """Materialize a per-key aggregate, and read the hot keys of its input from its ``count`` column."""
+    counts, measured = materialize_measured(counts, largest=F.max(count))
+    return counts, _heaviest(counts, keys, F.sum(count)) if (measured["largest"] or 0) >= HOT_ROWS else []
 
 
 def join_skewed(

@@ -1,5 +1,7 @@
 """From raw catalog text to typed rows. Every input row is either accepted or rejected with a reason."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +25,14 @@ REQUIRED_COLUMNS = ("budget",)
 FLAG_VALUES = ("True", "False")
 
 
-def _converted(name: str, strict: bool = False) -> Column:
+def _converted(name: str, strict: bool) -> Column:
     if strict:
         return cast_strict(blank_to_null(F.col(name)), COLUMN_TYPES[name], name in REQUIRED_COLUMNS)
     return cast_lenient(F.col(name), COLUMN_TYPES[name])
 
 
-def _is_bad(name: str, strict: bool = False) -> Column:
+@cache
+def _is_bad(name: str, strict: bool) -> Column:
     failed = _converted(name, strict).isNull()
     return failed if name in REQUIRED_COLUMNS else ~is_blank(F.col(name)) & failed
 
@@ -41,18 +44,21 @@ def has_bad_value(strict: bool = False) -> Column:
 
 def bad_columns() -> Column:
     """The names of a raw row's typed fields that fail to convert."""
-    return F.array_compact(F.array(*(F.when(_is_bad(name), name) for name in COLUMN_TYPES)))
+    return F.array_compact(F.array(*(F.when(_is_bad(name, False), name) for name in COLUMN_TYPES)))
 
 
 def is_accepted(strict: bool = False) -> Column:
-    return F.when(F.col("adult") == "False", ~has_bad_value(strict)).otherwise(False)
+    """Whether a raw row is marked as not adult and all of its fields convert."""
+    not_adult = F.col("adult").eqNullSafe("False")
+    # The first test reaches a Parquet scan. The second keeps a strict check away from all other rows.
+    return not_adult & F.when(not_adult, ~has_bad_value(strict))
 
 
-def with_types(checked: DataFrame) -> DataFrame:
-    """Type raw rows that are known to convert. Empty text becomes null and other columns pass through."""
-    texts = [name for name in CATALOG_COLUMNS if name not in COLUMN_TYPES]
-    return checked.withColumns(
-        {name: blank_to_null(F.col(name)) for name in texts}
+@cache
+def typed_columns() -> dict[str, Column]:
+    """The typed fields of a raw row that is known to convert. Empty text becomes null."""
+    return (
+        {name: blank_to_null(F.col(name)) for name in CATALOG_COLUMNS if name not in COLUMN_TYPES}
         | {name: text_to_boolean(F.col(name)) for name in ("adult", "video")}
         | {name: F.col(name).try_cast(data_type) for name, data_type in COLUMN_TYPES.items()}
     )
@@ -63,7 +69,7 @@ def accepted_rows(raw: DataFrame, strict: bool = False) -> DataFrame:
 
     If ``strict``, such a row that does not convert stops the job, whichever columns are read.
     """
-    return with_types(raw.where(is_accepted(strict))).drop("adult")
+    return raw.where(is_accepted(strict)).withColumns(typed_columns()).drop("adult")
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from reelmill.functions.text import is_blank
 from reelmill.operators.dedup import dedup_keep_first
 from reelmill.operators.filters import outside_domain
 from reelmill.operators.ordering import with_position
-from reelmill.plans.catalog.cleaning import FLAG_VALUES, has_bad_value, with_types
+from reelmill.plans.catalog.cleaning import FLAG_VALUES, has_bad_value, typed_columns
 from reelmill.sinks.merged_table import MergedTable
 from reelmill.sources.csv_files import parse_csv_records
 from reelmill.sources.tables import CATALOG_COLUMNS
@@ -35,7 +35,7 @@ def unusable_records(checked: DataFrame) -> DataFrame:
 
 def feed_entries(checked: DataFrame) -> DataFrame:
     """The usable records, typed, as entries that are ordered by ``updated_at`` and ``line_no``."""
-    typed = with_types(checked.where(F.col("reason").isNull()))
+    typed = checked.where(F.col("reason").isNull()).withColumns(typed_columns())
     return typed.select(*FILM_COLUMNS, "adult", F.col("exported_at").alias("updated_at"), "line_no")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.text import TITLE_ID
 from reelmill.operators.columns import one_row_each
 from reelmill.operators.components import connected_components
-from reelmill.operators.skew import hot_keys, join_skewed
+from reelmill.operators.skew import join_skewed, materialize_counts
 from reelmill.sources.tables import CATALOG_COLUMNS
 from reelmill.workspace import materialize
 
@@ -24,8 +24,8 @@ def duplicate_keys(raw: DataFrame) -> DataFrame:
     cases = {name: {"key_value": F.col(name)} for name in KEY_COLUMNS}
     keyed = raw.select("*", one_row_each("key_column", cases)).where(F.col("key_value") != "")
     counts = keyed.groupBy(*key).agg(F.count("*").alias("n_rows"), F.min("row_no").alias("first_row_no"))
-    repeated = materialize(counts.where(F.col("n_rows") > 1))
-    rows = join_skewed(keyed, repeated, key, spread_by=["row_no"], hot=hot_keys(repeated, key, "n_rows"))
+    repeated, hot = materialize_counts(counts.where(F.col("n_rows") > 1), key, "n_rows")
+    rows = join_skewed(keyed, repeated, key, spread_by=["row_no"], hot=hot)
 
     def differs(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.plans.catalog import cleaning, deliveries, duplicates, lists
+from reelmill.operators.columns import drop_sparse_columns
+from reelmill.plans.catalog import cleaning, deliveries, duplicates, lists, repair
 from reelmill.plans.data import FilmData
 from reelmill.workspace import save, scratch_path
 
@@ -22,6 +23,21 @@ def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select("row_no", "reason", "bad_columns", "adult", "id", "title")
 
 
+def rejoin_broken_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog records that a line break in the overview cut in two, put together again and typed."""
+    return cleaning.accepted_rows(repair.rejoined_rows(FilmData(spark, data_dir).raw("film_catalog")))
+
+
+def dense_catalog_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed catalog without the columns that are at least 90% null."""
+    return drop_sparse_columns(FilmData(spark, data_dir).catalog, keep=["row_no"])
+
+
+def catalog_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered catalog records that cannot be applied, with their raw text and the reason."""
+    return deliveries.unusable_records(deliveries.check_feed(FilmData(spark, data_dir).raw("catalog_feed")))
+
+
 def catalog_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated catalog keys, which multiply rows in the merge, and whether their rows conflict."""
     return duplicates.duplicate_keys(FilmData(spark, data_dir).raw("film_catalog"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.dedup import top_per_key
 from reelmill.operators.ordering import with_position
-from reelmill.operators.skew import hot_keys, join_skewed
+from reelmill.operators.skew import join_skewed, materialize_counts
 from reelmill.plans.ratings.similarity import FAN_RATING, nearest_films
 from reelmill.workspace import materialize
 
@@ -31,8 +31,7 @@ def recommend(train: DataFrame, users: DataFrame, n: int = 10) -> DataFrame:
     therefore among the similar films and the top of the chart, and no other needs to be scored.
     """
     counts = train.groupBy("movie_id").agg(F.count("*").alias("n_ratings"))
-    chart = materialize(with_position(counts, [F.desc("n_ratings"), "movie_id"]))
-    hot = hot_keys(chart, ["movie_id"], weight="n_ratings")
+    chart, hot = materialize_counts(with_position(counts, [F.desc("n_ratings"), "movie_id"]), ["movie_id"], "n_ratings")
 
     popularity = chart.select(F.col("movie_id").alias("other_id"), "n_ratings")
     similar = join_skewed(nearest_films(train), popularity, ["other_id"], spread_by=["movie_id"], hot=hot)

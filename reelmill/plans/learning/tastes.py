@@ -5,9 +5,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.ordering import with_running_total
-from reelmill.operators.skew import hot_keys, join_skewed, may_be_hot
+from reelmill.operators.skew import join_skewed, materialize_counts
 from reelmill.plans.ratings.validity import RATING_SCALE
-from reelmill.workspace import materialize, materialize_measured
+from reelmill.workspace import materialize
 
 # Offsets are pulled towards 0 as if by this many ratings.
 SHRINKAGE = 3.0
@@ -30,8 +30,7 @@ class _Side:
             F.ceil(n / RATINGS_PER_STAND_IN).alias("_stand_ins"),
         )
         numbered = with_running_total(offsets, [key], F.col("_stand_ins"), "_first")
-        self._table, measured = materialize_measured(numbered, largest=F.max("_n"))
-        self._hot = hot_keys(self._table, [key], weight="_n") if may_be_hot(measured["largest"]) else []
+        self._table, self._hot = materialize_counts(numbered, [key], "_n")
 
     def describe(self, pairs: DataFrame) -> DataFrame:
         """Add the offset and the number, which are 0 and -1 for a key that training never saw."""

@@ -7,7 +7,7 @@ from reelmill.functions.text import is_blank
 from reelmill.operators.columns import one_row_each
 from reelmill.operators.distributions import compare_sources
 from reelmill.operators.filters import drop_rows_where, holds, mismatch
-from reelmill.operators.profiling import count_rows
+from reelmill.operators.profiling import count_rows, summarize
 from reelmill.plans.catalog.cleaning import is_accepted
 from reelmill.plans.movies.reconcile import FIGURES, OLD_BEFORE, RECENT_AFTER, is_suspect, movie_column
 from reelmill.plans.wiki.cleaning import is_film, is_linked, title_id
@@ -51,6 +51,26 @@ def agreement_density(pairs: DataFrame) -> DataFrame:
     return compare_sources(pairs, measures).withColumnsRenamed({"x_bin": "wiki_bin", "y_bin": "catalog_bin"})
 
 
+def parser_accuracy(pairs: DataFrame, close_share: float = 0.05, close_days: int = 31) -> DataFrame:
+    """Per measure, how often the value parsed from the wiki's text equals, or is close to, the catalog's."""
+    gaps = {
+        name: (F.try_divide(F.abs(F.nullifzero(wiki) - F.col(catalog)), F.abs(F.col(catalog) * 1.0)), close_share)
+        for name, (catalog, wiki) in FIGURES.items()
+    }
+    gaps["release_date"] = (F.abs(F.datediff("release_date_wiki", "release_date_kaggle")), close_days)
+    cases = {
+        name: {
+            "n_pairs": F.count("*"),
+            "n_compared": F.count(gap),
+            # "$4.1 million" is a product of two floats, and may miss 4100000 by a rounding error.
+            "n_equal": F.count_if(gap < 1e-12),
+            "n_close": F.count_if(gap <= close),
+        }
+        for name, (gap, close) in gaps.items()
+    }
+    return summarize(drop_rows_where(pairs, is_suspect()), "measure", cases)
+
+
 def figure_origins(pairs: DataFrame) -> DataFrame:
     """For each movie and figure: both sources' values, the final one, and which source supplied it."""
     cases = {

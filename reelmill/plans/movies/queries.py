@@ -82,6 +82,11 @@ def compare_sources_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.agreement_density(FilmData(spark, data_dir).pairs)
 
 
+def parser_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the money, dates and durations parsed from free text agree with the catalog's known values."""
+    return audits.parser_accuracy(FilmData(spark, data_dir).pairs)
+
+
 def backfill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source that supplied each movie's runtime, budget and revenue."""
     return audits.figure_origins(FilmData(spark, data_dir).pairs)

@@ -16,7 +16,7 @@ from reelmill.functions.text import fold_name
 from reelmill.operators.dedup import dedup_keep_first
 from reelmill.operators.intervals import merge_intervals
 from reelmill.operators.near_text import one_edit_pairs
-from reelmill.operators.skew import hot_keys, join_skewed
+from reelmill.operators.skew import hot_keys, join_skewed, materialize_counts
 from reelmill.workspace import materialize
 
 # One edit turns a short name into a different name too easily.
@@ -36,12 +36,12 @@ def _collaborations(credits: DataFrame) -> DataFrame:
 
 def _misspellings(credits: DataFrame, collaborations: DataFrame) -> DataFrame:
     """Each misspelt ``spelling`` and the ``name_key`` that it stands for."""
-    counts = materialize(credits.groupBy("spelling").agg(F.count("*").alias("n")))
+    counts, hot = materialize_counts(credits.groupBy("spelling").agg(F.count("*").alias("n")), ["spelling"], "n")
     long_names = counts.where(F.length("spelling") >= MIN_LENGTH_FOR_EDITS).select("spelling")
     near = one_edit_pairs(long_names, long_names.toDF("name_key"))
     counted = near.join(counts, "spelling").join(counts.toDF("name_key", "n_usual"), "name_key")
     candidates = materialize(counted.where(F.col("n") < F.col("n_usual")))
-    pair, hot = ["spelling", "name_key"], hot_keys(counts, ["spelling"], weight="n")
+    pair = ["spelling", "name_key"]
 
     def both_have(facts: DataFrame, *columns: str) -> DataFrame:
         facts = facts.select("spelling", *columns)

@@ -47,10 +47,10 @@ def by_film_age(films: DataFrame, valid: DataFrame) -> DataFrame:
     )
 
 
-def _one_off_raters(visits: DataFrame) -> DataFrame:
+def _one_off_raters(valid: DataFrame) -> DataFrame:
     """Per movie and day, the raters who never rated another movie. A user's set holds calendar days."""
-    users = visits.groupBy("user_id").agg(
-        F.min("movie_id").alias("movie_id"), F.max("movie_id").alias("last"), F.collect_set("day").alias("days")
+    users = valid.groupBy("user_id").agg(
+        F.min("movie_id").alias("movie_id"), F.max("movie_id").alias("last"), F.collect_set(rated_day()).alias("days")
     )
     lone = users.where(F.col("movie_id") == F.col("last")).select("movie_id", F.explode("days").alias("day"))
     return lone.groupBy("movie_id", "day").agg(F.count("*").alias("n_one_off"))
@@ -58,15 +58,14 @@ def _one_off_raters(visits: DataFrame) -> DataFrame:
 
 def bursts(valid: DataFrame, min_users: int = 10, factor: int = 5, days_before: int = 28) -> DataFrame:
     """The days on which a movie had many raters, and ``factor`` times its recent daily average."""
-    visits = valid.distinct().withColumn("day", rated_day())
-    days = visits.groupBy("movie_id", "day").agg(
+    days = valid.distinct().groupBy("movie_id", rated_day().alias("day")).agg(
         F.count_distinct("user_id").alias("n_users"), F.avg("rating").alias("mean_rating")
     )
     recent = Window.partitionBy("movie_id").orderBy(F.unix_date("day")).rangeBetween(-days_before, -1)
     compared = days.withColumn("n_before", F.coalesce(F.sum("n_users").over(recent), F.lit(0)))
     n_users = F.col("n_users")
     flagged = compared.where((n_users >= min_users) & (days_before * n_users >= factor * F.col("n_before")))
-    return flagged.join(_one_off_raters(visits), ["movie_id", "day"], "left").select(
+    return flagged.join(_one_off_raters(valid), ["movie_id", "day"], "left").select(
         "movie_id", "day", "n_users", "n_before", "mean_rating", F.coalesce("n_one_off", F.lit(0)).alias("n_one_off")
     )
 

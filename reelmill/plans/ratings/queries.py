@@ -8,7 +8,7 @@ from reelmill.operators.reshape import crosstab_cells, pivot_counts
 from reelmill.plans.data import FilmData
 from reelmill.plans.ratings import activity, links, scores, validity
 from reelmill.plans.ratings.counts import RatingCountsTable
-from reelmill.plans.ratings.feed import good_ratings, parse_rating_lines
+from reelmill.plans.ratings.feed import file_report, good_ratings, parse_rating_lines
 from reelmill.plans.ratings.similarity import nearest_films
 from reelmill.plans.ratings.storage import CurrentRatingsTable, MonthlyExport
 from reelmill.workspace import save, scratch_path
@@ -20,11 +20,21 @@ def validate_ratings(spark: SparkSession, data_dir: str, output_dir: str | None
     return validity.fault_report(validity.split_by_validity(ratings, output_dir or scratch_path(spark, "checked")))
 
 
-def pivot_rating_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The cells of a cross-tab of movies by whatever ratings occur, whose wide form is saved in ``output_dir``."""
+def rating_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per movie and one column of counts per rating value that occurs, on the scale or not."""
     ratings = FilmData(spark, data_dir).raw("ratings").where(is_finite(F.col("rating")))
-    crosstab = pivot_counts(ratings, "movie_id", "rating", "user_id")
-    return crosstab_cells(save(crosstab, output_dir or scratch_path(spark, "crosstab")), "movie_id")
+    return pivot_counts(ratings, "movie_id", "rating", "user_id")
+
+
+def pivot_rating_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One row per cell of the rating cross-tab, whose wide form is saved in ``output_dir``."""
+    crosstab = save(rating_crosstab(spark, data_dir), output_dir or scratch_path(spark, "crosstab"))
+    return crosstab_cells(crosstab, "movie_id")
+
+
+def rating_feed_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each delivered rating file, how many of its lines are usable and what period they cover."""
+    return file_report(parse_rating_lines(FilmData(spark, data_dir).raw("rating_feed")))
 
 
 def merge_rating_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,10 +1,13 @@
 """Stored forms of the rating log: by month, and as each user's current rating of each film."""
 
-from pyspark.sql import DataFrame, SparkSession
+import calendar
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill import files
-from reelmill.functions.casts import epoch_to_timestamp
+from reelmill.functions.casts import SECONDS_PER_DAY, epoch_to_date, epoch_to_timestamp
+from reelmill.operators.filters import holds
 from reelmill.plans.ratings.validity import has_plausible_time, valid_ratings
 from reelmill.sinks.folders import replace_partitions
 from reelmill.sinks.merged_table import MergedTable
@@ -13,6 +16,16 @@ from reelmill.sources.tables import RATING_COLUMNS, SCHEMAS
 UNKNOWN_MONTH = "unknown"
 
 
+def _in_month(month: str) -> Column:
+    """Whether a rating belongs to a month's folder, as a range that a scan can use to skip other months."""
+    if month == UNKNOWN_MONTH:
+        return ~holds(has_plausible_time())
+    year, number = map(int, month.split("-"))
+    first = calendar.timegm((year, number, 1, 0, 0, 0))
+    last = first + calendar.monthrange(year, number)[1] * SECONDS_PER_DAY - 1
+    return has_plausible_time() & F.col("rated_epoch").between(first, last)
+
+
 class MonthlyExport:
     """Ratings with a real timestamp, in one folder per UTC month and one for implausible times."""
 
@@ -22,10 +35,11 @@ class MonthlyExport:
 
     def write(self, ratings: DataFrame, month: str | None = None) -> None:
         """Replace the folders of all months that the ratings cover, or of one ``yyyy-MM`` only."""
-        timed = ratings.withColumn("rated_at", F.when(has_plausible_time(), epoch_to_timestamp(F.col("rated_epoch"))))
-        label = F.coalesce(F.col("rated_at").cast("date").cast("string").substr(1, 7), F.lit(UNKNOWN_MONTH))
-        rows = timed.withColumn("month", label)
-        replace_partitions(rows.where(F.col("month") == month) if month else rows, self.path, "month")
+        epoch = F.when(has_plausible_time(), F.col("rated_epoch"))
+        label = F.coalesce(epoch_to_date(epoch).cast("string").substr(1, 7), F.lit(UNKNOWN_MONTH))
+        chosen = ratings.where(_in_month(month)) if month else ratings
+        rows = chosen.withColumns({"rated_at": epoch_to_timestamp(epoch), "month": label})
+        replace_partitions(rows, self.path, "month")
 
     def months(self) -> list[str]:
         """The dated months that have a folder, in order."""

@@ -1,5 +1,8 @@
 """Which rows of the rating log can be trusted, and which of a user's ratings counts."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +29,13 @@ def _rules() -> dict[str, Column]:
     }
 
 
+def is_valid() -> Column:
+    """Whether a row has no fault. The conditions are plain enough to reach a Parquet scan."""
+    return reduce(and_, _rules().values())
+
+
 def valid_ratings(ratings: DataFrame) -> DataFrame:
-    """The rows without a fault. The conditions are plain enough to reach a Parquet scan."""
-    for rule in _rules().values():
-        ratings = ratings.where(rule)
-    return ratings
+    return ratings.where(is_valid())
 
 
 def latest_ratings(valid: DataFrame) -> DataFrame:

@@ -29,3 +29,7 @@ def standalone(text: str) -> str:
 def statement(name: str) -> str:
     """The statement in ``<name>.sql``, ready to run over views of the raw tables."""
     return standalone(_texts()[name])
+
+
+def statement_names() -> list[str]:
+    return list(_texts())

@@ -3,6 +3,8 @@
 ``record_no`` gives the order of the scrape and may be of any type that sorts.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,7 +68,9 @@ def parse_field(key: str, text: Column, strict: bool = False, all_days: bool = F
     return parse_money(text, drop_citations=key == "Budget", strict=strict)
 
 
+@cache
 def _unparsed_columns() -> list[Column]:
+    """Built once, as a stream would otherwise spend a thousand calls to the JVM on them in every batch."""
     return aliased(
         {name: as_string(cell(key)) for name, key in fields.STRING_COLUMNS.items()}
         | {name: join_list(cell(key)) for name, key in fields.PARSED_COLUMNS.items()}
@@ -74,9 +78,9 @@ def _unparsed_columns() -> list[Column]:
     )
 
 
-def _parse_columns(films: DataFrame, strict: bool, all_days: bool) -> DataFrame:
-    parsed = fields.PARSED_COLUMNS.items()
-    return films.withColumns({name: parse_field(key, F.col(name), strict, all_days) for name, key in parsed})
+@cache
+def _parsed_columns(strict: bool, all_days: bool) -> dict[str, Column]:
+    return {name: parse_field(key, F.col(name), strict, all_days) for name, key in fields.PARSED_COLUMNS.items()}
 
 
 def clean_records(records: DataFrame, strict: bool = False, all_days: bool = False) -> DataFrame:
@@ -86,7 +90,7 @@ def clean_records(records: DataFrame, strict: bool = False, all_days: bool = Fal
     after it, so that a discarded copy cannot fail a ``strict`` run.
     """
     pages = film_pages(records).select("record_no", "imdb_id", *_unparsed_columns())
-    return _parse_columns(dedup_keep_first(pages, ["imdb_id"], ["record_no"]), strict, all_days)
+    return dedup_keep_first(pages, ["imdb_id"], ["record_no"]).withColumns(_parsed_columns(strict, all_days))
 
 
 def normalize_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -117,4 +121,4 @@ def clean_records_in_full(records: DataFrame, strict: bool = False, all_days: bo
     others = profile.where(F.col("kept") & ~F.col("field").isin("imdb_id", *sources.values()))
     extras = key_columns(others, taken=[*pages.columns, *sources])
     films = pages.select("record_no", "imdb_id", *_unparsed_columns(), *extras)
-    return _parse_columns(films, strict, all_days)
+    return films.withColumns(_parsed_columns(strict, all_days))

@@ -7,10 +7,9 @@ from reelmill.functions.cells import as_list, comparable, has_value
 from reelmill.functions.records import present_keys
 from reelmill.operators.columns import one_row_each
 from reelmill.operators.records import explode_cells
-from reelmill.operators.skew import hot_keys, join_skewed
+from reelmill.operators.skew import join_skewed, materialize_counts
 from reelmill.plans.wiki.cleaning import film_pages
 from reelmill.plans.wiki.fields import ALIASES, spellings
-from reelmill.workspace import materialize
 
 
 def _competing_keys(records: DataFrame) -> DataFrame:
@@ -51,8 +50,7 @@ def conflicting_copies(records: DataFrame) -> DataFrame:
     """
     pages = film_pages(records).where(F.col("imdb_id").isNotNull())
     groups = pages.groupBy("imdb_id").agg(F.count("*").alias("n_pages"), F.min("record_no").alias("first_no"))
-    repeated = materialize(groups.where(F.col("n_pages") > 1))
-    hot = hot_keys(repeated, ["imdb_id"], weight="n_pages")
+    repeated, hot = materialize_counts(groups.where(F.col("n_pages") > 1), ["imdb_id"], "n_pages")
     copies = join_skewed(pages, repeated, ["imdb_id"], spread_by=["record_no"], hot=hot)
     cells = explode_cells(copies, "imdb_id", "n_pages", "first_no", "record_no").where(has_value(F.col("cell")))
     summary = cells.groupBy("imdb_id", "field", "n_pages").agg(

@@ -18,12 +18,16 @@ def select_film_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.count_copies(FilmData(spark, data_dir).records)
 
 
+def clean_wiki_table(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """One typed row per film, with the standard columns and one for every other field that is not sparse."""
+    return cleaning.clean_records_in_full(FilmData(spark, data_dir).records, strict)
+
+
 def clean_wiki_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """One typed row per film. The table saved in ``output_dir`` also has every other dense field."""
-    table = cleaning.clean_records_in_full(FilmData(spark, data_dir).records, strict)
-    saved = save(table, output_dir or scratch_path(spark, "wiki"))
+    """The standard columns of the cleaned wiki table, all of which is saved in ``output_dir``."""
+    saved = save(clean_wiki_table(spark, data_dir, strict), output_dir or scratch_path(spark, "wiki"))
     return saved.select(
         "record_no", "imdb_id", *fields.STRING_COLUMNS, *fields.PARSED_COLUMNS, *fields.LIST_COLUMNS
     )

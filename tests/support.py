@@ -1,11 +1,18 @@
-"""Running statements in DuckDB, and comparing their results with Spark's."""
+"""Building small inputs, running statements in DuckDB, and comparing results."""
 
+import contextlib
+import io
 import math
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelmill.sources.tables import SCHEMAS
 
@@ -63,8 +70,39 @@ def _column_types(table: pa.Table) -> list[tuple[str, str]]:
     ]
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
     """Assert that a result has the columns, types and rows of a DuckDB statement."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert _column_types(actual) == _column_types(expected), f"{_column_types(actual)} != {_column_types(expected)}"
+    expected = run_sql(sql, data_dir)
+    assert _column_types(actual) == _column_types(expected)
     assert_same_rows(rows_of(actual), rows_of(expected))
+
+
+def run_together(run: Callable[[str], DataFrame], names: Iterable[str]) -> dict[str, Future]:
+    """Compute several small queries side by side. A failure is raised when its result is asked for."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda name: run(name).toArrow(), name) for name in names}
+
+
+def selected(request, parameter: str = "name") -> list[str]:
+    """The values of a parameter among the tests of this module that are going to run."""
+    items = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
+    return sorted({item.callspec.params[parameter] for item in items})
+
+
+def apply_to(spark: SparkSession, function: Callable[[Column], Column], values: list, data_type: str = "string") -> list:
+    """The results of a column function for some values."""
+    rows = spark.range(1, numPartitions=1).select(F.explode(F.lit(values).cast(f"array<{data_type}>")).alias("value"))
+    return [row[0] for row in rows.select(function(F.col("value"))).collect()]
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A small table that is held in the JVM, so that no Python worker is started to read it."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
