@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A title id, a footnote marker such as "[12]", and a remark in round brackets.
+# A title id, a footnote marker such as "[12]", and a remark in parentheses.
 TITLE_ID = r"tt\d{7}"
 CITATION = r"\[\d+\]"
 REMARK = r"\([^)]*\)"

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizer, Normalizer, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,8 @@ from reelmill.workspace import materialize, materialize_measured
 
 # Estimates are kept between one dollar and about ten trillion.
 MAX_LOG_REVENUE = 30.0
-WORD_BUCKETS = 2**16
+# The genre model has a weight for this many of the commonest words.
+VOCABULARY_SIZE = 2**17
 
 
 def _revenue_features() -> Column:
@@ -45,7 +46,8 @@ def estimate_revenue(films: DataFrame) -> DataFrame:
         ),
         n_train=F.count_if(is_train),
     )
-    examples = examples.withColumns({"features": array_to_vector("figures"), "label": F.log("revenue") - F.log("budget")})
+    log_return = F.log("revenue") - F.log("budget")
+    examples = examples.withColumns({"features": array_to_vector("figures"), "label": log_return})
     if measured["n_train"]:
         model = LinearRegression(regParam=0.01, solver="normal").fit(examples.where(is_train))
         scored = model.transform(examples)
@@ -56,21 +58,25 @@ def estimate_revenue(films: DataFrame) -> DataFrame:
 
 
 def predict_genres(films: DataFrame) -> DataFrame:
-    """Predict every described film's main genre from the words of its whole overview, by naive Bayes."""
+    """Predict every described film's main genre from the words of its whole overview.
+
+    The model is complement naive Bayes, which copes with genres of very different sizes. Word counts
+    are normalised, so that one very long overview does not outweigh the rest of its genre.
+    """
     described = films.where(F.col("overview").isNotNull()).withColumn("genre", F.get(listed_names("genres"), 0))
-    words = F.regexp_extract_all(F.lower(F.upper("overview")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    examples = materialize(
-        described.select(
-            "id",
-            split_by_release(F.col("genre").isNotNull()).alias("split"),
-            "genre",
-            F.array_distinct(words).alias("words"),
-        )
-    )
+    # Going through upper case first also equates letters such as "ß" and "SS".
+    words = F.split(F.lower(F.upper("overview")), r"[^\p{L}\p{M}\p{N}]+")
+    split = split_by_release(F.col("genre").isNotNull())
+    examples = materialize(described.select("id", split.alias("split"), "genre", words.alias("words")))
     train = examples.where(F.col("split") == "train")
     if train.isEmpty():
         return examples.drop("words").withColumn("predicted", F.lit(None).cast("string"))
     genres = StringIndexer(inputCol="genre", outputCol="label").fit(train)
-    stages = [HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS), NaiveBayes(smoothing=0.1)]
+    stages = [
+        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
+        Normalizer(inputCol="counts", outputCol="features"),
+        NaiveBayes(modelType="complement", smoothing=0.1),
+    ]
     scored = Pipeline(stages=stages).fit(genres.transform(train)).transform(examples)
-    return scored.select("id", "split", "genre", F.lit(genres.labels)[F.col("prediction").cast("int")].alias("predicted"))
+    predicted = F.lit(genres.labels)[F.col("prediction").cast("int")]
+    return scored.select("id", "split", "genre", predicted.alias("predicted"))

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.plans.ratings.counts import COUNT_COLUMNS, counts_by_value
@@ -10,7 +10,7 @@ from reelmill.plans.ratings.validity import RATING_SCALE
 from reelmill.workspace import materialize
 
 
-def _squared_distance(centre):
+def _squared_distance(centre: Column) -> Column:
     return F.aggregate(F.zip_with("shape", centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
 
 
@@ -36,7 +36,8 @@ def cluster_shapes(valid: DataFrame, k: int = 5, min_ratings: int = 20, seed: in
     """
     counts = counts_by_value(valid).fillna(0).withColumn("n_ratings", sum(map(F.col, COUNT_COLUMNS)))
     shape = F.array(*(F.col(name) / F.col("n_ratings") for name in COUNT_COLUMNS))
-    shapes = materialize(counts.where(F.col("n_ratings") >= min_ratings).select("movie_id", "n_ratings", shape.alias("shape")))
+    well_rated = counts.where(F.col("n_ratings") >= min_ratings)
+    shapes = materialize(well_rated.select("movie_id", "n_ratings", shape.alias("shape")))
     if shapes.isEmpty():
         return shapes.drop("shape").withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 

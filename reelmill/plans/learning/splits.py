@@ -1,4 +1,4 @@
-"""What the models may learn from, and what is held back to judge them."""
+"""What the models may learn from, and what is held back to test them."""
 
 from typing import NamedTuple
 

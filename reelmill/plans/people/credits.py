@@ -12,7 +12,8 @@ ROLES = ("director", "producers", "writers", "starring", "cinematography", "edit
 def list_credits(wiki: DataFrame, roles: tuple[str, ...] = ROLES) -> DataFrame:
     """One row per film, ``role`` and tidied ``person``, with their billing ``position`` and the film's date."""
     films = wiki.where(F.col("imdb_id").isNotNull())
-    lists = films.select("imdb_id", "release_date", one_row_each("role", {role: {"names": F.col(role)} for role in roles}))
+    cases = {role: {"names": F.col(role)} for role in roles}
+    lists = films.select("imdb_id", "release_date", one_row_each("role", cases))
     items = lists.select("imdb_id", "release_date", "role", F.posexplode("names").alias("index", "name"))
     people = compute_once(items, person=tidy_name(F.col("name"))).where(F.col("person") != "")
     return people.groupBy("imdb_id", "role", "person").agg(

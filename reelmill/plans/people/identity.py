@@ -51,10 +51,10 @@ def _misspellings(credits: DataFrame, collaborations: DataFrame) -> DataFrame:
 
     with_others = collaborations.where(F.col("spelling") != F.col("lead"))
     acquainted = both_have(with_others, "lead").withColumn("acquainted", F.lit(True))
-    judged = candidates.join(both_have(credits, "imdb_id", "role"), pair, "left_anti").join(acquainted, pair, "left")
+    apart = candidates.join(both_have(credits, "imdb_id", "role"), pair, "left_anti").join(acquainted, pair, "left")
     is_stray = (F.col("n") <= STRAY_CREDITS) & (F.col("n_usual") >= STRAY_RATIO * F.col("n"))
     preference = [F.desc_nulls_last("acquainted"), F.desc("n_usual"), "name_key"]
-    best = dedup_keep_first(judged.where(F.col("acquainted") | is_stray), ["spelling"], preference)
+    best = dedup_keep_first(apart.where(F.col("acquainted") | is_stray), ["spelling"], preference)
     best = materialize(best.select(*pair))
     # Following one misspelling to the next would chain distinct names together.
     return best.join(best.select(F.col("spelling").alias("name_key")), "name_key", "left_anti")

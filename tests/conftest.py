@@ -27,7 +27,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    """Tables that are large enough to judge the models by."""
+    """Tables that are large enough to measure the models on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

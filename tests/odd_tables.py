@@ -225,7 +225,8 @@ def _rating_feed() -> list[tuple]:
     late = NOON + 700 * DAY
     good = [f"1,1,0.5,{late}", f"1,1,0.5,{late}", f" 77 , +2 , 4 , {late} ", "99,2,5.0,5", f"99,2,3.0,{NOON + 5000}"]
     gappy = [",,,", "NA,N/A,NaN,null", f"1,1,.5e1,{late}000", "1,1,7,-62135596801", "1,1,1.,253402300799"]
-    bad = ["1,1,3", "1,1,3,5,9", "four,1,3,9", "1.0,1,3,9", '"1",1,3,9', "1,1,1e999,9", f"{2**63},1,3,9", " ", "\t1,1,3,9"]
+    bad = [" ", "1,1,3", "1,1,3,5,9", "1,1,1e999,9"]
+    bad += [f"{user},1,3,9" for user in ("four", "1.0", '"1"', "\t1", 2**63)]
     return [
         *((1, line) for line in [RATINGS_HEADER, *good, ""]),
         *((2, line) for line in [RATINGS_HEADER, *gappy, good[0]]),

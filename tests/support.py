@@ -89,7 +89,9 @@ def selected(request, parameter: str = "name") -> list[str]:
     return sorted({item.callspec.params[parameter] for item in items})
 
 
-def apply_to(spark: SparkSession, function: Callable[[Column], Column], values: list, data_type: str = "string") -> list:
+def apply_to(
+    spark: SparkSession, function: Callable[[Column], Column], values: list, data_type: str = "string"
+) -> list:
     """The results of a column function for some values."""
     rows = spark.range(1, numPartitions=1).select(F.explode(F.lit(values).cast(f"array<{data_type}>")).alias("value"))
     return [row[0] for row in rows.select(function(F.col("value"))).collect()]

@@ -66,7 +66,9 @@ def test_overlap_join_finds_every_pair(spark, min_shared):
     for number, group in enumerate(groups):
         for pair in combinations(sorted(group), 2):
             shared[pair].append(10 * number)
-    expected = [(*pair, len(years), min(years), max(years)) for pair, years in shared.items() if len(years) >= min_shared]
+    expected = [
+        (*pair, len(years), min(years), max(years)) for pair, years in shared.items() if len(years) >= min_shared
+    ]
     assert_same_rows(overlapping_pairs(members_of(spark, groups), min_shared, mark="year").collect(), expected)
 
 

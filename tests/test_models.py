@@ -84,7 +84,8 @@ def test_recommendations_are_personal_and_find_held_out_films(result, split):
 def test_a_fan_is_recommended_what_similar_fans_like(spark):
     circle = [(user, film, 5.0) for user in range(4) for film in (1, 2)]
     crowd = [(user, 3, 3.0) for user in range(10, 16)]
-    train = frame(spark, [*circle, *crowd, (50, 1, 5.0), (51, 1, 1.0)], "user_id bigint, movie_id bigint, rating double")
+    newcomers = [(50, 1, 5.0), (51, 1, 1.0)]
+    train = frame(spark, circle + crowd + newcomers, "user_id bigint, movie_id bigint, rating double")
     found = recommend(train, frame(spark, [(50, 1), (51, 1)], "user_id bigint, n_train bigint"))
     assert sorted(row[:3] for row in found.collect()) == [(50, 1, 2), (50, 2, 3), (51, 1, 3), (51, 2, 2)]
 

@@ -109,7 +109,7 @@ def test_the_wide_table_holds_every_value(spark, data_dir):
     keys = [field.metadata["comment"] for field in table.schema[1:]]
 
     def values(record: dict) -> dict:
-        return {key: value if isinstance(value, list) else [value] for key, value in record.items() if value is not None}
+        return {key: cell if isinstance(cell, list) else [cell] for key, cell in record.items() if cell is not None}
 
     found = {row[0]: values(dict(zip(keys, row[1:]))) for row in table.collect()}
     given = {number: json.loads(text) for number, text in rows_of(run_sql("FROM wiki_records", data_dir))}

@@ -8,7 +8,7 @@ from reelmill.operators.sketches import approx_cardinality, frequent_values
 from reelmill.plans.profiling import queries as profiling
 from reelmill.plans.ratings.queries import approx_genre_audience
 from reelmill.plans.statements import standalone, statement
-from tests.support import rows_of, run_sql
+from tests.support import frame, rows_of, run_sql
 
 MEASURED_VALUES = standalone("""
 -- uses: clean_catalog
@@ -39,12 +39,13 @@ def assert_counts_are_close(estimated: list[tuple], exact: list[tuple]) -> None:
 
 
 def test_column_cardinality(spark, folder):
-    exact = run_sql(statement("column_statistics"), folder).select(["table_name", "column_name", "n_values", "n_distinct"])
+    statistics = run_sql(statement("column_statistics"), folder)
+    exact = statistics.select(["table_name", "column_name", "n_values", "n_distinct"])
     assert_counts_are_close(profiling.approx_column_cardinality(spark, folder).collect(), rows_of(exact))
 
 
 def test_empty_text_and_nan_are_values(spark):
-    rows = spark.range(4).select(F.lit("").alias("a"), F.lit(float("nan")).alias("b"), F.lit(None).cast("int").alias("c"))
+    rows = frame(spark, [("", float("nan"), None)] * 4, "a string, b double, c int")
     assert approx_cardinality(rows).collect() == [("a", 4, 1), ("b", 4, 1), ("c", 0, 0)]
 
 

@@ -79,10 +79,9 @@ def test_category_names_are_plain_decimals():
 
 def test_a_list_is_one_value(spark):
     texts = frame(spark, [(text,) for text in ('"a"', '["a"]', '["a","b"]', '["b","a"]', "null", None)], "t string")
-    assert_same_rows(
-        value_counts_nested(texts, F.parse_json("t")).collect(),
-        [("string", ["a"], 1), ("list", ["a"], 1), ("list", ["a", "b"], 1), ("list", ["b", "a"], 1), ("missing", [], 2)],
-    )
+    lists = [("list", items, 1) for items in (["a"], ["a", "b"], ["b", "a"])]
+    expected = [("string", ["a"], 1), *lists, ("missing", [], 2)]
+    assert_same_rows(value_counts_nested(texts, F.parse_json("t")).collect(), expected)
 
 
 def test_null_counts_as_a_value_of_a_constant_column(spark):
