@@ -15,13 +15,14 @@ def join_inner_suffixed(
     keys: Sequence[str],
     suffixes: tuple[str, str],
     *,
+    null_safe: bool = False,
     spread_by: Sequence[str] = (),
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Inner join that keeps both sides of each clashing column, under the two suffixes.
 
-    Null keys never match and repeated keys multiply rows. The side whose keys may repeat heavily
-    goes first; ``spread_by`` and ``hot`` are as in ``join_skewed``.
+    Repeated keys multiply rows, and null keys match each other only if ``null_safe``. The side whose
+    keys may repeat heavily goes first; ``spread_by`` and ``hot`` are as in ``SaltedRows``.
     """
     clashing = {name.lower() for name in rows.columns} & {name.lower() for name in lookup.columns}
     clashing -= {key.lower() for key in keys}
@@ -29,8 +30,12 @@ def join_inner_suffixed(
     def suffixed(side: DataFrame, suffix: str) -> DataFrame:
         return side.toDF(*(name + suffix if name.lower() in clashing else name for name in side.columns))
 
-    keyed = suffixed(rows, suffixes[0]).dropna(subset=list(keys))
-    return join_skewed(keyed, suffixed(lookup, suffixes[1]), keys, spread_by=spread_by, hot=hot)
+    rows, lookup = suffixed(rows, suffixes[0]), suffixed(lookup, suffixes[1])
+    if not null_safe:
+        return join_skewed(rows, lookup, keys, spread_by=spread_by, hot=hot)
+    # Structs are equal even where their fields are null.
+    rows, lookup = (side.withColumn("_key", F.struct(*keys)) for side in (rows, lookup))
+    return join_skewed(rows, lookup.drop(*keys), ["_key"], spread_by=spread_by, hot=hot).drop("_key")
 
 
 def join_left_aggregate(

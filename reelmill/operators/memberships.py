@@ -1,51 +1,67 @@
 """Items and the groups they belong to, and linear systems in which groups couple their members."""
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.skew import HotKeys, hot_keys, join_skewed
+from reelmill.operators.skew import SaltedRows
 from reelmill.workspace import materialize_measured
 
 MAX_SOLVER_STEPS = 1_000
 
 
-@dataclass(frozen=True)
 class Memberships:
-    """Distinct rows of ``item`` and ``group``, prepared for many joins on either side.
+    """Distinct, materialized rows of ``item`` and ``group``, prepared for joins on either side.
 
     Passing values from items to groups and back reaches all fellow members at a cost that is linear
     in the rows, however large a group is.
     """
 
-    rows: DataFrame
-    hot_items: HotKeys
-    hot_groups: HotKeys
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
 
-    @classmethod
-    def of(cls, rows: DataFrame) -> "Memberships":
-        """Find the hot keys of materialized rows."""
-        return cls(rows, hot_keys(rows, ["item"]), hot_keys(rows, ["group"]))
+    @cached_property
+    def by_item(self) -> SaltedRows:
+        return SaltedRows(self.rows.select("item", "group"), ["item"], spread_by=["group"])
 
-    def join_items(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        return join_skewed(self.rows, lookup, ["item"], how, spread_by=["group"], hot=self.hot_items)
+    @cached_property
+    def by_group(self) -> SaltedRows:
+        return SaltedRows(self.rows, ["group"], spread_by=["item"])
 
-    def join_groups(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        return join_skewed(self.rows, lookup, ["group"], how, spread_by=["item"], hot=self.hot_groups)
+    @contextmanager
+    def held_in_place(self) -> Iterator[None]:
+        """Shuffle the rows once per side for a whole loop, rather than twice in each of its steps."""
+        with self.by_item.held_in_place(), self.by_group.held_in_place():
+            yield
 
 
 def _with_image(state: DataFrame, memberships: Memberships) -> DataFrame:
     """Add ``guess_image``, the left-hand side of every equation evaluated at ``guess``."""
-    by_group = memberships.join_items(state.select("item", "guess")).groupBy("group")
-    totals = by_group.agg(F.sum("guess").alias("total"))
-    pulls = memberships.join_groups(totals).groupBy("item").agg(
+    spread = memberships.by_item.join(state.select("item", "guess"))
+    totals = spread.groupBy("group").agg(F.sum("guess").alias("total"))
+    pulls = memberships.by_group.join(totals).groupBy("item").agg(
         F.sum(F.col("weight") * F.col("total")).alias("pull"), F.sum("weight").alias("own_pull")
     )
     image = (F.col("diagonal") + F.col("own_pull")) * F.col("guess") - F.col("pull")
     return state.join(pulls, "item").select(*state.columns, image.alias("guess_image"))
 
 
+def _advance(state: DataFrame, carry: float, step: float) -> DataFrame:
+    """Move the solution along the guess plus a carried part of the last direction."""
+    direction = F.col("guess") + carry * F.col("direction")
+    direction_image = F.col("guess_image") + carry * F.col("direction_image")
+    moved = {
+        "solution": F.col("solution") + step * direction,
+        "residual": F.col("residual") - step * direction_image,
+        "direction": direction,
+        "direction_image": direction_image,
+    }
+    return state.withColumns(moved).drop("guess", "guess_image")
+
+
 def solve_coupled(memberships: Memberships, equations: DataFrame) -> DataFrame:
     """Add the ``solution`` of a symmetric positive definite system that has one equation per item::
 
@@ -55,30 +71,21 @@ def solve_coupled(memberships: Memberships, equations: DataFrame) -> DataFrame:
     equation to within its ``tolerance``. The method is conjugate gradients in the form of
     Chronopoulos and Gear (1989), whose two sums per step are measured while the step is written.
     """
-    residual, guess = F.col("residual"), F.col("guess")
-    zero = F.lit(0.0)
+    residual, guess, zero = F.col("residual"), F.col("guess"), F.lit(0.0)
     state = equations.withColumns(
         {"solution": zero, "residual": F.col("target"), "direction": zero, "direction_image": zero}
     )
-    last_size = last_step = None
-    for _ in range(MAX_SOLVER_STEPS):
-        if state.where(F.abs(residual) > F.col("tolerance")).isEmpty():
-            return state.select(*equations.columns, "solution")
-        state, sums = materialize_measured(
-            _with_image(state.withColumn("guess", residual / F.col("diagonal")), memberships),
-            size=F.sum(residual * guess),
-            curvature=F.sum(F.col("guess_image") * guess),
-        )
-        carry = sums["size"] / last_size if last_size else 0.0
-        step = sums["size"] / (sums["curvature"] - (carry * sums["size"] / last_step if last_step else 0.0))
-        direction = guess + carry * F.col("direction")
-        direction_image = F.col("guess_image") + carry * F.col("direction_image")
-        state = state.select(
-            *equations.columns,
-            (F.col("solution") + step * direction).alias("solution"),
-            (residual - step * direction_image).alias("residual"),
-            direction.alias("direction"),
-            direction_image.alias("direction_image"),
-        )
-        last_size, last_step = sums["size"], step
+    last_size, step = float("inf"), 1.0
+    with memberships.held_in_place():
+        for _ in range(MAX_SOLVER_STEPS):
+            if state.where(F.abs(residual) > F.col("tolerance")).isEmpty():
+                return state.select(*equations.columns, "solution")
+            state, sums = materialize_measured(
+                _with_image(state.withColumn("guess", residual / F.col("diagonal")), memberships),
+                size=F.sum(residual * guess),
+                curvature=F.sum(F.col("guess_image") * guess),
+            )
+            carry, last_size = sums["size"] / last_size, sums["size"]
+            step = last_size / (sums["curvature"] - carry * last_size / step)
+            state = _advance(state, carry, step)
     raise RuntimeError(f"No solution within the tolerance after {MAX_SOLVER_STEPS} steps")

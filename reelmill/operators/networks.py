@@ -3,8 +3,6 @@
 That network is never written out: a group of ``n`` members costs ``n`` rows rather than ``n²`` edges.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,20 +30,21 @@ def pagerank(memberships: Memberships, damping: float = 0.85, error: float = 0.0
     Each score is within the relative ``error`` of the exact one. The system's inverse has no negative
     entry, so missing every target by at most that share bounds every score by the same share.
     """
-    counted = replace(memberships, rows=materialize(_each_neighbour_once(memberships)))
-    if memberships.hot_items or memberships.hot_groups:
-        counted = Memberships.of(counted.rows)
+    counted = Memberships(materialize(_each_neighbour_once(memberships)))
     sizes = counted.rows.groupBy("group").agg(F.count("*").alias("size"))
-    degree = F.sum(F.col("weight") * (F.col("size") - 1))
-    degrees = counted.join_groups(sizes).groupBy("item").agg(degree.alias("diagonal"))
-    # The unknown is the share of its score that an item passes to each neighbour.
-    equations = materialize(degrees.where(F.col("diagonal") > 0)).withColumns(
-        {"target": F.lit(1 - damping), "tolerance": F.lit((1 - damping) * error)}
+    degrees = counted.by_group.join(sizes).groupBy("item").agg(
+        F.sum(F.col("weight") * (F.col("size") - 1)).alias("n_neighbours")
     )
-    damped = replace(counted, rows=counted.rows.withColumn("weight", F.col("weight") * damping))
-    return solve_coupled(damped, equations).select(
-        "item", F.col("diagonal").alias("n_neighbours"), (F.col("diagonal") * F.col("solution")).alias("score")
+    # The unknown is what an item passes to each neighbour: its damped score divided among them.
+    equations = materialize(degrees.where(F.col("n_neighbours") > 0)).withColumns(
+        {
+            "diagonal": F.col("n_neighbours") / damping,
+            "target": F.lit(1 - damping),
+            "tolerance": F.lit((1 - damping) * error),
+        }
     )
+    score = F.col("diagonal") * F.col("solution")
+    return solve_coupled(counted, equations).select("item", "n_neighbours", score.alias("score"))
 
 
 def distances_from(memberships: Memberships, sources: DataFrame) -> DataFrame:
@@ -57,11 +56,12 @@ def distances_from(memberships: Memberships, sources: DataFrame) -> DataFrame:
     folder = scratch_path(spark, "distances")
     frontier = previous = save(sources.select("item"), f"{folder}/distance=0")
     distance = 0
-    while not frontier.isEmpty():
-        distance += 1
-        groups = memberships.join_items(frontier, "left_semi").select("group").distinct()
-        reached = memberships.join_groups(groups, "left_semi").select("item").distinct()
-        # A neighbour of this level that was seen before lies on this level or the one before it.
-        fresh = reached.join(frontier.union(previous), "item", "left_anti")
-        previous, frontier = frontier, save(fresh, f"{folder}/distance={distance}")
+    with memberships.held_in_place():
+        while not frontier.isEmpty():
+            distance += 1
+            groups = memberships.by_item.join(frontier, "left_semi").select("group").distinct()
+            reached = memberships.by_group.join(groups, "left_semi").select("item").distinct()
+            # A neighbour of this level that was seen before lies on this level or the one before it.
+            fresh = reached.join(frontier.union(previous), "item", "left_anti")
+            previous, frontier = frontier, save(fresh, f"{folder}/distance={distance}")
     return spark.read.schema(f"{frontier.schema.toDDL()}, distance int").parquet(folder)

@@ -3,70 +3,80 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reelmill.operators.columns import named
 from reelmill.workspace import materialize
 
 # A slice that ends within this many rows is found by a top-k, and a deeper one by numbering all keys.
 TOP_K_ROWS = 10_000
 
 
-def _sum_before(value: Column, window) -> Column:
+def _sum_before(value: Column, window: WindowSpec) -> Column:
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value
 
 
-def _with_block_offsets(blocks: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add the weight in the group's earlier blocks (``_offset``) and in all of them (``_total``)."""
-    sizes = blocks.groupBy("_block").agg(F.sum("_weight").alias("_size"))
-    if not by:
-        found = dict(sizes.select("_block._range", "_size").collect())
-        offsets = list(accumulate((found.get(i, 0) for i in range(max(found, default=0) + 1)), initial=0))
-        table = F.lit(offsets).cast("array<bigint>")
-        return blocks.withColumns({"_offset": table[F.col("_block._range")], "_total": F.element_at(table, -1)})
-    group = Window.partitionBy(*(F.col("_block")[name] for name in by))
-    offsets = sizes.select(
-        "_block",
-        _sum_before(F.col("_size"), group.orderBy("_block._range")).alias("_offset"),
-        F.sum("_size").over(group).alias("_total"),
+def _in_blocks(rows: DataFrame, order: Sequence[str | Column], weight: Column, by: Sequence[str]) -> DataFrame:
+    """Sort rows into range partitions, which cut each group into at most one ``_block`` per partition.
+
+    ``_serial`` counts up through a block from its ``_first``. ``_offset`` is the weight of the group's
+    earlier blocks, and ``_total`` that of all its blocks.
+    """
+    marks = {
+        "_block": F.struct(*by, F.spark_partition_id().alias("_range")),
+        "_serial": F.monotonically_increasing_id(),
+        "_weight": weight.cast("bigint"),
+    }
+    # Range boundaries come from a sample, so they are fixed before two steps rely on them.
+    blocks = materialize(rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order).withColumns(marks))
+    sizes = blocks.groupBy("_block").agg(F.sum("_weight").alias("_size"), F.min("_serial").alias("_first"))
+    if by:
+        group = Window.partitionBy(*(F.col("_block")[name] for name in by))
+        offset = _sum_before(F.col("_size"), group.orderBy("_block._range"))
+        offsets = sizes.select("_block", "_first", offset.alias("_offset"), F.sum("_size").over(group).alias("_total"))
+        return blocks.join(offsets, "_block")
+
+    found = {row["_block"]["_range"]: (row["_size"], row["_first"]) for row in sizes.collect()}
+    weights, firsts = zip(*(found.get(number, (0, 0)) for number in range(max(found, default=0) + 1)))
+    per_range = {"_first": firsts, "_offset": accumulate(weights, initial=0), "_total": [sum(weights)] * len(weights)}
+    return blocks.withColumns(
+        {name: F.lit(list(values))[F.col("_block._range")].cast("bigint") for name, values in per_range.items()}
     )
-    return blocks.join(offsets, "_block")
 
 
-def with_running_total(
+def _placed(blocks: DataFrame, columns: Sequence[str], within: Column, name: str, total: str | None) -> DataFrame:
+    totals = [F.col("_total").alias(total)] if total else []
+    return blocks.select(*map(named, columns), (F.col("_offset") + within).alias(name), *totals)
+
+
+def with_position(
     rows: DataFrame,
     order: Sequence[str | Column],
-    weight: Column,
-    name: str,
+    name: str = "position",
     by: Sequence[str] = (),
     total: str | None = None,
 ) -> DataFrame:
-    """Add the sum of a whole-number weight over the earlier rows of the group, and optionally over all.
+    """Add each row's zero-based place in its group, and optionally the size of the group.
 
-    Rows are range-partitioned, which cuts a large group into blocks. Each block is summed by itself
-    and shifted by the blocks before it, of which there is at most one per partition. ``order`` must
-    have no ties within a group.
+    The rows are shuffled once, and a large group is shared among many tasks. ``order`` must have no
+    ties within a group.
     """
-    ranged = rows.repartitionByRange(*by, *order)
-    block = F.struct(*by, F.spark_partition_id().alias("_range"))
-    # Range boundaries come from a sample, so they are fixed before two steps rely on them.
-    blocks = materialize(ranged.withColumns({"_block": block, "_weight": weight.cast("bigint")}))
-    within = _sum_before(F.col("_weight"), Window.partitionBy("_block").orderBy(*order))
-    result = _with_block_offsets(blocks, by).withColumn(name, F.col("_offset") + within)
-    if total:
-        result = result.withColumn(total, F.col("_total"))
-    return result.drop("_block", "_weight", "_offset", "_total")
+    blocks = _in_blocks(rows, order, F.lit(1), by)
+    return _placed(blocks, rows.columns, F.col("_serial") - F.col("_first"), name, total)
 
 
-def with_position(
+def with_running_total(
     rows: DataFrame,
     order: Sequence[str | Column],
-    name: str = "position",
+    weight: Column,
+    name: str,
     by: Sequence[str] = (),
     total: str | None = None,
 ) -> DataFrame:
-    """Add each row's zero-based place in its group, and optionally the size of the group."""
-    return with_running_total(rows, order, F.lit(1), name, by, total)
+    """Like ``with_position``, but add up a whole-number weight over the earlier rows rather than count them."""
+    within = _sum_before(F.col("_weight"), Window.partitionBy("_block").orderBy("_serial"))
+    return _placed(_in_blocks(rows, order, weight, by), rows.columns, within, name, total)
 
 
 def _fetch(rows: DataFrame, key: str, wanted: Sequence, first_position: int) -> DataFrame:

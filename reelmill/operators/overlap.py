@@ -9,37 +9,28 @@ are generated, and no qualifying pair is missed. Those groups are looked up for
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.dedup import top_per_key
 from reelmill.operators.skew import HotKeys, join_skewed, materialize_counts
 from reelmill.workspace import materialize
 
-# Up to this size, pairing a group's members is cheaper than looking them up afterwards.
+# Up to this size, meeting in a group is cheaper than looking the group up afterwards.
 LARGE_GROUP = 512
 
 
-def _pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    firsts = left.select(*keys, F.col("item").alias("item_a"), "mark")
-    seconds = right.select(*keys, F.col("item").alias("item_b"))
-    return _as_tally(firsts.join(seconds, list(keys)).where(F.col("item_a") < F.col("item_b")))
+def _meetings(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The pairs ``item_a < item_b`` of rows with equal keys, all other columns suffixed likewise."""
 
+    def side(rows: DataFrame, end: str) -> DataFrame:
+        return rows.toDF(*(name if name in keys else f"{name}_{end}" for name in rows.columns))
 
-def _as_tally(hits: DataFrame) -> DataFrame:
-    mark = F.col("mark")
-    one = F.lit(1).cast("bigint")
-    return hits.select("item_a", "item_b", one.alias("n_shared"), mark.alias("least"), mark.alias("greatest"))
+    return side(left, "a").join(side(right, "b"), list(keys)).where(F.col("item_a") < F.col("item_b"))
 
 
-def _add_up(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("item_a", "item_b").agg(
-        F.sum("n_shared").alias("n_shared"), F.min("least").alias("least"), F.max("greatest").alias("greatest")
-    )
-
-
-def _pair_up_in_tiles(members: DataFrame, hot_groups: HotKeys) -> DataFrame:
-    """Pair what is left of the large groups in tiles of bounded size, which any task can take."""
+def _meetings_in_tiles(members: DataFrame, hot_groups: HotKeys) -> DataFrame:
+    """The meetings in what is left of the large groups, cut into tiles of bounded size."""
     widths = members.groupBy("group").agg(F.ceil(F.count("*") / LARGE_GROUP).cast("int").alias("width"))
     tiled = join_skewed(members, widths, ["group"], spread_by=["item"], hot=hot_groups)
     own = F.pmod(F.hash("item"), F.col("width"))
@@ -47,30 +38,65 @@ def _pair_up_in_tiles(members: DataFrame, hot_groups: HotKeys) -> DataFrame:
     tile = ["group", "row", "column"]
     # A tile is small going in and large coming out, so Spark must not merge their partitions by size.
     n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _pair_up(
-        tiled.select("*", own.alias("row"), every.alias("column")).repartition(n_tasks, *tile),
-        tiled.select("*", every.alias("row"), own.alias("column")).hint("merge"),
-        tile,
-    )
+    across = tiled.select(*members.columns, own.alias("row"), every.alias("column")).repartition(n_tasks, *tile)
+    down = tiled.select(*members.columns, every.alias("row"), own.alias("column")).hint("merge")
+    return _meetings(across, down, tile).drop("row", "column")
+
+
+def _tally(mark: str) -> list[Column]:
+    return [F.count("*").alias("n_shared"), F.min(mark).alias("least"), F.max(mark).alias("greatest")]
+
+
+def _signatures(in_large: DataFrame, sat_out: DataFrame, n_sat_out: int) -> DataFrame:
+    """Per item, one of 64 bits for each group that it sits out, and the bits of all its large groups."""
+    bit = F.expr("shiftleft(1L, pmod(hash(`group`), 64))")
+    places = [F.max(F.when(F.col("place") == n, bit)).alias(f"out{n}") for n in range(1, n_sat_out + 1)]
+    marked = in_large.join(sat_out.select("item", "group", "place"), ["item", "group"], "left")
+    return marked.groupBy("item").agg(F.bit_or(bit).alias("bits"), *places)
+
+
+def _most_missed(n_sat_out: int) -> Column:
+    """An upper bound, from the signatures, on the shared groups in which two items did not meet.
+
+    Both sit out a start of the same ranking, so one of them sits out every group that they missed.
+    """
+
+    def sat_out_by(end: str, partner: str) -> Column:
+        hits = (F.col(f"out{n}_{end}").bitwiseAND(F.col(f"bits_{partner}")) for n in range(1, n_sat_out + 1))
+        return sum((F.when(hit != 0, 1).otherwise(0) for hit in hits), F.lit(0))
+
+    return F.greatest(sat_out_by("a", "b"), sat_out_by("b", "a"))
 
 
 def _count_around_large_groups(members: DataFrame, large: DataFrame, hot_groups: HotKeys, min_shared: int) -> DataFrame:
+    n_sat_out = min_shared - 1
     in_small = join_skewed(members, large, ["group"], "left_anti", spread_by=["item"], hot=hot_groups)
     in_large = materialize(join_skewed(members, large, ["group"], spread_by=["item"], hot=hot_groups))
-    sat_out = materialize(top_per_key(in_large, ["item"], [F.desc("size"), "group"], min_shared - 1))
-    taking_part = materialize(in_large.join(sat_out, ["item", "group"], "left_anti"))
-    generated = _pair_up(in_small, in_small, ["group"]).union(_pair_up_in_tiles(taking_part, hot_groups))
-    candidates = materialize(_add_up(generated))
+    sat_out = materialize(top_per_key(in_large, ["item"], [F.desc("size"), "group"], n_sat_out))
+    taking_part = materialize(in_large.drop("size").join(sat_out, ["item", "group"], "left_anti"))
+
+    signatures = materialize(_signatures(in_large, sat_out, n_sat_out))
+    small, rest = (
+        materialize(join_skewed(rows, signatures, ["item"], "left", spread_by=["group"]))
+        for rows in (in_small, taking_part)
+    )
+    met = _meetings(small, small, ["group"]).unionByName(_meetings_in_tiles(rest, hot_groups))
+    counted = met.groupBy("item_a", "item_b").agg(*_tally("mark_a"), F.max(_most_missed(n_sat_out)).alias("doubt"))
+    candidates = materialize(counted.where(F.col("n_shared") + F.col("doubt") >= min_shared))
 
     def missed(absent: str, partner: str, partner_groups: DataFrame) -> DataFrame:
+        in_doubt = candidates.where(F.col("doubt") > 0).select(absent, partner)
         skipped = sat_out.select(F.col("item").alias(absent), "group", "mark")
-        probes = join_skewed(candidates.select(absent, partner), skipped, [absent], spread_by=[partner])
+        probes = join_skewed(in_doubt, skipped, [absent], spread_by=[partner])
         present = partner_groups.select(F.col("item").alias(partner), "group")
-        return _as_tally(probes.join(present, [partner, "group"], "left_semi"))
+        return probes.join(present, [partner, "group"], "left_semi")
 
     # A group that both items sat out is found from the first item's side only.
-    looked_up = missed("item_a", "item_b", in_large).union(missed("item_b", "item_a", taking_part))
-    return _add_up(candidates.union(looked_up))
+    found = missed("item_a", "item_b", in_large).unionByName(missed("item_b", "item_a", taking_part))
+    tallies = candidates.drop("doubt").union(found.groupBy("item_a", "item_b").agg(*_tally("mark")))
+    return tallies.groupBy("item_a", "item_b").agg(
+        F.sum("n_shared").alias("n_shared"), F.min("least").alias("least"), F.max("greatest").alias("greatest")
+    )
 
 
 def overlapping_pairs(members: DataFrame, min_shared: int, mark: str | None = None) -> DataFrame:
@@ -84,7 +110,7 @@ def overlapping_pairs(members: DataFrame, min_shared: int, mark: str | None = No
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
     large, hot_groups = materialize_counts(sizes.where(F.col("size") > LARGE_GROUP), ["group"], "size")
     if large.isEmpty():
-        counted = _add_up(_pair_up(members, members, ["group"]))
+        counted = _meetings(members, members, ["group"]).groupBy("item_a", "item_b").agg(*_tally("mark_a"))
     else:
         counted = _count_around_large_groups(members, large, hot_groups, min_shared)
     pairs = counted.where(F.col("n_shared") >= min_shared)

@@ -14,6 +14,8 @@ from reelmill.operators.profiling import summarize
 LOG_REGISTERS = 14
 # Partitions' summaries are first merged in this many groups, so that no one task receives them all.
 MERGE_GROUPS = 100
+# Spark merges quantile summaries only in a single task, so at most this many tasks each build one.
+MAX_QUANTILE_SUMMARIES = 20_000
 
 
 def _merge_group() -> Column:
@@ -62,7 +64,7 @@ def approx_quantiles(
     for name, measure in measures.items():
         value = F.when(is_finite(measure), measure.cast("double"))
         cases[name] = {"n": F.count(value), "estimates": F.percentile_approx(value, fractions, accuracy)}
-    summary = summarize(rows, "measure", cases)
+    summary = summarize(rows.coalesce(MAX_QUANTILE_SUMMARIES), "measure", cases)
     return summary.select("measure", "n", F.posexplode("estimates").alias("index", "estimate")).select(
         "measure", F.lit(list(percents))[F.col("index")].alias("percent"), "n", "estimate"
     )

@@ -4,7 +4,8 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 side that was just aggregated or deduplicated by the join key does not, so its hot keys are salted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,47 @@ def materialize_counts(counts: DataFrame, keys: Sequence[str], count: str) -> tu
     return counts, _heaviest(counts, keys, F.sum(count)) if (measured["largest"] or 0) >= HOT_ROWS else []
 
 
+class SaltedRows:
+    """The large side of a join, with each hot key's rows divided among many salts.
+
+    ``spread_by`` names columns that tell one key's rows apart; without any, they are spread by the
+    partition that they come from. Passing ``hot`` saves the pass that would find the hot keys.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = (), hot: HotKeys | None = None):
+        self._keys = list(keys)
+        hot = hot_keys(rows, keys) if hot is None else hot
+        self._is_hot = F.xxhash64(*keys).isin(hot)
+        self._salt = ["_salt"] if hot else []
+        spread = F.pmod(F.hash(*spread_by) if spread_by else F.spark_partition_id(), F.lit(SALTS))
+        self._rows = rows.withColumn("_salt", F.when(self._is_hot, spread).otherwise(0)) if hot else rows
+
+    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """The result of a plain inner, left, semi or anti join with a lookup that has few rows per key."""
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"A salted {how} join would repeat rows of the lookup")
+        if self._salt:
+            if lookup.select(*self._keys).dtypes != self._rows.select(*self._keys).dtypes:
+                raise TypeError(f"The keys {self._keys} must have the same types on both sides")
+            last_salt = F.when(self._is_hot, SALTS - 1).otherwise(0)
+            lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        return self._rows.join(lookup, self._keys + self._salt, how).drop("_salt")
+
+    @contextmanager
+    def held_in_place(self) -> Iterator[None]:
+        """Cache large rows partitioned and sorted for their join, so that a loop shuffles only its lookups."""
+        loose, keys = self._rows, self._keys + self._salt
+        if _fits_one_task(loose):
+            yield
+            return
+        self._rows = loose.repartition(*keys).sortWithinPartitions(*keys).persist()
+        try:
+            yield
+        finally:
+            self._rows.unpersist()
+            self._rows = loose
+
+
 def join_skewed(
     rows: DataFrame,
     lookup: DataFrame,
@@ -52,24 +94,5 @@ def join_skewed(
     spread_by: Sequence[str] = (),
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join rows to a lookup that has few rows per key, spreading each hot key over many tasks.
-
-    The result is that of a plain inner, left, semi or anti join. ``spread_by`` names columns that
-    tell one key's rows apart; without any, they are spread by the partition that they come from.
-    Pass ``hot`` if the hot keys are known or cheaper to find elsewhere, to save a pass over the rows.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A salted {how} join would repeat rows of the lookup")
-    if hot is None:
-        hot = hot_keys(rows, keys)
-    if not hot:
-        return rows.join(lookup, list(keys), how)
-    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
-        raise TypeError(f"The keys {list(keys)} must have the same types on both sides")
-
-    is_hot = F.xxhash64(*keys).isin(hot)
-    spread = F.hash(*spread_by) if spread_by else F.spark_partition_id()
-    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(spread, F.lit(SALTS))).otherwise(0))
-    last_salt = F.when(is_hot, SALTS - 1).otherwise(0)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    """Join rows to a lookup once, spreading each hot key over many tasks. See ``SaltedRows``."""
+    return SaltedRows(rows, keys, spread_by, hot).join(lookup, how)

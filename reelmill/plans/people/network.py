@@ -30,7 +30,7 @@ def collaborators(credits: DataFrame, min_shared: int = 2) -> DataFrame:
 def casts(wiki: DataFrame) -> Memberships:
     """Actors as items and their films as groups."""
     starring = list_credits(wiki, ("starring",)).select("person", "imdb_id")
-    return Memberships.of(materialize(starring.toDF("item", "group")))
+    return Memberships(materialize(starring.toDF("item", "group")))
 
 
 def actor_centrality(starring: Memberships) -> DataFrame:

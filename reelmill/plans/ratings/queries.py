@@ -61,7 +61,7 @@ def export_ratings_by_month(spark: SparkSession, data_dir: str, output_dir: str
     export = MonthlyExport(spark, output_dir or scratch_path(spark, "months"))
     export.write(ratings)
     if months := export.months():
-        export.write(ratings, months[-1])
+        export.rewrite(ratings, months[-1])
     return export.summary()
 
 

@@ -1,12 +1,11 @@
 """Scores of films from each user's current rating of them."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.dedup import top_per_key
 from reelmill.operators.memberships import Memberships, solve_coupled
+from reelmill.operators.skew import join_skewed
 from reelmill.workspace import materialize, materialize_measured
 
 
@@ -54,10 +53,9 @@ def debiased_scores(current: DataFrame, shrinkage: float = 10.0, error: float =
     )
     mean = overall["mean"] or 0.0
     surplus, n = F.sum(F.col("rating") - mean), F.count("*")
-    rated = Memberships.of(rows)
     users = rows.groupBy("group").agg((1 / (n + shrinkage)).alias("weight"), surplus.alias("user_surplus"))
-    rated = replace(rated, rows=materialize(rated.join_groups(users)))
-    equations = rated.rows.groupBy("item").agg(
+    rated = materialize(join_skewed(rows, users, ["group"], spread_by=["item"]))
+    equations = rated.groupBy("item").agg(
         n.alias("n_users"),
         F.avg("rating").alias("mean_rating"),
         (n + shrinkage - F.sum("weight")).alias("diagonal"),
@@ -65,6 +63,6 @@ def debiased_scores(current: DataFrame, shrinkage: float = 10.0, error: float =
         # The diagonal outweighs the rest of its row by this margin, which bounds the solution's error.
         (error * shrinkage * (1 + F.sum("weight"))).alias("tolerance"),
     )
-    return solve_coupled(rated, materialize(equations)).select(
+    return solve_coupled(Memberships(rated.select("item", "group", "weight")), materialize(equations)).select(
         F.col("item").alias("movie_id"), "n_users", "mean_rating", (mean + F.col("solution")).alias("score")
     )

@@ -9,7 +9,7 @@ from reelmill import files
 from reelmill.functions.casts import SECONDS_PER_DAY, epoch_to_date, epoch_to_timestamp
 from reelmill.operators.filters import holds
 from reelmill.plans.ratings.validity import has_plausible_time, valid_ratings
-from reelmill.sinks.folders import replace_partitions
+from reelmill.sinks.folders import publishing, write_partitioned
 from reelmill.sinks.merged_table import MergedTable
 from reelmill.sources.tables import RATING_COLUMNS, SCHEMAS
 
@@ -26,6 +26,10 @@ def _in_month(month: str) -> Column:
     return has_plausible_time() & F.col("rated_epoch").between(first, last)
 
 
+def _with_time(ratings: DataFrame) -> DataFrame:
+    return ratings.withColumn("rated_at", F.when(has_plausible_time(), epoch_to_timestamp(F.col("rated_epoch"))))
+
+
 class MonthlyExport:
     """Ratings with a real timestamp, in one folder per UTC month and one for implausible times."""
 
@@ -33,13 +37,15 @@ class MonthlyExport:
         self.spark = spark
         self.path = path
 
-    def write(self, ratings: DataFrame, month: str | None = None) -> None:
-        """Replace the folders of all months that the ratings cover, or of one ``yyyy-MM`` only."""
-        epoch = F.when(has_plausible_time(), F.col("rated_epoch"))
-        label = F.coalesce(epoch_to_date(epoch).cast("string").substr(1, 7), F.lit(UNKNOWN_MONTH))
-        chosen = ratings.where(_in_month(month)) if month else ratings
-        rows = chosen.withColumns({"rated_at": epoch_to_timestamp(epoch), "month": label})
-        replace_partitions(rows, self.path, "month")
+    def write(self, ratings: DataFrame) -> None:
+        """Export all months, to a path that is not in use yet."""
+        label = F.when(has_plausible_time(), epoch_to_date(F.col("rated_epoch")).cast("string").substr(1, 7))
+        write_partitioned(_with_time(ratings).withColumn("month", label.otherwise(UNKNOWN_MONTH)), self.path, "month")
+
+    def rewrite(self, ratings: DataFrame, month: str) -> None:
+        """Replace the folder of one ``yyyy-MM`` by those of the ratings that belong in it."""
+        with publishing(self.spark, f"{self.path}/month={month}", replace=True) as draft:
+            _with_time(ratings.where(_in_month(month))).hint("rebalance").write.parquet(draft)
 
     def months(self) -> list[str]:
         """The dated months that have a folder, in order."""

@@ -1,4 +1,4 @@
-"""Parquet folders: published whole, split by a status, or replaced partition by partition."""
+"""Parquet folders: published whole, or split by a column. Nothing here deletes a file."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,14 +10,17 @@ from reelmill import files
 
 
 @contextmanager
-def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+def publishing(spark: SparkSession, path: str, replace: bool = False) -> Iterator[str]:
     """Yield a hidden folder to fill, and rename it to ``path`` if that succeeds.
 
     A published folder is therefore complete. Like Spark's streaming checkpoints, this needs a file
-    system whose renames are atomic.
+    system whose renames are atomic. With ``replace``, an earlier folder is kept under a hidden name.
     """
-    draft = f"{path.rstrip('/').rpartition('/')[0] or '.'}/_draft-{uuid4().hex}"
+    parent = path.rstrip("/").rpartition("/")[0] or "."
+    draft = f"{parent}/_draft-{uuid4().hex}"
     yield draft
+    if replace and files.exists(spark, path):
+        files.rename(spark, path, f"{parent}/_replaced-{uuid4().hex}")
     files.rename(spark, draft, path)
 
 
@@ -27,10 +30,9 @@ def save_split(rows: DataFrame, path: str, status: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
-    """Write one folder per value of a column, replacing those folders and leaving all others.
+def write_partitioned(rows: DataFrame, path: str, column: str) -> None:
+    """Write a new folder with a subfolder for each of a column's many values.
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    Rebalancing gives a rare value one file and spreads a frequent one over many tasks.
     """
-    writer = rows.hint("rebalance", column).write.partitionBy(column)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    rows.hint("rebalance", column).write.partitionBy(column).parquet(path)

@@ -11,7 +11,7 @@ from reelmill.plans.catalog.lists import or_no_genre
 from reelmill.plans.ratings.activity import rated_day
 from reelmill.plans.ratings.counts import sums_of
 from reelmill.plans.ratings.validity import valid_ratings
-from reelmill.sinks.folders import publishing
+from reelmill.sinks.folders import publishing, write_partitioned
 from reelmill.sources.tables import RATING_COLUMNS, SCHEMAS
 from reelmill.streaming.batches import StreamedTable
 from reelmill.workspace import materialize
@@ -60,21 +60,25 @@ class DailyRatings(StreamedTable):
     def _seen(self) -> DataFrame:
         return self.spark.read.schema(self.SEEN_SCHEMA).parquet(f"{self.folder}/seen")
 
+    def _earlier(self, arrived: DataFrame) -> DataFrame:
+        """Those of a batch's ratings that an earlier batch had. A small batch is broadcast to the stored ones."""
+        if not files.exists(self.spark, f"{self.folder}/seen"):
+            return arrived.limit(0)
+        quarters = [row.quarter for row in arrived.select("quarter").distinct().collect()]
+        stored = self._seen().where(F.col("is_new") & F.col("quarter").isin(quarters))
+        return stored.join(arrived, list(RATING_COLUMNS), "left_semi")
+
     def _record(self, batch: DataFrame, batch_no: int) -> None:
         """Store a batch's distinct ratings, with their copies and whether they are seen for the first time."""
-        arrivals = valid_ratings(batch).select(
-            *RATING_COLUMNS, F.trunc(rated_day(), "quarter").alias("quarter"), F.lit(True).alias("arrived")
-        )
-        if files.exists(self.spark, f"{self.folder}/seen"):
-            quarters = [row.quarter for row in arrivals.select("quarter").distinct().collect()]
-            earlier = self._seen().where(F.col("is_new") & F.col("quarter").isin(quarters))
-            arrivals = arrivals.union(earlier.select(*RATING_COLUMNS, "quarter", F.lit(False)))
-        distinct = arrivals.groupBy(*RATING_COLUMNS, "quarter").agg(
-            F.count_if("arrived").alias("copies"), F.every("arrived").alias("is_new")
-        )
-        with publishing(self.spark, f"{self.folder}/seen/batch={batch_no}") as draft:
-            arrived = distinct.where(F.col("copies") > 0)
-            arrived.hint("rebalance", "quarter").write.partitionBy("quarter").parquet(draft)
+        copies = valid_ratings(batch).groupBy(*RATING_COLUMNS).agg(F.count("*").alias("copies"))
+        arrived = copies.withColumn("quarter", F.trunc(rated_day(), "quarter")).persist()
+        try:
+            earlier = self._earlier(arrived).select(*RATING_COLUMNS, F.lit(False).alias("is_new"))
+            flagged = arrived.join(earlier, list(RATING_COLUMNS), "left").fillna({"is_new": True})
+            with publishing(self.spark, f"{self.folder}/seen/batch={batch_no}") as draft:
+                write_partitioned(flagged, draft, "quarter")
+        finally:
+            arrived.unpersist()
 
 
 class GenreActivity(StreamedTable):

@@ -1,7 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -11,6 +10,9 @@ from reelmill import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The subfolder that this process has made for itself in each shared folder.
+_run_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a single machine may leave it unset."""
@@ -24,9 +26,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
 def _run_folder(spark: SparkSession) -> str:
-    return files.make_temporary_folder(spark, shared_folder(spark), f"reelmill-{uuid4().hex}")
+    shared = shared_folder(spark)
+    if shared not in _run_folders:
+        _run_folders[shared] = files.make_temporary_folder(spark, shared, f"reelmill-{uuid4().hex}")
+    return _run_folders[shared]
 
 
 def scratch_path(spark: SparkSession, label: str = "step") -> str:

@@ -21,15 +21,18 @@ def test_running_totals_cross_partitions(spark, by):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         found = ordering.with_running_total(table, [F.desc("n")], F.col("weight"), "before", by, "total").collect()
+        placed = ordering.with_position(table, [F.desc("n")], by=by, total="size").collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
-    expected = []
+    expected, places = [], []
     for key in {row[0] for row in rows} if by else [None]:
         group = [row for row in reversed(rows) if not by or row[0] == key]
         sums = list(accumulate((row[2] for row in group), initial=0))
         expected += [(*row, before, sums[-1]) for row, before in zip(group, sums)]
+        places += [(*row, place, len(group)) for place, row in enumerate(group)]
     assert_same_rows(found, expected)
+    assert_same_rows(placed, places)
 
 
 @pytest.mark.parametrize("top_k_rows", [0, 1000])

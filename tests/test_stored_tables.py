@@ -115,13 +115,16 @@ def test_validation_keeps_every_row_unchanged(spark, data, odd_dir, tmp_path):
 
 def test_rewriting_a_month_leaves_the_others_alone(spark, tmp_path):
     def files_outside_february() -> dict:
-        return {path: path.stat().st_mtime_ns for path in tmp_path.glob("*/*.parquet") if "1970-02" not in str(path)}
+        paths = tmp_path.glob("out/month=*/*.parquet")
+        return {path: path.stat().st_mtime_ns for path in paths if "1970-02" not in str(path)}
 
     february = 31 * 86_400
     rows = [(1, 1, 1.0, february - 1), (1, 1, 1.0, february), (1, 1, 1.0, 0)]
-    export = MonthlyExport(spark, str(tmp_path))
+    export = MonthlyExport(spark, f"{tmp_path}/out")
     export.write(frame(spark, rows, SCHEMAS["ratings"]))
     before = files_outside_february()
-    export.write(frame(spark, rows * 2, SCHEMAS["ratings"]), "1970-02")
-    assert files_outside_february() == before
+    with pytest.raises(Exception, match="already exists"):
+        export.write(frame(spark, rows, SCHEMAS["ratings"]))
+    export.rewrite(frame(spark, rows * 2, SCHEMAS["ratings"]), "1970-02")
+    assert len(before) == 2 and files_outside_february() == before
     assert {row.month: row.n_rows for row in export.summary().collect()} == {"1970-01": 1, "1970-02": 2, "unknown": 1}

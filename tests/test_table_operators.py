@@ -56,6 +56,8 @@ def test_suffixed_join_multiplies_repeats_and_skips_nulls(spark):
     joined = join_inner_suffixed(left, right, ["key"], ("_l", "_r"))
     assert joined.columns == ["key", "v_l", "V_r", "w"]
     assert_same_rows(joined.collect(), [("k", 1, 7, 8), ("k", 2, 7, 8)])
+    with_nulls = join_inner_suffixed(left, right, ["key"], ("_l", "_r"), null_safe=True)
+    assert_same_rows(with_nulls.collect(), [*joined.collect(), (None, 3, 9, 9)])
 
 
 def test_missing_counts_are_zero_but_other_nulls_stay(spark):
@@ -75,6 +77,7 @@ def test_pivot_tells_no_rows_from_no_users(spark):
 def test_category_names_are_plain_decimals():
     names = [category_column("r_", value) for value in (0.5, -1.0, -0.0, 1e-7, 1e21, "x")]
     assert names == ["r_0_5", "r_-1_0", "r_0_0", "r_0_0000001", "r_1" + "0" * 21 + "_0", "r_x"]
+    assert category_column("r_", 0.5, point=".") == "r_0.5"
 
 
 def test_a_list_is_one_value(spark):
