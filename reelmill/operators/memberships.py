@@ -2,46 +2,44 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.skew import SaltedRows
+from reelmill.operators.skew import HotKeys, SaltedRows
 from reelmill.workspace import materialize_measured
 
 MAX_SOLVER_STEPS = 1_000
 
 
-class Memberships:
-    """Distinct, materialized rows of ``item`` and ``group``, prepared for joins on either side.
+class Memberships(NamedTuple):
+    """Distinct rows of ``item`` and ``group``, ready to be joined on either side.
 
     Passing values from items to groups and back reaches all fellow members at a cost that is linear
     in the rows, however large a group is.
     """
 
-    def __init__(self, rows: DataFrame):
-        self.rows = rows
+    by_item: SaltedRows
+    by_group: SaltedRows
 
-    @cached_property
-    def by_item(self) -> SaltedRows:
-        return SaltedRows(self.rows.select("item", "group"), ["item"], spread_by=["group"])
 
-    @cached_property
-    def by_group(self) -> SaltedRows:
-        return SaltedRows(self.rows, ["group"], spread_by=["item"])
+@contextmanager
+def held_memberships(rows: DataFrame, hot_groups: HotKeys | None = None) -> Iterator[Memberships]:
+    """Shuffle materialized rows once per side for a whole loop, rather than twice in each of its steps."""
+    pairs = rows.select("item", "group")
+    by_item, by_group = SaltedRows(pairs, ["item"], ["group"]), SaltedRows(pairs, ["group"], ["item"], hot_groups)
+    with by_item.held_in_place(), by_group.held_in_place():
+        yield Memberships(by_item, by_group)
 
-    @contextmanager
-    def held_in_place(self) -> Iterator[None]:
-        """Shuffle the rows once per side for a whole loop, rather than twice in each of its steps."""
-        with self.by_item.held_in_place(), self.by_group.held_in_place():
-            yield
 
-
-def _with_image(state: DataFrame, memberships: Memberships) -> DataFrame:
+def _with_image(state: DataFrame, memberships: Memberships, weights: DataFrame) -> DataFrame:
     """Add ``guess_image``, the left-hand side of every equation evaluated at ``guess``."""
-    spread = memberships.by_item.join(state.select("item", "guess"))
-    totals = spread.groupBy("group").agg(F.sum("guess").alias("total"))
+    spread = memberships.by_item.join(state.select("item", "guess")).drop("item")
+    # The weights travel in the same shuffle as the sums, which saves a join.
+    totals = spread.unionByName(weights.select("group", "weight"), allowMissingColumns=True).groupBy("group").agg(
+        F.sum("guess").alias("total"), F.sum("weight").alias("weight")
+    )
     pulls = memberships.by_group.join(totals).groupBy("item").agg(
         F.sum(F.col("weight") * F.col("total")).alias("pull"), F.sum("weight").alias("own_pull")
     )
@@ -62,30 +60,29 @@ def _advance(state: DataFrame, carry: float, step: float) -> DataFrame:
     return state.withColumns(moved).drop("guess", "guess_image")
 
 
-def solve_coupled(memberships: Memberships, equations: DataFrame) -> DataFrame:
+def solve_coupled(memberships: Memberships, weights: DataFrame, equations: DataFrame) -> DataFrame:
     """Add the ``solution`` of a symmetric positive definite system that has one equation per item::
 
         diagonal * x - sum over the item's groups of (weight * sum of the other members' x) = target
 
-    ``weight`` is a column of the memberships that is constant within a group. The result meets each
-    equation to within its ``tolerance``. The method is conjugate gradients in the form of
-    Chronopoulos and Gear (1989), whose two sums per step are measured while the step is written.
+    ``weights`` gives each ``group`` its ``weight``. The result meets each equation to within its
+    ``tolerance``. The method is conjugate gradients in the form of Chronopoulos and Gear (1989), whose
+    two sums per step are measured while the step is written.
     """
     residual, guess, zero = F.col("residual"), F.col("guess"), F.lit(0.0)
     state = equations.withColumns(
         {"solution": zero, "residual": F.col("target"), "direction": zero, "direction_image": zero}
     )
     last_size, step = float("inf"), 1.0
-    with memberships.held_in_place():
-        for _ in range(MAX_SOLVER_STEPS):
-            if state.where(F.abs(residual) > F.col("tolerance")).isEmpty():
-                return state.select(*equations.columns, "solution")
-            state, sums = materialize_measured(
-                _with_image(state.withColumn("guess", residual / F.col("diagonal")), memberships),
-                size=F.sum(residual * guess),
-                curvature=F.sum(F.col("guess_image") * guess),
-            )
-            carry, last_size = sums["size"] / last_size, sums["size"]
-            step = last_size / (sums["curvature"] - carry * last_size / step)
-            state = _advance(state, carry, step)
+    for _ in range(MAX_SOLVER_STEPS):
+        if state.where(F.abs(residual) > F.col("tolerance")).isEmpty():
+            return state.select(*equations.columns, "solution")
+        state, sums = materialize_measured(
+            _with_image(state.withColumn("guess", residual / F.col("diagonal")), memberships, weights),
+            size=F.sum(residual * guess),
+            curvature=F.sum(F.col("guess_image") * guess),
+        )
+        carry, last_size = sums["size"] / last_size, sums["size"]
+        step = last_size / (sums["curvature"] - carry * last_size / step)
+        state = _advance(state, carry, step)
     raise RuntimeError(f"No solution within the tolerance after {MAX_SOLVER_STEPS} steps")

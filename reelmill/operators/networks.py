@@ -1,53 +1,52 @@
 """Measures of the network in which two items are neighbours if they share a group.
 
-That network is never written out: a group of ``n`` members costs ``n`` rows rather than ``n²`` edges.
+The input is distinct, materialized rows of ``item`` and ``group``. The network itself is never written
+out, so a group of ``n`` members costs ``n`` rows rather than ``n²`` edges.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.memberships import Memberships, solve_coupled
+from reelmill.operators.memberships import held_memberships, solve_coupled
 from reelmill.operators.overlap import overlapping_pairs
+from reelmill.operators.skew import materialize_counts
 from reelmill.workspace import materialize, save, scratch_path
 
 
-def _each_neighbour_once(memberships: Memberships) -> DataFrame:
+def _each_neighbour_once(members: DataFrame) -> DataFrame:
     """Weighted memberships in which the groups that two items share add up to a weight of 1.
 
     A pair that shares ``n`` groups gets a further group of its own, with the weight ``1 - n``.
     """
     pair = F.array("item_a", "item_b")
-    corrections = overlapping_pairs(memberships.rows, min_shared=2).select(
+    corrections = overlapping_pairs(members, min_shared=2).select(
         F.explode(pair).alias("item"), F.to_json(pair).alias("group"), (1 - F.col("n_shared")).alias("weight")
     )
-    given = memberships.rows.select("item", F.to_json(F.array("group")), F.lit(1))
-    return corrections.union(given)
+    return corrections.union(members.select("item", F.to_json(F.array("group")), F.lit(1)))
 
 
-def pagerank(memberships: Memberships, damping: float = 0.85, error: float = 0.009) -> DataFrame:
+def pagerank(members: DataFrame, damping: float = 0.85, error: float = 0.009) -> DataFrame:
     """``n_neighbours`` and the PageRank ``score``, averaging 1, of every item that has a neighbour.
 
     Each score is within the relative ``error`` of the exact one. The system's inverse has no negative
     entry, so missing every target by at most that share bounds every score by the same share.
     """
-    counted = Memberships(materialize(_each_neighbour_once(memberships)))
-    sizes = counted.rows.groupBy("group").agg(F.count("*").alias("size"))
-    degrees = counted.by_group.join(sizes).groupBy("item").agg(
-        F.sum(F.col("weight") * (F.col("size") - 1)).alias("n_neighbours")
-    )
-    # The unknown is what an item passes to each neighbour: its damped score divided among them.
-    equations = materialize(degrees.where(F.col("n_neighbours") > 0)).withColumns(
-        {
-            "diagonal": F.col("n_neighbours") / damping,
-            "target": F.lit(1 - damping),
-            "tolerance": F.lit((1 - damping) * error),
-        }
-    )
-    score = F.col("diagonal") * F.col("solution")
-    return solve_coupled(counted, equations).select("item", "n_neighbours", score.alias("score"))
+    weighted = materialize(_each_neighbour_once(members))
+    groups, hot_groups = materialize_counts(weighted.groupBy("group", "weight").count(), ["group"], "count")
+    n_neighbours = F.sum(F.col("weight") * (F.col("count") - 1))
+    with held_memberships(weighted, hot_groups) as memberships:
+        # The unknown is what an item passes to each neighbour: its damped score divided among them.
+        equations = memberships.by_group.join(groups).groupBy("item").agg(
+            n_neighbours.alias("n_neighbours"),
+            (n_neighbours / damping).alias("diagonal"),
+            F.lit(1 - damping).alias("target"),
+            F.lit((1 - damping) * error).alias("tolerance"),
+        )
+        solved = solve_coupled(memberships, groups, materialize(equations.where(F.col("n_neighbours") > 0)))
+    return solved.select("item", "n_neighbours", (F.col("diagonal") * F.col("solution")).alias("score"))
 
 
-def distances_from(memberships: Memberships, sources: DataFrame) -> DataFrame:
+def distances_from(members: DataFrame, sources: DataFrame) -> DataFrame:
     """The ``distance`` in steps from the nearest source ``item`` to each item that can be reached.
 
     The search is breadth-first and runs until nothing new is found. Each level is written once.
@@ -56,7 +55,7 @@ def distances_from(memberships: Memberships, sources: DataFrame) -> DataFrame:
     folder = scratch_path(spark, "distances")
     frontier = previous = save(sources.select("item"), f"{folder}/distance=0")
     distance = 0
-    with memberships.held_in_place():
+    with held_memberships(members) as memberships:
         while not frontier.isEmpty():
             distance += 1
             groups = memberships.by_item.join(frontier, "left_semi").select("group").distinct()

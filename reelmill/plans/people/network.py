@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.memberships import Memberships
 from reelmill.operators.networks import distances_from, pagerank
 from reelmill.operators.overlap import overlapping_pairs, with_group_counts
 from reelmill.plans.people.credits import list_credits
@@ -27,18 +26,18 @@ def collaborators(credits: DataFrame, min_shared: int = 2) -> DataFrame:
     return pairs.select(*names).toDF(*names.values())
 
 
-def casts(wiki: DataFrame) -> Memberships:
+def casts(wiki: DataFrame) -> DataFrame:
     """Actors as items and their films as groups."""
     starring = list_credits(wiki, ("starring",)).select("person", "imdb_id")
-    return Memberships(materialize(starring.toDF("item", "group")))
+    return materialize(starring.toDF("item", "group"))
 
 
-def actor_centrality(starring: Memberships) -> DataFrame:
+def actor_centrality(starring: DataFrame) -> DataFrame:
     """The number of co-stars and the PageRank of each actor who has a co-star."""
     return pagerank(starring).toDF("person", "n_costars", "score")
 
 
-def degrees_of_separation(starring: Memberships) -> DataFrame:
+def degrees_of_separation(starring: DataFrame) -> DataFrame:
     """Each actor's fewest steps from the one with the most films; null if no chain leads there."""
     actors = materialize(starring.rows.groupBy("item").agg(F.count("*").alias("n_films")))
     centre, found = materialize_measured(actors.orderBy(F.desc("n_films"), "item").limit(1), name=F.max("item"))

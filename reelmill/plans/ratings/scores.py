@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.dedup import top_per_key
-from reelmill.operators.memberships import Memberships, solve_coupled
-from reelmill.operators.skew import join_skewed
+from reelmill.operators.memberships import held_memberships, solve_coupled
+from reelmill.operators.skew import materialize_counts
 from reelmill.workspace import materialize, materialize_measured
 
 
@@ -47,22 +47,28 @@ def debiased_scores(current: DataFrame, shrinkage: float = 10.0, error: float =
     regression. A user's best offset follows from the movies' in closed form. Substituting it leaves one
     equation per movie, in which each user couples the movies that they rated.
     """
-    rows, overall = materialize_measured(
-        current.select(F.col("movie_id").alias("item"), F.col("user_id").alias("group"), "rating"),
-        mean=F.avg("rating"),
-    )
+    rows = materialize(current.select(F.col("movie_id").alias("item"), F.col("user_id").alias("group"), "rating"))
+    n, points = F.col("n"), F.col("points")
+    totals = [F.count("*").alias("n"), F.sum("rating").alias("points")]
+    movies, overall = materialize_measured(rows.groupBy("item").agg(*totals), mean=F.sum(points) / F.sum(n))
+    users, hot_users = materialize_counts(rows.groupBy("group").agg(*totals), ["group"], "n")
+    users = users.withColumn("weight", 1 / (n + shrinkage))
     mean = overall["mean"] or 0.0
-    surplus, n = F.sum(F.col("rating") - mean), F.count("*")
-    users = rows.groupBy("group").agg((1 / (n + shrinkage)).alias("weight"), surplus.alias("user_surplus"))
-    rated = materialize(join_skewed(rows, users, ["group"], spread_by=["item"]))
-    equations = rated.groupBy("item").agg(
-        n.alias("n_users"),
-        F.avg("rating").alias("mean_rating"),
-        (n + shrinkage - F.sum("weight")).alias("diagonal"),
-        (surplus - F.sum(F.col("weight") * F.col("user_surplus"))).alias("target"),
-        # The diagonal outweighs the rest of its row by this margin, which bounds the solution's error.
-        (error * shrinkage * (1 + F.sum("weight"))).alias("tolerance"),
-    )
-    return solve_coupled(Memberships(rated.select("item", "group", "weight")), materialize(equations)).select(
-        F.col("item").alias("movie_id"), "n_users", "mean_rating", (mean + F.col("solution")).alias("score")
-    )
+    surplus = points - n * mean
+
+    with held_memberships(rows, hot_users) as rated:
+        raters = rated.by_group.join(users).groupBy("item").agg(
+            F.sum("weight").alias("weights"), F.sum(F.col("weight") * surplus).alias("generosity")
+        )
+        equations = movies.join(raters, "item").select(
+            "item",
+            n.alias("n_users"),
+            (points / n).alias("mean_rating"),
+            (n + shrinkage - F.col("weights")).alias("diagonal"),
+            (surplus - F.col("generosity")).alias("target"),
+            # The diagonal outweighs the rest of its row by this margin, which bounds the solution's error.
+            (error * shrinkage * (1 + F.col("weights"))).alias("tolerance"),
+        )
+        solved = solve_coupled(rated, users, materialize(equations))
+    score = mean + F.col("solution")
+    return solved.select(F.col("item").alias("movie_id"), "n_users", "mean_rating", score.alias("score"))

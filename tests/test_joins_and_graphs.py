@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from reelmill.operators import near_text, skew
 from reelmill.operators.components import connected_components
-from reelmill.operators.memberships import Memberships
 from reelmill.operators.networks import distances_from, pagerank
 from reelmill.operators.overlap import overlapping_pairs
 from reelmill.operators.skew import join_skewed
@@ -89,14 +88,14 @@ def test_pagerank_counts_each_neighbour_once(spark):
     degrees = linked.sum(axis=0)
     exact = np.linalg.solve(np.eye(23) - 0.85 * linked / np.maximum(degrees, 1), np.full(23, 0.15))
 
-    found = pagerank(Memberships(members_of(spark, groups))).collect()
+    found = pagerank(members_of(spark, groups)).collect()
     assert {row.item: row.n_neighbours for row in found} == {item: n for item, n in enumerate(degrees) if n}
     assert [row.score for row in found] == pytest.approx([exact[row.item] for row in found], rel=0.01)
 
 
 def test_distances_follow_a_chain_and_stop_at_its_end(spark):
     groups = [list(range(10)), *([n, n + 1] for n in range(9, 13)), [50, 51]]
-    found = distances_from(Memberships(members_of(spark, groups)), frame(spark, [(0,)], "item int"))
+    found = distances_from(members_of(spark, groups), frame(spark, [(0,)], "item int"))
     assert_same_rows(found.collect(), [(0, 0), *((n, 1) for n in range(1, 10)), *((n, n - 8) for n in range(10, 14))])
 
 
