@@ -14,8 +14,7 @@ from reelmill.plans.registry import all_queries
 from reelmill.session import build_session
 from reelmill.sinks.database import Database, ParquetDatabase
 from reelmill.sinks.jdbc import JdbcDatabase
-from reelmill.sources.tables import SCHEMAS
-from reelmill.streaming.batches import StreamedTable, file_stream
+from reelmill.streaming.batches import FILES_PER_BATCH, StreamedTable, parquet_stream, rating_csv_stream
 from reelmill.streaming.loading import incremental_load
 from reelmill.streaming.movies import StreamedMovies
 from reelmill.streaming.ratings import DailyRatings, GenreActivity, RatingCounts, RatingSessions
@@ -34,8 +33,7 @@ def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
 
 
 def _list(args: argparse.Namespace) -> None:
-    for name, query in all_queries().items():
-        print(f"{name:28}{query.__doc__.splitlines()[0]}")
+    print("\n".join(f"{name:28}{query.__doc__.splitlines()[0]}" for name, query in all_queries().items()))
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -54,7 +52,7 @@ def _load(args: argparse.Namespace) -> None:
 
 def _load_ratings(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
-    stream = file_stream(spark, args.input, SCHEMAS["ratings"], "csv", args.files_per_batch)
+    stream = rating_csv_stream(spark, args.input, args.files_per_batch)
     incremental_load(stream, _database(spark, args), RATINGS_TABLE, args.state, args.every).awaitTermination()
 
 
@@ -71,8 +69,12 @@ def _streamed_table(spark: SparkSession, args: argparse.Namespace) -> StreamedTa
 
 def _follow(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
-    schema = SCHEMAS["wiki_records" if args.table == "movies" else "ratings"]
-    stream = file_stream(spark, args.input, schema, args.format, args.files_per_batch)
+    if args.table == "movies":
+        stream = parquet_stream(spark, args.input, "wiki_records", args.files_per_batch)
+    elif args.format == "csv":
+        stream = rating_csv_stream(spark, args.input, args.files_per_batch)
+    else:
+        stream = parquet_stream(spark, args.input, "ratings", args.files_per_batch)
     _streamed_table(spark, args).start(stream, args.every).awaitTermination()
 
 
@@ -89,7 +91,7 @@ def _add_database_options(parser: argparse.ArgumentParser) -> None:
 def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help="the folder in which files arrive")
     parser.add_argument("--state", required=True, help="the folder from which a restart carries on")
-    parser.add_argument("--files-per-batch", type=int, default=1_000)
+    parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     parser.add_argument("--every", help="keep running at an interval such as '1 minute', rather than catch up and stop")
 
 
@@ -122,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
 
     follow = commands.add_parser("follow", help="keep a table in step with arriving files")
     follow.add_argument("table", choices=[*RATING_TABLES, *CATALOG_TABLES])
-    follow.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    follow.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="of arriving rating files")
     follow.add_argument("--data", help="the folder of raw tables, for the tables that need the catalog")
     _add_stream_options(follow)
     follow.set_defaults(run=_follow)

@@ -48,7 +48,9 @@ def as_list(cell: Column) -> Column:
 
 def join_list(cell: Column) -> Column:
     """A list's items joined by single spaces, or a string unchanged; null for every other kind."""
-    return F.array_join(as_list(cell), " ")
+    # With a lambda in it, Spark generates a projection as several short methods. The single method that it
+    # would otherwise generate for a wide record is too long for the JVM to compile, and runs far slower.
+    return F.transform(F.array(cell), lambda value: F.array_join(as_list(value), " "))[0]
 
 
 def comparable(cell: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelmill.functions.casts import fail_where
-from reelmill.functions.text import first_match, java_pattern
+from reelmill.functions.text import blank_to_null, first_match, java_pattern
 
 MONTHS = (
     "January", "February", "March", "April", "May", "June",
@@ -33,14 +33,14 @@ def parse_date_text(text: Column, all_days: bool = False, strict: bool = False)
     """
     token = first_match(text, "|".join(_date_forms(all_days)))
 
-    def part(pattern: str) -> Column:
-        return F.regexp_extract(token, java_pattern(pattern), 1)
+    def part(pattern: str, *unusable: str) -> Column:
+        return blank_to_null(F.regexp_extract(token, java_pattern(pattern), 1), unusable)
 
-    year = part(r"(\d{4})")
-    named_month = F.array_position(F.lit(list(MONTHS)), part("^([A-Za-z]+)"))
-    month = F.coalesce(part(r"^\d{4}.(\d\d)").try_cast("bigint"), F.greatest(named_month, F.lit(1)))
-    day = F.coalesce(part(r"^(?:\d{4}.\d\d.|[A-Za-z]+\s)(\d\d?)(?!\d)").try_cast("bigint"), F.lit(1))
-    date = F.concat_ws("-", F.regexp_replace(year, "0000", "no year"), month, day).try_cast("date")
+    year = part(r"(\d{4})", "0000")
+    named_month = F.array_position(F.lit(list(MONTHS)), part("^([A-Za-z]+)")).cast("string")
+    month = F.coalesce(part(r"^\d{4}.(\d\d)"), named_month, F.lit("1"))
+    day = F.coalesce(part(r"^(?:\d{4}.\d\d.|[A-Za-z]+\s)(\d\d?)(?!\d)"), F.lit("1"))
+    date = F.concat(year, F.lit("-"), month, F.lit("-"), day).try_cast("date")
     if strict:
         return fail_where((token != "") & date.isNull(), "Impossible date", token, date)
     return date

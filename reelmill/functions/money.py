@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelmill.functions.casts import fail_where
-from reelmill.functions.text import first_match, replace_pattern, strip_citations
+from reelmill.functions.text import blank_to_null, first_match, replace_pattern, strip_citations
 
 # The lower part of a range ("$10–"), an amount in words ("$1.5 million") and one in digit groups
 # ("$1,500,000").
@@ -31,7 +31,8 @@ def parse_money(text: Column, drop_citations: bool = False, strict: bool = False
     if drop_citations:
         prepared = strip_citations(prepared)
     token = first_match(prepared, f"{WORDED_AMOUNT}|{GROUPED_AMOUNT}", ignore_case=True)
-    number = F.regexp_replace(token, r"[^\d.]", "").try_cast("double")
+    # A cast that fails costs an exception, so a text without an amount is not cast at all.
+    number = F.regexp_replace(blank_to_null(token), r"[^\d.]", "").try_cast("double")
     scale = F.when(token.rlike("[mM]"), 1e6).when(token.rlike("[bB]"), 1e9).otherwise(1.0)
     amount = number * scale
     if strict:

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, Normalizer, StringIndexer
+from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -60,8 +60,8 @@ def estimate_revenue(films: DataFrame) -> DataFrame:
 def predict_genres(films: DataFrame) -> DataFrame:
     """Predict every described film's main genre from the words of its whole overview.
 
-    The model is complement naive Bayes, which copes with genres of very different sizes. Word counts
-    are normalised, so that one very long overview does not outweigh the rest of its genre.
+    The model is complement naive Bayes, which copes with genres of very different sizes. Words are
+    weighted by their rarity, and overviews normalised so that a very long one does not outweigh its genre.
     """
     described = films.where(F.col("overview").isNotNull()).withColumn("genre", F.get(listed_names("genres"), 0))
     # Going through upper case first also equates letters such as "ß" and "SS".
@@ -74,7 +74,8 @@ def predict_genres(films: DataFrame) -> DataFrame:
     genres = StringIndexer(inputCol="genre", outputCol="label").fit(train)
     stages = [
         CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
-        Normalizer(inputCol="counts", outputCol="features"),
+        IDF(inputCol="counts", outputCol="weights"),
+        Normalizer(inputCol="weights", outputCol="features"),
         NaiveBayes(modelType="complement", smoothing=0.1),
     ]
     scored = Pipeline(stages=stages).fit(genres.transform(train)).transform(examples)

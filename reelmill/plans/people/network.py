@@ -39,7 +39,7 @@ def actor_centrality(starring: DataFrame) -> DataFrame:
 
 def degrees_of_separation(starring: DataFrame) -> DataFrame:
     """Each actor's fewest steps from the one with the most films; null if no chain leads there."""
-    actors = materialize(starring.rows.groupBy("item").agg(F.count("*").alias("n_films")))
+    actors = materialize(starring.groupBy("item").agg(F.count("*").alias("n_films")))
     centre, found = materialize_measured(actors.orderBy(F.desc("n_films"), "item").limit(1), name=F.max("item"))
     return actors.join(distances_from(starring, centre), "item", "left").select(
         F.col("item").alias("person"), "n_films", F.lit(found["name"]).cast("string").alias("centre"), "distance"

@@ -7,16 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmill.sinks.merged_table import MergedTable
+from reelmill.sources.csv_files import stream_csv_typed
+from reelmill.sources.tables import RATINGS_HEADER, SCHEMAS
 
+FILES_PER_BATCH = 1_000
 
-def file_stream(
-    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", files_per_batch: int = 1_000
-) -> DataFrame:
-    """The files that arrive under a path, by a declared schema. CSV files start with a header."""
-    reader = spark.readStream.schema(schema).format(file_format).option("maxFilesPerTrigger", files_per_batch)
-    if file_format == "csv":
-        reader = reader.options(header=True, mode="FAILFAST")
-    return reader.option("recursiveFileLookup", True).load(path)
+
+def parquet_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The Parquet files that arrive under a path, by the declared schema of a raw table."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path, recursiveFileLookup=True)
+
+
+def rating_csv_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The ratings in the headed CSV files that arrive under a path."""
+    return stream_csv_typed(spark, path, SCHEMAS["ratings"], RATINGS_HEADER, files_per_batch)
 
 
 def start_batches(

@@ -10,7 +10,7 @@ from reelmill.plans.data import FilmData
 from reelmill.plans.statements import standalone, statement
 from reelmill.sinks import merged_table
 from reelmill.sources.tables import SCHEMAS
-from reelmill.streaming.batches import file_stream
+from reelmill.streaming.batches import parquet_stream
 from reelmill.streaming.movies import StreamedMovies
 from reelmill.streaming.ratings import DailyRatings, GenreActivity, RatingCounts, RatingSessions
 from tests.odd_tables import catalog_fields, numbered, page, write_tables
@@ -45,7 +45,7 @@ def deliver_shuffled(source: str, folder) -> None:
 def test_stream_survives_stops(spark, odd_dir, tmp_path, monkeypatch, job_type, table, static, sql):
     monkeypatch.setattr(merged_table, "SMALL_TABLE_BYTES", 0)
     deliver_shuffled(f"{odd_dir}/{table}.parquet", tmp_path / "in")
-    stream = file_stream(spark, f"{tmp_path}/in", SCHEMAS[table], files_per_batch=1)
+    stream = parquet_stream(spark, f"{tmp_path}/in", table, files_per_batch=1)
 
     def new_job():
         return job_type(spark, f"{tmp_path}/state", *(getattr(FilmData(spark, odd_dir), name) for name in static))
