@@ -1,6 +1,7 @@
 """The command line: ``python -m reelmill --help``."""
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Sequence
@@ -37,7 +38,11 @@ def _list(args: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    result = all_queries()[args.name](build_session(args.master), args.data)
+    query = all_queries()[args.name]
+    options = {name: value for name, value in (("output_dir", args.store), ("strict", args.strict)) if value}
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} has no {' or '.join(sorted(unknown))} option")
+    result = query(build_session(args.master), args.data, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -106,6 +111,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="the folder of raw tables")
     query.add_argument("--output", help="write the result to this new Parquet folder, rather than show its start")
+    query.add_argument("--store", help="keep the table or quarantine that the query stores in this folder")
+    query.add_argument("--strict", action="store_true", help="stop at any value that cannot be converted")
     query.set_defaults(run=_query)
 
     load = commands.add_parser("load", help="clean the wiki, catalog and rating files and load them into a database")

@@ -11,17 +11,10 @@ MONTHS = (
     "July", "August", "September", "October", "November", "December",
 )
 
-
-def _date_forms(all_days: bool) -> list[str]:
-    """The accepted forms, most precise first: "July 11, 1990", "1990-07-11", "July 1990", "1990"."""
-    month = f"(?:{'|'.join(MONTHS)})"
-    written_day, padded_day = (r"[0-3]?\d", r"[0-3]\d") if all_days else (r"[123]\d", r"[123]\d")
-    return [
-        month + r"\s" + written_day + r",\s\d{4}",
-        r"\d{4}.[01]\d." + padded_day,
-        month + r"\s\d{4}",
-        r"\d{4}",
-    ]
+# The accepted forms, most precise first: "July 11, 1990", "1990-07-11", "July 1990" and "1990".
+DATE_FORMS = (r"MONTH\s[123]\d,\s\d{4}", r"\d{4}.[01]\d.[123]\d", r"MONTH\s\d{4}", r"\d{4}")
+# The same, with the first nine days of a month.
+ALL_DAYS_FORMS = (r"MONTH\s[0-3]?\d,\s\d{4}", r"\d{4}.[01]\d.[0-3]\d", r"MONTH\s\d{4}", r"\d{4}")
 
 
 def parse_date_text(text: Column, all_days: bool = False, strict: bool = False) -> Column:
@@ -31,7 +24,8 @@ def parse_date_text(text: Column, all_days: bool = False, strict: bool = False)
     ``all_days`` reads the first nine days too. An impossible date gives null, or stops the job if
     ``strict``.
     """
-    token = first_match(text, "|".join(_date_forms(all_days)))
+    forms = "|".join(ALL_DAYS_FORMS if all_days else DATE_FORMS)
+    token = first_match(text, forms.replace("MONTH", f"(?:{'|'.join(MONTHS)})"))
 
     def part(pattern: str, *unusable: str) -> Column:
         return blank_to_null(F.regexp_extract(token, java_pattern(pattern), 1), unusable)

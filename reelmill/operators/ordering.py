@@ -1,5 +1,6 @@
 """Positions, running totals, slices and samples, without sorting a table or a group in one task."""
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -17,6 +18,11 @@ def _sum_before(value: Column, window: WindowSpec) -> Column:
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value
 
 
+def _of_own_range(numbers: Sequence[int]) -> Column:
+    """Pick from one number per partition. As JSON they reach the JVM in one call, however many there are."""
+    return F.from_json(F.lit(json.dumps(numbers)), "array<bigint>")[F.col("_block._range")]
+
+
 def _in_blocks(rows: DataFrame, order: Sequence[str | Column], weight: Column, by: Sequence[str]) -> DataFrame:
     """Sort rows into range partitions, which cut each group into at most one ``_block`` per partition.
 
@@ -39,10 +45,9 @@ def _in_blocks(rows: DataFrame, order: Sequence[str | Column], weight: Column, b
 
     found = {row["_block"]["_range"]: (row["_size"], row["_first"]) for row in sizes.collect()}
     weights, firsts = zip(*(found.get(number, (0, 0)) for number in range(max(found, default=0) + 1)))
-    per_range = {"_first": firsts, "_offset": accumulate(weights, initial=0), "_total": [sum(weights)] * len(weights)}
-    return blocks.withColumns(
-        {name: F.lit(list(values))[F.col("_block._range")].cast("bigint") for name, values in per_range.items()}
-    )
+    offsets = list(accumulate(weights, initial=0))
+    total = F.lit(offsets[-1]).cast("bigint")
+    return blocks.withColumns({"_first": _of_own_range(firsts), "_offset": _of_own_range(offsets), "_total": total})
 
 
 def _placed(blocks: DataFrame, columns: Sequence[str], within: Column, name: str, total: str | None) -> DataFrame:

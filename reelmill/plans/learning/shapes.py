@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmill.plans.ratings.counts import COUNT_COLUMNS, counts_by_value
 from reelmill.plans.ratings.validity import RATING_SCALE
-from reelmill.workspace import materialize
+from reelmill.workspace import materialize_measured
 
 
 def _squared_distance(centre: Column) -> Column:
@@ -37,8 +37,10 @@ def cluster_shapes(valid: DataFrame, k: int = 5, min_ratings: int = 20, seed: in
     counts = counts_by_value(valid).fillna(0).withColumn("n_ratings", sum(map(F.col, COUNT_COLUMNS)))
     shape = F.array(*(F.col(name) / F.col("n_ratings") for name in COUNT_COLUMNS))
     well_rated = counts.where(F.col("n_ratings") >= min_ratings)
-    shapes = materialize(well_rated.select("movie_id", "n_ratings", shape.alias("shape")))
-    if shapes.isEmpty():
+    shapes, measured = materialize_measured(
+        well_rated.select("movie_id", "n_ratings", shape.alias("shape")), varied=F.min("shape") != F.max("shape")
+    )
+    if not measured["varied"]:
         return shapes.drop("shape").withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
     model = KMeans(k=k, maxIter=40, tol=1e-3, seed=seed).fit(shapes.select(array_to_vector("shape").alias("features")))

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from reelmill import files
 from reelmill.functions.casts import SECONDS_PER_DAY, epoch_to_date, epoch_to_timestamp
 from reelmill.operators.filters import holds
-from reelmill.plans.ratings.validity import has_plausible_time, valid_ratings
+from reelmill.plans.ratings.validity import has_plausible_time, precedence, rating_and_time, valid_ratings
 from reelmill.sinks.folders import publishing, write_partitioned
 from reelmill.sinks.merged_table import MergedTable
 from reelmill.sources.tables import RATING_COLUMNS, SCHEMAS
 
 UNKNOWN_MONTH = "unknown"
 
+# A merge's version fits beside a rating's precedence in one 64-bit integer.
+VERSION_BITS = 27
+LAST_VERSION = 2**VERSION_BITS - 1
+
 
 def _in_month(month: str) -> Column:
     """Whether a rating belongs to a month's folder, as a range that a scan can use to skip other months."""
@@ -67,12 +71,12 @@ class MonthlyExport:
 
 def _keep_latest(rows: DataFrame) -> DataFrame:
     # Of equal ratings the one merged first wins, so that a repeat does not count as a change.
-    winner = F.max(F.struct("rated_epoch", "rating", (-F.col("changed_in")).alias("seniority")))
+    seniority = LAST_VERSION - F.col("changed_in")
+    winner = F.max(F.shiftleft(precedence(), VERSION_BITS) + seniority)
     return rows.groupBy("user_id", "movie_id").agg(
-        winner["rating"].alias("rating"),
-        winner["rated_epoch"].alias("rated_epoch"),
+        *rating_and_time(F.shiftright(winner, VERSION_BITS)),
         F.min("added_in").alias("added_in"),
-        (-winner["seniority"]).alias("changed_in"),
+        (LAST_VERSION - winner.bitwiseAND(LAST_VERSION)).cast("int").alias("changed_in"),
     )
 
 

@@ -38,15 +38,22 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(is_valid())
 
 
-def latest_ratings(valid: DataFrame) -> DataFrame:
-    """Each user's latest valid rating of each movie; of two in the same second, the higher.
+def precedence() -> Column:
+    """A valid rating's time and half steps in 36 bits, which are greatest for the rating that counts.
 
-    Time and half steps are packed into one integer, so that Spark can hash rather than sort.
+    Spark finds the greatest integer of each key by hashing, but would sort to find the greatest struct.
     """
-    packed = F.max(F.col("rated_epoch") * 16 + (F.col("rating") * 2).cast("bigint"))
-    return valid.groupBy("user_id", "movie_id").agg(
-        (packed % 16 / 2).alias("rating"), F.shiftright(packed, 4).alias("rated_epoch")
-    )
+    return F.shiftleft("rated_epoch", 4) + (F.col("rating") * 2).cast("bigint")
+
+
+def rating_and_time(packed: Column) -> list[Column]:
+    """The two columns that went into a ``precedence``."""
+    return [(packed % 16 / 2).alias("rating"), F.shiftright(packed, 4).alias("rated_epoch")]
+
+
+def latest_ratings(valid: DataFrame) -> DataFrame:
+    """Each user's latest valid rating of each movie; of two in the same second, the higher."""
+    return valid.groupBy("user_id", "movie_id").agg(*rating_and_time(F.max(precedence())))
 
 
 def split_by_validity(ratings: DataFrame, path: str) -> DataFrame:

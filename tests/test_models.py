@@ -107,7 +107,7 @@ def test_clusters_are_tight_and_ordered(result, data_dir):
     assert np.square(found.distance).sum() <= 0.6 * np.square(shapes - shapes.mean()).to_numpy().sum()
 
 
-@pytest.mark.parametrize("n_shapes", [2, 5])
+@pytest.mark.parametrize("n_shapes", [1, 2, 4, 5])
 def test_few_shapes_each_get_a_cluster(spark, n_shapes):
     rows = [(1, movie, 1.0 + min(movie, n_shapes - 1), 1) for movie in range(300)]
     found = cluster_shapes(frame(spark, rows, SCHEMAS["ratings"]), min_ratings=1).collect()

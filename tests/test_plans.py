@@ -60,3 +60,10 @@ def test_the_command_line_lists_and_runs_queries(spark, odd_dir, tmp_path, capsy
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
     main(["query", "rating_histogram", "--data", odd_dir, "--output", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").count() == 10
+
+
+def test_the_command_line_keeps_what_a_query_stores(spark, odd_dir, tmp_path):
+    main(["query", "clean_catalog", "--data", odd_dir, "--store", f"{tmp_path}/quarantine"])
+    assert "reason" in spark.read.parquet(f"{tmp_path}/quarantine").columns
+    with pytest.raises(SystemExit, match="no strict option"):
+        main(["query", "rating_histogram", "--data", odd_dir, "--strict"])
