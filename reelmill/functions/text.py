@@ -49,6 +49,16 @@ def extract_id(link: Column, pattern: str = TITLE_ID) -> Column:
     return F.nullif(first_match(link, pattern), F.lit(""))
 
 
+def well_formed_id(text: Column) -> Column:
+    """The text if it is exactly one title id, else null."""
+    return F.when(text.rlike(rf"\A{TITLE_ID}\z"), text)
+
+
+def id_from_number(number: Column) -> Column:
+    """The title id whose digits spell a number; null if the number does not fit."""
+    return F.when(number.between(0, 9_999_999), F.concat(F.lit("tt"), F.lpad(number.cast("string"), 7, "0")))
+
+
 def strip_citations(text: Column) -> Column:
     """Remove footnote markers and the white space after them."""
     return replace_pattern(text, CITATION + r"\s*")

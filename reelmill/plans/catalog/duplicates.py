@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.text import TITLE_ID
+from reelmill.functions.text import id_from_number, well_formed_id
 from reelmill.operators.columns import one_row_each
 from reelmill.operators.components import connected_components
 from reelmill.operators.skew import join_skewed, materialize_counts
@@ -45,9 +45,7 @@ def _edges_within_rows(rows: DataFrame, **identifiers: Column) -> DataFrame:
 
 def identity_groups(catalog: DataFrame, links: DataFrame) -> DataFrame:
     """Group the catalog, title and movie ids that rows of the two tables connect, by chains of any length."""
-    listed_title = F.when(F.col("imdb_id").rlike(rf"\A{TITLE_ID}\z"), F.col("imdb_id"))
-    digits = F.lpad(F.col("imdb_no").cast("string"), 7, "0")
-    linked_title = F.when(F.col("imdb_no").between(0, 9_999_999), F.concat(F.lit("tt"), digits))
+    listed_title, linked_title = well_formed_id(F.col("imdb_id")), id_from_number(F.col("imdb_no"))
     edges = _edges_within_rows(catalog, catalog=F.col("id"), title=listed_title).union(
         _edges_within_rows(links, catalog=F.col("catalog_id"), movie=F.col("movie_id"), title=linked_title)
     )

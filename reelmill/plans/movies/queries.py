@@ -11,7 +11,7 @@ from reelmill.plans.movies import audits
 from reelmill.plans.movies.finances import finances_by_genre_and_decade
 from reelmill.plans.movies.reconcile import MOVIE_COLUMNS, is_suspect, movie_column
 from reelmill.plans.movies.refresh import MoviesTable
-from reelmill.plans.movies.title_match import match_leftovers
+from reelmill.plans.movies.title_match import match_leftovers, recovered_movies
 from reelmill.plans.ratings.counts import with_rating_counts
 from reelmill.workspace import materialize, scratch_path
 
@@ -62,6 +62,12 @@ def match_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_leftovers(data.wiki, data.catalog)
 
 
+def recover_unmatched_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows for the movies table from the safe matches by title, each with the two rows that it came from."""
+    data = FilmData(spark, data_dir)
+    return recovered_movies(data.wiki, data.catalog)
+
+
 def title_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched films whose sources disagree on the title, and how."""
     return audits.differing_titles(FilmData(spark, data_dir).pairs)

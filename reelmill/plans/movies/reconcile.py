@@ -18,6 +18,9 @@ MOVIE_COLUMNS = (
     "starring", "cinematography", "editors", "writers", "composers", "based_on",
 )
 
+# What tells the catalog's and the wiki's column of the same name apart in a pair.
+SUFFIXES = ("_kaggle", "_wiki")
+
 # Movie columns that have another name in a pair. The catalog wins wherever both sources have one.
 PAIR_COLUMNS = {
     "kaggle_id": "id",
@@ -41,8 +44,8 @@ OLD_BEFORE = date(1965, 1, 1)
 
 
 def pair_sources(wiki: DataFrame, catalog: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Each catalog row beside the wiki row of its title id. Shared names end in ``_kaggle`` and ``_wiki``."""
-    return join_inner_suffixed(catalog, wiki, ["imdb_id"], ("_kaggle", "_wiki"), spread_by=["row_no"], hot=hot)
+    """Each catalog row beside the wiki row of its title id."""
+    return join_inner_suffixed(catalog, wiki, ["imdb_id"], SUFFIXES, spread_by=["row_no"], hot=hot)
 
 
 def is_suspect() -> Column:

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.text import simplify_title
 from reelmill.operators.columns import compute_once
+from reelmill.operators.dedup import dedup_keep_first
+from reelmill.operators.joins import join_inner_suffixed
 from reelmill.operators.near_text import one_edit_pairs
 from reelmill.operators.skew import join_skewed
+from reelmill.plans.movies.reconcile import SUFFIXES, reconcile_pairs
 from reelmill.workspace import materialize
 
 MAX_YEAR_GAP = 1
@@ -45,3 +48,15 @@ def match_leftovers(wiki: DataFrame, catalog: DataFrame) -> DataFrame:
     return join_skewed(pages, best, page_key, spread_by=["record_no"]).select(
         "record_no", "best.row_no", "title_wiki", "best.title_kaggle", "best.edits", "best.year_gap", "n_candidates"
     )
+
+
+def recovered_movies(wiki: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The further movies that the safe title matches yield: those with an equal title or no rival candidate.
+
+    A catalog row goes to its best page only. The page's title id wins, as the catalog's failed to match.
+    """
+    wiki = materialize(wiki)
+    safe = match_leftovers(wiki, catalog).where((F.col("edits") == 0) | (F.col("n_candidates") == 1))
+    matches = dedup_keep_first(safe, ["row_no"], ["edits", "year_gap", "record_no"]).select("row_no", "record_no")
+    pairs = join_inner_suffixed(catalog.join(matches, "row_no"), wiki, ["record_no"], SUFFIXES, hot=[])
+    return reconcile_pairs(pairs.withColumn("imdb_id", F.coalesce("imdb_id_wiki", "imdb_id_kaggle")))

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.functions.text import id_from_number, well_formed_id
 from reelmill.operators.joins import join_left_aggregate
 from reelmill.operators.skew import hot_keys, join_skewed
 from reelmill.plans.ratings.counts import COUNT_COLUMNS, counts_by_value, sums_of
+from reelmill.workspace import materialize
 
 
 def linked_ids(links: DataFrame) -> DataFrame:
@@ -48,3 +50,32 @@ def audit_movie_ids(ratings: DataFrame, links: DataFrame, catalog: DataFrame) ->
         direct_hit.alias("direct_hit"),
         status.alias("status"),
     )
+
+
+def audit_title_links(links: DataFrame, films: DataFrame) -> DataFrame:
+    """For each pair of catalog id and title id in the link table: whether the catalog agrees.
+
+    Where a column of the table has slipped, the title id is that of another film, whose id is ``owner_id``.
+    """
+    titles = materialize(films.select("id", well_formed_id(F.col("imdb_id"))).toDF("catalog_id", "listed"))
+    owners = titles.groupBy(F.col("listed").alias("linked")).agg(F.min("catalog_id").alias("owner_id"))
+    claims = links.where(F.col("catalog_id").isNotNull()).withColumn("linked", id_from_number(F.col("imdb_no")))
+    pairs = materialize(claims.groupBy("catalog_id", "linked").agg(F.count("*").alias("n_rows")))
+    checked = join_skewed(pairs, titles.withColumn("known", F.lit(True)), ["catalog_id"], "left", spread_by=["linked"])
+    traced = join_skewed(checked, owners, ["linked"], "left", spread_by=["catalog_id"], hot=hot_keys(pairs, ["linked"]))
+    linked, listed = F.col("linked"), F.col("listed")
+    status = (
+        F.when(F.col("known").isNull(), "not_in_catalog")
+        .when(linked.isNull() | listed.isNull(), "incomplete")
+        .when(linked == listed, "agrees")
+        .when(F.col("owner_id").isNotNull(), "other_film")
+        .otherwise("unknown_title")
+    )
+    return traced.select(
+        "catalog_id",
+        linked.alias("linked_imdb_id"),
+        listed.alias("catalog_imdb_id"),
+        "owner_id",
+        "n_rows",
+        status.alias("status"),
+    )

@@ -71,6 +71,12 @@ def rating_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.audit_movie_ids(data.raw("ratings"), data.raw("film_links"), data.catalog)
 
 
+def link_title_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the link table gives a catalog film another title id than the catalog does, and whose it is."""
+    data = FilmData(spark, data_dir)
+    return links.audit_title_links(data.raw("film_links"), data.films)
+
+
 def linked_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog film's counts per value, with ratings assigned through the link table."""
     data = FilmData(spark, data_dir)
