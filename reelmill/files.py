@@ -3,7 +3,7 @@
 import re
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -68,11 +68,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small file."""
+def read_text(spark: SparkSession, path: str, max_bytes: int = 2**30) -> str:
+    """Read a small file, or the start of a large one, unpacking it if its name says so."""
     system, location = _locate(spark, path)
-    with closing(system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(location)
+    stored = system.open(location)
+    with closing(codec.createInputStream(stored) if codec else stored) as stream:
+        return bytes(stream.readNBytes(max_bytes)).decode("utf-8-sig", errors="ignore")
+
+
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` and ``length`` of each file that a reader would find and that is not empty. No content is read."""
+    return spark.read.format("binaryFile").load(path).select("path", "length")
 
 
 def literal_pattern(path: str) -> str:
