@@ -12,6 +12,8 @@ from reelmill.workspace import materialize
 
 # A slice that ends within this many rows is found by a top-k, and a deeper one by numbering all keys.
 TOP_K_ROWS = 10_000
+# Each task of a top-k sends back its own best keys, so their number must not grow with the table.
+TOP_K_TASKS = 1_000
 
 
 def _sum_before(value: Column, window: WindowSpec) -> Column:
@@ -84,6 +86,11 @@ def with_running_total(
     return _placed(_in_blocks(rows, order, weight, by), rows.columns, within, name, total)
 
 
+def _top_keys(rows: DataFrame, key: str, order: Sequence[str | Column], stop: int, start: int = 0) -> list:
+    best = rows.select(key).coalesce(TOP_K_TASKS).orderBy(*order).limit(stop)
+    return [row[0] for row in best.offset(start).collect()]
+
+
 def _fetch(rows: DataFrame, key: str, wanted: Sequence, first_position: int) -> DataFrame:
     """The rows of some ordered keys. Only these are read in full, as the filter reaches the scan."""
     keys = F.lit(list(wanted)).cast(f"array<{rows.schema[key].dataType.simpleString()}>")
@@ -94,8 +101,7 @@ def _fetch(rows: DataFrame, key: str, wanted: Sequence, first_position: int) ->
 def slice_rows(rows: DataFrame, key: str, start: int, stop: int) -> DataFrame:
     """The rows from zero-based ``position`` ``start`` up to ``stop``, in the order of a unique key."""
     if stop <= TOP_K_ROWS:
-        wanted = rows.select(key).orderBy(key).limit(stop).offset(start).collect()
-        return _fetch(rows, key, [row[0] for row in wanted], start)
+        return _fetch(rows, key, _top_keys(rows, key, [key], stop, start), start)
     wanted = with_position(rows.select(key), [key]).where(F.col("position").between(start, stop - 1))
     return rows.join(wanted, key).select("position", *rows.columns)
 
@@ -111,8 +117,7 @@ def tail_rows(rows: DataFrame, key: str, n: int = 5) -> DataFrame:
     start = max(n_rows - n, 0)
     if n > TOP_K_ROWS:
         return slice_rows(rows, key, start, n_rows)
-    wanted = rows.select(key).orderBy(F.desc(key)).limit(n).collect()
-    return _fetch(rows, key, [row[0] for row in reversed(wanted)], start)
+    return _fetch(rows, key, _top_keys(rows, key, [F.desc(key)], n)[::-1], start)
 
 
 def sample_rows(rows: DataFrame, key: str, n: int, seed: int) -> DataFrame:
@@ -120,7 +125,8 @@ def sample_rows(rows: DataFrame, key: str, n: int, seed: int) -> DataFrame:
 
     The same seed and keys give the same sample however the table is stored.
     """
-    drawn = rows.select(key).orderBy(F.xxhash64(F.lit(seed), key), key).limit(n)
-    if n > TOP_K_ROWS:
-        return rows.join(drawn, key, "left_semi").select(*rows.columns)
-    return rows.where(F.col(key).isin(*(row[0] for row in drawn.collect())))
+    order = [F.xxhash64(F.lit(seed), key), key]
+    if n <= TOP_K_ROWS:
+        return rows.where(F.col(key).isin(_top_keys(rows, key, order, n)))
+    drawn = with_position(rows.select(key), order).where(F.col("position") < n)
+    return rows.join(drawn, key, "left_semi").select(*rows.columns)
