@@ -1,13 +1,12 @@
 """Tables of records with keys of their own, held in a ``record`` column of ``MAP<STRING, VARIANT>``."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelmill.functions.cells import as_list, comparable, has_value, kind_of, parse_json_as
 from reelmill.functions.records import RECORD_TYPE
-from reelmill.operators.columns import MAX_COLUMNS, collect_column_keys, compute_once, named, safe_names
+from reelmill.operators.columns import MAX_COLUMNS, collect_column_keys, compute_once, is_dense, named, safe_names
+from reelmill.workspace import materialize_measured
 
 
 def parse_records(rows: DataFrame, text: str) -> DataFrame:
@@ -39,6 +38,18 @@ def profile_keys(records: DataFrame, order: str) -> DataFrame:
     )
 
 
+def measure_density(records: DataFrame, order: str) -> tuple[DataFrame, DataFrame]:
+    """Materialize records, and return them with a profile that says which keys are dense enough to be ``kept``.
+
+    ``n_missing`` counts those of the ``n_total`` records in which a key is absent or null.
+    """
+    records, measured = materialize_measured(records, n=F.count("*"))
+    n_total = F.lit(measured["n"]).cast("bigint")
+    n_missing = n_total - F.col("n_records") + F.col("n_null")
+    density = {"n_total": n_total, "n_missing": n_missing, "kept": is_dense(n_missing, n_total)}
+    return records, profile_keys(records, order).withColumns(density)
+
+
 def _plainest_column(key: Row) -> Column:
     """A key's cells in the plainest type that holds all of them, or else as JSON text."""
     cell = F.col("record")[key.field]
@@ -49,20 +60,17 @@ def _plainest_column(key: Row) -> Column:
     return F.when(has_value(cell), comparable(cell))
 
 
-def key_columns(profile: DataFrame, taken: Sequence[str], max_columns: int = MAX_COLUMNS) -> list[Column]:
-    """A column for each row of ``profile_keys``, safely named, with the exact key as its comment."""
-    keys = {key.field: key for key in collect_column_keys(profile, max_columns)}
-    return [
-        _plainest_column(keys[field]).alias(name, metadata={"comment": field})
-        for field, name in safe_names(keys, taken).items()
-    ]
-
-
 def records_to_table(records: DataFrame, profile: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
     """Replace ``record`` by one column per profiled key. Absent keys and JSON nulls become null.
 
     A key is a string, a list of strings or an integer column if that holds all of its values, a lone
-    string counting as a list of one. Any other key is a column of JSON text.
+    string counting as a list of one. Any other key is a column of JSON text. Each column has a safe
+    name, and the exact key as its comment.
     """
+    keys = {key.field: key for key in collect_column_keys(profile, max_columns)}
     kept = [name for name in records.columns if name != "record"]
-    return records.select(*map(named, kept), *key_columns(profile, records.columns, max_columns))
+    widened = [
+        _plainest_column(keys[field]).alias(name, metadata={"comment": field})
+        for field, name in safe_names(keys, taken=kept).items()
+    ]
+    return records.select(*map(named, kept), *widened)

@@ -10,7 +10,7 @@ from reelmill.plans.catalog.lists import film_genres
 from reelmill.plans.movies.reconcile import pair_sources, reconcile_pairs
 from reelmill.plans.people.credits import list_credits
 from reelmill.plans.ratings.validity import latest_ratings, valid_ratings
-from reelmill.plans.wiki.cleaning import clean_records, first_pages
+from reelmill.plans.wiki.cleaning import clean_records
 from reelmill.sources.tables import read_table
 
 
@@ -29,14 +29,9 @@ class FilmData:
         """Every scraped record, parsed."""
         return parse_records(self.raw("wiki_records"), "record_json")
 
-    @cached_property
-    def pages(self) -> DataFrame:
-        """The first scraped record of each film."""
-        return first_pages(self.records)
-
     @cached_property
     def wiki(self) -> DataFrame:
-        """Those records as typed columns."""
+        """The first record of each film, as typed columns."""
         return clean_records(self.records)
 
     @cached_property

@@ -3,6 +3,7 @@
 ``record_no`` gives the order of the scrape and may be of any type that sorts.
 """
 
+from collections.abc import Iterable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -12,13 +13,20 @@ from reelmill.functions.cells import as_list, as_string, join_list
 from reelmill.functions.dates import parse_date_text
 from reelmill.functions.durations import parse_duration
 from reelmill.functions.money import parse_money
-from reelmill.functions.records import first_present, fold_keys_to_map, key_presence, merge_aliases, with_cells
+from reelmill.functions.records import (
+    first_present,
+    fold_keys_to_map,
+    key_presence,
+    merge_aliases,
+    only_keys,
+    with_cells,
+    without_keys,
+)
 from reelmill.functions.text import extract_id
-from reelmill.operators.columns import aliased, is_dense
+from reelmill.operators.columns import aliased
 from reelmill.operators.dedup import dedup_keep_first
-from reelmill.operators.records import key_columns, profile_keys
+from reelmill.operators.records import measure_density, records_to_table
 from reelmill.plans.wiki import fields
-from reelmill.workspace import materialize, materialize_measured
 
 
 def cell(key: str) -> Column:
@@ -44,19 +52,26 @@ def film_pages(records: DataFrame) -> DataFrame:
     return records.where(is_film()).withColumn("imdb_id", title_id())
 
 
-def first_pages(records: DataFrame) -> DataFrame:
-    """The first record of each film. Those without an id count as one film."""
-    return dedup_keep_first(film_pages(records), ["imdb_id"], ["record_no"])
+def first_pages(records: DataFrame, keys: Iterable[str] | None = None) -> DataFrame:
+    """The first record of each film. Those without an id count as one film.
+
+    Spark cannot prune a map, so name the canonical ``keys`` that are needed to keep the rest out of the shuffle.
+    """
+    pages = film_pages(records)
+    if keys is not None:
+        pages = pages.withColumn("record", only_keys(F.col("record"), fields.spellings(*keys)))
+    return dedup_keep_first(pages, ["imdb_id"], ["record_no"])
 
 
 def count_copies(records: DataFrame) -> DataFrame:
     """Each film's first ``record_no``, that record's link and the number of ``copies`` scraped."""
-    copies = film_pages(records).groupBy("imdb_id").agg(
+    links = film_pages(records).select("record_no", "imdb_id", as_string(cell(fields.LINK_KEY)).alias("imdb_link"))
+    copies = links.groupBy("imdb_id").agg(
         F.min("record_no").alias("record_no"),
-        F.min_by(as_string(cell(fields.LINK_KEY)), "record_no").alias("imdb_link"),
+        F.min_by("imdb_link", "record_no").alias("imdb_link"),
         F.count("*").alias("copies"),
     )
-    return copies.select("record_no", "imdb_id", "imdb_link", "copies")
+    return copies.select(*links.columns, "copies")
 
 
 def parse_field(key: str, text: Column, strict: bool = False, all_days: bool = False) -> Column:
@@ -83,42 +98,32 @@ def _parsed_columns(strict: bool, all_days: bool) -> dict[str, Column]:
     return {name: parse_field(key, F.col(name), strict, all_days) for name, key in fields.PARSED_COLUMNS.items()}
 
 
-def clean_records(records: DataFrame, strict: bool = False, all_days: bool = False) -> DataFrame:
-    """One row per film, with the columns that reconciling needs, however sparse they are.
+def clean_records(
+    records: DataFrame, strict: bool = False, all_days: bool = False, also: Sequence[Column] = ()
+) -> DataFrame:
+    """One row per film, with the standard columns however sparse they are, and then those in ``also``.
 
     Cells are picked before the one shuffle, so that only those a query uses are moved. They are parsed
     after it, so that a discarded copy cannot fail a ``strict`` run.
     """
-    pages = film_pages(records).select("record_no", "imdb_id", *_unparsed_columns())
+    pages = film_pages(records).select("record_no", "imdb_id", *_unparsed_columns(), *also)
     return dedup_keep_first(pages, ["imdb_id"], ["record_no"]).withColumns(_parsed_columns(strict, all_days))
 
 
-def normalize_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge synonyms, fold alternate titles and add the id as a key; and profile the resulting keys.
+def _with_folded_titles() -> Column:
+    return fold_keys_to_map(F.col("record"), fields.ALT_TITLE_KEYS, fields.ALT_TITLES)
 
-    The profile's ``n_missing`` counts those of the ``n_pages`` in which a key is absent or null, and
-    ``kept`` says whether the key is dense enough to deserve a column.
-    """
-    merged = merge_aliases(F.col("record"), fields.ALIASES)
-    folded = fold_keys_to_map(F.col("record"), fields.ALT_TITLE_KEYS, fields.ALT_TITLES)
+
+def normalize_pages(pages: DataFrame) -> DataFrame:
+    """Merge each record's synonyms, fold its alternate titles and add its title id as a key."""
+    merged = pages.withColumn("record", merge_aliases(F.col("record"), fields.ALIASES))
     id_cell = F.coalesce(F.col("imdb_id").cast("variant"), F.parse_json(F.lit("null")))
-    normalized, measured = materialize_measured(
-        pages.withColumn("record", merged).withColumn("record", with_cells(folded, {"imdb_id": id_cell})),
-        n=F.count("*"),
-    )
-    n_pages = F.lit(measured["n"]).cast("bigint")
-    n_missing = n_pages - F.col("n_records") + F.col("n_null")
-    profile = profile_keys(normalized, "record_no").withColumns(
-        {"n_pages": n_pages, "n_missing": n_missing, "kept": is_dense(n_missing, n_pages)}
-    )
-    return normalized, materialize(profile)
+    return merged.select("record_no", with_cells(_with_folded_titles(), {"imdb_id": id_cell}).alias("record"))
 
 
 def clean_records_in_full(records: DataFrame, strict: bool = False, all_days: bool = False) -> DataFrame:
     """The table of ``clean_records``, followed by a column for every other key that is not sparse."""
-    pages, profile = normalize_pages(first_pages(records))
-    sources = fields.STRING_COLUMNS | fields.PARSED_COLUMNS | fields.LIST_COLUMNS
-    others = profile.where(F.col("kept") & ~F.col("field").isin("imdb_id", *sources.values()))
-    extras = key_columns(others, taken=[*pages.columns, *sources])
-    films = pages.select("record_no", "imdb_id", *_unparsed_columns(), *extras)
-    return films.withColumns(_parsed_columns(strict, all_days))
+    used_up = fields.spellings("imdb_id", *fields.STANDARD_COLUMNS.values())
+    others = without_keys(_with_folded_titles(), used_up).alias("record")
+    films, profile = measure_density(clean_records(records, strict, all_days, also=[others]), "record_no")
+    return records_to_table(films, profile.where("kept"))

@@ -49,8 +49,9 @@ LIST_COLUMNS = {
     "composers": "Composer(s)",
     "based_on": "Based on",
 }
+STANDARD_COLUMNS = STRING_COLUMNS | PARSED_COLUMNS | LIST_COLUMNS
 
 
-def spellings(key: str) -> tuple[str, ...]:
-    """A canonical key's synonyms and then the key itself, in order of priority."""
-    return (*ALIASES.get(key, ()), key)
+def spellings(*keys: str) -> list[str]:
+    """Each canonical key's synonyms and then the key itself, in order of priority."""
+    return [name for key in keys for name in (*ALIASES.get(key, ()), key)]

@@ -7,10 +7,10 @@ from reelmill.functions.cells import as_list
 from reelmill.functions.records import only_keys, without_keys
 from reelmill.operators.ordering import with_position
 from reelmill.operators.profiling import value_counts_nested
-from reelmill.operators.records import profile_keys, records_to_table
+from reelmill.operators.records import measure_density, profile_keys, records_to_table
 from reelmill.plans.data import FilmData
 from reelmill.plans.wiki import cleaning, conflicts, fields, texts
-from reelmill.workspace import save, scratch_path
+from reelmill.workspace import materialize, save, scratch_path
 
 
 def select_film_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +28,7 @@ def clean_wiki_records(
 ) -> DataFrame:
     """The standard columns of the cleaned wiki table, all of which is saved in ``output_dir``."""
     saved = save(clean_wiki_table(spark, data_dir, strict), output_dir or scratch_path(spark, "wiki"))
-    return saved.select(
-        "record_no", "imdb_id", *fields.STRING_COLUMNS, *fields.PARSED_COLUMNS, *fields.LIST_COLUMNS
-    )
+    return saved.select("record_no", "imdb_id", *fields.STANDARD_COLUMNS)
 
 
 def merge_field_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +53,11 @@ def fold_alt_titles(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def prune_sparse_fields(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Which fields are under 90% null. The films are saved in ``output_dir`` with a column for each."""
-    pages, profile = cleaning.normalize_pages(FilmData(spark, data_dir).pages)
-    dense = records_to_table(pages.select("record_no", "record"), profile.where("kept"))
-    save(dense, output_dir or scratch_path(spark, "dense"))
-    return profile.select("field", "n_pages", "n_missing", "kept").toDF("field", "n_records", "n_null", "kept")
+    pages = cleaning.first_pages(FilmData(spark, data_dir).records)
+    pages, profile = measure_density(cleaning.normalize_pages(pages), "record_no")
+    profile = materialize(profile)
+    save(records_to_table(pages, profile.where("kept")), output_dir or scratch_path(spark, "dense"))
+    return profile.select("field", "n_total", "n_missing", "kept").toDF("field", "n_records", "n_null", "kept")
 
 
 def widen_wiki_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +74,8 @@ def profile_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many films have each language or list of languages."""
-    return value_counts_nested(FilmData(spark, data_dir).pages, cleaning.cell("Language"))
+    pages = cleaning.first_pages(FilmData(spark, data_dir).records, ["Language"])
+    return value_counts_nested(pages, cleaning.cell("Language"))
 
 
 def parse_money_text(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -95,17 +95,17 @@ def parse_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def non_string_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films' money, date and duration cells that are not plain strings."""
-    return texts.cells_to_join(FilmData(spark, data_dir).pages)
+    return texts.cells_to_join(FilmData(spark, data_dir).records)
 
 
 def pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the films' money and duration texts each candidate pattern covers."""
-    return texts.candidate_coverage(FilmData(spark, data_dir).pages)
+    return texts.candidate_coverage(FilmData(spark, data_dir).records)
 
 
 def unmatched_field_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films' money and duration texts that the usual patterns miss."""
-    return texts.leftover_texts(FilmData(spark, data_dir).pages)
+    return texts.leftover_texts(FilmData(spark, data_dir).records)
 
 
 def alias_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:

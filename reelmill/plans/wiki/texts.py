@@ -12,7 +12,7 @@ from reelmill.functions.money import GROUPED_AMOUNT, WORDED_AMOUNT, collapse_mon
 from reelmill.operators.columns import aliased, one_row_each
 from reelmill.operators.filters import non_string, unmatched
 from reelmill.operators.profiling import pattern_coverage
-from reelmill.plans.wiki.cleaning import cell, parse_field
+from reelmill.plans.wiki.cleaning import cell, first_pages, parse_field
 from reelmill.plans.wiki.fields import PARSED_COLUMNS
 
 MONEY_KEYS = ("Budget", "Box office")
@@ -60,10 +60,10 @@ def running_times(records: DataFrame) -> DataFrame:
     return texts.select("record_no", text, *parts, parse_duration(text).alias("running_time"))
 
 
-def cells_to_join(pages: DataFrame) -> DataFrame:
-    """The free-text cells that are not plain strings, with each list's length and joined text."""
+def cells_to_join(records: DataFrame) -> DataFrame:
+    """The films' free-text cells that are not plain strings, with each list's length and joined text."""
     cases = {key: {"cell": cell(key)} for key in PARSED_COLUMNS.values()}
-    cells = pages.select("record_no", one_row_each("field", cases))
+    cells = first_pages(records, cases).select("record_no", one_row_each("field", cases))
     value = F.col("cell")
     return cells.where(non_string(value)).select(
         "record_no",
@@ -74,13 +74,14 @@ def cells_to_join(pages: DataFrame) -> DataFrame:
     )
 
 
-def candidate_coverage(pages: DataFrame) -> DataFrame:
+def candidate_coverage(records: DataFrame) -> DataFrame:
+    pages = first_pages(records, CANDIDATE_PATTERNS)
     texts = pages.select(*(join_list(cell(key)).alias(key) for key in CANDIDATE_PATTERNS))
     return pattern_coverage(texts, CANDIDATE_PATTERNS)
 
 
-def leftover_texts(pages: DataFrame) -> DataFrame:
-    """The texts that their field's usual patterns miss, beside what the parser makes of them."""
+def leftover_texts(records: DataFrame) -> DataFrame:
+    """The films' texts that their field's usual patterns miss, beside what the parser makes of them."""
     text, money = F.col("raw_text"), MONEY_PATTERNS
     left_over = (
         F.when(F.col("field") == "Box office", unmatched(text, [money["worded_strict"], money["grouped_strict"]]))
@@ -88,4 +89,4 @@ def leftover_texts(pages: DataFrame) -> DataFrame:
         .otherwise(unmatched(text, [MINUTE_PATTERNS["minutes_start"]]))
     )
     keys = list(CANDIDATE_PATTERNS)
-    return field_texts(pages, keys).where(left_over).withColumn("parsed", _parsed_number(keys))
+    return field_texts(first_pages(records, keys), keys).where(left_over).withColumn("parsed", _parsed_number(keys))
