@@ -11,6 +11,7 @@ from reelmill.plans.catalog.cleaning import FLAG_VALUES, has_bad_value, typed_co
 from reelmill.sinks.merged_table import MergedTable
 from reelmill.sources.csv_files import parse_csv_records
 from reelmill.sources.tables import CATALOG_COLUMNS
+from reelmill.workspace import materialize
 
 FILM_COLUMNS = ("id", *(name for name in CATALOG_COLUMNS if name not in ("id", "adult")))
 # A change in one of these opens a new version in a film's history.
@@ -18,7 +19,7 @@ TRACKED_COLUMNS = ("adult", "title", "release_date", "runtime", "budget", "reven
 
 
 def check_feed(feed: DataFrame) -> DataFrame:
-    """Split delivered records into raw fields, adding the ``reason`` why one is unusable, or null."""
+    """Split delivered records into raw fields. An unusable one gets a ``reason`` and keeps its ``csv_text``."""
     reason = (
         F.when(F.col("malformed"), "malformed")
         .when(F.col("exported_at").isNull(), "no_export_time")
@@ -26,10 +27,12 @@ def check_feed(feed: DataFrame) -> DataFrame:
         .when(outside_domain(F.col("adult"), FLAG_VALUES), "bad_flag")
         .when(has_bad_value(), "bad_value")
     )
-    return parse_csv_records(feed, "csv_text", CATALOG_COLUMNS).withColumn("reason", reason)
+    checked = parse_csv_records(feed, "csv_text", CATALOG_COLUMNS).withColumn("reason", reason)
+    return checked.withColumn("csv_text", F.when(F.col("reason").isNotNull(), F.col("csv_text")))
 
 
 def unusable_records(checked: DataFrame) -> DataFrame:
+    """The checked records that cannot be applied, as they were delivered and with the reason."""
     return checked.where(F.col("reason").isNotNull()).select("line_no", "exported_at", "csv_text", "reason")
 
 
@@ -70,7 +73,7 @@ class CatalogTable:
 
     def apply(self, feed: DataFrame) -> DataFrame:
         """Merge the usable records and quarantine the others. Returns the ``id`` of each film touched."""
-        checked = check_feed(feed)
+        checked = materialize(check_feed(feed))
         self.quarantine.merge(unusable_records(checked))
         entries = feed_entries(checked)
         self.entries.merge(entries)

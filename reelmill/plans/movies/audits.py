@@ -16,6 +16,7 @@ PAIR_TITLES = ("row_no", "record_no", "imdb_id", "title_wiki", "title_kaggle")
 
 
 def differing_titles(pairs: DataFrame) -> DataFrame:
+    """The pairs whose titles are not exactly equal, by ``kind``: missing, only in case or spaces, or different."""
     wiki, catalog = F.col("title_wiki"), F.col("title_kaggle")
     kind = (
         F.when(wiki.isNull() | catalog.isNull(), "missing")
@@ -26,6 +27,7 @@ def differing_titles(pairs: DataFrame) -> DataFrame:
 
 
 def missing_values(pairs: DataFrame) -> DataFrame:
+    """One row per pair and ``problem``: a blank catalog title, or a wiki date that is absent or did not parse."""
     problems = {
         "blank_title": {"found": is_blank(F.col("title_kaggle"))},
         "no_wiki_date": {"found": F.col("release_date_wiki").isNull()},
@@ -35,6 +37,7 @@ def missing_values(pairs: DataFrame) -> DataFrame:
 
 
 def suspect_pairs(pairs: DataFrame) -> DataFrame:
+    """The pairs that reconciling drops, with both dates and the days between them."""
     dates = ("release_date_wiki", "release_date_kaggle")
     return pairs.where(is_suspect()).select(*PAIR_TITLES, *dates, F.datediff(*dates).alias("days_apart"))
 

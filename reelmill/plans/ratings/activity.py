@@ -10,6 +10,7 @@ from reelmill.plans.catalog.lists import and_total, or_no_genre
 
 
 def rated_day() -> Column:
+    """A rating's UTC day."""
     return epoch_to_date(F.col("rated_epoch"))
 
 

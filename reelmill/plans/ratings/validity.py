@@ -35,6 +35,7 @@ def is_valid() -> Column:
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
+    """The rows with a user, a movie, a rating on the scale and a plausible time, repeats included."""
     return ratings.where(is_valid())
 
 

@@ -40,10 +40,12 @@ def is_linked() -> Column:
 
 
 def is_film() -> Column:
+    """Whether a record is linked and is not a series."""
     return is_linked() & key_presence(F.col("record"), none_of=[fields.SERIES_KEY])
 
 
 def title_id() -> Column:
+    """The title id in a record's link, or null."""
     return extract_id(as_string(cell(fields.LINK_KEY)))
 
 

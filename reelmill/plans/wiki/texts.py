@@ -40,10 +40,12 @@ def _parsed_number(keys: Sequence[str], strict: bool = False) -> Column:
 
 
 def money_amounts(records: DataFrame, strict: bool = False) -> DataFrame:
+    """Each record's budget and box office text, with its ``amount`` in dollars or null."""
     return field_texts(records, MONEY_KEYS).withColumn("amount", _parsed_number(MONEY_KEYS, strict))
 
 
 def release_dates(records: DataFrame, strict: bool = False) -> DataFrame:
+    """Each record's release date text, parsed by default and with all days of the month."""
     text = F.col("raw_text")
     return field_texts(records, ["Release date"]).select(
         "record_no",
@@ -54,6 +56,7 @@ def release_dates(records: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def running_times(records: DataFrame) -> DataFrame:
+    """Each record's running time text, with the numbers found in it and their total in minutes."""
     text = F.col("raw_text")
     parts = aliased(duration_parts(text)._asdict())
     texts = field_texts(records, ["Running time"])
@@ -75,6 +78,7 @@ def cells_to_join(records: DataFrame) -> DataFrame:
 
 
 def candidate_coverage(records: DataFrame) -> DataFrame:
+    """How many of the films' texts each candidate pattern matches, before any range or citation is removed."""
     pages = first_pages(records, CANDIDATE_PATTERNS)
     texts = pages.select(*(join_list(cell(key)).alias(key) for key in CANDIDATE_PATTERNS))
     return pattern_coverage(texts, CANDIDATE_PATTERNS)

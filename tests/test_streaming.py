@@ -9,8 +9,8 @@ from reelmill.cli import main
 from reelmill.plans.data import FilmData
 from reelmill.plans.statements import standalone, statement
 from reelmill.sinks import merged_table
-from reelmill.sources.tables import SCHEMAS
-from reelmill.streaming.batches import parquet_stream
+from reelmill.sources.tables import RATINGS_HEADER, SCHEMAS
+from reelmill.streaming.batches import parquet_stream, rating_csv_stream
 from reelmill.streaming.movies import StreamedMovies
 from reelmill.streaming.ratings import DailyRatings, GenreActivity, RatingCounts, RatingSessions
 from tests.odd_tables import catalog_fields, numbered, page, write_tables
@@ -82,6 +82,26 @@ def test_an_earlier_page_that_arrives_late_adds_or_removes_the_film(spark, tmp_p
         assert job.read().select("kaggle_id", "record_no").collect() == [expected]
 
 
+def test_a_running_job_joins_two_sessions_when_a_late_rating_arrives(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    job = RatingSessions(spark, f"{tmp_path}/state")
+    query = job.start(rating_csv_stream(spark, f"{tmp_path}/in"), every="100 milliseconds")
+
+    def sessions_after(name: str, *times: int) -> list[tuple]:
+        (tmp_path / name).write_text("\n".join([RATINGS_HEADER, *(f"1,2,3.0,{time}" for time in times)]))
+        (tmp_path / name).rename(tmp_path / "in" / name)
+        # The first wait may end with a listing that began before the file arrived.
+        for _ in range(2):
+            query.processAllAvailable()
+        return sorted(job.read().select("first_epoch", "last_epoch", "n_ratings").collect())
+
+    try:
+        assert sessions_after("a.csv", 100, 3700) == [(100, 100, 1), (3700, 3700, 1)]
+        assert sessions_after("b.csv", 1900) == [(100, 3700, 3)]
+    finally:
+        query.stop()
+
+
 def test_the_command_line_follows_a_folder(spark, odd_dir, tmp_path):
     deliver_shuffled(f"{odd_dir}/ratings.parquet", tmp_path / "in")
     for _ in range(2):
