@@ -64,8 +64,8 @@ class CatalogTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.entries = MergedTable(spark, f"{path}/entries", _latest_entries)
-        self.quarantine = MergedTable(spark, f"{path}/quarantine", lambda records: records.distinct())
+        self.entries = MergedTable(spark, f"{path}/entries", ["id"], _latest_entries)
+        self.quarantine = MergedTable(spark, f"{path}/quarantine", ["line_no"], lambda records: records.distinct())
 
     def start(self, films: DataFrame) -> None:
         """Store the clean catalog, unless the table has been started before."""

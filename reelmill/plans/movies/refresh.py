@@ -37,7 +37,7 @@ class MoviesTable:
     """The movies of a cleaned wiki table and a catalog that has one row per ``id``."""
 
     def __init__(self, spark: SparkSession, path: str, wiki: DataFrame):
-        self.rows = MergedTable(spark, path, _latest_rows)
+        self.rows = MergedTable(spark, path, ["kaggle_id"], _latest_rows)
         self._wiki = wiki
 
     def start(self, films: DataFrame) -> None:

@@ -84,7 +84,7 @@ class CurrentRatingsTable:
     """Each user's latest valid rating of each movie, with the versions that added and last changed it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.rows = MergedTable(spark, path, _keep_latest)
+        self.rows = MergedTable(spark, path, ["user_id", "movie_id"], _keep_latest)
 
     def merge(self, ratings: DataFrame, version: int | None = None) -> None:
         """Merge ratings as the given or else the next version. A late, older rating changes nothing."""

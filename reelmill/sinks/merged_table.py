@@ -1,16 +1,17 @@
 """A Parquet table that batches are merged into, each exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmill import files
 from reelmill.sinks.folders import publishing
 
 # A table is rewritten by every merge while it is this small. A larger one is rewritten once its
 # pending changes reach the given share of its size, or the given number of folders.
-SMALL_TABLE_BYTES = 256 * 2**20
+SMALL_TABLE_BYTES = 32 * 2**20
 MAX_PENDING_SHARE = 0.25
 MAX_PENDING_FOLDERS = 256
 
@@ -22,7 +23,7 @@ class _Folder(NamedTuple):
 
 
 class MergedTable:
-    """A table defined by ``combine``, which reduces any union of its rows and new rows to its rows.
+    """A table defined by ``combine``, which reduces stored and new rows of the same ``key`` to its rows.
 
     ``combine`` must not depend on how rows are grouped into batches, as with sums or "latest wins".
     Each merge publishes one numbered folder: either the ``full`` table or only that batch's
@@ -30,9 +31,10 @@ class MergedTable:
     place or deleted, and readers never see half a merge. One job writes at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]):
         self.spark = spark
         self.path = path
+        self._key = key
         self._combine = combine
         self._schema = None
 
@@ -50,10 +52,13 @@ class MergedTable:
             version = last + 1
         if version <= last:
             return False
-        is_full = not live or self._due_for_rewrite(live)
-        if live and is_full:
-            rows = self._scan(live).unionByName(rows)
-        self._publish(self._combine(rows), version, is_full)
+        full_bytes, *pending = [files.size_in_bytes(self.spark, folder.path) for folder in live] or [0]
+        if full_bytes <= SMALL_TABLE_BYTES:
+            self._publish(self._combine(self._with_stored(live, rows)), version, is_full=True)
+        elif sum(pending) >= MAX_PENDING_SHARE * full_bytes or len(pending) >= MAX_PENDING_FOLDERS:
+            self._publish(self._patched(live[0], self._with_stored(live[1:], rows)), version, is_full=True)
+        else:
+            self._publish(self._combine(rows), version, is_full=False)
         return True
 
     def read(self) -> DataFrame:
@@ -61,7 +66,7 @@ class MergedTable:
         live = self._live_folders()
         if not live:
             raise FileNotFoundError(f"Nothing has been merged into {self.path} yet")
-        return self._scan(live) if len(live) == 1 else self._combine(self._scan(live))
+        return self._scan(live) if len(live) == 1 else self._patched(live[0], self._scan(live[1:]))
 
     def compact(self) -> str:
         """Fold in pending changes, and return the plain Parquet folder that holds the whole table."""
@@ -83,13 +88,17 @@ class MergedTable:
         last_full = max((i for i, folder in enumerate(folders) if folder.is_full), default=0)
         return folders[last_full:]
 
-    def _due_for_rewrite(self, live: list[_Folder]) -> bool:
-        full, *pending = (files.size_in_bytes(self.spark, folder.path) for folder in live)
-        return (
-            full <= SMALL_TABLE_BYTES
-            or sum(pending) >= MAX_PENDING_SHARE * full
-            or len(pending) >= MAX_PENDING_FOLDERS
+    def _with_stored(self, folders: list[_Folder], rows: DataFrame) -> DataFrame:
+        return self._scan(folders).unionByName(rows) if folders else rows
+
+    def _patched(self, full: _Folder, changes: DataFrame) -> DataFrame:
+        """Combine only the keys that changed. If Spark can broadcast their hashes, the rest is never shuffled."""
+        stored, key_hash = self._scan([full]), F.xxhash64(*self._key)
+        touched = changes.select(key_hash.alias("_touched")).distinct()
+        affected, untouched = (
+            stored.join(touched, key_hash == F.col("_touched"), how) for how in ("left_semi", "left_anti")
         )
+        return untouched.unionByName(self._combine(affected.unionByName(changes)))
 
     def _scan(self, folders: list[_Folder]) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read

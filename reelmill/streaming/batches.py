@@ -38,10 +38,13 @@ def start_batches(
 class StreamedTable(ABC):
     """A table in ``folder`` that follows a stream. Its versions are the stream's batch numbers."""
 
+    # The columns on which rows must agree to be combined.
+    key: tuple[str, ...]
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.table = MergedTable(spark, f"{folder}/table", self.combine)
+        self.table = MergedTable(spark, f"{folder}/table", self.key, self.combine)
 
     @abstractmethod
     def contribution(self, batch: DataFrame, batch_no: int) -> DataFrame:

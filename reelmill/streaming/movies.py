@@ -20,6 +20,8 @@ class StreamedMovies(StreamedTable):
     hidden, as it must still displace the pair of a later page.
     """
 
+    key = ("row_no",)
+
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
         super().__init__(spark, folder)
         self._catalog = materialize(catalog)

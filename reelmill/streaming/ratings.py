@@ -24,6 +24,8 @@ def _mean_rating() -> Column:
 class RatingCounts(StreamedTable):
     """The number ``n`` of ratings with a user, per movie and rating value, on the scale or not."""
 
+    key = ("movie_id", "rating")
+
     def contribution(self, batch: DataFrame, batch_no: int) -> DataFrame:
         return group_count(batch, ["movie_id", "rating"], "user_id")
 
@@ -38,7 +40,8 @@ class DailyRatings(StreamedTable):
     only with the quarters that it touches.
     """
 
-    SEEN_SCHEMA = f"{SCHEMAS['ratings']}, copies bigint, is_new boolean, batch bigint, quarter date"
+    key = ("day",)
+    seen_schema = f"{SCHEMAS['ratings']}, copies bigint, is_new boolean, batch bigint, quarter date"
 
     def contribution(self, batch: DataFrame, batch_no: int) -> DataFrame:
         if not files.exists(self.spark, f"{self.folder}/seen/batch={batch_no}"):
@@ -58,7 +61,7 @@ class DailyRatings(StreamedTable):
         return self.table.read().select("day", "n_ratings", "n_repeats", _mean_rating())
 
     def _seen(self) -> DataFrame:
-        return self.spark.read.schema(self.SEEN_SCHEMA).parquet(f"{self.folder}/seen")
+        return self.spark.read.schema(self.seen_schema).parquet(f"{self.folder}/seen")
 
     def _earlier(self, arrived: DataFrame) -> DataFrame:
         """Those of a batch's ratings that an earlier batch had. A small batch is broadcast to the stored ones."""
@@ -84,6 +87,8 @@ class DailyRatings(StreamedTable):
 class GenreActivity(StreamedTable):
     """Valid ratings per genre in sliding windows of whole weeks, counted from 1970-01-01."""
 
+    key = ("genre", "window_start")
+
     def __init__(self, spark: SparkSession, folder: str, genres: DataFrame, weeks_per_window: int = 4):
         super().__init__(spark, folder)
         self._genres = materialize(genres)
@@ -111,6 +116,8 @@ class GenreActivity(StreamedTable):
 class RatingSessions(StreamedTable):
     """Each user's sittings: runs of valid ratings at most ``gap_seconds`` apart. A late one may join two."""
 
+    key = ("user_id",)
+
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 1800):
         super().__init__(spark, folder)
         self._gap_seconds = gap_seconds

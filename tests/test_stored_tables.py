@@ -38,7 +38,7 @@ def large_tables(monkeypatch):
 
 
 def sums(spark, folder) -> MergedTable:
-    return MergedTable(spark, str(folder), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+    return MergedTable(spark, str(folder), ["key"], lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
 
 
 def test_a_large_table_is_rewritten_only_now_and_then(spark, tmp_path, large_tables):
