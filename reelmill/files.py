@@ -2,17 +2,19 @@
 
 import re
 from contextlib import closing
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
@@ -20,7 +22,7 @@ def require_inputs(spark: SparkSession, *paths: str) -> None:
     """Raise one error that names every file, folder or glob pattern that finds nothing."""
     missing = []
     for path in paths:
-        system, location = _locate(spark, path)
+        system, location = locate(spark, path)
         if not system.globStatus(location):
             missing.append(path)
     if missing:
@@ -29,7 +31,7 @@ def require_inputs(spark: SparkSession, *paths: str) -> None:
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder, leaving out those that Spark treats as hidden."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
@@ -37,23 +39,23 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a folder to a name that is not taken."""
-    system, location = _locate(spark, target)
+    system, location = locate(spark, target)
     if system.exists(location):
         raise FileExistsError(target)
-    if not system.rename(_locate(spark, source)[1], location):
+    if not system.rename(locate(spark, source)[1], location):
         raise OSError(f"Could not rename {source} to {target}")
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Create a new folder that is removed when the application ends."""
     path = f"{parent.rstrip('/')}/{name}"
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
@@ -61,16 +63,33 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return path
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The full address of a path, for readers that do not know Spark's default file system."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     with closing(system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that readers see either whole or not at all."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
+    write_text(spark, draft, text)
+    rename(spark, draft, path)
 
 
 def read_text(spark: SparkSession, path: str, max_bytes: int = 2**30) -> str:
     """Read a small file, or the start of a large one, unpacking it if its name says so."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(location)
     stored = system.open(location)
     with closing(codec.createInputStream(stored) if codec else stored) as stream:

@@ -3,6 +3,7 @@
 import tempfile
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -12,6 +13,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # The subfolder that this process has made for itself in each shared folder.
 _run_folders: dict[str, str] = {}
+# The folder that ``materialize`` has made for each of its results.
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,7 +53,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     A Parquet table serves better than ``checkpoint()``: later steps read only the columns they
     need, and Spark knows its true size when it chooses a join.
     """
-    return save(rows, scratch_path(rows.sparkSession))
+    path = scratch_path(rows.sparkSession)
+    stored = save(rows, path)
+    _materialized[stored] = path
+    return stored
+
+
+def release(*steps: DataFrame) -> None:
+    """Free the space of materialized steps that nothing will read again. Any other DataFrame is left alone."""
+    for step in steps:
+        if path := _materialized.pop(step, None):
+            system, location = files.locate(step.sparkSession, path)
+            system.delete(location, True)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
