@@ -3,21 +3,43 @@
 A JSON null is a cell like any other. SQL null means that there is no cell, as for an absent key.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmill.functions.binding import let
+
 # The start of a variant's SQL type name, and the JSON kind that it stands for.
 _KINDS = """map('VO', 'null', 'ST', 'string', 'AR', 'list', 'OB', 'object', 'BO', 'boolean',
                 'BI', 'number', 'DE', 'number', 'DO', 'number')"""
 
+_END_MARK = uuid4().hex
+
 
 def parse_json_as(text: Column, data_type: str) -> Column:
     """Parse a text that is one whole JSON value of the given shape; anything else gives null.
 
-    Spark stops reading after the first value. Nesting the text makes trailing rubbish an error.
+    Spark stops reading after the first value, so the text is put in an array before a mark that no text can
+    know. Only if it is exactly one value is that mark found in second place.
     """
-    nested = F.try_parse_json(F.concat(F.lit('[{"value":'), text, F.lit("}]")))
-    return F.try_variant_get(nested, "$[0].value", data_type)
+
+    def first_value(nested: Column) -> Column:
+        is_whole = F.try_variant_get(nested, "$[1]", "string") == _END_MARK
+        return F.when(is_whole, F.try_variant_get(nested, "$[0]", data_type))
+
+    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))), first_value)
+
+
+def parse_json_array(text: Column) -> Column:
+    """Like ``parse_json_as``, for an array that may exceed the size of a variant: each element is one of its own."""
+
+    def elements(nested: Column) -> Column:
+        return F.when(F.get(F.get(nested, 1), 0).try_cast("string") == _END_MARK, nested[0])
+
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    marked = F.concat(F.lit("["), text, F.lit(f',["{_END_MARK}"]]'))
+    return let(F.from_json(marked, "array<array<variant>>", strict), elements)
 
 
 def kind_of(cell: Column) -> Column:
@@ -50,7 +72,7 @@ def join_list(cell: Column) -> Column:
     """A list's items joined by single spaces, or a string unchanged; null for every other kind."""
     # With a lambda in it, Spark generates a projection as several short methods. The single method that it
     # would otherwise generate for a wide record is too long for the JVM to compile, and runs far slower.
-    return F.transform(F.array(cell), lambda value: F.array_join(as_list(value), " "))[0]
+    return let(cell, lambda value: F.array_join(as_list(value), " "))
 
 
 def comparable(cell: Column) -> Column:
