@@ -2,8 +2,8 @@
 
 A text gets the language under whose model it has the lowest cross-entropy per symbol. It is rejected if even that is
 too high for the language. What is too high is measured on documents that the models have not seen: further from
-the usual than all but a few of the language's own texts, allowing more for short ones, and also nearer to what
-texts in other languages score than to what its own do.
+the usual than all but a few of the language's own texts, allowing more for short ones, and also more than halfway
+to its closest impostor. The impostors are the other languages, and its own texts written backwards.
 """
 
 from collections.abc import Iterator
@@ -111,21 +111,24 @@ def _estimate(counts: pa.Table, column: str) -> dict[str, CharacterModel]:
 
 def _calibrate(unseen: DataFrame, models: dict[str, CharacterModel], false_rejections: float) -> Calibration:
     def measure(batch: pa.RecordBatch) -> Columns:
-        entropies, lengths = cross_entropies(batch["text"].to_pylist(), list(models.values()))
-        return pc.index_in(batch["lang"], pa.array(models.keys())), lengths, entropies.tolist()
+        texts, labels = batch["text"].to_pylist(), pc.index_in(batch["lang"], pa.array(models.keys()))
+        entropies, lengths = cross_entropies(texts, list(models.values()))
+        backwards, _ = cross_entropies([text[::-1] for text in texts], list(models.values()))
+        return labels, lengths, entropies.tolist(), backwards[np.arange(len(texts)), labels]
 
-    known = unseen.where(F.col("lang").isin(*models))
-    measured = map_batches(known, measure, "label int, length double, entropies array<double>").where("length > 1")
+    schema = "label int, length double, entropies array<double>, backwards double"
+    measured = map_batches(unseen.where(F.col("lang").isin(*models)), measure, schema).where("length > 1")
     if not (rows := sorted(measured.collect())):
         return Calibration({}, {})
-    labels, lengths, entropies = map(np.array, zip(*rows))
+    labels, lengths, entropies, backwards = map(np.array, zip(*rows))
 
     usual, margin, deviations = {}, {}, [0.0]
     for number, language in enumerate(models):
-        own, foreign = (labels == number) & (entropies.argmin(axis=1) == number), labels != number
+        own = (labels == number) & (entropies.argmin(axis=1) == number)
         if own.sum() >= MIN_CALIBRATION_DOCS:
+            impostors = [backwards[own], *(entropies[labels == other, number] for other in set(labels) - {number})]
             usual[language] = np.median(entropies[own, number])
-            margin[language] = (np.median(entropies[foreign, number]) - usual[language]) / 2 if foreign.any() else 0.0
+            margin[language] = (min(map(np.median, impostors)) - usual[language]) / 2
             deviations.extend((entropies[own, number] - usual[language]) / _spread(lengths[own]))
 
     def squared_error(temperature: float) -> float:
