@@ -12,11 +12,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from reelmill.llm.arrays import CharTable, binary_array, code_points, flat_bytes, hash_columns, owners, sums_within
+from reelmill.llm.arrays import (
+    CharTable,
+    binary_array,
+    code_points,
+    flat_bytes,
+    hash_columns,
+    offsets_of,
+    owners,
+    sums_within,
+)
 
 BOUNDARY = ord(" ")
 # Below the shortest n-grams lies a uniform choice among about as many symbols as Unicode has letters.
 ALPHABET_SIZE = 2**17
+# A text may change its language after every this many words.
+PASSAGE_WORDS = 16
 
 
 def _symbol_of(character: str) -> int:
@@ -38,7 +49,10 @@ class TextGrams:
         symbols = _symbols_of(points)
         in_word = symbols != BOUNDARY
         ends_word = ~in_word & np.roll(in_word, 1)
-        self._text_offsets = np.searchsorted(np.flatnonzero(ends_word), offsets)
+        first_words = np.searchsorted(np.flatnonzero(ends_word), offsets)
+        opens_passage = (np.arange(first_words[-1]) - first_words[owners(first_words)]) % PASSAGE_WORDS == 0
+        self._passage_offsets = np.append(np.flatnonzero(opens_passage), first_words[-1])
+        self._text_offsets = offsets_of(sums_within(opens_passage, first_words))
         symbols = symbols[in_word | ends_word]
         words = binary_array(symbols, np.append(0, np.flatnonzero(symbols == BOUNDARY) + 1)).dictionary_encode()
         spellings, byte_offsets = flat_bytes(words.dictionary)
@@ -59,9 +73,13 @@ class TextGrams:
         uses = np.bincount(self._words)[owners(self._word_offsets)]
         return np.bincount(self._gram_at, uses).astype(np.int64)
 
-    def totals(self, values: np.ndarray) -> np.ndarray:
-        """Given a value for each n-gram, their sum over each text."""
-        return sums_within(sums_within(values[self._gram_at], self._word_offsets)[self._words], self._text_offsets)
+    def per_passage(self, values: np.ndarray) -> np.ndarray:
+        """Given a value for each n-gram, their sum over each passage."""
+        return sums_within(sums_within(values[self._gram_at], self._word_offsets)[self._words], self._passage_offsets)
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        """Given values for each passage, their sums over each text."""
+        return sums_within(values, self._text_offsets)
 
 
 class SortedTable(NamedTuple):
@@ -116,9 +134,17 @@ class CharacterModel:
         return chances
 
 
-def cross_entropies(texts: Sequence[str], models: Sequence[CharacterModel]) -> tuple[np.ndarray, np.ndarray]:
-    """Bits per symbol, with a row per text and a column per model; and each text's number of symbols, at least 1."""
+class CrossEntropies(NamedTuple):
+    """Each text's bits per symbol ``by_model``, and ``piecewise`` with the best model for each passage."""
+
+    by_model: np.ndarray
+    piecewise: np.ndarray
+    lengths: np.ndarray
+
+
+def cross_entropies(texts: Sequence[str], models: Sequence[CharacterModel]) -> CrossEntropies:
+    """Score whole texts. One without symbols has no bits and counts as of length 1."""
     batch = TextGrams(texts, len(models[0].levels))
-    lengths = np.maximum(batch.totals(np.ones(len(batch.grams))), 1)
-    bits = [batch.totals(-np.log2(model.probabilities(batch.grams))) for model in models]
-    return np.column_stack(bits) / lengths[:, None], lengths
+    lengths = np.maximum(batch.per_text(batch.per_passage(np.ones(len(batch.grams)))), 1)
+    bits = np.column_stack([batch.per_passage(-np.log2(model.probabilities(batch.grams))) for model in models])
+    return CrossEntropies(batch.per_text(bits) / lengths[:, None], batch.per_text(bits.min(axis=1)) / lengths, lengths)

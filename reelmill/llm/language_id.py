@@ -1,9 +1,11 @@
 """Language identification with one Kneser-Ney character model per language, and calibrated rejection.
 
-A text gets the language under whose model it has the lowest cross-entropy per symbol. It is rejected if even that is
-too high for the language. What is too high is measured on documents that the models have not seen: further from
-the usual than all but a few of the language's own texts, allowing more for short ones, and also more than halfway
-to its closest impostor. The impostors are the other languages, and its own texts written backwards.
+A text gets the language under whose model it has the lowest cross-entropy per symbol. It is rejected if that is too
+high even when each passage may have its own language, so a quotation in another learnt language does no harm.
+
+What is too high is measured on documents that the models have not seen: further from the usual than all but a few
+of the language's own texts, allowing more for short ones, and also more than halfway to its closest impostor. The
+impostors are the other languages, and its own texts written backwards.
 """
 
 from collections.abc import Iterator
@@ -74,9 +76,9 @@ class LanguageIdentifier:
         if not self.models:
             return [[value] * len(texts) for value in (UNDETERMINED, 0.0, None, False)]
         has_letter = np.array([any(map(str.isalpha, text)) for text in texts], bool)
-        entropies, lengths = cross_entropies(texts, list(self.models.values()))
+        entropies, piecewise, lengths = cross_entropies(texts, list(self.models.values()))
         languages, lowest = np.array(list(self.models))[entropies.argmin(axis=1)], entropies.min(axis=1)
-        accepted = has_letter & (lowest <= self.calibration.limits(languages.tolist(), lengths))
+        accepted = has_letter & (piecewise <= self.calibration.limits(languages.tolist(), lengths))
         scores = np.exp2(_log2_posteriors(entropies, lengths, self.calibration.temperature).max(axis=1))
         predictions = np.where(has_letter, languages, UNDETERMINED)
         return predictions, scores * has_letter, pa.array(lowest, mask=~has_letter), accepted
@@ -112,8 +114,8 @@ def _estimate(counts: pa.Table, column: str) -> dict[str, CharacterModel]:
 def _calibrate(unseen: DataFrame, models: dict[str, CharacterModel], false_rejections: float) -> Calibration:
     def measure(batch: pa.RecordBatch) -> Columns:
         texts, labels = batch["text"].to_pylist(), pc.index_in(batch["lang"], pa.array(models.keys()))
-        entropies, lengths = cross_entropies(texts, list(models.values()))
-        backwards, _ = cross_entropies([text[::-1] for text in texts], list(models.values()))
+        entropies, _, lengths = cross_entropies(texts, list(models.values()))
+        backwards = cross_entropies([text[::-1] for text in texts], list(models.values())).by_model
         return labels, lengths, entropies.tolist(), backwards[np.arange(len(texts)), labels]
 
     schema = "label int, length double, entropies array<double>, backwards double"

@@ -72,6 +72,10 @@ def test_the_whole_text_decides(spark, identifier):
     assert verdicts(spark, identifier, [prose(1, 5_000, "ka") + prose(2, 40_000, "br")])[0].lang_pred == "br"
 
 
+def test_a_text_in_two_learnt_languages_is_accepted(spark, identifier):
+    assert verdicts(spark, identifier, [f"{prose(1, 150, 'ka')} {prose(2, 100, 'br')}"])[0].accepted
+
+
 def test_odd_rows(spark, identifier):
     assert list(identifier.models) == ["br", "ka"]
     assert set(verdicts(spark, identifier, [None, "", " 12 !", "́"])) == {("und", 0.0, None, False)}
