@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 from reelmill.plans.data import FilmData
 from reelmill.plans.loading.job import load_film_database
-from reelmill.plans.loading.tables import RATINGS_TABLE
+from reelmill.plans.loading.tables import RATINGS_TABLE, ROWS_PER_COMMIT, index_ratings
+from reelmill.plans.loading.update import UpdatedDatabase
 from reelmill.plans.registry import all_queries
 from reelmill.session import build_session
 from reelmill.sinks.database import Database, ParquetDatabase
@@ -51,8 +52,20 @@ def _query(args: argparse.Namespace) -> None:
 
 def _load(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
-    options = {"strict": args.strict, "all_days": args.all_days, "store_counts": args.store_counts}
-    load_film_database(spark, args.wiki, args.catalog, args.ratings, _database(spark, args), **options)
+    names = ("quarantine_dir", "rows_per_commit", "verbatim", "strict", "all_days", "store_counts")
+    database, options = _database(spark, args), {name: getattr(args, name) for name in names}
+    load_film_database(spark, args.wiki, args.catalog, args.ratings, database, **options)
+    if args.index_ratings:
+        index_ratings(database)
+
+
+def _update(args: argparse.Namespace) -> None:
+    spark = build_session(args.master)
+    films = UpdatedDatabase(spark, _database(spark, args), args.state)
+    if args.data:
+        data = FilmData(spark, args.data)
+        films.start(data.wiki, data.films, data.raw("ratings"))
+    films.apply(args.catalog, args.ratings, args.rows_per_commit)
 
 
 def _load_ratings(args: argparse.Namespace) -> None:
@@ -121,9 +134,22 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="stop at any value that cannot be converted")
     load.add_argument("--all-days", action="store_true", help="read dates on the first nine days of a month in full")
     load.add_argument("--store-counts", action="store_true", help="also store the movies with their rating counts")
+    load.add_argument("--quarantine-dir", help="set broken wiki and rating lines aside here, rather than stop at them")
+    load.add_argument("--verbatim", action="store_true", help="the files are exact exports: NA and NaN are not null")
+    load.add_argument("--index-ratings", action="store_true", help="index the ratings by time, for parallel reads")
+    load.add_argument("--rows-per-commit", type=int, default=ROWS_PER_COMMIT)
     _add_database_options(load)
     load.set_defaults(run=_load)
 
+    update = commands.add_parser("update", help="apply later catalog and rating deliveries to a database")
+    update.add_argument("--state", required=True, help="the folder of the catalog's entries and the quarantines")
+    update.add_argument("--data", help="the folder of raw tables to start from, on the first run")
+    update.add_argument("--catalog", help="Parquet files of delivered catalog records")
+    update.add_argument("--ratings", help="CSV files of delivered ratings")
+    update.add_argument("--rows-per-commit", type=int, default=ROWS_PER_COMMIT)
+    _add_database_options(update)
+    update.set_defaults(run=_update)
+
     load_ratings = commands.add_parser("load-ratings", help="append arriving rating CSV files to a database")
     _add_stream_options(load_ratings)
     _add_database_options(load_ratings)

@@ -2,6 +2,7 @@
 
 import re
 from contextlib import closing
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +30,13 @@ def require_inputs(spark: SparkSession, *paths: str) -> None:
         raise FileNotFoundError(f"Input not found: {', '.join(missing)}")
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder, leaving out those that Spark treats as hidden."""
+def child_names(spark: SparkSession, path: str, hidden: bool = False) -> list[str]:
+    """The sorted names in a folder: those that Spark reads, or those that it treats as ``hidden``."""
     system, location = locate(spark, path)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if name.startswith(("_", ".")) == hidden)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -87,20 +88,18 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     rename(spark, draft, path)
 
 
-def read_text(spark: SparkSession, path: str, max_bytes: int = 2**30) -> str:
-    """Read a small file, or the start of a large one, unpacking it if its name says so."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
     system, location = locate(spark, path)
-    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(location)
-    stored = system.open(location)
-    with closing(codec.createInputStream(stored) if codec else stored) as stream:
-        return bytes(stream.readNBytes(max_bytes)).decode("utf-8-sig", errors="ignore")
-
-
-def listing(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` and ``length`` of each file that a reader would find and that is not empty. No content is read."""
-    return spark.read.format("binaryFile").load(path).select("path", "length")
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def literal_pattern(path: str) -> str:
     """Escape a file name, which Spark's readers would otherwise take as a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def pattern_of_uri(uri: str) -> str:
+    """What to give a reader for the file that a scan has reported as its ``_metadata.file_path``."""
+    return literal_pattern(unquote(uri))

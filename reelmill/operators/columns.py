@@ -7,8 +7,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The widest table that an operator will derive from data values.
-MAX_COLUMNS = 10_000
 # A column is sparse once this percentage of it is null.
 SPARSE_PERCENT = 90
 
@@ -37,8 +35,10 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*aliased(columns)))))
 
 
-def collect_column_keys(keys: DataFrame, max_columns: int = MAX_COLUMNS) -> list:
-    """Fetch rows that each stand for a future column, refusing a table too wide to be of use."""
+def collect_column_keys(keys: DataFrame, max_columns: int | None = None) -> list:
+    """Fetch rows that each stand for a future column. With ``max_columns``, a wider table is refused."""
+    if max_columns is None:
+        return keys.collect()
     found = keys.limit(max_columns + 1).collect()
     if len(found) > max_columns:
         raise ValueError(f"The data calls for more than {max_columns} columns; keep it in long form")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.cells import as_list, comparable, has_value, kind_of, parse_json_as
 from reelmill.functions.records import RECORD_TYPE
-from reelmill.operators.columns import MAX_COLUMNS, collect_column_keys, compute_once, is_dense, named, safe_names
+from reelmill.operators.columns import collect_column_keys, compute_once, is_dense, named, safe_names
 from reelmill.workspace import materialize_measured
 
 
@@ -60,7 +60,7 @@ def _plainest_column(key: Row) -> Column:
     return F.when(has_value(cell), comparable(cell))
 
 
-def records_to_table(records: DataFrame, profile: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
+def records_to_table(records: DataFrame, profile: DataFrame, max_columns: int | None = None) -> DataFrame:
     """Replace ``record`` by one column per profiled key. Absent keys and JSON nulls become null.
 
     A key is a string, a list of strings or an integer column if that holds all of its values, a lone

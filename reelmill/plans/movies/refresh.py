@@ -9,7 +9,8 @@ from reelmill.sinks.merged_table import MergedTable
 from reelmill.workspace import materialize_measured
 
 
-def _movies_of(wiki: DataFrame, films: DataFrame) -> DataFrame:
+def movies_of(wiki: DataFrame, films: DataFrame) -> DataFrame:
+    """The movies of a cleaned wiki table and a catalog that has one row per ``id``."""
     return reconcile_pairs(pair_sources(wiki, films.withColumn("row_no", F.col("id")))).select(*MOVIE_COLUMNS)
 
 
@@ -43,7 +44,7 @@ class MoviesTable:
     def start(self, films: DataFrame) -> None:
         """Build the table in full, unless it has been started before."""
         marks = {"deleted": F.lit(False), "version": F.lit(0)}
-        self.rows.merge(_movies_of(self._wiki, films).withColumns(marks), version=0)
+        self.rows.merge(movies_of(self._wiki, films).withColumns(marks), version=0)
 
     def read(self) -> DataFrame:
         return self.rows.read().where(~F.col("deleted")).select(*MOVIE_COLUMNS)
@@ -55,7 +56,7 @@ class MoviesTable:
         """
         stored = self.read()
         old = stored.join(touched.toDF("kaggle_id"), "kaggle_id", "left_semi")
-        new = _movies_of(self._wiki, films.join(touched, "id", "left_semi"))
+        new = movies_of(self._wiki, films.join(touched, "id", "left_semi"))
         changes, measured = materialize_measured(_differences(old, new), n=F.count("*"))
         if measured["n"]:
             marks = {"deleted": F.col("change") == "deleted", "version": F.lit(self.rows.version + 1)}

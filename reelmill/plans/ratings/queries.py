@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.casts import is_finite
-from reelmill.operators.reshape import crosstab_cells, pivot_counts
+from reelmill.operators.reshape import categories_of, crosstab, crosstab_cells, group_count, pivot_counts
 from reelmill.plans.data import FilmData
 from reelmill.plans.ratings import activity, links, scores, validity
 from reelmill.plans.ratings.counts import RatingCountsTable
 from reelmill.plans.ratings.feed import file_report, good_ratings, parse_rating_lines
 from reelmill.plans.ratings.similarity import nearest_films
 from reelmill.plans.ratings.storage import CurrentRatingsTable, MonthlyExport
-from reelmill.workspace import save, scratch_path
+from reelmill.workspace import materialize, save, scratch_path
 
 
 def validate_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -20,16 +20,21 @@ def validate_ratings(spark: SparkSession, data_dir: str, output_dir: str | None
     return validity.fault_report(validity.split_by_validity(ratings, output_dir or scratch_path(spark, "checked")))
 
 
+def _finite_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FilmData(spark, data_dir).raw("ratings").where(is_finite(F.col("rating")))
+
+
 def rating_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per movie and one column of counts per rating value that occurs, on the scale or not."""
-    ratings = FilmData(spark, data_dir).raw("ratings").where(is_finite(F.col("rating")))
-    return pivot_counts(ratings, "movie_id", "rating", "user_id")
+    return pivot_counts(_finite_ratings(spark, data_dir), "movie_id", "rating", "user_id")
 
 
 def pivot_rating_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per cell of the rating cross-tab, whose wide form is saved in ``output_dir``."""
-    crosstab = save(rating_crosstab(spark, data_dir), output_dir or scratch_path(spark, "crosstab"))
-    return crosstab_cells(crosstab, "movie_id")
+    counts = materialize(group_count(_finite_ratings(spark, data_dir), ["movie_id", "rating"], "user_id"))
+    values = categories_of(counts, "rating")
+    crosstab(counts, "movie_id", "rating", values).write.parquet(output_dir or scratch_path(spark, "crosstab"))
+    return crosstab_cells(counts, "movie_id", "rating", values)
 
 
 def rating_feed_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from reelmill import files
 from reelmill.functions.casts import SECONDS_PER_DAY, epoch_to_date, epoch_to_timestamp
 from reelmill.operators.filters import holds
 from reelmill.plans.ratings.validity import has_plausible_time, precedence, rating_and_time, valid_ratings
-from reelmill.sinks.folders import publishing, write_partitioned
+from reelmill.sinks.folders import finish_replacements, publishing, write_partitioned
 from reelmill.sinks.merged_table import MergedTable
 from reelmill.sources.tables import RATING_COLUMNS, SCHEMAS
 
@@ -35,11 +35,15 @@ def _with_time(ratings: DataFrame) -> DataFrame:
 
 
 class MonthlyExport:
-    """Ratings with a real timestamp, in one folder per UTC month and one for implausible times."""
+    """Ratings with a real timestamp, in one folder per UTC month and one for implausible times.
+
+    Opening the export completes a rewrite that was stopped while its folder was being swapped in.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        finish_replacements(spark, path)
 
     def write(self, ratings: DataFrame) -> None:
         """Export all months, to a path that is not in use yet."""

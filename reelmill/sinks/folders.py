@@ -8,20 +8,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmill import files
 
+# The prefix of a complete folder that is about to replace the one named by the rest.
+_READY = ".ready-"
+
+
+def finish_replacements(spark: SparkSession, parent: str) -> None:
+    """Swap in every subfolder that is ready, including any that a stop left halfway. Old ones are kept hidden."""
+    for name in files.child_names(spark, parent, hidden=True):
+        if name.startswith(_READY):
+            target = f"{parent}/{name.removeprefix(_READY)}"
+            if files.exists(spark, target):
+                files.rename(spark, target, f"{parent}/_replaced-{uuid4().hex}")
+            files.rename(spark, f"{parent}/{name}", target)
+
 
 @contextmanager
 def publishing(spark: SparkSession, path: str, replace: bool = False) -> Iterator[str]:
     """Yield a hidden folder to fill, and rename it to ``path`` if that succeeds.
 
-    A published folder is therefore complete. Like Spark's streaming checkpoints, this needs a file
-    system whose renames are atomic. With ``replace``, an earlier folder is kept under a hidden name.
+    A published folder is therefore complete. Like Spark's streaming checkpoints, this needs a file system whose
+    renames are atomic. To ``replace`` a folder takes several, so readers must call ``finish_replacements`` first.
     """
-    parent = path.rstrip("/").rpartition("/")[0] or "."
+    parent, _, name = path.rstrip("/").rpartition("/")
+    parent = parent or "."
     draft = f"{parent}/_draft-{uuid4().hex}"
     yield draft
-    if replace and files.exists(spark, path):
-        files.rename(spark, path, f"{parent}/_replaced-{uuid4().hex}")
-    files.rename(spark, draft, path)
+    if not replace:
+        files.rename(spark, draft, path)
+        return
+    finish_replacements(spark, parent)
+    files.rename(spark, draft, f"{parent}/{_READY}{name}")
+    finish_replacements(spark, parent)
+
+
+def save_once(rows: DataFrame, path: str) -> None:
+    """Publish rows as a Parquet folder, unless an earlier attempt has."""
+    if not files.exists(rows.sparkSession, path):
+        with publishing(rows.sparkSession, path) as draft:
+            rows.write.parquet(draft)
 
 
 def save_split(rows: DataFrame, path: str, status: str) -> DataFrame:

@@ -20,6 +20,7 @@ SCHEMAS = {
     "film_links": "movie_id bigint, imdb_no bigint, catalog_id bigint",
     "catalog_feed": "line_no bigint, exported_at timestamp_ntz, csv_text string",
     "rating_feed": "line_no bigint, file_no bigint, csv_text string",
+    "crew_credits": "credit_no bigint, imdb_id string, film_year int, role string, name string, link_no bigint",
 }
 
 

@@ -4,24 +4,39 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from reelmill.plans.ratings.feed import bad_lines, good_ratings, parse_rating_files
+from reelmill.sinks.folders import save_once
 from reelmill.sinks.merged_table import MergedTable
-from reelmill.sources.csv_files import stream_csv_typed
-from reelmill.sources.tables import RATINGS_HEADER, SCHEMAS
+from reelmill.sources.tables import SCHEMAS
+from reelmill.sources.text_files import file_lines
 
 FILES_PER_BATCH = 1_000
+# By default Spark ignores a file that is dated over a week before the newest, as a backfill often is.
+ANY_FILE_AGE = "3650000d"
+
+
+def _arriving_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
 
 
 def parquet_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that arrive under a path, by the declared schema of a raw table."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path, recursiveFileLookup=True)
+    """The Parquet files that arrive under a path, whatever their dates, by the declared schema of a raw table."""
+    return _arriving_files(spark, files_per_batch).schema(SCHEMAS[table]).parquet(path)
+
 
+def rating_csv_stream(
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH, strict: bool = False, verbatim: bool = False
+) -> DataFrame:
+    """The ratings in the CSV files that arrive under a path, whatever their dates.
 
-def rating_csv_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The ratings in the headed CSV files that arrive under a path."""
-    return stream_csv_typed(spark, path, SCHEMAS["ratings"], RATINGS_HEADER, files_per_batch)
+    Each line comes with its ``status`` and ``csv_text``, so that ``start_batches`` can quarantine the bad ones. If
+    ``strict``, there are only the four rating columns, and a bad line stops the stream.
+    """
+    parsed = parse_rating_files(file_lines(_arriving_files(spark, files_per_batch).text(path)), strict, verbatim)
+    return good_ratings(parsed) if strict else parsed
 
 
 def start_batches(
@@ -29,9 +44,16 @@ def start_batches(
 ) -> StreamingQuery:
     """Handle batch after batch: until what has arrived is used up, or forever at an interval like ``1 minute``.
 
-    After a restart the last batch may be handed over again, under the same number.
+    After a restart the last batch may be handed over again, under the same number. The bad lines of a CSV stream
+    go to ``<checkpoint>/quarantine`` instead.
     """
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+
+    def handle_good_lines(batch: DataFrame, batch_no: int) -> None:
+        save_once(bad_lines(batch), f"{checkpoint}/quarantine/batch={batch_no}")
+        handle(good_ratings(batch), batch_no)
+
+    writer = stream.writeStream.foreachBatch(handle_good_lines if "csv_text" in stream.columns else handle)
+    writer = writer.option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 

@@ -1,29 +1,15 @@
 """Appending a stream to a database table, batch by batch and exactly once."""
 
-import logging
-import time
 from collections.abc import Callable
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmill.sinks.database import Database
+from reelmill.sinks.progress import BatchProgress, ProgressMeter, log_progress
 from reelmill.streaming.batches import start_batches
 
-logger = logging.getLogger(__name__)
-
-
-class BatchProgress(NamedTuple):
-    batch_no: int
-    n_rows: int
-    total_rows: int
-    elapsed_seconds: float
-
-
-def log_progress(progress: BatchProgress) -> None:
-    logger.info("Batch %d added %d rows; the table has %d after %.1f s", *progress)
-
 
 def incremental_load(
     stream: DataFrame,
@@ -38,17 +24,15 @@ def incremental_load(
     A batch's receipt is committed together with its rows. A batch that was written just before a stop,
     and that the checkpoint therefore hands over again, adds nothing.
     """
-    started = time.monotonic()
-    loaded = database.receipts(table)
-    total_rows = database.count(table)
+    meter, is_first = ProgressMeter(database.count(table), report), True
 
     def append(batch: DataFrame, batch_no: int) -> None:
-        nonlocal total_rows
+        nonlocal is_first
         # The id lives in the checkpoint, so that two streams into one table never share a receipt.
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         receipt = f"{stream_id}:{batch_no}"
-        n_rows = 0 if receipt in loaded else database.append(batch, table, [receipt])
-        total_rows += n_rows
-        report(BatchProgress(batch_no, n_rows, total_rows, time.monotonic() - started))
+        is_replayed = is_first and not database.receipts(table).where(F.col("receipt") == receipt).isEmpty()
+        is_first = False
+        meter.add(batch_no, 0 if is_replayed else database.append(batch, table, [receipt]))
 
     return start_batches(stream, append, checkpoint, every)

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill import files
 from reelmill.functions.casts import SECONDS_PER_DAY
 from reelmill.operators.intervals import merge_intervals
 from reelmill.operators.reshape import group_count
@@ -11,10 +10,10 @@ from reelmill.plans.catalog.lists import or_no_genre
 from reelmill.plans.ratings.activity import rated_day
 from reelmill.plans.ratings.counts import sums_of
 from reelmill.plans.ratings.validity import valid_ratings
-from reelmill.sinks.folders import publishing, write_partitioned
+from reelmill.sinks.sorted_log import SortedLog
 from reelmill.sources.tables import RATING_COLUMNS, SCHEMAS
 from reelmill.streaming.batches import StreamedTable
-from reelmill.workspace import materialize
+from reelmill.workspace import materialize, materialize_measured, release
 
 
 def _mean_rating() -> Column:
@@ -36,18 +35,29 @@ class RatingCounts(StreamedTable):
 class DailyRatings(StreamedTable):
     """Per UTC day: the distinct valid ratings, their mean, and the further copies that were sent.
 
-    The ratings of earlier batches are kept by the quarter of their own time, so a batch is compared
-    only with the quarters that it touches.
+    The ratings of earlier batches are kept compacted and sorted by their own time, so a batch reads
+    only the days that it touches.
     """
 
     key = ("day",)
-    seen_schema = f"{SCHEMAS['ratings']}, copies bigint, is_new boolean, batch bigint, quarter date"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schema = f"{SCHEMAS['ratings']}, copies bigint, day_no int, is_new boolean"
+        self.seen = SortedLog(spark, f"{folder}/seen", schema, ["day_no", "rated_epoch"])
 
     def contribution(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        if not files.exists(self.spark, f"{self.folder}/seen/batch={batch_no}"):
-            self._record(batch, batch_no)
+        copies = valid_ratings(batch).groupBy(*RATING_COLUMNS).agg(F.count("*").alias("copies"))
+        dated = copies.withColumn("day_no", F.unix_date(rated_day()))
+        arrived, touched = materialize_measured(dated, days=F.array_join(F.collect_set("day_no"), ","))
+        stored = self.seen.before(batch_no).where(f"is_new AND day_no IN ({touched['days'] or 'NULL'})")
+        # A small batch is broadcast to the stored ratings, which are then never shuffled.
+        earlier = stored.join(arrived, list(RATING_COLUMNS), "left_semi").selectExpr(*RATING_COLUMNS, "false AS is_new")
+        compared = arrived.join(earlier, list(RATING_COLUMNS), "left")
+        flagged = self.seen.append(compared.fillna({"is_new": True}), batch_no)
+        release(arrived)
         new = F.col("is_new").cast("bigint")
-        return self._seen().where(F.col("batch") == batch_no).select(
+        return flagged.select(
             rated_day().alias("day"),
             new.alias("n_ratings"),
             (F.col("copies") - new).alias("n_repeats"),
@@ -60,29 +70,6 @@ class DailyRatings(StreamedTable):
     def read(self) -> DataFrame:
         return self.table.read().select("day", "n_ratings", "n_repeats", _mean_rating())
 
-    def _seen(self) -> DataFrame:
-        return self.spark.read.schema(self.seen_schema).parquet(f"{self.folder}/seen")
-
-    def _earlier(self, arrived: DataFrame) -> DataFrame:
-        """Those of a batch's ratings that an earlier batch had. A small batch is broadcast to the stored ones."""
-        if not files.exists(self.spark, f"{self.folder}/seen"):
-            return arrived.limit(0)
-        quarters = [row.quarter for row in arrived.select("quarter").distinct().collect()]
-        stored = self._seen().where(F.col("is_new") & F.col("quarter").isin(quarters))
-        return stored.join(arrived, list(RATING_COLUMNS), "left_semi")
-
-    def _record(self, batch: DataFrame, batch_no: int) -> None:
-        """Store a batch's distinct ratings, with their copies and whether they are seen for the first time."""
-        copies = valid_ratings(batch).groupBy(*RATING_COLUMNS).agg(F.count("*").alias("copies"))
-        arrived = copies.withColumn("quarter", F.trunc(rated_day(), "quarter")).persist()
-        try:
-            earlier = self._earlier(arrived).select(*RATING_COLUMNS, F.lit(False).alias("is_new"))
-            flagged = arrived.join(earlier, list(RATING_COLUMNS), "left").fillna({"is_new": True})
-            with publishing(self.spark, f"{self.folder}/seen/batch={batch_no}") as draft:
-                write_partitioned(flagged, draft, "quarter")
-        finally:
-            arrived.unpersist()
-
 
 class GenreActivity(StreamedTable):
     """Valid ratings per genre in sliding windows of whole weeks, counted from 1970-01-01."""

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 
 from reelmill.sources.tables import CATALOG_COLUMNS, RATINGS_HEADER, SCHEMAS
 
-_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
+_TYPES = {"bigint": "int64", "int": "int32", "double": "double", "string": "string", "timestamp_ntz": "timestamp[us]"}
 NBSP = "\N{NO-BREAK SPACE}"
 DAY = 86_400
 NOON = 1_600_000_000 // DAY * DAY + DAY // 2
@@ -92,7 +92,7 @@ def _wiki_texts() -> list[str]:
         *(page(30 + n, Starring=[f"Link {n}", f"Link {n + 1}" if n < 5 else "Extra A"]) for n in range(6)),
         page(40, Starring=["Far One", "Far Two"]),
         page(41, Starring="Lone Star"),
-        page(50, title="Café \U00020000 Noir (film)", Released="2010"),
+        page(50, title="Café \U00020000 Noir (film)", Released="2010", Length="90 minutes"),
         page(51, title="Twin", Released="2011"),
         page(52, title="(film)", Released="2011"),
         page(53, title="X", Released="2011"),
@@ -106,6 +106,9 @@ def _wiki_texts() -> list[str]:
         f"[{page(70)}]",
         f"{page(71)} and more",
         page(72)[:-1],
+        f'{page(73)}, "x": 1',
+        f"{page(74)}}}] junk",
+        f"{page(75)}] junk",
     ]
 
 
@@ -125,7 +128,7 @@ def _catalog_rows() -> list[list[str | None]]:
         catalog_fields(7, genres='[7, {"name": ""}, {"name": 1}, {"code": "c", "name": "A"}, {"id": 2, "name": "A"}]'),
         catalog_fields(8, genres='{"name": "Drama"}', belongs_to_collection=genres("S"), spoken_languages="[] x"),
         catalog_fields(9, id=None, overview='Line one,\n"two" \\ three  ' + "long " * 9000, tagline=" padded "),
-        catalog_fields(10, release_date="1991-06-15"),
+        catalog_fields(10, release_date="1991-06-15", production_companies='[{"id": 1, "name": "A"}]}] junk'),
         catalog_fields(11, release_date=None, title=None),
         catalog_fields(13, id="1"),
         catalog_fields(14, id="-14"),
@@ -234,8 +237,15 @@ def _rating_feed() -> list[tuple]:
     ]
 
 
+def _crew_credits() -> list[tuple]:
+    names = ["Ada Alder", "Alder, Ada", "A. Alder[1]", "", " (uncredited)", None, "?"]
+    team = [(f"tt{n:07d}", 2000 + n, "sound", name, n % 2 or None) for n, name in enumerate(names)]
+    colleague = [(*credit[:2], None, "Bo Birch", 2) for credit in team]
+    return [*team, *team[:2], *colleague, (None, None, None, "Bo Birch", None)]
+
+
 def odd_rows() -> dict[str, list[tuple]]:
-    """The rows of all six tables. The numbered ones are stored in reverse order."""
+    """The rows of all tables. The numbered ones are stored in reverse order."""
     return {
         "wiki_records": numbered(_wiki_texts())[::-1],
         "film_catalog": numbered(_catalog_rows())[::-1],
@@ -243,4 +253,5 @@ def odd_rows() -> dict[str, list[tuple]]:
         "film_links": _links(),
         "catalog_feed": numbered(_catalog_feed())[::-1],
         "rating_feed": numbered(_rating_feed())[::-1],
+        "crew_credits": numbered(_crew_credits())[::-1],
     }

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from reelmill import files
 from reelmill.plans.catalog.deliveries import CatalogTable
 from reelmill.plans.data import FilmData
 from reelmill.plans.movies.refresh import MoviesTable
@@ -128,3 +129,20 @@ def test_rewriting_a_month_leaves_the_others_alone(spark, tmp_path):
     export.rewrite(frame(spark, rows * 2, SCHEMAS["ratings"]), "1970-02")
     assert len(before) == 2 and files_outside_february() == before
     assert {row.month: row.n_rows for row in export.summary().collect()} == {"1970-01": 1, "1970-02": 2, "unknown": 1}
+
+
+@pytest.mark.parametrize(("n_renames", "n_rows"), [(0, 1), (1, 2), (2, 2)])
+def test_a_month_survives_a_stop_at_any_step_of_its_rewrite(spark, tmp_path, monkeypatch, n_renames, n_rows):
+    rename, done = files.rename, []
+
+    def rename_until_cut_off(*arguments) -> None:
+        if len(done) == n_renames:
+            raise RuntimeError("power cut")
+        done.append(rename(*arguments))
+
+    export = MonthlyExport(spark, f"{tmp_path}/out")
+    export.write(frame(spark, [(1, 1, 1.0, 1)], SCHEMAS["ratings"]))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(files, "rename", rename_until_cut_off)
+        export.rewrite(frame(spark, [(1, 1, 1.0, 1)] * 2, SCHEMAS["ratings"]), "1970-01")
+    assert MonthlyExport(spark, f"{tmp_path}/out").read().count() == n_rows

@@ -1,14 +1,16 @@
 """Streamed tables equal one batch computation, though rows arrive shuffled and the job is cut off mid-batch."""
 
+import os
 import random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from reelmill.cli import main
 from reelmill.plans.data import FilmData
 from reelmill.plans.statements import standalone, statement
-from reelmill.sinks import merged_table
+from reelmill.sinks import merged_table, sorted_log
 from reelmill.sources.tables import RATINGS_HEADER, SCHEMAS
 from reelmill.streaming.batches import parquet_stream, rating_csv_stream
 from reelmill.streaming.movies import StreamedMovies
@@ -44,6 +46,7 @@ def deliver_shuffled(source: str, folder) -> None:
 @pytest.mark.parametrize(("job_type", "table", "static", "sql"), JOBS, ids=[job[0].__name__ for job in JOBS])
 def test_stream_survives_stops(spark, odd_dir, tmp_path, monkeypatch, job_type, table, static, sql):
     monkeypatch.setattr(merged_table, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(sorted_log, "FAN_IN", 2)
     deliver_shuffled(f"{odd_dir}/{table}.parquet", tmp_path / "in")
     stream = parquet_stream(spark, f"{tmp_path}/in", table, files_per_batch=1)
 
@@ -108,3 +111,39 @@ def test_the_command_line_follows_a_folder(spark, odd_dir, tmp_path):
         main(["follow", "counts", "--input", f"{tmp_path}/in", "--state", f"{tmp_path}/state"])
     counts = RatingCounts(spark, f"{tmp_path}/state").read()
     assert_matches_sql(counts.toArrow(), statement("counts_by_movie_and_rating"), odd_dir)
+
+
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_a_file_dated_long_ago_is_read_once_after_a_restart(spark, tmp_path, file_format):
+    (tmp_path / "in").mkdir()
+
+    def total_after(name: str, modified: int) -> int:
+        path = tmp_path / "in" / name
+        if file_format == "csv":
+            path.write_text(f"{RATINGS_HEADER}\n1,2,3.0,4")
+            stream = rating_csv_stream(spark, str(path.parent))
+        else:
+            pq.write_table(pa.table({"user_id": [1], "movie_id": [2], "rating": [3.0]}), path)
+            stream = parquet_stream(spark, str(path.parent), "ratings")
+        os.utime(path, (modified, modified))
+        return RatingCounts(spark, f"{tmp_path}/state").catch_up(stream).first().n
+
+    assert [total_after("new", 1_700_000_000), total_after("backfill", 1), total_after("backfill", 1)] == [1, 2, 2]
+
+
+def test_a_bad_line_is_quarantined_and_the_stream_goes_on(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text(f"{RATINGS_HEADER}\n1,2,3.0,NA\none,2,3.0,4")
+    counts = RatingCounts(spark, f"{tmp_path}/state").catch_up(rating_csv_stream(spark, f"{tmp_path}/in"))
+    assert counts.collect() == [(2, 3.0, 1)]
+    assert spark.read.parquet(f"{tmp_path}/state/checkpoint/quarantine").first().csv_text == "one,2,3.0,4"
+
+
+def test_earlier_batches_are_compacted_into_few_sorted_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sorted_log, "FAN_IN", 3)
+    log = sorted_log.SortedLog(spark, str(tmp_path), "day int", ["day"])
+    for batch_no in (*range(9), 8, 9, 10):
+        assert log.append(frame(spark, [(-batch_no,)], "day int"), batch_no).collect() == [(-batch_no,)]
+    assert [row.day for row in log.before(9).collect()] == list(range(-8, 1))
+    assert len(log.before(11).inputFiles()) == 3
+    assert len(log.superseded()) == 11
