@@ -8,20 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.memberships import held_memberships, solve_coupled
-from reelmill.operators.overlap import overlapping_pairs
-from reelmill.operators.skew import materialize_counts
+from reelmill.operators.overlap import Overlaps
+from reelmill.operators.skew import join_skewed, materialize_counts
 from reelmill.workspace import materialize, save, scratch_path
 
 
+def _corrections_by_profile(far: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One group for all items of two profiles. Each profile's own group takes back what that adds within it."""
+    weight, ends, is_mixed = 1 - F.col("n_shared"), F.array("profile_a", "profile_b"), F.expr("profile_a < profile_b")
+    sides = far.select(F.explode(F.array_distinct(ends)).alias("profile"), *far.columns)
+    mixed = sides.where(is_mixed).select("profile", ends.alias("ends"), weight.alias("weight"))
+    own = sides.groupBy("profile").agg(F.array("profile"), F.sum(F.when(is_mixed, -weight).otherwise(weight)))
+    members = join_skewed(profiles, mixed.union(own).where("weight != 0"), ["profile"], spread_by=["item"])
+    return members.select("item", F.to_json(F.struct("ends")), "weight")
+
+
 def _each_neighbour_once(members: DataFrame) -> DataFrame:
     """Weighted memberships in which the groups that two items share add up to a weight of 1.
 
-    A pair that shares ``n`` groups gets a further group of its own, with the weight ``1 - n``.
+    Items that share ``n`` groups get a further group with the weight ``1 - n``: whole profiles at a time for the
+    large groups, and pair by pair for what small groups add to that.
     """
-    pair = F.array("item_a", "item_b")
-    corrections = overlapping_pairs(members, min_shared=2).select(
-        F.explode(pair).alias("item"), F.to_json(pair).alias("group"), (1 - F.col("n_shared")).alias("weight")
-    )
+    overlaps, pair = Overlaps(members, min_shared=2), F.array("item_a", "item_b")
+    weight = F.expr("greatest(n_large, 1) - n_shared").alias("weight")
+    corrections = overlaps.near.select(F.explode(pair).alias("item"), F.to_json(pair).alias("group"), weight)
+    if overlaps.far is not None:
+        corrections = corrections.union(_corrections_by_profile(overlaps.far, overlaps.profiles))
     return corrections.union(members.select("item", F.to_json(F.array("group")), F.lit(1)))
 
 

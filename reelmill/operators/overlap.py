@@ -1,10 +1,12 @@
-"""An exact set-overlap join: the pairs of items that share several groups.
+"""An exact set-overlap join: the items that share several groups.
 
-Pairing up the members of every group costs the square of its size, which one huge group makes
-impossible. This join uses the prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006). Rank the
-groups by size. If two items share ``k`` groups, the smallest of those comes after at least ``k - 1``
-others for both of them. Each item may therefore sit out its ``k - 1`` largest groups while candidates
-are generated, and no qualifying pair is missed. Those groups are looked up for the candidates only.
+Pairing up the members of every group costs the square of its size, so only small groups are treated that way. For
+the large ones there are two exact reductions.
+
+* Items that are in the same large groups have the same *profile*, and only profiles are compared.
+* The prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006). Rank the groups by size. If two profiles share ``k``
+  groups, the smallest of those comes after at least ``k - 1`` others for both of them. Each may therefore sit out
+  its ``k - 1`` largest groups while candidates are generated. Those groups are looked up for the candidates only.
 """
 
 from collections.abc import Sequence
@@ -19,14 +21,20 @@ from reelmill.workspace import materialize
 # Up to this size, meeting in a group is cheaper than looking the group up afterwards.
 LARGE_GROUP = 512
 
+_PAIR = ["item_a", "item_b"]
+_PROFILE_PAIR = ["profile_a", "profile_b"]
+
 
 def _meetings(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The pairs ``item_a < item_b`` of rows with equal keys, all other columns suffixed likewise."""
+    # A key is small going in and large coming out, so Spark must not merge their partitions by size.
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def side(rows: DataFrame, end: str) -> DataFrame:
-        return rows.toDF(*(name if name in keys else f"{name}_{end}" for name in rows.columns))
+        names = (name if name in keys else f"{name}_{end}" for name in rows.columns)
+        return rows.repartition(n_tasks, *keys).toDF(*names)
 
-    return side(left, "a").join(side(right, "b"), list(keys)).where(F.col("item_a") < F.col("item_b"))
+    return side(left, "a").join(side(right, "b").hint("merge"), list(keys)).where(F.col("item_a") < F.col("item_b"))
 
 
 def _meetings_in_tiles(members: DataFrame, hot_groups: HotKeys) -> DataFrame:
@@ -35,24 +43,25 @@ def _meetings_in_tiles(members: DataFrame, hot_groups: HotKeys) -> DataFrame:
     tiled = join_skewed(members, widths, ["group"], spread_by=["item"], hot=hot_groups)
     own = F.pmod(F.hash("item"), F.col("width"))
     every = F.explode(F.sequence(F.lit(0), F.col("width") - 1))
-    tile = ["group", "row", "column"]
-    # A tile is small going in and large coming out, so Spark must not merge their partitions by size.
-    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    across = tiled.select(*members.columns, own.alias("row"), every.alias("column")).repartition(n_tasks, *tile)
-    down = tiled.select(*members.columns, every.alias("row"), own.alias("column")).hint("merge")
-    return _meetings(across, down, tile).drop("row", "column")
+    across = tiled.select(*members.columns, own.alias("row"), every.alias("column"))
+    down = tiled.select(*members.columns, every.alias("row"), own.alias("column"))
+    return _meetings(across, down, ["group", "row", "column"]).drop("row", "column")
 
 
 def _tally(mark: str) -> list[Column]:
     return [F.count("*").alias("n_shared"), F.min(mark).alias("least"), F.max(mark).alias("greatest")]
 
 
-def _signatures(in_large: DataFrame, sat_out: DataFrame, n_sat_out: int) -> DataFrame:
-    """Per item, one of 64 bits for each group that it sits out, and the bits of all its large groups."""
+def _sum_tallies() -> list[Column]:
+    return [F.sum("n_shared").alias("n_shared"), F.min("least").alias("least"), F.max("greatest").alias("greatest")]
+
+
+def _signatures(held: DataFrame, sat_out: DataFrame, n_sat_out: int) -> DataFrame:
+    """Per item, one of 64 bits for each group that it sits out, and the bits and number of all its large groups."""
     bit = F.expr("shiftleft(1L, pmod(hash(`group`), 64))")
     places = [F.max(F.when(F.col("place") == n, bit)).alias(f"out{n}") for n in range(1, n_sat_out + 1)]
-    marked = in_large.join(sat_out.select("item", "group", "place"), ["item", "group"], "left")
-    return marked.groupBy("item").agg(F.bit_or(bit).alias("bits"), *places)
+    marked = held.join(sat_out.select("item", "group", "place"), ["item", "group"], "left")
+    return marked.groupBy("item").agg(F.count("*").alias("n_held"), F.bit_or(bit).alias("bits"), *places)
 
 
 def _most_missed(n_sat_out: int) -> Column:
@@ -68,21 +77,29 @@ def _most_missed(n_sat_out: int) -> Column:
     return F.greatest(sat_out_by("a", "b"), sat_out_by("b", "a"))
 
 
-def _count_around_large_groups(members: DataFrame, large: DataFrame, hot_groups: HotKeys, min_shared: int) -> DataFrame:
-    n_sat_out = min_shared - 1
-    in_small = join_skewed(members, large, ["group"], "left_anti", spread_by=["item"], hot=hot_groups)
-    in_large = materialize(join_skewed(members, large, ["group"], spread_by=["item"], hot=hot_groups))
-    sat_out = materialize(top_per_key(in_large, ["item"], [F.desc("size"), "group"], n_sat_out))
-    taking_part = materialize(in_large.drop("size").join(sat_out, ["item", "group"], "left_anti"))
+def _pairs_in_small_groups(small: DataFrame, min_shared: int) -> DataFrame:
+    """Tally the meetings of the pairs that may qualify, with their profiles in order if both have one."""
+    n_held = F.least("n_held_a", "n_held_b")
+    lower, higher = (F.when(n_held > 0, pick(*_PROFILE_PAIR)) for pick in (F.least, F.greatest))
+    keys = [*_PAIR, lower.alias("profile_a"), higher.alias("profile_b"), n_held.alias("n_held")]
+    doubt = F.max(_most_missed(min_shared - 1)).alias("doubt")
+    tallied = _meetings(small, small, ["group"]).groupBy(*keys).agg(*_tally("mark_a"), doubt)
+    return materialize(tallied.where(f"n_shared + n_held >= {min_shared}"))
 
-    signatures = materialize(_signatures(in_large, sat_out, n_sat_out))
-    small, rest = (
-        materialize(join_skewed(rows, signatures, ["item"], "left", spread_by=["group"]))
-        for rows in (in_small, taking_part)
+
+def _profile_candidates(meetings: DataFrame, near: DataFrame, min_shared: int) -> DataFrame:
+    """Tally the pairs of profiles that may qualify, if need be with the ``help`` of two items' small groups."""
+    met = meetings.groupBy(*_PAIR).agg(*_tally("mark_a"), F.max(_most_missed(min_shared - 1)).alias("doubt"))
+    asked = near.where("profile_a < profile_b").selectExpr(
+        "profile_a AS item_a", "profile_b AS item_b", "0L AS n_shared", "doubt", "n_shared AS help"
     )
-    met = _meetings(small, small, ["group"]).unionByName(_meetings_in_tiles(rest, hot_groups))
-    counted = met.groupBy("item_a", "item_b").agg(*_tally("mark_a"), F.max(_most_missed(n_sat_out)).alias("doubt"))
-    candidates = materialize(counted.where(F.col("n_shared") + F.col("doubt") >= min_shared))
+    both = met.withColumn("help", F.lit(0)).unionByName(asked, allowMissingColumns=True)
+    bounded = both.groupBy(*_PAIR).agg(*_sum_tallies(), F.max("doubt").alias("doubt"), F.max("help").alias("help"))
+    return materialize(bounded.where(f"n_shared + doubt + help >= {min_shared}"))
+
+
+def _missed_meetings(candidates: DataFrame, held: DataFrame, sat_out: DataFrame, taking_part: DataFrame) -> DataFrame:
+    """Tally the shared groups that candidates sat out. One that both sat out is found from the first's side only."""
 
     def missed(absent: str, partner: str, partner_groups: DataFrame) -> DataFrame:
         in_doubt = candidates.where(F.col("doubt") > 0).select(absent, partner)
@@ -91,36 +108,117 @@ def _count_around_large_groups(members: DataFrame, large: DataFrame, hot_groups:
         present = partner_groups.select(F.col("item").alias(partner), "group")
         return probes.join(present, [partner, "group"], "left_semi")
 
-    # A group that both items sat out is found from the first item's side only.
-    found = missed("item_a", "item_b", in_large).unionByName(missed("item_b", "item_a", taking_part))
-    tallies = candidates.drop("doubt").union(found.groupBy("item_a", "item_b").agg(*_tally("mark")))
-    return tallies.groupBy("item_a", "item_b").agg(
-        F.sum("n_shared").alias("n_shared"), F.min("least").alias("least"), F.max("greatest").alias("greatest")
-    )
+    found = missed("item_a", "item_b", held).unionByName(missed("item_b", "item_a", taking_part))
+    return found.groupBy(*_PAIR).agg(*_tally("mark"))
+
+
+def _profiles(in_large: DataFrame) -> DataFrame:
+    """Each ``item`` with its ``profile``: the lowest item that is in exactly the same large groups."""
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in ("high", "low")))
+    digests = materialize(in_large.groupBy("item").agg(digest.alias("digest")))
+    lowest = digests.groupBy("digest").agg(F.min("item").alias("profile"))
+    return materialize(join_skewed(digests, lowest, ["digest"], spread_by=["item"]).select("item", "profile"))
+
 
+def _both_ways(pairs: DataFrame, ends: Sequence[str], names: Sequence[str]) -> DataFrame:
+    ways = [F.struct(*(F.col(end).alias(name) for end, name in zip(way, names))) for way in (ends, ends[::-1])]
+    return pairs.select(F.inline(F.array_distinct(F.array(*ways))), "n_shared")
 
-def overlapping_pairs(members: DataFrame, min_shared: int, mark: str | None = None) -> DataFrame:
-    """Every pair ``item_a < item_b`` that shares at least ``min_shared`` groups, with ``n_shared``.
 
-    ``members`` holds distinct rows of ``item`` and ``group``. It is read several times, so it should
-    be materialized. If ``mark`` names an attribute of the groups, its ``least`` and ``greatest``
-    value among the shared groups are returned too.
+class Overlaps:
+    """Which items share at least ``min_shared`` groups, in a form that keeps crowds of alike items implicit.
+
+    ``members`` holds distinct rows of ``item`` and ``group``, and should be materialized. If ``mark`` names an
+    attribute of the groups, tallies have its ``least`` and ``greatest`` value beside ``n_shared``.
+
+    * ``near`` tallies the qualifying pairs that share a small group; ``n_large`` of their groups are large.
+    * ``far`` tallies the pairs ``profile_a <= profile_b`` that qualify by large groups alone, and ``profiles`` gives
+      each ``item`` in a large group its ``profile``. Both are None if no group is large.
     """
-    members = members.select("item", "group", (F.col(mark) if mark else F.lit(False)).alias("mark"))
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    large, hot_groups = materialize_counts(sizes.where(F.col("size") > LARGE_GROUP), ["group"], "size")
-    if large.isEmpty():
-        counted = _meetings(members, members, ["group"]).groupBy("item_a", "item_b").agg(*_tally("mark_a"))
-    else:
-        counted = _count_around_large_groups(members, large, hot_groups, min_shared)
-    pairs = counted.where(F.col("n_shared") >= min_shared)
-    return pairs if mark else pairs.drop("least", "greatest")
-
-
-def with_group_counts(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Add ``n_groups_a`` and ``n_groups_b``, the number of groups that each item of a pair is in."""
-    counts, hot = materialize_counts(members.groupBy("item").count(), ["item"], "count")
-    for end, other in ("ab", "ba"):
-        lookup = counts.toDF(f"item_{end}", f"n_groups_{end}")
-        pairs = join_skewed(pairs, lookup, [f"item_{end}"], spread_by=[f"item_{other}"], hot=hot)
-    return pairs
+
+    def __init__(self, members: DataFrame, min_shared: int, mark: str | None = None):
+        self._min_shared = min_shared
+        counts = members.groupBy("item").agg(F.count("*").alias("n_groups")).where(F.col("n_groups") >= min_shared)
+        self._counts, self._hot_items = materialize_counts(counts, ["item"], "n_groups")
+        members = members.select("item", "group", (F.col(mark) if mark else F.lit(False)).alias("mark"))
+        members = join_skewed(members, self._counts, ["item"], "left_semi", spread_by=["group"], hot=self._hot_items)
+        sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+        large, hot_groups = materialize_counts(sizes.where(F.col("size") > LARGE_GROUP), ["group"], "size")
+        if large.isEmpty():
+            self.profiles = self.far = None
+            met = _meetings(members, members, ["group"])
+            near = met.groupBy(*_PAIR).agg(*_tally("mark_a"), F.lit(0).alias("n_large"))
+        else:
+            self.profiles, self.far, near = self._around_large_groups(materialize(members), large, hot_groups)
+        self.near = near.where(F.col("n_shared") >= min_shared)
+
+    def _around_large_groups(self, members: DataFrame, large: DataFrame, hot_groups: HotKeys) -> tuple[DataFrame, ...]:
+        in_small = join_skewed(members, large, ["group"], "left_anti", spread_by=["item"], hot=hot_groups)
+        in_large = materialize(join_skewed(members, large, ["group"], spread_by=["item"], hot=hot_groups))
+        profiles, n_sat_out = _profiles(in_large), self._min_shared - 1
+
+        def by_item(rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
+            return materialize(join_skewed(rows, lookup, ["item"], how, spread_by=["group"], hot=self._hot_items))
+
+        held = by_item(in_large, profiles.where("item = profile"), "left_semi")
+        sat_out = materialize(top_per_key(held, ["item"], [F.desc("size"), "group"], n_sat_out))
+        signatures = materialize(_signatures(held, sat_out, n_sat_out))
+        taking_part = by_item(held.drop("size").join(sat_out, ["item", "group"], "left_anti"), signatures)
+        signed = join_skewed(profiles, signatures.withColumnRenamed("item", "profile"), ["profile"], spread_by=["item"])
+
+        near = _pairs_in_small_groups(by_item(in_small, signed).fillna({"n_held": 0}), self._min_shared)
+        candidates = _profile_candidates(_meetings_in_tiles(taking_part, hot_groups), near, self._min_shared)
+        tallies = candidates.drop("doubt", "help").union(_missed_meetings(candidates, held, sat_out, taking_part))
+        with_itself = held.groupBy(*(F.col("item").alias(end) for end in _PAIR)).agg(*_tally("mark"))
+        exact = tallies.groupBy(*_PAIR).agg(*_sum_tallies()).union(with_itself)
+        exact = materialize(exact.withColumnsRenamed(dict(zip(_PAIR, _PROFILE_PAIR))))
+
+        lookup = exact.toDF(*_PROFILE_PAIR, "n_large", "least_large", "greatest_large")
+        near = join_skewed(near, lookup, _PROFILE_PAIR, "left", spread_by=_PAIR).fillna({"n_large": 0}).select(
+            *_PAIR,
+            (F.col("n_shared") + F.col("n_large")).alias("n_shared"),
+            F.least("least", "least_large").alias("least"),
+            F.greatest("greatest", "greatest_large").alias("greatest"),
+            "n_large",
+        )
+        return profiles, exact.where(F.col("n_shared") >= self._min_shared), near
+
+    def _for_each_item(self, rows: DataFrame, name: str) -> DataFrame:
+        """Repeat rows for every item of their ``profile_a``."""
+        return join_skewed(self.profiles.toDF(name, "profile_a"), rows, ["profile_a"], spread_by=[name])
+
+    def _with_group_counts(self, pairs: DataFrame) -> DataFrame:
+        for end, other in ("ab", "ba"):
+            lookup = self._counts.toDF(f"item_{end}", f"n_groups_{end}")
+            pairs = join_skewed(pairs, lookup, [f"item_{end}"], spread_by=[f"item_{other}"], hot=self._hot_items)
+        return pairs
+
+    def all_pairs(self) -> DataFrame:
+        """The tally of every qualifying pair ``item_a < item_b``, with ``n_groups_a`` and ``n_groups_b``."""
+        pairs = self.near.drop("n_large")
+        if self.far is not None:
+            firsts = materialize(self._for_each_item(self.far, "one"))
+            both = join_skewed(firsts, self.profiles.toDF("other", "profile_b"), ["profile_b"], spread_by=["one"])
+            spelt_out = both.where("profile_a < profile_b OR one < other").select(
+                F.least("one", "other"), F.greatest("one", "other"), "n_shared", "least", "greatest"
+            )
+            pairs = pairs.union(spelt_out.toDF(*pairs.columns).join(pairs, _PAIR, "left_anti"))
+        return self._with_group_counts(pairs)
+
+    def closest_pairs(self, n: int) -> DataFrame:
+        """Pairs in both directions that include the ``n`` best ``item_b`` of each ``item_a`` by Jaccard similarity.
+
+        Of the items that share as many large groups with a profile, only those with the fewest groups and then the
+        lowest ids can be among the best, unless they share a small group too. The rest are never listed.
+        """
+        pairs = _both_ways(self.near, _PAIR, _PAIR)
+        if self.far is not None:
+            rank = ["n_groups", "item_b"]
+            counted = self.profiles.join(self._counts, "item").toDF("item_b", "profile_b", "n_groups")
+            delegates = top_per_key(counted, ["profile_b"], rank, n + 1)
+            reached = join_skewed(_both_ways(self.far, _PROFILE_PAIR, _PROFILE_PAIR), delegates, ["profile_b"])
+            offers = top_per_key(reached, ["profile_a", "n_shared"], rank, n + 1)
+            offered = self._for_each_item(offers, "item_a")
+            pairs = pairs.union(offered.where("item_a != item_b").select(*pairs.columns))
+            pairs = pairs.groupBy(*_PAIR).agg(F.max("n_shared").alias("n_shared"))
+        return self._with_group_counts(pairs)

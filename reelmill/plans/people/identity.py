@@ -1,103 +1,158 @@
 """Deciding which credits belong to one person.
 
-1. Names that differ only in case, accents, spaces or punctuation are one spelling.
-2. A spelling is a misspelling of a commoner one that is one edit away, if the two never appear side
-   by side in a credit list, and they share a collaborator or the first is only a stray.
-3. A name is then divided between namesakes at any long pause that no collaborator bridges.
-
-A credit's collaborators are the first-billed people in each role of its film. These are the people
-whom a career returns to, and their number does not grow with the size of the cast.
+1. Names that differ only in case, accents, spaces, punctuation or a surname put first are one *spelling*.
+2. Two spellings are *similar* if they are one edit apart or one abbreviates the other, unless they appear side by
+   side in a credit list. Similar spellings are provisionally taken together, as a *family*.
+3. A *partner* of a family is any other family, in any role, that has done a fair part of its work with it and at
+   least two films. The films that partners connect, directly or in a chain, are one *career*.
+4. Within a career, similar spellings are one person. A stray misspelling of a long name needs no such evidence.
+5. A name whose films mostly lie in separate careers is divided between namesakes. Time alone divides nobody.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.functions.text import fold_name
+from reelmill.operators.components import connected_components
 from reelmill.operators.dedup import dedup_keep_first
-from reelmill.operators.intervals import merge_intervals
 from reelmill.operators.near_text import one_edit_pairs
-from reelmill.operators.skew import hot_keys, join_skewed, materialize_counts
+from reelmill.operators.overlap import Overlaps
+from reelmill.operators.skew import join_skewed
 from reelmill.workspace import materialize
 
-# One edit turns a short name into a different name too easily.
-MIN_LENGTH_FOR_EDITS = 8
-# A spelling is a stray if it has this few credits and its neighbour has this many times as many.
-STRAY_CREDITS, STRAY_RATIO = 3, 3
-MAX_PAUSE_YEARS = 40
-
-
-def _collaborations(credits: DataFrame) -> DataFrame:
-    """Each ``spelling`` and ``lead`` that met on a film, with the first and last year that they did."""
-    billed = dedup_keep_first(credits, ["imdb_id", "role"], ["position"])
-    leads = billed.select("imdb_id", F.col("spelling").alias("lead"))
-    met = join_skewed(credits, leads, ["imdb_id"], spread_by=["person"])
-    return met.groupBy("spelling", "lead").agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
-
-
-def _misspellings(credits: DataFrame, collaborations: DataFrame) -> DataFrame:
-    """Each misspelt ``spelling`` and the ``name_key`` that it stands for."""
-    counts, hot = materialize_counts(credits.groupBy("spelling").agg(F.count("*").alias("n")), ["spelling"], "n")
-    long_names = counts.where(F.length("spelling") >= MIN_LENGTH_FOR_EDITS).select("spelling")
-    near = one_edit_pairs(long_names, long_names.toDF("name_key"))
-    counted = near.join(counts, "spelling").join(counts.toDF("name_key", "n_usual"), "name_key")
-    candidates = materialize(counted.where(F.col("n") < F.col("n_usual")))
-    pair = ["spelling", "name_key"]
-
-    def both_have(facts: DataFrame, *columns: str) -> DataFrame:
-        facts = facts.select("spelling", *columns)
-        of_first = join_skewed(facts, candidates.select(*pair), ["spelling"], spread_by=columns, hot=hot)
-        of_second = facts.withColumnRenamed("spelling", "name_key")
-        return of_first.join(of_second, ["name_key", *columns], "left_semi").select(*pair).distinct()
-
-    with_others = collaborations.where(F.col("spelling") != F.col("lead"))
-    acquainted = both_have(with_others, "lead").withColumn("acquainted", F.lit(True))
-    apart = candidates.join(both_have(credits, "imdb_id", "role"), pair, "left_anti").join(acquainted, pair, "left")
-    is_stray = (F.col("n") <= STRAY_CREDITS) & (F.col("n_usual") >= STRAY_RATIO * F.col("n"))
-    preference = [F.desc_nulls_last("acquainted"), F.desc("n_usual"), "name_key"]
-    best = dedup_keep_first(apart.where(F.col("acquainted") | is_stray), ["spelling"], preference)
-    best = materialize(best.select(*pair))
-    # Following one misspelling to the next would chain distinct names together.
-    return best.join(best.select(F.col("spelling").alias("name_key")), "name_key", "left_anti")
-
-
-def _partnerships(collaborations: DataFrame, misspellings: DataFrame) -> DataFrame:
-    """The span of years of each dated partnership between a ``name_key`` and another person."""
-    keyed = collaborations.where(F.col("first_year").isNotNull())
-    for column, other in (("spelling", "lead"), ("lead", "spelling")):
-        lookup = misspellings.select("spelling", "name_key").toDF(column, "correct")
-        hot = hot_keys(collaborations, [column])
-        keyed = join_skewed(keyed, lookup, [column], "left", spread_by=[other], hot=hot)
-        keyed = keyed.withColumn(column, F.coalesce("correct", column)).drop("correct")
-    return keyed.where(F.col("spelling") != F.col("lead")).select(
-        F.col("spelling").alias("name_key"), "first_year", "last_year"
-    )
+# A spelling is a stray if it is this long, has this few credits, and a similar one has this many times as many.
+STRAY_LENGTH, STRAY_CREDITS, STRAY_RATIO = 8, 3, 3
+# Below this part of their films, two meetings with a busy colleague or a very common name may be chance.
+PARTNER_LOYALTY = 0.1
+# A film is tied to the partners whose bond is at least this part of its strongest, and not to a passing helper.
+BOND_SHARE = 0.4
+# A name is divided only if at least this part of its films lies in careers.
+CAREER_COVERAGE = 0.6
+
+_MIDDLE_INITIALS = r"(?<= )(\p{L}\.? )+"
+_REST_OF_FIRST_NAME = r"(?<=^\p{L})\S+(?= )"
+
+
+def _spellings(credits: DataFrame) -> DataFrame:
+    """Each ``spelling`` with its number ``n`` of credits and the spellings that would abbreviate it."""
+    name = F.max("in_order")
+    plain = F.regexp_replace(name, _MIDDLE_INITIALS, "")
+    forms = F.array(plain, *(F.regexp_replace(full, _REST_OF_FIRST_NAME, "") for full in (name, plain)))
+    short_forms = F.array_distinct(F.transform(forms, lambda form: fold_name(form))).alias("short_forms")
+    return credits.dropna(subset=["spelling"]).groupBy("spelling").agg(F.count("*").alias("n"), short_forms)
+
+
+def _similar_spellings(credits: DataFrame) -> DataFrame:
+    """Each ``spelling`` beside every similar one that is more ``usual``, or as usual and earlier in the alphabet."""
+    spellings, pair = materialize(_spellings(credits)), ["spelling", "usual"]
+    edited = one_edit_pairs(spellings.select("spelling"), spellings.select(F.col("spelling").alias("usual")))
+    shortened = spellings.select("spelling", F.explode("short_forms").alias("usual"), F.lit(None).alias("edits"))
+    near = edited.union(shortened).union(shortened.select("usual", "spelling", "edits"))
+    near = near.where("spelling != usual").groupBy(*pair).agg(F.min("edits").alias("edits"))
+    counts = spellings.select("spelling", "n")
+    counted = near.join(counts, "spelling").join(counts.toDF("usual", "n_usual"), "usual")
+    candidates = materialize(counted.where("n < n_usual OR (n = n_usual AND usual < spelling)"))
+
+    places = credits.select("spelling", "imdb_id", "role")
+    own_places = join_skewed(places, candidates.select(*pair), ["spelling"], spread_by=["imdb_id"])
+    side_by_side = own_places.join(places.toDF("usual", "imdb_id", "role"), ["usual", "imdb_id", "role"], "left_semi")
+    return materialize(candidates.join(side_by_side.select(*pair).distinct(), pair, "left_anti"))
+
+
+def _most_usual(similar: DataFrame, name: str, *within: str) -> DataFrame:
+    """Point each spelling to its most usual neighbour, or to that one's. Longer chains would join distinct names."""
+    keys = ["spelling", *within]
+    best = materialize(dedup_keep_first(similar, keys, [F.desc("n_usual"), "usual"]).select(*keys, "usual"))
+    onward = best.join(best.toDF("usual", *within, "further"), ["usual", *within], "left")
+    return onward.select(*keys, F.coalesce("further", "usual").alias(name))
+
+
+def _careers(credits: DataFrame) -> DataFrame:
+    """The ``career`` of each ``family`` and ``imdb_id`` that has a partner. No long cast is paired up."""
+    members = materialize(credits.select("family", "imdb_id").dropna().distinct().toDF("item", "group"))
+    met = Overlaps(members, min_shared=2).closest_pairs(n=1)
+    partners = met.where(F.col("n_shared") >= PARTNER_LOYALTY * F.col("n_groups_b"))
+    partners = partners.selectExpr("item_a", "item_b", "n_shared * n_shared / n_groups_b AS bond")
+    their_films = join_skewed(members.toDF("item_b", "group"), partners, ["item_b"], spread_by=["group"])
+    together = their_films.join(members.toDF("item_a", "group"), ["item_a", "group"], "left_semi")
+    strongest = F.max("bond").over(Window.partitionBy("item_a", "group"))
+    ties = together.withColumn("strongest", strongest).where(F.col("bond") >= BOND_SHARE * F.col("strongest"))
+    edges = ties.select(F.xxhash64("item_a", "group"), F.xxhash64(F.lit("partner"), "item_a", "item_b"))
+    careers = connected_components(edges.toDF("a", "b"))
+    nodes = members.withColumn("node", F.xxhash64("item", "group"))
+    return nodes.join(careers, "node").drop("node").toDF("family", "imdb_id", "career")
+
+
+def _with_name_keys(credits: DataFrame) -> DataFrame:
+    """Add each credit's ``career``, if it has one, and the ``name_key`` that its spelling stands for."""
+
+    def beside(rows: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:
+        return join_skewed(rows, lookup, ["spelling", *keys], "left", spread_by=["imdb_id"])
+
+    similar = _similar_spellings(credits)
+    related = beside(credits, _most_usual(similar, "family"))
+    related = materialize(related.withColumn("family", F.coalesce("family", "spelling")))
+    placed = materialize(join_skewed(related, _careers(related), ["family", "imdb_id"], "left"))
+
+    stints = placed.select("spelling", "career").dropna().distinct()
+    shared = similar.join(stints, "spelling").join(stints.toDF("usual", "career"), ["usual", "career"], "left_semi")
+    shared = materialize(shared)
+    is_rare = (F.col("n") <= STRAY_CREDITS) & (F.col("n_usual") >= STRAY_RATIO * F.col("n"))
+    strays = similar.where(is_rare & F.isnotnull("edits") & (F.length("spelling") >= STRAY_LENGTH))
+    # Outside any career, a spelling is read as it is inside one.
+    loose = _most_usual(strays.unionByName(shared.drop("career")), "when_loose")
+    read = beside(materialize(beside(placed, loose)), _most_usual(shared, "in_career", "career"), "career")
+    name_key = F.coalesce("in_career", F.when(F.isnull("career"), F.col("when_loose")), "spelling")
+    return materialize(read.withColumn("name_key", name_key))
+
+
+def _namesakes(named: DataFrame) -> DataFrame:
+    """The careers of the names that are divided, each with its ``first_film`` and the name's ``n_namesakes``."""
+    films = [F.count_distinct("imdb_id").alias("n_films"), F.min("imdb_id").alias("first_film")]
+    careers = materialize(named.groupBy("name_key", "career").agg(*films))
+    recurs = F.isnotnull("career") & (F.col("n_films") > 1)
+    coverage = F.try_divide(F.sum(F.when(recurs, F.col("n_films"))), F.sum("n_films")).alias("coverage")
+    names = careers.groupBy("name_key").agg(F.count_if(recurs).alias("n_namesakes"), coverage)
+    divided = names.where((F.col("n_namesakes") > 1) & (F.col("coverage") >= CAREER_COVERAGE))
+    found = join_skewed(careers.where(recurs), divided, ["name_key"], spread_by=["career"])
+    return materialize(found.select("name_key", "career", F.struct("first_film", "n_namesakes").alias("namesake")))
+
+
+def _circumstances() -> Column:
+    """What a credit has in common with others of its name, the most telling first."""
+    facts = [F.col("name_key"), F.col("role"), F.floor(F.col("year") / 10)]
+    return F.array(*(F.xxhash64(F.lit(n), *facts[:n]) for n in (3, 2, 1)))
+
+
+def _with_namesakes(named: DataFrame) -> DataFrame:
+    """Add each credit's ``namesake``. One outside the careers goes to the busiest in its role and decade."""
+    known = join_skewed(named, _namesakes(named), ["name_key", "career"], "left", spread_by=["imdb_id"])
+    known = materialize(known.withColumn("circumstances", _circumstances()))
+    seen = known.dropna(subset=["namesake"]).select("namesake", F.explode("circumstances").alias("circumstance"))
+    busiest = dedup_keep_first(seen.groupBy(*seen.columns).count(), ["circumstance"], [F.desc("count"), "namesake"])
+    asked = known.where(F.isnull("namesake")).select("circumstances").distinct()
+    asked = asked.select("circumstances", F.posexplode("circumstances").alias("vagueness", "circumstance"))
+    answered = join_skewed(asked, busiest, ["circumstance"], spread_by=["circumstances"])
+    guesses = answered.groupBy("circumstances").agg(F.min_by("namesake", "vagueness").alias("guess"))
+    guessed = join_skewed(known, guesses, ["circumstances"], "left", spread_by=["imdb_id"])
+    return guessed.withColumn("namesake", F.coalesce("namesake", "guess"))
 
 
 def resolve_people(credits: DataFrame) -> DataFrame:
-    """Give every credit a ``person_id``, the ``canonical_name`` and the number of people of that name.
+    """Add a ``person_id``, the ``canonical_name`` and the number of people of that name to every credit.
 
-    The canonical name is the commonest way to write it. An undated credit goes to the latest namesake.
+    Credits have an ``imdb_id``, a ``role``, a ``year`` and the tidied name as ``person``; any may be null. The
+    canonical name is the commonest way to write it. A credit without a name gets nulls.
     """
-    credits = materialize(credits.withColumns({"spelling": fold_name(F.col("person")), "year": F.year("release_date")}))
-    collaborations = materialize(_collaborations(credits))
-    misspellings = materialize(_misspellings(credits, collaborations))
-    corrected = join_skewed(credits, misspellings, ["spelling"], "left", spread_by=["imdb_id"])
-    named = materialize(corrected.withColumn("name_key", F.coalesce("name_key", "spelling")))
-
-    active_years = named.where(F.col("year").isNotNull()).select("name_key", "year", "year")
-    spans = _partnerships(collaborations, misspellings).union(active_years)
-    careers = merge_intervals(spans, "name_key", "first_year", "last_year", MAX_PAUSE_YEARS)
-    debuts = careers.groupBy("name_key").agg(F.collect_list("first_year").alias("debuts"))
+    in_order = F.regexp_replace("person", r"^([^,]+), (?![JS]r\b)([^,]+)$", "$2 $1")
+    named = _with_name_keys(materialize(credits.withColumns({"in_order": in_order, "spelling": fold_name(in_order)})))
     written = named.groupBy("name_key", F.col("person").alias("canonical_name")).count()
-    usual = dedup_keep_first(written, ["name_key"], [F.desc("count"), F.desc("canonical_name")])
-    names = usual.join(debuts, "name_key", "left")
-
-    begun = F.filter("debuts", lambda debut: F.col("year").isNull() | (debut <= F.col("year")))
-    return join_skewed(named, names, ["name_key"], spread_by=["imdb_id"]).select(
-        "imdb_id",
-        "role",
-        "person",
-        F.concat_ws("#", "name_key", F.greatest(F.array_size(begun), F.lit(1))).alias("person_id"),
+    usual = dedup_keep_first(written, ["name_key"], [F.desc("count"), F.desc("canonical_name")]).drop("count")
+    resolved = _with_namesakes(materialize(join_skewed(named, usual, ["name_key"], "left", spread_by=["imdb_id"])))
+    has_name = F.isnotnull("name_key")
+    return resolved.select(
+        *credits.columns,
+        F.when(has_name, F.concat_ws("#", "name_key", "namesake.first_film")).alias("person_id"),
         "canonical_name",
-        F.greatest(F.array_size("debuts"), F.lit(1)).alias("n_namesakes"),
+        F.when(has_name, F.coalesce("namesake.n_namesakes", F.lit(1))).cast("int").alias("n_namesakes"),
     )

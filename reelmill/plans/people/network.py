@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.networks import distances_from, pagerank
-from reelmill.operators.overlap import overlapping_pairs, with_group_counts
+from reelmill.operators.overlap import Overlaps
 from reelmill.plans.people.credits import list_credits
 from reelmill.workspace import materialize, materialize_measured
 
@@ -13,7 +13,7 @@ def collaborators(credits: DataFrame, min_shared: int = 2) -> DataFrame:
     """Pairs of people who share at least ``min_shared`` films in any roles, and the span of those films."""
     worked_on = credits.select("person", "imdb_id", "release_date").distinct()
     crews = materialize(worked_on.toDF("item", "group", "release_date"))
-    pairs = with_group_counts(overlapping_pairs(crews, min_shared, mark="release_date"), crews)
+    pairs = Overlaps(crews, min_shared, mark="release_date").all_pairs()
     names = {
         "item_a": "person_a",
         "item_b": "person_b",

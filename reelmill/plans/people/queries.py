@@ -1,7 +1,9 @@
 """The people jobs, run on a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelmill.functions.text import blank_to_null, tidy_name
 from reelmill.plans.data import FilmData
 from reelmill.plans.people import network
 from reelmill.plans.people.careers import track_records
@@ -15,7 +17,15 @@ def film_people_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_person_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every credit with a person id that joins spelling variants and separates namesakes."""
-    return resolve_people(FilmData(spark, data_dir).credits)
+    credits = FilmData(spark, data_dir).credits.withColumn("year", F.year("release_date"))
+    return resolve_people(credits.select("imdb_id", "role", "person", "year")).drop("year")
+
+
+def resolve_crew_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every closing credit with a person id, found from names and teams alone, beside the page that it links to."""
+    crew = FilmData(spark, data_dir).raw("crew_credits")
+    year, person = F.col("film_year").alias("year"), blank_to_null(tidy_name(F.col("name"))).alias("person")
+    return resolve_people(crew.select("credit_no", "imdb_id", year, "role", person, "link_no"))
 
 
 def director_track_record(spark: SparkSession, data_dir: str) -> DataFrame:

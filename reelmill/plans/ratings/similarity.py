@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.dedup import top_per_key
-from reelmill.operators.overlap import overlapping_pairs, with_group_counts
+from reelmill.operators.overlap import Overlaps
 from reelmill.workspace import materialize
 
 FAN_RATING = 4.0
@@ -14,12 +14,7 @@ def nearest_films(current: DataFrame, n: int = 10, min_shared: int = 3) -> DataF
     """For each movie, the ``n`` others with the highest exact Jaccard similarity of their fans."""
     liked = current.where(F.col("rating") >= FAN_RATING)
     fans = materialize(liked.select(F.col("movie_id").alias("item"), F.col("user_id").alias("group")))
-    pairs = with_group_counts(overlapping_pairs(fans, min_shared), fans)
-    directions = [
-        F.struct(F.col(one).alias("movie_id"), F.col(other).alias("other_id"))
-        for one, other in (("item_a", "item_b"), ("item_b", "item_a"))
-    ]
-    either = F.col("n_groups_a") + F.col("n_groups_b") - F.col("n_shared")
-    scored = pairs.select(F.inline(F.array(*directions)), "n_shared", (F.col("n_shared") / either).alias("similarity"))
+    pairs = Overlaps(fans, min_shared).closest_pairs(n).withColumnsRenamed({"item_a": "movie_id", "item_b": "other_id"})
+    scored = pairs.withColumn("similarity", F.expr("n_shared / (n_groups_a + n_groups_b - n_shared)"))
     ranked = top_per_key(scored, ["movie_id"], [F.desc("similarity"), "other_id"], n)
     return ranked.select("movie_id", "place", "other_id", "n_shared", "similarity")

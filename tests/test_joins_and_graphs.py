@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from reelmill.operators import near_text, skew
 from reelmill.operators.components import connected_components
 from reelmill.operators.networks import distances_from, pagerank
-from reelmill.operators.overlap import overlapping_pairs
+from reelmill.operators.overlap import Overlaps
 from reelmill.operators.skew import join_skewed
 from reelmill.plans.ratings.scores import debiased_scores
+from reelmill.plans.ratings.similarity import nearest_films
 from reelmill.workspace import materialize
 from tests.support import assert_same_rows, frame
 
@@ -68,15 +69,47 @@ def test_overlap_join_finds_every_pair(spark, min_shared):
     expected = [
         (*pair, len(years), min(years), max(years)) for pair, years in shared.items() if len(years) >= min_shared
     ]
-    assert_same_rows(overlapping_pairs(members_of(spark, groups), min_shared, mark="year").collect(), expected)
+    pairs = Overlaps(members_of(spark, groups), min_shared, mark="year").all_pairs()
+    assert_same_rows(pairs.select("item_a", "item_b", "n_shared", "least", "greatest").collect(), expected)
 
 
 def test_overlap_join_never_pairs_up_a_huge_group(spark):
     items = spark.range(200_000).toDF("item")
     everyone = items.withColumn("group", F.lit(0))
     few = items.where(F.col("item") < 3).withColumn("group", F.lit(1))
-    pairs = overlapping_pairs(materialize(everyone.union(few)), min_shared=2)
-    assert_same_rows(pairs.collect(), [(0, 1, 2), (0, 2, 2), (1, 2, 2)])
+    pairs = Overlaps(materialize(everyone.union(few)), min_shared=2).all_pairs()
+    assert_same_rows(pairs.select("item_a", "item_b", "n_shared").collect(), [(0, 1, 2), (0, 2, 2), (1, 2, 2)])
+
+
+def crowd(spark, n_items: int):
+    """Three groups that each hold every item."""
+    return spark.range(3 * n_items).selectExpr("id div 3 AS item", "id % 3 AS group")
+
+
+def liked(members):
+    return members.selectExpr("item AS movie_id", "group AS user_id", "5.0 AS rating")
+
+
+def test_three_fans_of_the_same_many_films_get_the_exact_top_ten(spark):
+    found = nearest_films(liked(crowd(spark, 20_000)))
+    is_right = "other_id = place - int(place <= movie_id) AND n_shared = 3 AND similarity = 1"
+    assert found.groupBy(F.expr(is_right)).count().collect() == [(True, 200_000)]
+
+
+def test_the_nearest_films_are_those_of_all_pairs(spark):
+    groups = random_groups(9, [60, 60, 55, 40, *[4] * 40], n_items=60)
+    fans = [{number for number, group in enumerate(groups) if film in group} for film in range(60)]
+    expected = []
+    for film, own in enumerate(fans):
+        scores = [(len(own & their) / len(own | their), -other, len(own & their)) for other, their in enumerate(fans)]
+        best = sorted((score for score in scores if score[2] >= 3 and -score[1] != film), reverse=True)[:3]
+        expected += [(film, place, -other, n, similarity) for place, (similarity, other, n) in enumerate(best, start=1)]
+    assert_same_rows(nearest_films(liked(members_of(spark, groups)), n=3).collect(), expected)
+
+
+def test_pagerank_never_pairs_up_a_crowd_that_meets_again(spark):
+    found = pagerank(materialize(crowd(spark, 20_000))).select("n_neighbours", F.round("score", 6)).distinct()
+    assert found.collect() == [(19_999, 1.0)]
 
 
 def test_pagerank_counts_each_neighbour_once(spark):

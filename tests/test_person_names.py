@@ -1,39 +1,56 @@
 """Joining spelling variants and separating namesakes. The people and their misspellings are made up."""
 
-from datetime import date
-
 import pytest
 
 from reelmill.plans.people.identity import resolve_people
+from reelmill.plans.people.queries import resolve_crew_names
 from tests.support import frame
 
 # The year, the director and the cast of each film.
 FILMS = [
     *[(2000, "Dora Dunmore", ["Renée Castellan", "Marta Holloway", "Jon Ash"])] * 4,
+    (2000, "Dora Dunmore", ["Castellan, Renée", "M. Holloway", "Jon Ashe"]),
     (2001, "Egon Elmwood", ["RENEE CASTELLAN"]),
-    (2002, "Fritz Fairlie", ["Renée Castella", "Jan Ash"]),
-    *[(2003, "Gus Greenbank", ["Peter Lindqvist"])] * 5,
-    *[(2003, "Gus Greenbank", ["Peter Lindquist"])] * 4,
+    (2002, "Fritz Fairlie", ["Renée Castella"]),
+    (2002, "Olga Oakes", ["Jan Ash"]),
+    *[(2003, "Gus Greenbank", ["Peter Lindqvist"])] * 2,
+    *[(2003, "Gus Greenbank", ["Peter Lindquist"])] * 2,
+    (2003, "Pia Pinewood", ["First Billed", "Sonja Bergstrom", "Last Billed"]),
+    (2003, "Quin Quarry", ["Top Star", "Sonia Bergstrom", "Last Billed"]),
     *[(2004, "Hugo Hartwell", ["Maria Santorini"])] * 5,
     *[(2004, "Ines Ironside", ["Mario Santorini"])] * 4,
     (2005, "Dora Dunmore", ["Marta Holloway", "Marty Holloway"]),
-    (1925, "Karl Kestrel", ["Walter Namesake", "Vera Longstay"]),
-    (2015, "Lena Larkspur", ["Walter Namesake"]),
+    *[(1985, "Karl Kestrel", ["Walter Namesake"])] * 3,
+    (1986, "Lena Larkspur", ["Walter Namesake"]),
+    (1995, "Lena Larkspur", ["Walter Namesake"]),
+    (1996, "Nils Nettle", ["Walter Namesake"]),
     (None, "Mona Marigold", ["Walter Namesake", "Una Undated"]),
-    (1970, "Karl Kestrel", ["Vera Longstay"]),
+    (1925, "Rolf Rowan", ["Vera Longstay"]),
+    (1990, "Sara Sorrel", ["Vera Longstay"]),
 ]
 CREDITS = [
-    (f"tt{number:07d}", role, person, position, year and date(year, 1, 1))
+    (f"tt{number:02d}", role, person, year)
     for number, (year, director, cast) in enumerate(FILMS)
     for role, people in (("director", [director]), ("starring", cast))
-    for position, person in enumerate(people, start=1)
+    for person in people
 ]
 
 
+def test_crew_credits_are_resolved_better_than_by_their_names(spark, data_dir):
+    linked = resolve_crew_names(spark, data_dir).toArrow().to_pandas().dropna(subset=["link_no", "person"])
+
+    def agreement(guess: str) -> tuple[float, float]:
+        """How pure a credit's group is on average, and how complete, judged by the pages that credits link to."""
+        both, guessed, true = (linked.groupby(by).link_no.transform("size") for by in ([guess, "link_no"], guess, "link_no"))
+        return (both / guessed).mean(), (both / true).mean()
+
+    (purity, completeness), (plain_purity, plain_completeness) = agreement("person_id"), agreement("person")
+    assert purity > plain_purity and completeness > plain_completeness
+
+
 @pytest.fixture(scope="module")
 def resolved(spark, as_if_large) -> list:
-    schema = "imdb_id string, role string, person string, position int, release_date date"
-    return resolve_people(frame(spark, CREDITS, schema)).collect()
+    return resolve_people(frame(spark, CREDITS, "imdb_id string, role string, person string, year int")).collect()
 
 
 def people_named(resolved: list, *names: str) -> set[tuple]:
@@ -44,23 +61,35 @@ def test_every_credit_is_kept_once(resolved):
     assert sorted(row[:3] for row in resolved) == sorted(credit[:3] for credit in CREDITS)
 
 
-def test_case_accents_and_a_stray_typo_are_one_person(resolved):
-    names = ("Renée Castellan", "RENEE CASTELLAN", "Renée Castella")
-    assert people_named(resolved, *names) == {("reneecastellan#1", "Renée Castellan", 1)}
+def test_case_accents_word_order_and_a_stray_typo_are_one_person(resolved):
+    names = ("Renée Castellan", "RENEE CASTELLAN", "Castellan, Renée", "Renée Castella")
+    assert people_named(resolved, *names) == {("reneecastellan", "Renée Castellan", 1)}
 
 
-def test_two_common_spellings_are_joined_only_through_a_collaborator(resolved):
-    assert len(people_named(resolved, "Peter Lindqvist", "Peter Lindquist")) == 1
-    assert len(people_named(resolved, "Maria Santorini", "Mario Santorini")) == 2
+@pytest.mark.parametrize(
+    "names",
+    [
+        ("Peter Lindqvist", "Peter Lindquist"),
+        ("Sonja Bergstrom", "Sonia Bergstrom"),
+        ("Jon Ash", "Jon Ashe"),
+        ("Marta Holloway", "M. Holloway"),
+    ],
+    ids=["equally_frequent", "last_billed_collaborator", "short", "abbreviated"],
+)
+def test_a_shared_collaborator_joins_two_spellings(resolved, names):
+    assert len(people_named(resolved, *names)) == 1
 
 
-def test_short_names_and_names_in_one_cast_stay_apart(resolved):
+def test_similar_names_without_a_shared_collaborator_or_in_one_cast_stay_apart(resolved):
+    assert len(people_named(resolved, "Maria Santorini", "Mario Santorini")) == 2
     assert len(people_named(resolved, "Jon Ash", "Jan Ash")) == 2
     assert len(people_named(resolved, "Marta Holloway", "Marty Holloway")) == 2
 
 
-def test_a_long_pause_separates_namesakes_unless_a_collaborator_bridges_it(resolved):
-    walters = [row.person_id for row in sorted(resolved) if row.person == "Walter Namesake"]
-    assert walters == ["walternamesake#1", "walternamesake#2", "walternamesake#2"]
-    assert people_named(resolved, "Vera Longstay") == {("veralongstay#1", "Vera Longstay", 1)}
-    assert people_named(resolved, "Una Undated") == {("unaundated#1", "Una Undated", 1)}
+def test_separate_teams_divide_namesakes_but_a_pause_does_not(resolved):
+    walters = [row for row in sorted(resolved, key=lambda row: row.imdb_id) if row.person == "Walter Namesake"]
+    first, second = (f"walternamesake#{walters[at].imdb_id}" for at in (0, 3))
+    assert [row.person_id for row in walters] == [first] * 3 + [second] * 3 + [first]
+    assert {row.n_namesakes for row in walters} == {2}
+    assert people_named(resolved, "Vera Longstay") == {("veralongstay", "Vera Longstay", 1)}
+    assert people_named(resolved, "Una Undated") == {("unaundated", "Una Undated", 1)}
