@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -14,8 +14,8 @@ from reelmill.workspace import materialize, materialize_measured
 
 # Estimates are kept between one dollar and about ten trillion.
 MAX_LOG_REVENUE = 30.0
-# The genre model has a weight for this many of the commonest words.
-VOCABULARY_SIZE = 2**17
+# Every word is hashed to one of this many features, so the genre model stays the same size and drops none.
+WORD_FEATURES = 2**18
 
 
 def _revenue_features() -> Column:
@@ -73,8 +73,8 @@ def predict_genres(films: DataFrame) -> DataFrame:
         return examples.drop("words").withColumn("predicted", F.lit(None).cast("string"))
     genres = StringIndexer(inputCol="genre", outputCol="label").fit(train)
     stages = [
-        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
-        IDF(inputCol="counts", outputCol="weights"),
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_FEATURES),
+        IDF(inputCol="counts", outputCol="weights", minDocFreq=1),
         Normalizer(inputCol="weights", outputCol="features"),
         NaiveBayes(modelType="complement", smoothing=0.1),
     ]

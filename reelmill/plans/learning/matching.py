@@ -1,8 +1,9 @@
 """Matching wiki pages to catalog rows without ids, learnt from the pairs whose ids agree.
 
 Candidates come from clues: combinations of facts, such as a title and a year, that point to exactly
-one film in the whole catalog. Where a clue fits several films, a finer one tells them apart. A page
-thus gets a few candidates however common its title is, and a logistic regression chooses among them.
+one film in the whole catalog. A title that several films share is tried with every combination of the
+other facts, so any film that some of them single out becomes a candidate. A page thus gets a few
+candidates however common its title is, and a logistic regression chooses among them.
 """
 
 from collections.abc import Iterable
@@ -25,10 +26,7 @@ from reelmill.workspace import materialize, materialize_measured
 
 CLUES = (
     ("title",),
-    ("title", "year"),
     ("title", "date"),
-    ("title", "minutes"),
-    ("title", "year", "minutes"),
     ("date", "minutes"),
     ("year", "minutes", "company"),
     ("year", "minutes", "budget"),
@@ -36,6 +34,7 @@ CLUES = (
     ("year", "budget", "revenue"),
     ("year", "minutes", "budget", "revenue"),
 )
+TIE_BREAKERS = ("year", "minutes", "budget", "revenue", "company", "country", "language")
 MIN_CONFIDENCE = 0.5
 
 
@@ -59,13 +58,15 @@ def _facts(side: str, minutes: str, revenue: str, lists: Iterable[Column]) -> li
 
 
 def _clues(side: str) -> Column:
-    """A generator of one hash for each clue whose facts are all known, given a ``title`` and a ``year``."""
+    """A generator of one hash for each clue whose facts are all known, given ``title``, ``is_shared`` and ``year``."""
     values = {
         "title": F.col("title"),
         "year": F.col("year"),
         "date": F.col(f"{side}_date"),
         "minutes": F.col(f"{side}_minutes"),
         "company": F.get(f"{side}_companies", 0),
+        "country": F.array_min(f"{side}_countries"),
+        "language": F.array_min(f"{side}_languages"),
         "budget": F.rint(F.col(f"{side}_budget") * 10),
         "revenue": F.rint(F.col(f"{side}_revenue") * 10),
     }
@@ -76,20 +77,28 @@ def _clues(side: str) -> Column:
         )
         for number, clue in enumerate(CLUES)
     ]
-    return F.explode(F.array_compact(F.array(*hashes))).alias("clue")
+    facts = F.array(*(F.when(values[name].isNotNull(), F.xxhash64(F.lit(name), values[name])) for name in TIE_BREAKERS))
+    combinations = F.aggregate(
+        F.filter(facts, lambda fact: fact.isNotNull() & F.col("is_shared")),
+        F.array(F.when(F.col("is_shared"), F.xxhash64("title"))),
+        lambda so_far, fact: F.concat(so_far, F.transform(so_far, lambda clue: F.xxhash64(clue, fact))),
+    )
+    return F.explode(F.array_compact(F.concat(F.array(*hashes), combinations))).alias("clue")
 
 
 def _candidates(pages: DataFrame, rows: DataFrame) -> DataFrame:
     """The distinct pairs of ``record_no`` and ``row_no`` that a clue connects."""
     either_title = F.explode(F.array_distinct(F.array("row_title", "original_title")))
     titled = rows.withColumn("title", either_title).withColumn("year", F.col("row_year"))
+    titles = materialize(titled.dropna(subset=["title"]).groupBy("title").agg((F.count("*") > 1).alias("is_shared")))
     pointers = (
-        titled.select("row_no", F.xxhash64("row_title", "row_date").alias("film"), _clues("row"))
+        join_skewed(titled, titles, ["title"], "left", spread_by=["row_no"])
+        .select("row_no", F.xxhash64("row_title", "row_date").alias("film"), _clues("row"))
         .groupBy("clue")
         .agg(F.min("row_no").alias("row_no"), (F.min("film") == F.max("film")).alias("is_one_film"))
         .where("is_one_film")
     )
-    near = one_edit_pairs(pages.select("page_title"), titled.select("title"))
+    near = one_edit_pairs(pages.select("page_title"), titles.select("title")).join(titles, "title")
     readings = join_skewed(pages, near, ["page_title"], "left", spread_by=["record_no"])
     years = F.explode(F.array(*(F.col("page_year") + gap for gap in (-1, 0, 1))))
     asked = materialize(readings.withColumn("year", years).select("record_no", _clues("page")))

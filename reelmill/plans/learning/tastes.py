@@ -12,7 +12,7 @@ from reelmill.workspace import materialize
 # Offsets are pulled towards 0 as if by this many ratings.
 SHRINKAGE = 3.0
 # ALS holds all ratings of one user or movie in one task. Beyond this many, it is shown several
-# stand-ins, each with a random share of the ratings that is ample to learn the same tastes.
+# stand-ins, each with a random share of the ratings, and their tastes are averaged afterwards.
 RATINGS_PER_STAND_IN = 20_000
 RATINGS_PER_BLOCK = 5_000_000
 
@@ -22,7 +22,7 @@ class _Side:
 
     def __init__(self, ratings: DataFrame, key: str, other_key: str, residual: Column):
         self._key, self._other_key = key, other_key
-        self.offset, self.number = f"{key}_offset", f"{key}_number"
+        self.offset, self.number, self.tastes = f"{key}_offset", f"{key}_number", f"{key}_tastes"
         n = F.count("*")
         offsets = ratings.groupBy(key).agg(
             n.alias("_n"),
@@ -33,14 +33,20 @@ class _Side:
         self._table, self._hot = materialize_counts(numbered, [key], "_n")
 
     def describe(self, pairs: DataFrame) -> DataFrame:
-        """Add the offset and the number, which are 0 and -1 for a key that training never saw."""
-        known = join_skewed(pairs, self._table, [self._key], "left", spread_by=[self._other_key], hot=self._hot)
-        number = F.col("_first") + F.pmod(F.hash(self._other_key), F.col("_stand_ins"))
-        return known.select(
-            *pairs.columns,
-            F.coalesce(self.offset, F.lit(0.0)).alias(self.offset),
-            F.coalesce(number, F.lit(-1)).alias(self.number),
-        )
+        """Add the offset and the stand-in's number to training ratings."""
+        known = join_skewed(pairs, self._table, [self._key], spread_by=[self._other_key], hot=self._hot)
+        # Drawing by the pair keeps all stand-ins connected, so that their vectors lie in one space.
+        number = F.col("_first") + F.pmod(F.hash(self._key, self._other_key), F.col("_stand_ins"))
+        return known.select(*pairs.columns, self.offset, number.alias(self.number))
+
+    def with_tastes(self, pairs: DataFrame, factors: DataFrame, rank: int) -> DataFrame:
+        """Add the offset and the one vector of ``tastes`` of each real id, which are 0 and null if it is new."""
+        numbers = F.explode(F.sequence("_first", F.col("_first") + F.col("_stand_ins") - 1))
+        parts = self._table.withColumn("id", numbers).join(factors, "id")
+        tastes = F.array(*(F.avg(F.col("features")[n]) for n in range(rank))).alias(self.tastes)
+        learnt = parts.groupBy(self._key).agg(F.min(self.offset).alias(self.offset), tastes)
+        known = join_skewed(pairs, learnt, [self._key], "left", spread_by=[self._other_key], hot=self._hot)
+        return known.fillna({self.offset: 0.0})
 
 
 def predict_ratings(train: DataFrame, wanted: DataFrame, rank: int = 4, sweeps: int = 6, seed: int = 0) -> DataFrame:
@@ -60,9 +66,11 @@ def predict_ratings(train: DataFrame, wanted: DataFrame, rank: int = 4, sweeps:
     )
     blocks = max(train.sparkSession.sparkContext.defaultParallelism, n_train // RATINGS_PER_BLOCK)
     als = ALS(rank=rank, maxIter=sweeps, regParam=0.1, seed=seed, checkpointInterval=5).setNumBlocks(blocks)
-    als.setUserCol(users.number).setItemCol(movies.number).setRatingCol("residual").setPredictionCol("taste")
-    scored = als.fit(materialize(residuals)).transform(users.describe(movies.describe(wanted)))
+    als.setUserCol(users.number).setItemCol(movies.number).setRatingCol("residual")
+    model = als.fit(materialize(residuals))
+    scored = users.with_tastes(movies.with_tastes(wanted, model.itemFactors, rank), model.userFactors, rank)
 
-    predicted = expected + F.nanvl(F.col("taste").cast("double"), F.lit(0.0))
+    match = sum(F.col(users.tastes)[n] * F.col(movies.tastes)[n] for n in range(rank))
+    predicted = expected + F.coalesce(match, F.lit(0.0))
     on_scale = F.least(F.greatest(predicted, F.lit(RATING_SCALE[0])), F.lit(RATING_SCALE[-1]))
     return scored.select(*wanted.columns, on_scale.alias("predicted"))

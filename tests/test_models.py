@@ -4,13 +4,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reelmill.plans.learning import queries
+from reelmill.plans.learning import queries, tastes
 from reelmill.plans.learning.gaps import predict_genres
 from reelmill.plans.learning.recommend import recommend
 from reelmill.plans.learning.shapes import cluster_shapes
 from reelmill.plans.statements import standalone, statement
 from reelmill.sources.tables import SCHEMAS
-from tests.odd_tables import genres
+from tests.odd_tables import catalog_fields, genres, numbered, page, write_tables
 from tests.support import frame, run_sql, run_together
 
 MODELS = [
@@ -156,3 +156,34 @@ def test_pages_are_matched_without_their_ids(result, data_dir):
     right = chosen_ids == test.record_no.map(wiki.set_index("record_no").imdb_id)
     assert right.mean() >= 0.8
     assert right.sum() >= 0.9 * test.row_no.notna().sum()
+
+
+def test_a_shared_title_and_year_are_settled_by_the_other_facts(spark, tmp_path):
+    makers = ["North", "South", "West"]
+    lists = ("production_companies", "production_countries", "spoken_languages")
+    catalog = [
+        catalog_fields(n, title="Home", release_date=f"2010-0{n}-15", **dict.fromkeys(lists, genres(maker)))
+        for n, maker in enumerate(makers, start=1)
+    ]
+    pages = [page(8, title="Home", Released="2010", Country="South"), page(9, title="Home", Language="West")]
+    folder = write_tables(tmp_path, film_catalog=numbered(catalog), wiki_records=numbered(pages))
+    matches = queries.learn_source_matches(spark, folder).select("record_no", "row_no")
+    assert sorted(matches.collect()) == [(1, 4), (4, 7)]
+
+
+def test_the_rarest_of_very_many_words_still_counts(spark):
+    common = " ".join(f"w{number}" for number in range(140_000))
+    rows = [(n, common, genres("Comedy"), None) for n in (1, 2)]
+    rows += [(3, "ghost", genres("Horror"), None), (4, "ghost", None, None)]
+    found = predict_genres(frame(spark, rows, "id int, overview string, genres string, release_date date"))
+    assert found.where("id = 4").first().predicted == "Horror"
+
+
+def test_the_stand_ins_of_a_busy_id_give_it_one_vector(spark, monkeypatch):
+    monkeypatch.setattr(tastes, "RATINGS_PER_STAND_IN", 10)
+    rows = [(user, movie, 2.0 + (user % 2 == movie % 2)) for user in range(30) for movie in range(24)]
+    train = frame(spark, rows, "user_id bigint, movie_id bigint, rating double")
+    found = tastes.predict_ratings(train, train, rank=2).toArrow().to_pandas()
+    table = found.pivot(index="user_id", columns="movie_id", values="predicted").to_numpy()
+    assert np.linalg.matrix_rank(table - 2.5, tol=1e-9) <= 2
+    assert rmse(found.predicted - found.rating) < 0.25
