@@ -27,21 +27,23 @@ def _fits_one_task(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _heaviest(rows: DataFrame, keys: Sequence[str], size: Column) -> HotKeys:
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).agg(size.alias("size"))
-    heaviest = sizes.where(F.col("size") >= HOT_ROWS).orderBy(F.desc("size"), "key").limit(MAX_HOT_KEYS)
-    return [row.key for row in heaviest.collect()]
+def _heaviest(rows: DataFrame, key: Column, size: Column) -> HotKeys:
+    sizes = rows.withColumn("_key", key).groupBy("_key").agg(size.alias("size"))
+    heaviest = sizes.where(F.col("size") >= HOT_ROWS).orderBy(F.desc("size"), "_key").limit(MAX_HOT_KEYS)
+    return [row[0] for row in heaviest.collect()]
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Hashes of a table's heaviest keys, from one pass over the key columns."""
-    return [] if _fits_one_task(rows) else _heaviest(rows, keys, F.count("*"))
+def hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> HotKeys:
+    """Hashes of a table's heaviest keys, from one pass over the key columns. They serve joins on any of the sets."""
+    hashes = F.explode(F.array(*(F.xxhash64(*keys) for keys in key_sets)))
+    return [] if _fits_one_task(rows) else _heaviest(rows, hashes, F.count("*"))
 
 
 def materialize_counts(counts: DataFrame, keys: Sequence[str], count: str) -> tuple[DataFrame, HotKeys]:
     """Materialize a per-key aggregate, and read the hot keys of its input from its ``count`` column."""
     counts, measured = materialize_measured(counts, largest=F.max(count))
-    return counts, _heaviest(counts, keys, F.sum(count)) if (measured["largest"] or 0) >= HOT_ROWS else []
+    any_is_hot = (measured["largest"] or 0) >= HOT_ROWS
+    return counts, _heaviest(counts, F.xxhash64(*keys), F.sum(count)) if any_is_hot else []
 
 
 class SaltedRows:

@@ -9,7 +9,7 @@ from reelmill.plans.catalog.deliveries import CatalogTable
 from reelmill.plans.data import FilmData
 from reelmill.plans.movies import audits
 from reelmill.plans.movies.finances import finances_by_genre_and_decade
-from reelmill.plans.movies.reconcile import MOVIE_COLUMNS, is_suspect, movie_column
+from reelmill.plans.movies.reconcile import MOVIE_COLUMNS, is_suspect, movie_column, pair_sources, reconcile_pairs
 from reelmill.plans.movies.refresh import MoviesTable
 from reelmill.plans.movies.title_match import match_leftovers, recovered_movies
 from reelmill.plans.ratings.counts import with_rating_counts
@@ -38,9 +38,10 @@ def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies table with each movie's number of ratings of each value, zeros included."""
     data = FilmData(spark, data_dir)
-    # Finding the hot ids in the catalog spares a second run of the whole merge.
-    hot = hot_keys(data.catalog, ["id"])
-    return with_rating_counts(data.movies, data.raw("ratings"), ["row_no"], hot).drop("row_no", "record_no")
+    # One pass over the catalog finds the hot keys of both joins, and spares a second run of the whole merge.
+    hot = hot_keys(data.catalog, ["imdb_id"], ["id"])
+    movies = reconcile_pairs(pair_sources(data.wiki, data.catalog, hot))
+    return with_rating_counts(movies, data.raw("ratings"), ["row_no"], hot).drop("row_no", "record_no")
 
 
 def refresh_movies_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,7 +64,7 @@ def match_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recover_unmatched_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows for the movies table from the safe matches by title, each with the two rows that it came from."""
+    """Rows for the movies table from the safe matches by title, each with both its rows and both their title ids."""
     data = FilmData(spark, data_dir)
     return recovered_movies(data.wiki, data.catalog)
 

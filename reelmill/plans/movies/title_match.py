@@ -1,18 +1,21 @@
 """Recovering, by title and year, the films that the match on title ids missed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.text import simplify_title
+from reelmill.functions.text import REMARK, replace_pattern, simplify_title
 from reelmill.operators.columns import compute_once
-from reelmill.operators.dedup import dedup_keep_first
 from reelmill.operators.joins import join_inner_suffixed
 from reelmill.operators.near_text import one_edit_pairs
 from reelmill.operators.skew import join_skewed
-from reelmill.plans.movies.reconcile import SUFFIXES, reconcile_pairs
+from reelmill.plans.movies.reconcile import FIGURES, MOVIE_COLUMNS, SUFFIXES, movie_column
 from reelmill.workspace import materialize
 
 MAX_YEAR_GAP = 1
+# How far two sources may differ on a film's minutes, and on its amounts as a share, and still agree.
+MAX_MINUTES_GAP, MAX_AMOUNT_GAP = 1, 0.05
+# What tells a sequel from its original: digits and Roman numerals.
+SEQUEL_NUMBER = r"[0-9]+|\b[IVX]+\b"
 
 
 def _with_title_key(rows: DataFrame, number: str, side: str) -> DataFrame:
@@ -21,8 +24,8 @@ def _with_title_key(rows: DataFrame, number: str, side: str) -> DataFrame:
     return materialize(usable.toDF(number, f"title_{side}", f"key_{side}", f"year_{side}"))
 
 
-def match_leftovers(wiki: DataFrame, catalog: DataFrame) -> DataFrame:
-    """For each unpaired wiki row, the best unpaired catalog row within one edit and one year.
+def _best_candidates(wiki: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows of ``match_leftovers``, and whether another candidate ``is_tied`` with the best.
 
     Rows are reduced to distinct titles and years before they are compared, so a title that many rows
     share costs no more than any other, and every candidate is still counted.
@@ -35,7 +38,9 @@ def match_leftovers(wiki: DataFrame, catalog: DataFrame) -> DataFrame:
 
     page_key, row_key = ["key_wiki", "year_wiki"], ["key_kaggle", "year_kaggle"]
     offers = rows.groupBy(*row_key).agg(
-        F.count("*").alias("n_rows"), F.min(F.struct("row_no", "title_kaggle")).alias("first")
+        F.count("*").alias("n_rows"),
+        F.min(F.struct("row_no", "title_kaggle")).alias("first"),
+        F.max("row_no").alias("last_row_no"),
     )
     near = one_edit_pairs(pages.select("key_wiki"), rows.select("key_kaggle"))
     years = F.sequence(F.col("year_wiki") - MAX_YEAR_GAP, F.col("year_wiki") + MAX_YEAR_GAP)
@@ -44,19 +49,46 @@ def match_leftovers(wiki: DataFrame, catalog: DataFrame) -> DataFrame:
     best = wanted.join(offers, row_key).groupBy(*page_key).agg(
         F.min(F.struct("edits", year_gap, "first.row_no", "first.title_kaggle")).alias("best"),
         F.sum("n_rows").alias("n_candidates"),
+        F.max(F.struct(-F.col("edits"), -year_gap, "last_row_no"))["last_row_no"].alias("last_best"),
     )
     return join_skewed(pages, best, page_key, spread_by=["record_no"]).select(
-        "record_no", "best.row_no", "title_wiki", "best.title_kaggle", "best.edits", "best.year_gap", "n_candidates"
+        "record_no", "best.row_no", "title_wiki", "best.title_kaggle", "best.edits", "best.year_gap", "n_candidates",
+        (F.col("last_best") != F.col("best.row_no")).alias("is_tied"),
     )
 
 
+def match_leftovers(wiki: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For each unpaired wiki row, the best unpaired catalog row within one edit and one year."""
+    return _best_candidates(wiki, catalog).drop("is_tied")
+
+
+def _is_same_part() -> Column:
+    """Whether an edit between two titles leaves their numbers alone."""
+    bare = (replace_pattern(F.col(f"title{suffix}"), REMARK) for suffix in SUFFIXES)
+    in_catalog, in_wiki = (F.regexp_extract_all(title, F.lit(SEQUEL_NUMBER), 0) for title in bare)
+    return (F.col("edits") == 0) | (in_catalog == in_wiki)
+
+
+def _another_fact_agrees() -> Column:
+    agrees = F.col("release_date_wiki") == F.col("release_date_kaggle")
+    for figure, (listed, scraped) in FIGURES.items():
+        allowed = MAX_MINUTES_GAP if figure == "runtime" else MAX_AMOUNT_GAP * F.col(listed)
+        agrees |= (F.col(listed) > 0) & (F.col(scraped) > 0) & (F.abs(F.col(listed) - F.col(scraped)) <= allowed)
+    return agrees
+
+
 def recovered_movies(wiki: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The further movies that the safe title matches yield: those with an equal title or no rival candidate.
+    """The further movies that the safe title matches yield.
 
-    A catalog row goes to its best page only. The page's title id wins, as the catalog's failed to match.
+    A match is safe if no other catalog row fits the page as well, the titles have the same numbers, the exact date,
+    the runtime or an amount agrees too, and no other such page claims the row. ``imdb_id`` stays the catalog's, and
+    the page's is returned beside it as ``wiki_imdb_id``, since either may be the wrong one.
     """
     wiki = materialize(wiki)
-    safe = match_leftovers(wiki, catalog).where((F.col("edits") == 0) | (F.col("n_candidates") == 1))
-    matches = dedup_keep_first(safe, ["row_no"], ["edits", "year_gap", "record_no"]).select("row_no", "record_no")
+    matches = _best_candidates(wiki, catalog).where("NOT is_tied").select("row_no", "record_no", "edits")
     pairs = join_inner_suffixed(catalog.join(matches, "row_no"), wiki, ["record_no"], SUFFIXES, hot=[])
-    return reconcile_pairs(pairs.withColumn("imdb_id", F.coalesce("imdb_id_wiki", "imdb_id_kaggle")))
+    confirmed = pairs.where(_is_same_part() & _another_fact_agrees()).withColumnRenamed("imdb_id_kaggle", "imdb_id")
+    wiki_id = F.col("imdb_id_wiki").alias("wiki_imdb_id")
+    movies = materialize(confirmed.select("row_no", "record_no", *map(movie_column, MOVIE_COLUMNS), wiki_id))
+    claims = movies.groupBy("row_no").agg(F.min("record_no").alias("record_no"), F.count("*").alias("n"))
+    return movies.join(claims.where("n = 1"), ["row_no", "record_no"], "left_semi")
