@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.skew import HotKeys, join_skewed, materialize_counts
-from reelmill.workspace import materialize
+from reelmill.workspace import materialize, release
 
 
 def _choose_parents(edges: DataFrame, seed: int) -> tuple[DataFrame, HotKeys]:
@@ -40,7 +40,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not passes or not edges.isEmpty():
         parents, hubs = _choose_parents(edges, seed=len(passes))
         passes.append((parents, hubs))
-        edges = materialize(_contract(edges, parents, hubs))
+        superseded, edges = edges, materialize(_contract(edges, parents, hubs))
+        release(superseded)
 
     labels = passes.pop()[0].toDF("node", "component")
     for parents, hubs in reversed(passes):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.skew import HotKeys, SaltedRows
-from reelmill.workspace import materialize_measured
+from reelmill.workspace import materialize_measured, release
 
 MAX_SOLVER_STEPS = 1_000
 
@@ -73,7 +73,7 @@ def solve_coupled(memberships: Memberships, weights: DataFrame, equations: DataF
     state = equations.withColumns(
         {"solution": zero, "residual": F.col("target"), "direction": zero, "direction_image": zero}
     )
-    last_size, step = float("inf"), 1.0
+    last_size, step, superseded = float("inf"), 1.0, state
     for _ in range(MAX_SOLVER_STEPS):
         if state.where(F.abs(residual) > F.col("tolerance")).isEmpty():
             return state.select(*equations.columns, "solution")
@@ -82,6 +82,8 @@ def solve_coupled(memberships: Memberships, weights: DataFrame, equations: DataF
             size=F.sum(residual * guess),
             curvature=F.sum(F.col("guess_image") * guess),
         )
+        release(superseded)
+        superseded = state
         carry, last_size = sums["size"] / last_size, sums["size"]
         step = last_size / (sums["curvature"] - carry * last_size / step)
         state = _advance(state, carry, step)

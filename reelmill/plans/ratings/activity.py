@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.casts import epoch_to_date
 from reelmill.functions.dates import decade_of
 from reelmill.operators.sketches import distinct_estimate, distinct_sketch
+from reelmill.operators.skew import join_skewed
 from reelmill.plans.catalog.lists import and_total, or_no_genre
 
 
@@ -49,12 +50,10 @@ def by_film_age(films: DataFrame, valid: DataFrame) -> DataFrame:
 
 
 def _one_off_raters(valid: DataFrame) -> DataFrame:
-    """Per movie and day, the raters who never rated another movie. A user's set holds calendar days."""
-    users = valid.groupBy("user_id").agg(
-        F.min("movie_id").alias("movie_id"), F.max("movie_id").alias("last"), F.collect_set(rated_day()).alias("days")
-    )
-    lone = users.where(F.col("movie_id") == F.col("last")).select("movie_id", F.explode("days").alias("day"))
-    return lone.groupBy("movie_id", "day").agg(F.count("*").alias("n_one_off"))
+    """Per movie and day, the raters who never rated another movie."""
+    users = valid.groupBy("user_id").agg((F.min("movie_id") == F.max("movie_id")).alias("is_one_off"))
+    lone = join_skewed(valid, users.where("is_one_off"), ["user_id"], "left_semi")
+    return lone.groupBy("movie_id", rated_day().alias("day")).agg(F.count_distinct("user_id").alias("n_one_off"))
 
 
 def bursts(valid: DataFrame, min_users: int = 10, factor: int = 5, days_before: int = 28) -> DataFrame:

@@ -24,7 +24,7 @@ MONEY_PATTERNS = {
     "worded": WORDED_AMOUNT,
     "grouped": GROUPED_AMOUNT,
 }
-MINUTE_PATTERNS = {"minutes_only": r"^\d*\s*minutes\z", "minutes_start": r"^\d*\s*m"}
+MINUTE_PATTERNS = {"minutes_only": r"^\d*\s*minutes$", "minutes_start": r"^\d*\s*m"}
 CANDIDATE_PATTERNS = {"Budget": MONEY_PATTERNS, "Box office": MONEY_PATTERNS, "Running time": MINUTE_PATTERNS}
 
 

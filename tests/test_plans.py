@@ -5,11 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from reelmill import files
 from reelmill.cli import main
 from reelmill.plans.data import FilmData
 from reelmill.plans.movies.queries import rating_distribution, title_mismatches
 from reelmill.plans.registry import all_queries
-from reelmill.workspace import materialize, shared_folder
+from reelmill.workspace import materialize, release, shared_folder
 from tests.support import plan_of
 
 
@@ -48,6 +49,13 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in name for name in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_a_materialized_step_is_ever_released(spark, odd_dir):
+    step, given = materialize(spark.range(3)), FilmData(spark, odd_dir).raw("ratings")
+    names = [step.inputFiles()[0], given.inputFiles()[0]]
+    release(step, given)
+    assert [files.exists(spark, name) for name in names] == [False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})) == "/shared"
