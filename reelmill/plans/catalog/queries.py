@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.operators.columns import drop_sparse_columns
-from reelmill.plans.catalog import cleaning, deliveries, duplicates, lists, repair
+from reelmill.plans.catalog import cleaning, consolidation, deliveries, duplicates, lists, repair
 from reelmill.plans.data import FilmData
 from reelmill.workspace import save, scratch_path
 
@@ -43,6 +43,11 @@ def catalog_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_keys(FilmData(spark, data_dir).raw("film_catalog"))
 
 
+def consolidate_catalog_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One complete record per film, merged from the rows that share either of its ids."""
+    return consolidation.consolidate(FilmData(spark, data_dir).catalog)
+
+
 def film_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of catalog, title and movie ids that are linked directly or through others."""
     data = FilmData(spark, data_dir)

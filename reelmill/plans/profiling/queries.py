@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.text import blank_to_null
 from reelmill.operators import distributions, ordering, profiling, sketches
+from reelmill.operators.drift import column_drift
+from reelmill.plans.catalog.cleaning import COLUMN_TYPES
+from reelmill.plans.catalog.deliveries import check_feed, feed_entries
 from reelmill.plans.data import FilmData
+from reelmill.plans.ratings.feed import good_ratings, parse_rating_lines
 from reelmill.sources.tables import read_table
 
 PROFILED_TABLES = ("film_catalog", "ratings", "film_links")
@@ -86,3 +90,16 @@ def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_most_rated_films(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
     """The movies that hold at least ``share`` of the rating log, found in bounded memory."""
     return sketches.frequent_values(read_table(spark, data_dir, "ratings"), "movie_id", share)
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the deliveries' missing values and distributions depart from the data already held, per column."""
+    data = FilmData(spark, data_dir)
+    films = feed_entries(check_feed(data.raw("catalog_feed"))).where(~F.col("adult"))
+    ratings = good_ratings(parse_rating_lines(data.raw("rating_feed")))
+    figures = [name for name in COLUMN_TYPES if name != "id"]
+    drifts = {
+        "catalog": column_drift(data.catalog, films, figures, ["original_language"]),
+        "ratings": column_drift(data.raw("ratings"), ratings, ["rating"], ["movie_id"]),
+    }
+    return _stacked("source", drifts)
