@@ -9,6 +9,7 @@ from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import count, pairwise
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ WORD_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\
 Merges = dict[tuple[int, int], tuple[int, int]]
 
 _GONE = -1
+_DECODED_SCHEMA = "doc_id bigint, token_ids binary, text string"
 
 
 def _byte_characters() -> list[str]:
@@ -100,6 +102,12 @@ def _spellings(tokenizer_json: str) -> pa.Array:
     return pa.array([spelt.get(number, b"") for number in range(max(spelt) + 2)], pa.large_binary())
 
 
+def _spell(tokenizer_json: str, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
+    spellings = _spellings(tokenizer_json)
+    data, token_offsets = flat_bytes(spellings.take(ids.clip(max=len(spellings) - 1)))
+    return [text.decode(errors="replace") for text in binary_array(data, token_offsets[offsets]).to_pylist()]
+
+
 def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """The ``doc_id`` and ``token_ids`` of every row, repeated ones and those with a null id included.
 
@@ -121,11 +129,17 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     tokenizer_json = _read_supported(tokenizer_path)
 
     def decode_batch(batch: pa.RecordBatch) -> Columns:
-        spellings = _spellings(tokenizer_json)
-        ids, offsets = flat_ids(batch["token_ids"])
-        data, token_offsets = flat_bytes(spellings.take(ids.clip(max=len(spellings) - 1)))
-        texts = [text.decode(errors="replace") for text in binary_array(data, token_offsets[offsets]).to_pylist()]
-        return batch["doc_id"], batch["token_ids"], texts
-
-    schema = "doc_id bigint, token_ids binary, text string"
-    return map_batches(encoded.select("doc_id", "token_ids"), decode_batch, schema)
+        return batch["doc_id"], batch["token_ids"], _spell(tokenizer_json, *flat_ids(batch["token_ids"]))
+
+    return map_batches(encoded.select("doc_id", "token_ids"), decode_batch, _DECODED_SCHEMA)
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """The result of ``decode(encode(docs))``, from one Python worker per task instead of two."""
+    tokenizer_json = _read_supported(tokenizer_path)
+
+    def both_ways(batch: pa.RecordBatch) -> Columns:
+        encoded = _encoder(tokenizer_json)(batch["text"])
+        return batch["doc_id"], binary_array(*encoded), _spell(tokenizer_json, *encoded)
+
+    return map_batches(ids_and_texts(docs), both_ways, _DECODED_SCHEMA)

@@ -30,7 +30,7 @@ def held_out_for_quality() -> Column:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of the text that they decode to."""
-    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"))).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         (F.length("token_ids") / ID_TYPE.itemsize).cast("bigint").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
