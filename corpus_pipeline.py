@@ -5,15 +5,18 @@ the columns that they were given. Every result is written as Parquet to the shar
 executor costs only the tasks of the stage that is running.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmill.llm.corpus import read_table
 from reelmill.llm.jaccard_join import drop_near_duplicates
 from reelmill.llm.language_id import keep_known_languages, train_language_identifier
+from reelmill.llm.packing import assemble_sequences, assign_slots, cut_pieces
 from reelmill.llm.quality import keep_good_quality, train_quality_model
-from reelmill.llm.queries import held_out_for_language, held_out_for_quality, packing_layout
+from reelmill.llm.queries import held_out_for_language, held_out_for_quality
 from reelmill.llm.secret_scan import redact_secrets
+from reelmill.session import build_session
 from reelmill.workspace import materialize, release
 
 
@@ -34,13 +37,13 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials and count ``n_chars`` anew. Every row stays, and one with a null text is unchanged."""
-    return redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+    """Mask credentials and correct ``n_chars``. Every row stays, and one without any, or a null text, is unchanged."""
+    return redact_secrets(docs, length_column="n_chars" if "n_chars" in docs.columns else "")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's pieces in sequences of 2048 tokens. A null or empty text is just the end id."""
-    return packing_layout(docs)
+    """Every row's token ids, in pieces placed in sequences of 2048. A null or empty text is just the end id."""
+    return assign_slots(cut_pieces(docs))
 
 
 STAGES = [
@@ -53,10 +56,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, and return the packing layout. No documents give no rows."""
+    """Apply all stages to the table ``documents``, and return the placed pieces. No documents give no rows."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         result = materialize(stage(spark, docs, sf_dir))
         release(docs)
         docs = result
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="a new Parquet folder for the sequences")
+    args = parser.parse_args(argv)
+    assemble_sequences(run(build_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -175,4 +175,8 @@ def compare_fingerprints(old: Column, new: Column) -> Column:
 
 def paragraphs_with_digests(text: Column, digests: Column) -> Column:
     """The paragraphs of a text that a comparison has listed, in their order."""
-    return let(digests, lambda listed: F.filter(_paragraphs(text), lambda each: F.array_contains(listed, F.xxhash64(each))))
+
+    def among(listed: Column) -> Column:
+        return F.filter(_paragraphs(text), lambda paragraph: F.array_contains(listed, F.xxhash64(paragraph)))
+
+    return let(digests, among)

@@ -101,7 +101,7 @@ def _discount(counts: np.ndarray) -> float:
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """For each length from 1 up: the discounted share of every n-gram, and what every context leaves to shorter ones."""
+    """Per length from 1 up: the discounted share of each n-gram, and what each context leaves to shorter ones."""
 
     levels: tuple[tuple[SortedTable, SortedTable], ...]
 

@@ -98,8 +98,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[Colu
     for batch in batches:
         for group in pa.table(batch).group_by(["lang", "unseen"]).aggregate([("text", "list")]).to_pylist():
             found = TextGrams(group["text_list"], order)
-            counts = found.counts()
-            yield pa.repeat(group["lang"], len(counts)), binary_rows(found.grams), counts, counts * (not group["unseen"])
+            n_all = found.counts()
+            yield pa.repeat(group["lang"], len(n_all)), binary_rows(found.grams), n_all, n_all * (not group["unseen"])
 
 
 def _estimate(counts: pa.Table, column: str) -> dict[str, CharacterModel]:
@@ -145,13 +145,13 @@ def train_language_identifier(
 ) -> LanguageIdentifier:
     """Learn the languages of the documents that have a ``text`` and a ``lang``.
 
-    Whole documents are drawn by a hash of their id, about ``training_bytes`` in all and an equal share for each
-    language. That bounds the models, which every executor holds. Copies of a text count once. Rejection is set so
-    that it hits at most about the share ``false_rejections`` of texts in a learnt language.
+    Whole documents are drawn by a hash, about ``training_bytes`` in all and an equal share for each language.
+    That bounds the models, which every executor holds. Copies of a text count once. Rejection is set so that it
+    hits at most about the share ``false_rejections`` of texts in a learnt language.
     """
-    labelled = docs.where(F.isnotnull("lang")).select("doc_id", F.col("lang").cast("string"), whole_text().alias("text"))
+    labelled = docs.select("doc_id", F.col("lang").cast("string"), whole_text().alias("text")).dropna(subset=["lang"])
     share = training_bytes // max(labelled.select("lang").distinct().count(), 1)
-    drawn = draw_within_budget(labelled, "doc_id", F.octet_length("text") + DOCUMENT_BYTES, share, per="lang")
+    drawn = draw_within_budget(labelled, ["doc_id", "text"], F.octet_length("text") + DOCUMENT_BYTES, share, per="lang")
     unseen = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
     sample = materialize(drawn.select("lang", "text").distinct().withColumn("unseen", unseen))
 

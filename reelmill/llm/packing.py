@@ -116,14 +116,8 @@ def assign_slots(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return placed.select(row.alias("row")).select("row.*")
 
 
-def pack_documents(
-    docs: DataFrame, capacity: int = CAPACITY, tokenizer_path: str | None = None, end_id: int = 0
-) -> DataFrame:
-    """Training sequences: ``sequence_id``, unpadded ``token_ids``, and their ``pieces`` for attention masks.
-
-    See ``cut_pieces`` for what becomes of odd documents. No documents give no sequences.
-    """
-    placed = assign_slots(cut_pieces(docs, capacity, tokenizer_path, end_id), capacity)
+def assemble_sequences(placed: DataFrame) -> DataFrame:
+    """Join placed pieces to rows of ``sequence_id``, unpadded ``token_ids``, and ``pieces`` for attention masks."""
     piece = F.struct("offset", "length", "doc_id", "piece", "token_ids")
     sequences = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
     return sequences.select(

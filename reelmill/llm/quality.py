@@ -25,7 +25,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training_rows: int =
     texts = ids_and_texts(docs)
     usable = labels.where(F.col("quality").isin(0, 1)).selectExpr("bigint(doc_id) AS doc_id", "int(quality) AS quality")
     present = materialize(usable.join(texts, "doc_id", "left_semi").distinct())
-    drawn = store_counted(draw_within_budget(present, "doc_id", F.lit(1), training_rows))
+    drawn = store_counted(draw_within_budget(present, ["doc_id"], F.lit(1), training_rows))
     measured = look_up(texts, drawn, ["doc_id"]).select("doc_id", "quality", text_statistics().alias("statistics"))
     examples = measured.select("doc_id", "quality", "statistics.*").distinct()
     sample = examples.orderBy(F.xxhash64("doc_id"), *examples.columns).limit(training_rows).toArrow()

@@ -43,15 +43,10 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_components(read_table(spark, data_dir, "embeddings"))
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of some documents lies in sequences of 2048 tokens, with a checksum in place of its ids."""
-    pieces = cut_pieces(docs)
-    return assign_slots(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
-
-
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packing layout of all documents."""
-    return packing_layout(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum in place of its ids."""
+    pieces = cut_pieces(read_table(spark, data_dir, "documents"))
+    return assign_slots(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +58,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, from rules learnt on the labels that are not held out."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     model = quality.train_quality_model(docs, labels.where(~held_out_for_quality()))
-    scored = docs.select("doc_id", held_out_for_quality().alias("held_out"), quality.quality_score(model).alias("score"))
+    score = quality.quality_score(model).alias("score")
+    scored = docs.select("doc_id", held_out_for_quality().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
 
 

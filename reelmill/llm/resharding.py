@@ -11,7 +11,6 @@ from collections import Counter, defaultdict, deque
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,7 +61,7 @@ def _located(stored: DataFrame) -> DataFrame:
 
 
 def _read_files(spark: SparkSession, schema: StructType, uris: Iterable[str]) -> DataFrame:
-    return _located(spark.read.schema(schema).parquet(*(files.literal_pattern(unquote(uri)) for uri in uris)))
+    return _located(spark.read.schema(schema).parquet(*map(files.pattern_of_uri, uris)))
 
 
 def _measure_files(stored: DataFrame) -> list[tuple[str, int, int]]:
@@ -134,7 +133,8 @@ def _lay_out_blocks(old: Shards, transfers: Sequence[Transfer]) -> list[_Block]:
 def _rewrite(rows: DataFrame, blocks: Mapping[int, _Block], folder: str) -> dict[int, list[ShardFile]]:
     """Write numbered blocks to files of their own. A document goes with the block that holds its middle byte."""
     schema = "uri string, range_start bigint, range_stop bigint, block bigint"
-    placed = with_running_total(materialize(rows.select("uri", "row_no", "size")), ["row_no"], F.col("size"), "at", ["uri"])
+    sizes = materialize(rows.select("uri", "row_no", "size"))
+    placed = with_running_total(sizes, ["row_no"], F.col("size"), "at", by=["uri"])
     byte_ranges = [(block.file.uri, block.start, block.stop, number) for number, block in blocks.items()]
     assigned = look_up_ranges(placed, F.expr("at + size div 2"), byte_ranges, schema)
     bounds = assigned.groupBy("uri", "block").agg(F.min("row_no"), F.max("row_no")).collect()

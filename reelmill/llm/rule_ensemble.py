@@ -158,7 +158,12 @@ def lasso_logistic(covers: np.ndarray, labels: np.ndarray, penalty: float) -> np
 
 
 def fit_rule_ensemble(
-    features: np.ndarray, labels: np.ndarray, n_trees: int = 90, max_depth: int = 3, sparsity: float = 0.04, seed: int = 0
+    features: np.ndarray,
+    labels: np.ndarray,
+    n_trees: int = 90,
+    max_depth: int = 3,
+    sparsity: float = 0.04,
+    seed: int = 0,
 ) -> RuleEnsemble:
     """Fit to a record array of features and labels of 0 and 1. The penalty is ``sparsity / sqrt(rows)``.
 

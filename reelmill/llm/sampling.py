@@ -9,15 +9,15 @@ from reelmill.llm.lookups import look_up, store_counted
 LEVELS_PER_DOUBLING = 32
 
 
-def draw_within_budget(rows: DataFrame, key: str, cost: Column, budget: int, per: str | None = None) -> DataFrame:
+def draw_within_budget(rows: DataFrame, keys: list[str], cost: Column, budget: int, per: str = "") -> DataFrame:
     """A uniform sample that costs about ``budget``, or all rows if they cost less; with ``per``, for each value.
 
     Whole levels are taken, rarest first, until the budget is reached, so the last may exceed it by some 2% or by
-    the rows of one key. The sample depends on a hash of ``key`` and not on partitioning, and no row is shuffled.
+    the rows of one key. The sample depends on a hash of ``keys``, not on partitioning, and no row is shuffled.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(key), 11) + 1) / 2.0**53
+    uniform = (F.shiftrightunsigned(F.xxhash64(*keys), 11) + 1) / 2.0**53
     level = F.floor(F.log2(uniform) * LEVELS_PER_DOUBLING)
-    levelled = rows.withColumns({"_level": level, "_stratum": F.col(per) if per else F.isnull(key)})
+    levelled = rows.withColumns({"_level": level, "_stratum": F.col(per) if per else F.isnull(keys[0])})
     costs = levelled.groupBy("_stratum", "_level").agg(F.sum(cost).alias("cost"))
     spent = F.sum("cost").over(Window.partitionBy("_stratum").orderBy("_level")) - F.col("cost")
     affordable = costs.withColumn("spent", spent).where(F.col("spent") < budget)

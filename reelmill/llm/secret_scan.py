@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.binding import let
 from reelmill.llm.corpus import whole_text
+from reelmill.operators.columns import compute_once
 from reelmill.workspace import materialize
 
 # Parts belong together if at most this many code points lie between them.
@@ -173,15 +174,22 @@ def mask_spans(text: Column, spans: Column, mask: str = MASK) -> Column:
             masked = F.decode(F.concat(F.lit(mask.encode("utf-32-be")), kept), "UTF-32")
             return F.when(F.isnull(start) | (start > end), masked)
 
-        return F.concat(F.left(text, given["starts"][0].cast("int")), F.array_join(F.transform(given["ends"], after), ""))
+        before_first = F.left(text, given["starts"][0].cast("int"))
+        return F.concat(before_first, F.array_join(F.transform(given["ends"], after), ""))
 
     starts, ends = F.sort_array(spans["start"]).alias("starts"), F.sort_array(spans["end"]).alias("ends")
     return let(F.struct(F.encode(text, "UTF-32").alias("wide"), starts, ends), from_sorted)
 
 
-def redact_secrets(docs: DataFrame, reach: int = REACH, mask: str = MASK) -> DataFrame:
-    """All rows and columns, with what ``find_secrets`` reports masked in ``text``. Other texts, and nulls, stay."""
-    masked = mask_spans(whole_text("row.text"), F.col("spans"), mask)
-    text = F.when(F.size("spans") > 0, masked).otherwise(F.col("row.text"))
-    scanned = _scan(docs, reach).select("row", text.alias("text"))
-    return scanned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+def redact_secrets(docs: DataFrame, reach: int = REACH, mask: str = MASK, length_column: str = "") -> DataFrame:
+    """All rows and columns, with what ``find_secrets`` reports masked in ``text``.
+
+    A ``length_column`` is given the new number of code points. Rows without a span, such as null texts, are unchanged.
+    """
+    has_spans = F.size("spans") > 0
+    masked = F.when(has_spans, mask_spans(whole_text("row.text"), F.col("spans"), mask))
+    changed = F.col("row").withField("text", F.col("masked"))
+    if length_column:
+        changed = changed.withField(length_column, F.length("masked").cast(docs.schema[length_column].dataType))
+    scanned = compute_once(_scan(docs, reach), masked=masked)
+    return scanned.select(F.when(has_spans, changed).otherwise(F.col("row")).alias("row")).select("row.*")

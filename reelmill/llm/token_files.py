@@ -12,6 +12,7 @@ says which files count: what a lost executor leaves behind is never read.
 """
 
 import json
+import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from contextlib import ExitStack
@@ -39,6 +40,11 @@ OFFSET_TYPE, DOC_ID_TYPE = "<u8", "<i8"
 READ_BATCH_TOKENS = 2**20
 
 
+def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a folder. Hadoop has a scheme of its own for S3."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 @dataclass(frozen=True)
 class Part:
     """What one task wrote. Its first ``n_null_ids`` documents have no id."""
@@ -62,14 +68,14 @@ class TokenFiles:
     @classmethod
     def open(cls, uri: str) -> "TokenFiles":
         """Open a folder by its URI or its absolute local path."""
-        system, folder = fs.FileSystem.from_uri(uri)
+        system, folder = _open_folder(uri)
         with system.open_input_stream(f"{folder}/{MANIFEST}") as stream:
             manifest = json.loads(stream.read())
         return cls(uri, manifest["token_type"], tuple(Part(**part) for part in manifest["parts"]))
 
     def _values(self, part: Part, kind: str, dtype: str, start: int, stop: int) -> np.ndarray:
         """A stretch of a file: memory-mapped if the file system is mounted, else fetched by a ranged read."""
-        system, folder = fs.FileSystem.from_uri(self.uri)
+        system, folder = _open_folder(self.uri)
         open_file = pa.memory_map if isinstance(system, fs.LocalFileSystem) else system.open_input_file
         width = np.dtype(dtype).itemsize
         with open_file(f"{folder}/{part.name}.{kind}") as file:
@@ -117,7 +123,7 @@ def _write_part(
     """Stream a partition into new files, and report them once they are closed."""
     if (first := next(batches, None)) is None:
         return
-    system, folder = fs.FileSystem.from_uri(uri)
+    system, folder = _open_folder(uri)
     system.create_dir(folder)
     name = f"part-{TaskContext.get().partitionId():08d}-{uuid4().hex}"
     n_docs = n_tokens = n_null_ids = 0

@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, frame, plan_of
 
 TOKENIZER_JSON = read_tokenizer()
 WORD_TOKENIZER = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0   　'.,!<|>é漢7a", "'s", "'ll", "re", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000'.,!<|>é漢7a", "'s", "'ll", "re", " the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=30).map("".join), max_size=5)
 
 

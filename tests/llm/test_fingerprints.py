@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmill.llm import fingerprints
-from reelmill.llm.fingerprints import compare_fingerprints, compare_sketches, fingerprint, paragraphs_with_digests, sketch
+from reelmill.llm.fingerprints import (
+    compare_fingerprints,
+    compare_sketches,
+    fingerprint,
+    paragraphs_with_digests,
+    sketch,
+)
 from tests.support import frame, plan_of
 
 

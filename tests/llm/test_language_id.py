@@ -78,7 +78,7 @@ def test_a_text_in_two_learnt_languages_is_accepted(spark, identifier):
 
 def test_odd_rows(spark, identifier):
     assert list(identifier.models) == ["br", "ka"]
-    assert set(verdicts(spark, identifier, [None, "", " 12 !", "́"])) == {("und", 0.0, None, False)}
+    assert set(verdicts(spark, identifier, [None, "", " 12 !", "\u0301"])) == {("und", 0.0, None, False)}
     kept = keep_known_languages(documents(spark, ODD_ROWS), identifier)
     assert_same_rows(kept.select("doc_id", "score").collect(), [(doc_id, "extra") for doc_id in (None, 5, 5, 5, 11)])
 

@@ -85,7 +85,8 @@ def test_the_posterior_is_the_tail_of_a_beta_distribution():
 
 
 def test_odd_documents(spark):
-    rows = [*ODD_ROWS, (20, prose(1)), (21, edited(prose(4, 60_000), 0, 50)), (22, "12  345 !?"), (23, "12 345"), (24, "")]
+    rows = [*ODD_ROWS, (20, prose(1)), (21, edited(prose(4, 60_000), 0, 50))]
+    rows += [(22, "12  345 !?"), (23, "12 345"), (24, "")]
     alone = [(doc_id, doc_id, 0) for doc_id in (7, -3, 2**62 + 1, None, 5, 10, 12, 23, 24)]
     paired = [(None, 20, 1), (20, 20, 1), (5, 5, 1), (5, 5, 1), (11, 11, 1), (21, 11, 1), (9, 9, 1), (22, 9, 1)]
     docs = documents(spark, rows)

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelmill.llm.packing import assign_slots, cut_pieces, pack_documents, plan_slots
+from reelmill.llm.packing import assemble_sequences, assign_slots, cut_pieces, plan_slots
 from tests.llm.texts import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, frame
 
@@ -80,11 +80,12 @@ def test_only_long_documents_are_cut_and_only_the_first_piece_is_short(spark, id
 def test_documents_can_be_put_together_again_from_the_sequences(spark, ids_of):
     texts = [None, "", *(prose(n, 3 * n) for n in range(40))]
     found = defaultdict(dict)
-    for sequence in pack_documents(documents(spark, list(enumerate(texts))), 100, end_id=50_256).collect():
+    pieces = cut_pieces(documents(spark, list(enumerate(texts))), 100, end_id=50_256)
+    for sequence in assemble_sequences(assign_slots(pieces, 100)).collect():
         ids = np.frombuffer(sequence.token_ids, "<u4").tolist()
         assert len(ids) <= 100
         for piece in sequence.pieces:
             found[piece.doc_id][piece.piece] = ids[piece.offset : piece.offset + piece.length]
     joined = [sum((ids for _, ids in sorted(found[number].items())), []) for number in range(len(texts))]
     assert joined == [[*ids_of(text), 50_256] for text in texts]
-    assert pack_documents(documents(spark, [])).collect() == []
+    assert assemble_sequences(assign_slots(cut_pieces(documents(spark, [])))).collect() == []

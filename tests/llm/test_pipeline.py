@@ -22,7 +22,8 @@ UNUSUAL = [(None, prose(500), None), (501, prose(501, 150).replace(" ", " passwo
 
 
 def write_corpus(spark, folder, rows: list[tuple]) -> str:
-    documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
+    docs.write.parquet(f"{folder}/documents.parquet")
     labels = [(row[0], int(row in CLEAN)) for row in rows if row in CLEAN + JUNK]
     frame(spark, labels, "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)
@@ -41,8 +42,13 @@ def test_each_stage_removes_or_masks_what_was_planted_for_it(spark, tmp_path, id
     assert_same_rows(packed.collect(), [(doc_id, len(ids_of(text)) + 1) for doc_id, text, _ in scrubbed])
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
+@pytest.mark.parametrize("rows", [CLEAN[:2], []], ids=["two", "none"])
+def test_the_command_line_writes_sequences(spark, tmp_path, ids_of, rows):
+    corpus_pipeline.main(["--data", write_corpus(spark, tmp_path, rows), "--output", f"{tmp_path}/out"])
+    longest_first = sorted(([*ids_of(text), 0] for _, text, _ in rows), key=len, reverse=True)
+    written = spark.read.parquet(f"{tmp_path}/out").collect()
+    sequences = [np.frombuffer(row.token_ids, "<u4").tolist() for row in written]
+    assert sequences == ([sum(longest_first, [])] if rows else [])
 
 
 @pytest.fixture(scope="module")

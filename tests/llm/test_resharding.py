@@ -41,8 +41,10 @@ def test_transfers_cost_no_more_than_the_best_placement_of_each_byte(sizes, capa
 
     @cache
     def cheapest(placed: int, room: tuple) -> int:
+        if placed == len(origins):
+            return 0
         options = ((new, (*room[:new], left - 1, *room[new + 1 :])) for new, left in enumerate(room) if left)
-        return placed < len(origins) and min(price(origins[placed], new) + cheapest(placed + 1, rest) for new, rest in options)
+        return min(price(origins[placed], new) + cheapest(placed + 1, rest) for new, rest in options)
 
     transfers = plan_transfers(dict(enumerate(sizes)), capacities, dict(enumerate(zones)), zone_cost=5)
     assert sum(price(old, new) * n for old, new, n in transfers) == cheapest(0, tuple(capacities))
@@ -77,7 +79,8 @@ def test_files_that_stay_or_move_whole_are_not_rewritten(spark, tmp_path):
     old = Shards.adopt(spark, f"{tmp_path}/old")
     new = reshard(spark, old, [200, 100, 500], f"{tmp_path}/new")
     assert [file.uri in {kept.uri for kept in new.files} for file in old.files] == [True, False, True, True]
-    assert [row.doc_id for row in read_checked(spark, new)] == [*range(15), *range(20, 30), *range(15, 20), *range(30, 40)]
+    in_order = [row.doc_id for row in read_checked(spark, new)]
+    assert in_order == [*range(15), *range(20, 30), *range(15, 20), *range(30, 40)]
     assert reshard(spark, new, [200, 100, 500], f"{tmp_path}/again") == new
     with pytest.raises(FileExistsError):
         reshard(spark, old, [800], f"{tmp_path}/new")

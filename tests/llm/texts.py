@@ -53,7 +53,7 @@ ODD_ROWS = [
     (5, prose(2)),
     (5, prose(3)),
     (9, "12 345 !?"),
-    (10, "﻿İß 漢字 \U0001f600́\x00 it's\r\n\r\n  <|endoftext|>x  y　 z  "),
+    (10, "\ufeffİß 漢字 \U0001f600\u0301\x00 it's\r\n\r\n  <|endoftext|>x\u00a0 y\u3000 z  "),
     (11, prose(4, 60_000)),
     (12, "a" * 50_000),
 ]
