@@ -41,7 +41,8 @@ def test_crew_credits_are_resolved_better_than_by_their_names(spark, data_dir):
 
     def agreement(guess: str) -> tuple[float, float]:
         """How pure a credit's group is on average, and how complete, judged by the pages that credits link to."""
-        both, guessed, true = (linked.groupby(by).link_no.transform("size") for by in ([guess, "link_no"], guess, "link_no"))
+        groupings = ([guess, "link_no"], guess, "link_no")
+        both, guessed, true = (linked.groupby(by).link_no.transform("size") for by in groupings)
         return (both / guessed).mean(), (both / true).mean()
 
     (purity, completeness), (plain_purity, plain_completeness) = agreement("person_id"), agreement("person")
