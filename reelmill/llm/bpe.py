@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from reelmill.llm.arrays import binary_array, flat_bytes
 from reelmill.llm.corpus import ids_and_texts
 from reelmill.llm.executors import Columns, map_batches
-from reelmill.llm.tokens import BatchEncoder, WordCache, flat_ids, is_plain_byte_level, read_tokenizer
+from reelmill.llm.tokens import BatchEncoder, WordCache, each_text, flat_ids, is_plain_byte_level, read_tokenizer
 
 # The byte-level split pattern. No merge reaches across its matches.
 WORD_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -89,7 +89,7 @@ def _encoder(tokenizer_json: str) -> BatchEncoder:
                 ids += merge_symbols([byte_ids[byte] for byte in word.encode()], merges)
         return ids
 
-    return WordCache(lambda texts: map(encode_text, texts), added)
+    return WordCache(each_text(encode_text), added)
 
 
 @lru_cache(maxsize=1)

@@ -9,23 +9,25 @@ import os
 import string
 from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from reelmill.llm.arrays import binary_array, flat_bytes
+from reelmill.llm.arrays import binary_array, flat_bytes, offsets_of
 from reelmill.llm.executors import map_column
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-# What a Python worker may spend on remembered words, and what one costs beyond its bytes and its ids.
-CACHE_BYTES = 48 * 2**20
-CACHE_ENTRY_BYTES = 120
+# A Python worker remembers the ids of this many of the latest words, unless a word is longer than this.
+CACHE_WORDS = 500_000
+CACHED_WORD_BYTES = 32
+WORDS_PER_CALL = 1_000
 
 # Takes a batch of texts, and returns all their ids and the offsets of each text among them.
 BatchEncoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -48,8 +50,14 @@ def is_plain_byte_level(settings: dict) -> bool:
     )
 
 
-def _pack_ids(ids: Sequence[int]) -> bytes:
-    return pack(f"<{len(ids)}I", *ids)
+def each_text(encode_text: Callable[[str], Sequence[int]]) -> BatchEncoder:
+    """Encode a batch one text at a time."""
+
+    def encode_batch(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = list(map(encode_text, texts.to_pylist()))
+        return np.fromiter(chain.from_iterable(encoded), ID_TYPE), offsets_of(list(map(len, encoded)))
+
+    return encode_batch
 
 
 def flat_ids(token_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,20 +71,19 @@ def _byte_set(characters: Iterable[str]) -> np.ndarray:
 
 
 class WordCache:
-    """Encodes texts for a plain byte-level tokenizer, passing on only the words that it has not seen.
+    """Encodes texts for a plain byte-level tokenizer, passing on only the words that it has not seen lately.
 
     Texts are cut only where the byte-level pattern is sure to cut, and never inside an added token: where white
     space begins, and between a letter and punctuation. The ids are therefore those of the whole text.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]], added_tokens: Iterable[str]):
+    def __init__(self, encode_words: BatchEncoder, added_tokens: Iterable[str]):
         self._encode_words = encode_words
         protected = set("".join(added_tokens))
         self._blanks = _byte_set(set(" \n") - protected)
         self._punctuation = _byte_set(set(string.punctuation) - protected)
         self._letters = _byte_set(string.ascii_letters)
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = pa.record_batch([pa.array([], pa.large_binary())] * 2, ["word", "ids"])
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         at = np.flatnonzero((self._blanks | self._punctuation)[data])
@@ -88,22 +95,26 @@ class WordCache:
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(new, self._encode_words([words[place].decode() for place in new])):
-            found[place] = self._known[words[place]] = _pack_ids(ids)
-            self._known_bytes += CACHE_ENTRY_BYTES + len(words[place]) + len(found[place])
-        return found
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, which then move to the front of the cache."""
+        places = pc.index_in(self._known["word"], words)
+        found = places.drop_null().to_numpy()
+        new = np.flatnonzero(np.bincount(found, minlength=len(words)) == 0)
+        encoded = binary_array(*self._encode_words(words.take(new).cast(pa.large_string())))
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate([found, new])] = np.arange(len(words))
+        ids = pa.concat_arrays([self._known["ids"].filter(places.is_valid()), encoded]).take(order)
+
+        is_short = pc.less_equal(pc.binary_length(words), CACHED_WORD_BYTES)
+        used = pa.record_batch([words, ids], ["word", "ids"]).filter(is_short)
+        self._known = pa.concat_batches([used, self._known.filter(places.is_null())]).slice(0, CACHE_WORDS)
+        return ids
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_bytes(texts)
         cuts = self._cuts(data, offsets)
         words = binary_array(data, cuts).dictionary_encode()
-        distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_offsets = flat_ids(pa.array(distinct, pa.large_binary()).take(words.indices))
+        ids, word_offsets = flat_ids(self._ids_of(words.dictionary).take(words.indices))
         return ids, word_offsets[np.searchsorted(cuts, offsets)]
 
 
@@ -114,13 +125,19 @@ def library_encoder(tokenizer_json: str) -> BatchEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_each(texts: list[str]) -> Iterable[list[int]]:
-        return (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+    def encode_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, owners = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
+        for first in range(0, len(words), WORDS_PER_CALL):
+            some = words.slice(first, WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, ID_TYPE))
+            owners.append(first + np.array(encoding.word_ids, np.int64))
+        return np.concatenate(ids), offsets_of(np.bincount(np.concatenate(owners), minlength=len(words)))
 
     settings = json.loads(tokenizer_json)
     if is_plain_byte_level(settings):
-        return WordCache(encode_each, [added["content"] for added in settings["added_tokens"]])
-    return lambda texts: flat_ids(pa.array(map(_pack_ids, encode_each(texts.to_pylist())), pa.large_binary()))
+        return WordCache(encode_words, [added["content"] for added in settings["added_tokens"]])
+    return each_text(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def encode_with_end(texts: pa.Array, tokenizer_json: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:

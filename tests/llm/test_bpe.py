@@ -34,7 +34,7 @@ def test_any_text_gets_the_ids_of_the_library(ids_of, encoder_for, texts):
 
 
 def test_a_full_cache_changes_nothing(ids_of, monkeypatch):
-    monkeypatch.setattr(tokens, "CACHE_BYTES", 500)
+    monkeypatch.setattr(tokens, "CACHE_WORDS", 20)
     for text in map(prose, range(3)):
         assert encode_all(library_encoder(TOKENIZER_JSON), [text]) == [ids_of(text)]
 
