@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -15,6 +17,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _run_folders: dict[str, str] = {}
 # The folder that ``materialize`` has made for each of its results.
 _materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The steps that have been materialized for the job that ``materialize_job`` is running, if it is.
+_job_steps: ContextVar[list[DataFrame]] = ContextVar("job_steps")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,6 +60,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession)
     stored = save(rows, path)
     _materialized[stored] = path
+    _job_steps.get([]).append(stored)
     return stored
 
 
@@ -67,6 +72,19 @@ def release(*steps: DataFrame) -> None:
             system.delete(location, True)
 
 
+def materialize_job(job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize a job's result, and release every step that it has materialized on the way there."""
+    steps = []
+    outer = _job_steps.set(steps)
+    try:
+        rows = job()
+    finally:
+        _job_steps.reset(outer)
+    result = materialize(rows)
+    release(*steps)
+    return result
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize rows and evaluate whole-table aggregates in the same pass."""
     observation = Observation()

@@ -10,7 +10,7 @@ from reelmill.cli import main
 from reelmill.plans.data import FilmData
 from reelmill.plans.movies.queries import rating_distribution, title_mismatches
 from reelmill.plans.registry import all_queries
-from reelmill.workspace import materialize, release, shared_folder
+from reelmill.workspace import materialize, materialize_job, release, shared_folder
 from tests.support import plan_of
 
 
@@ -56,6 +56,18 @@ def test_only_a_materialized_step_is_ever_released(spark, odd_dir):
     assert [files.exists(spark, name) for name in names] == [False, True]
 
 
+def test_a_job_leaves_only_its_result(spark):
+    names = []
+
+    def job():
+        step = materialize(spark.range(3))
+        names.extend(step.inputFiles())
+        return step
+
+    assert materialize_job(job).count() == 3
+    assert not any(files.exists(spark, name) for name in names)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})) == "/shared"
