@@ -5,6 +5,7 @@ same tokenizer file.
 """
 
 import json
+import unicodedata
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import count, pairwise
@@ -13,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers.pre_tokenizers import ByteLevel
 
 from reelmill.llm.arrays import binary_array, flat_bytes
 from reelmill.llm.corpus import ids_and_texts
@@ -35,6 +37,13 @@ def _byte_characters() -> list[str]:
     return [chr(byte if chr(byte).isprintable() and byte != 0x20 else next(spare)) for byte in range(256)]
 
 
+def split_words(text: str) -> list[str]:
+    """Split by ``WORD_PATTERN``. Whether a character newer than Python is a letter is left to ``tokenizers``."""
+    if text.isascii() or "Cn" not in map(unicodedata.category, text):
+        return WORD_PATTERN.findall(text)
+    return [text[start:stop] for _, (start, stop) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
+
+
 def merge_symbols(ids: list[int], merges: Merges) -> list[int]:
     """Apply merges to a word's symbols, lowest rank first and leftmost among equals, in O(n log n).
 
@@ -85,7 +94,7 @@ def _encoder(tokenizer_json: str) -> BatchEncoder:
             if stretch in added:
                 ids.append(added[stretch])
                 continue
-            for word in WORD_PATTERN.findall(stretch):
+            for word in split_words(stretch):
                 ids += merge_symbols([byte_ids[byte] for byte in word.encode()], merges)
         return ids
 

@@ -33,6 +33,11 @@ def test_any_text_gets_the_ids_of_the_library(ids_of, encoder_for, texts):
     assert encode_all(encoder_for(TOKENIZER_JSON), texts) == list(map(ids_of, texts))
 
 
+def test_characters_of_the_newest_unicode_versions_are_split_as_in_the_library(ids_of):
+    texts = [f"{character}'s" for character in "\u0558\ua7ce\u1c89"]
+    assert encode_all(bpe._encoder(TOKENIZER_JSON), texts) == list(map(ids_of, texts))
+
+
 def test_a_full_cache_changes_nothing(ids_of, monkeypatch):
     monkeypatch.setattr(tokens, "CACHE_WORDS", 20)
     for text in map(prose, range(3)):
