@@ -6,6 +6,7 @@ executor costs only the tasks of the stage that is running.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from reelmill.llm.quality import keep_good_quality, train_quality_model
 from reelmill.llm.queries import held_out_for_language, held_out_for_quality
 from reelmill.llm.secret_scan import redact_secrets
 from reelmill.session import build_session
-from reelmill.workspace import materialize, release
+from reelmill.workspace import materialize_job, release
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, and return the placed pieces. No documents give no rows."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        result = materialize(stage(spark, docs, sf_dir))
+        result = materialize_job(partial(stage, spark, docs, sf_dir))
         release(docs)
         docs = result
     return docs

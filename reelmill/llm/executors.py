@@ -45,7 +45,8 @@ def prepare_executors(spark: SparkSession) -> None:
 
 def _batch_builder(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordBatch]:
     prepare_executors(spark)
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    large_types = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes").lower() == "true"
+    fields = to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=large_types)
     return lambda columns: pa.record_batch(list(columns), schema=fields)
 
 

@@ -55,7 +55,7 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and verdict, from rules learnt on the labels that are not held out."""
+    """Each document's quality score and decision, from rules learnt on the labels that are not held out."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     model = quality.train_quality_model(docs, labels.where(~held_out_for_quality()))
     score = quality.quality_score(model).alias("score")
@@ -72,9 +72,9 @@ def token_file_index(spark: SparkSession, data_dir: str, output_dir: str | None
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language and whether it is accepted, from models of the documents that are not held out."""
     docs = read_table(spark, data_dir, "documents")
-    verdict = train_language_identifier(docs.where(~held_out_for_language())).identify()
-    judged = docs.select("doc_id", held_out_for_language().alias("held_out"), verdict.alias("verdict"))
-    return judged.select("doc_id", "held_out", "verdict.*")
+    decision = train_language_identifier(docs.where(~held_out_for_language())).identify()
+    judged = docs.select("doc_id", held_out_for_language().alias("held_out"), decision.alias("decision"))
+    return judged.select("doc_id", "held_out", "decision.*")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_shards: int = 40) -> DataFrame:

@@ -78,7 +78,7 @@ class Shards:
 
     @classmethod
     def adopt(cls, spark: SparkSession, path: str) -> "Shards":
-        """Take each file of a Parquet table as one shard, in the order of their names."""
+        """Take each file of a Parquet table as one shard, in name order. Columns in folder names are not read."""
         stored = spark.read.option("recursiveFileLookup", True).parquet(path)
         measured = enumerate(_measure_files(stored))
         return cls(stored.schema, tuple(ShardFile(uri, shard, *counts) for shard, (uri, *counts) in measured))

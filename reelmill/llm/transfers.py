@@ -51,7 +51,7 @@ class FlowNetwork:
         return {node: deque(arc for arc in self._arcs[node] if best.get(arc.head) == via(node, arc)) for node in best}
 
     @staticmethod
-    def _paths(arcs: Mapping[Hashable, deque[_Arc]], room: Callable[[_Arc], int]) -> Iterator[tuple[list[_Arc], int]]:
+    def _paths(arcs: dict[Hashable, deque[_Arc]], room: Callable[[_Arc], int]) -> Iterator[tuple[list[_Arc], int]]:
         """Paths to the sink with the least ``room`` along each, which the caller uses up before taking the next."""
         path = []
         while path or arcs[SOURCE]:

@@ -1,4 +1,4 @@
-"""Language identification: the smoothing against its formula, and the verdicts on unseen texts."""
+"""Language identification: the smoothing against its formula, and the decisions on unseen texts."""
 
 import numpy as np
 import pytest
@@ -20,9 +20,9 @@ def as_grams(*grams: str) -> np.ndarray:
     return np.array([list(map(ord, gram)) for gram in grams])
 
 
-def verdicts(spark, identifier, texts: list) -> list:
+def decisions(spark, identifier, texts: list) -> list:
     judged = documents(spark, list(enumerate(texts))).select("doc_id", identifier.identify())
-    return [verdict for _, verdict in sorted(judged.collect())]
+    return [decision for _, decision in sorted(judged.collect())]
 
 
 @pytest.fixture(scope="module")
@@ -62,28 +62,28 @@ def test_unseen_texts_get_their_language_and_an_unknown_language_is_rejected(spa
     languages = ["ka", "br"] * 50
     texts = [prose(1000 + n, 1 + n, language) for n, language in enumerate(languages)]
     foreign = [prose(1, 30, "el"), "The quick brown fox jumps over the lazy dog while everybody else is fast asleep."]
-    *known, greek, english = verdicts(spark, identifier, texts + foreign)
-    assert [verdict.lang_pred for verdict in known] == languages
-    assert all(verdict.accepted and 0.5 < verdict.score <= 1 for verdict in known)
-    assert all(not verdict.accepted and verdict.lang_pred in languages for verdict in (greek, english))
+    *known, greek, english = decisions(spark, identifier, texts + foreign)
+    assert [decision.lang_pred for decision in known] == languages
+    assert all(decision.accepted and 0.5 < decision.score <= 1 for decision in known)
+    assert all(not decision.accepted and decision.lang_pred in languages for decision in (greek, english))
 
 
 def test_the_whole_text_decides(spark, identifier):
-    assert verdicts(spark, identifier, [prose(1, 5_000, "ka") + prose(2, 40_000, "br")])[0].lang_pred == "br"
+    assert decisions(spark, identifier, [prose(1, 5_000, "ka") + prose(2, 40_000, "br")])[0].lang_pred == "br"
 
 
 def test_a_text_in_two_learnt_languages_is_accepted(spark, identifier):
-    assert verdicts(spark, identifier, [f"{prose(1, 150, 'ka')} {prose(2, 100, 'br')}"])[0].accepted
+    assert decisions(spark, identifier, [f"{prose(1, 150, 'ka')} {prose(2, 100, 'br')}"])[0].accepted
 
 
 def test_odd_rows(spark, identifier):
     assert list(identifier.models) == ["br", "ka"]
-    assert set(verdicts(spark, identifier, [None, "", " 12 !", "\u0301"])) == {("und", 0.0, None, False)}
+    assert set(decisions(spark, identifier, [None, "", " 12 !", "\u0301"])) == {("und", 0.0, None, False)}
     kept = keep_known_languages(documents(spark, ODD_ROWS), identifier)
     assert_same_rows(kept.select("doc_id", "score").collect(), [(doc_id, "extra") for doc_id in (None, 5, 5, 5, 11)])
 
 
 def test_a_tie_goes_to_the_first_language_and_nothing_learnt_gives_none(spark):
     twins = train_language_identifier(documents(spark, [(1, "kato", "b"), (2, "kato", "a")]))
-    assert verdicts(spark, twins, ["kato"])[0][:2] == ("a", pytest.approx(0.5))
-    assert verdicts(spark, train_language_identifier(documents(spark, [])), ["kato"]) == [("und", 0.0, None, False)]
+    assert decisions(spark, twins, ["kato"])[0][:2] == ("a", pytest.approx(0.5))
+    assert decisions(spark, train_language_identifier(documents(spark, [])), ["kato"]) == [("und", 0.0, None, False)]

@@ -10,9 +10,10 @@ import pytest
 import corpus_pipeline
 from reelmill.llm import queries
 from reelmill.llm.corpus import read_table
+from reelmill.plans.statements import statement
 from reelmill.workspace import materialize
 from tests.llm.texts import documents, edited, junk, prose
-from tests.support import assert_same_rows, frame
+from tests.support import assert_matches_sql, assert_same_rows, frame
 
 CLEAN = [(n, prose(n, 60 + n, language), language) for n, language in enumerate(["ka", "br"] * 80)]
 JUNK = [(n, junk(n), "ka") for n in range(200, 260)]
@@ -88,6 +89,11 @@ def test_the_classifiers_are_right_on_held_out_documents(spark, data_dir, corpus
     assert (unseen.predicted == unseen.quality).mean() >= 0.97
 
 
+def test_the_join_finds_every_link_in_the_corpus(spark, data_dir):
+    found = queries.ngram_jaccard_join(spark, data_dir).toArrow()
+    assert_matches_sql(found, statement("near_duplicate_texts"), data_dir)
+
+
 def test_the_shards_are_near_equal(spark, data_dir, corpus):
     placed = report(queries.balanced_shards, spark, data_dir)
     sizes = placed.groupby("shard")["size"].sum()

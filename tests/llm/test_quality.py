@@ -1,4 +1,4 @@
-"""The quality classifier: its statistics, its lasso, its compiled rules and its verdicts on unseen texts."""
+"""The quality classifier: its statistics, its lasso, its compiled rules and its decisions on unseen texts."""
 
 import numpy as np
 import pytest
