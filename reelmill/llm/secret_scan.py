@@ -7,6 +7,7 @@ finds a complementary part close by in the same scope. A scope ends at a blank l
 Everything runs in Spark's built-in functions. Only documents that may hold a secret are stored or shuffled.
 """
 
+from collections import defaultdict
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -26,30 +27,37 @@ SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 
 class Detector(NamedTuple):
-    """A pattern whose only group ends the match and is the span. Spans under ``min_length`` are dropped."""
+    """A pattern whose only group ends the match and is the span. Spans under ``min_length`` are dropped.
+
+    ``hint`` is a cheaper pattern that occurs in every match.
+    """
 
     kind: str
     pattern: str
     min_length: int = 1
+    hint: str = ""
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _KEY_CHAR = "[A-Za-z0-9+/_-]"
+_SIGN, _LONG_RUN = "[:=]", f"{_KEY_CHAR}{{24}}"
+_ANY_VALUE = r"""[^\s"',;\[][^\s"',;]*"""
 _URL_PART = r"[^\s:/@]{1,128}"
 _HOST = r"([A-Za-z0-9][A-Za-z0-9.-]{0,251}[A-Za-z0-9](?::[0-9]{1,5})?)"
 
 STRONG = (
-    Detector("assign", rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)", min_length=6),
+    Detector("assign", rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)", 6, _SIGN),
     Detector("access", "(AKIA[A-Z0-9]{16,})"),
-    Detector("hex", "([0-9a-f]{24,})"),
+    Detector("hex", "([0-9a-f]{24,})", hint=_LONG_RUN),
 )
 WEAK_SECRETS = (
-    Detector("password", rf"""(?i)(?:password|passwd|passphrase|pwd|(?<![a-z])pass){_IS}([^\s"',;\[][^\s"',;]*)""", 3),
-    Detector("password", rf"://{_URL_PART}:([^\s/@\[][^\s/@]{{0,127}})(?=@)"),
+    Detector("password", rf"(?i)(?:password|passwd|passphrase|pwd|(?<![a-z])pass){_IS}({_ANY_VALUE})", 3, _SIGN),
+    Detector("password", rf"://{_URL_PART}:([^\s/@\[][^\s/@]{{0,127}})(?=@)", hint=_SIGN),
     Detector(
         "key",
         rf"(?<!{_KEY_CHAR})(?={_KEY_CHAR}{{30}})(?={_KEY_CHAR}*[A-Z])(?={_KEY_CHAR}*[a-z])(?={_KEY_CHAR}*[0-9])"
         rf"({_KEY_CHAR}+={{0,2}})",
+        hint=_LONG_RUN,
     ),
 )
 WEAK_CONTEXT = (
@@ -70,13 +78,11 @@ COMPLEMENTS = (
 
 
 def _may_hold_secret(text: Column) -> Column:
-    def matches_any(detectors: list[Detector]) -> Column:
-        return reduce(or_, (text.rlike(detector.pattern) for detector in detectors))
-
-    telling = (*STRONG, *WEAK_SECRETS)
-    assignments = [detector for detector in telling if _IS in detector.pattern]
-    others = [detector for detector in telling if detector not in assignments]
-    return F.when(text.contains(":") | text.contains("="), matches_any(assignments)).eqNullSafe(True) | matches_any(others)
+    """Whether a strong pattern or a weak secret occurs. Each hint is tested once, and its patterns only after it."""
+    by_hint = defaultdict(list)
+    for detector in (*STRONG, *WEAK_SECRETS):
+        by_hint[detector.hint].append(text.rlike(detector.pattern))
+    return reduce(or_, (text.rlike(hint) & reduce(or_, tests) for hint, tests in by_hint.items()))
 
 
 def _matches(text: Column, number: int) -> Column:
