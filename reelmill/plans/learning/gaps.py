@@ -76,7 +76,7 @@ def predict_genres(films: DataFrame) -> DataFrame:
         HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_FEATURES),
         IDF(inputCol="counts", outputCol="weights", minDocFreq=1),
         Normalizer(inputCol="weights", outputCol="features"),
-        NaiveBayes(modelType="complement", smoothing=0.1),
+        NaiveBayes(modelType="complement", smoothing=0.01),
     ]
     scored = Pipeline(stages=stages).fit(genres.transform(train)).transform(examples)
     predicted = F.lit(genres.labels)[F.col("prediction").cast("int")]
