@@ -78,5 +78,5 @@ def test_labels_that_teach_no_rule(spark, labels, score):
 
 def test_a_sample_keeps_its_budget_in_every_stratum(spark):
     rows = spark.range(30_000).withColumn("kind", F.col("id") < 100)
-    drawn = dict(draw_within_budget(rows, "id", F.lit(2), 2_000, per="kind").groupBy("kind").count().collect())
+    drawn = dict(draw_within_budget(rows, ["id"], F.lit(2), 2_000, per="kind").groupBy("kind").count().collect())
     assert drawn[True] == 100 and 1_000 <= drawn[False] <= 1_050
