@@ -4,13 +4,17 @@
 2. A signature is a row of equally wide *bands*. Items that agree in a band share a bucket, and are candidates.
 3. Each bucket is led by its lowest item, and all buckets of a leader form one group. Near copies share most of their
    buckets, so an item travels to a few leaders instead of once per band.
-4. A group is dealt into blocks of bounded size, and each two blocks meet in a *tile*. Any group can thus be compared
-   in full, spread over as many tasks as it needs.
-5. A tile judges the pairs whose first common band is one that brought them there, so each is judged exactly once.
+4. The items of a large group are first compared with its leader alone. Those within half the linking distance of it
+   form its *core*. By the triangle inequality they all link with each other, so they are counted and never paired up.
+5. A group is dealt into blocks of bounded size, and each two blocks meet in a *tile* unless both are of its core.
+   What is left of any group can thus be compared in full, spread over as many tasks as it needs.
+6. A tile judges the pairs whose first common band is one that brought them there, so each is judged exactly once.
    It returns one row per linked item: its number of links and the root of its component within the tile.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +26,7 @@ from reelmill.llm.arrays import flat_bytes, hash_columns
 from reelmill.llm.components import connected_components, local_roots
 from reelmill.llm.executors import Columns
 from reelmill.llm.lookups import Counted, look_up, store_counted
+from reelmill.operators.dedup import dedup_keep_first
 from reelmill.workspace import materialize
 
 # A block holds about this many items, or fewer if their contents reach this many bytes.
@@ -29,9 +34,25 @@ BLOCK_ITEMS = 1024
 BLOCK_BYTES = 2**21
 # Inside a tile, this many items are compared with the other block at once.
 STRIP_ITEMS = 64
+# A core is drawn this much tighter than it need be, so that rounding never decides a link within it.
+CORE_MARGIN = 1e-9
 
 TILE = ("leader", "low_block", "high_block")
-TALLY_SCHEMA = "node bigint, n_links bigint, root bigint"
+_TALLY_SCHEMA = "node bigint, n_links bigint, root bigint"
+_LEADER_BLOCK = -1
+
+
+class Links(NamedTuple):
+    """The pairs of rows ``a`` and ``b`` of a tile that reach the threshold, with their exact similarities."""
+
+    tile: pa.Table
+    a: np.ndarray
+    b: np.ndarray
+    similarity: np.ndarray
+
+
+# Finds the links in each of some tiles, and returns what a function reports of them in a given schema.
+Verifier = Callable[[DataFrame, Callable[[Links], Columns], str], DataFrame]
 
 
 def distinct_items(rows: DataFrame, *contents: str) -> DataFrame:
@@ -45,8 +66,8 @@ def number_items(items: DataFrame) -> DataFrame:
     return materialize(items.withColumn("node", F.monotonically_increasing_id()))
 
 
-def deal_into_tiles(items: DataFrame, n_bands: int, n_bytes: Column, within: Sequence[str] = ()) -> DataFrame:
-    """Repeat each item for every tile that it belongs to, adding ``TILE``, its ``block`` and its ``bands`` there.
+def group_by_leader(items: DataFrame, n_bands: int, n_bytes: Column, within: Sequence[str] = ()) -> DataFrame:
+    """Repeat each item for every ``leader`` of its buckets, with the ``bands`` that lead there and no ``core`` yet.
 
     Items have a ``node`` and a binary ``signature``, and contents of ``n_bytes``. Only those that are equal in the
     columns ``within`` share buckets.
@@ -58,15 +79,52 @@ def deal_into_tiles(items: DataFrame, n_bands: int, n_bytes: Column, within: Seq
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     led = look_up(entries, store_counted(buckets.where("size > 1").drop("size")), ["bucket"])
     visits = led.repartition("node").groupBy("node", "leader").agg(F.collect_list("band").alias("bands"))
+    share = F.least(F.greatest(n_bytes / BLOCK_BYTES, F.lit(1 / BLOCK_ITEMS)), F.lit(1.0))
     members = materialize(visits.join(items, "node"))
+    return members.withColumns({"block_share": share, "core": F.lit(None).cast("bigint")})
+
+
+def _own_block(n_blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), n_blocks)
+
+
+def _each_block(n_blocks: Column) -> Column:
+    return F.explode(F.when(n_blocks > 0, F.sequence(F.lit(0), n_blocks - 1)))
+
+
+def deal_into_tiles(members: DataFrame) -> DataFrame:
+    """Repeat each member of a group for every tile that it belongs to, adding ``TILE`` and its ``block`` there.
 
-    block_share = F.least(F.greatest(n_bytes / BLOCK_BYTES, F.lit(1 / BLOCK_ITEMS)), F.lit(1.0))
-    groups = members.groupBy("leader").agg(F.ceil(F.sum(block_share)).alias("n_blocks"))
-    sized = look_up(members, store_counted(groups.where("n_blocks > 1")), ["leader"], "left").fillna({"n_blocks": 1})
-    dealt = sized.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
-    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    The group's largest core fills the inner blocks, which meet only the outer ones that hold everything else.
+    """
+    parts = members.groupBy("leader", "core").agg(F.sum("block_share").alias("share"))
+    core_share = F.when(F.isnotnull("core"), F.col("share")).otherwise(0)
+    layouts = parts.groupBy("leader").agg(
+        F.sum("share").alias("share"),
+        F.max_by("core", core_share).alias("inner_core"),
+        F.ceil(F.max(core_share)).alias("n_inner"),
+        F.ceil(F.sum("share") - F.max(core_share)).alias("n_outer"),
+    )
+    large = store_counted(layouts.where("share > 1").drop("share"))
+    sized = look_up(members, large, ["leader"], "left").fillna({"n_inner": 0, "n_outer": 1})
+
+    is_inner, n_outer = F.col("core") == F.col("inner_core"), F.col("n_outer")
+    block = F.when(is_inner, n_outer + _own_block("n_inner")).otherwise(_own_block("n_outer"))
+    n_met = F.when(is_inner, n_outer).otherwise(n_outer + F.col("n_inner"))
+    met = sized.withColumn("block", block).withColumn("other", _each_block(n_met))
     ends = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-    return met.withColumns(ends).drop("other", "n_blocks")
+    return met.withColumns(ends).select(*members.columns, "block", *ends)
+
+
+def _deal_to_leaders(members: DataFrame, crowds: Counted, n_bands: int) -> DataFrame:
+    """Tiles in which a leader alone meets a block of its crowd. An item goes to the heaviest of its crowds only."""
+    crowded = look_up(members, crowds, ["leader"])
+    followers = dedup_keep_first(crowded, ["node"], [F.desc("weight"), "leader"])
+    followers = followers.withColumns(dict.fromkeys(("block", "high_block"), _own_block("n_blocks")))
+    leaders = crowded.where("node = leader").withColumn("high_block", _each_block(F.col("n_blocks")))
+    leaders = leaders.withColumns({"block": F.lit(_LEADER_BLOCK), "bands": F.sequence(F.lit(0), F.lit(n_bands - 1))})
+    tiles = followers.unionByName(leaders).withColumn("low_block", F.lit(_LEADER_BLOCK).cast("bigint"))
+    return tiles.drop("n_blocks", "weight")
 
 
 def signatures_of(tile: pa.Table) -> np.ndarray:
@@ -84,26 +142,54 @@ def candidate_matrix(
     came_by[pc.list_parent_indices(tile["bands"]).to_numpy(), pc.list_flatten(tile["bands"]).to_numpy()] = True
     blocks, low, high = tile["block"].to_numpy(), tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
     lefts, rights = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    cores = pc.coalesce(tile["core"], pa.array(-1 - np.arange(size))).to_numpy()
 
     candidates = np.zeros((size, size), bool)
     for start in range(0, len(lefts), STRIP_ITEMS):
         strip, others = lefts[start : start + STRIP_ITEMS], rights[start if low == high else 0 :]
         agree = keys[strip, None] == keys[others]
         owned = agree.any(axis=2) & came_by[strip[:, None], agree.argmax(axis=2)]
+        owned &= cores[strip, None] != cores[others]
         in_strip, in_others = np.nonzero(np.triu(owned, 1) if low == high else owned)
         a, b = strip[in_strip], others[in_others]
         candidates[a, b] = keep(a, b) if keep else True
     return candidates
 
 
-def tally_links(tile: pa.Table, a: np.ndarray, b: np.ndarray) -> Columns:
-    """Reduce the links between a tile's rows ``a`` and ``b`` to ``TALLY_SCHEMA``."""
+def _tally(links: Links) -> Columns:
+    tile, a, b, _ = links
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     n_links = (np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))).astype(np.int64)
     linked = n_links > 0
     return nodes[linked], n_links[linked], nodes[local_roots(len(tile), a, b)[linked]]
 
 
+def _close_followers(links: Links, least: float) -> Columns:
+    close = links.b[links.similarity >= least]
+    return [links.tile[name].to_numpy()[close] for name in ("node", "leader", "copies")]
+
+
+def tally_links(members: DataFrame, n_bands: int, verify: Verifier, core_similarity: float) -> DataFrame:
+    """Rows of a ``node``, some of its ``n_links``, and a ``root`` that they connect it to.
+
+    Items that reach ``core_similarity`` with one leader are counted as linked with each other. The counts are exact
+    if that is half the linking distance. The components are exact for any value from the threshold up.
+    """
+    sizes = F.ceil(F.sum("block_share")).alias("n_blocks"), F.sum(F.size("bands")).alias("weight")
+    crowds = store_counted(members.groupBy("leader").agg(*sizes).where("n_blocks > 1"))
+    if not crowds.n_rows:
+        one_block = dict.fromkeys(("block", "low_block", "high_block"), F.lit(0).cast("bigint"))
+        return verify(members.withColumns(one_block), _tally, _TALLY_SCHEMA)
+
+    close = partial(_close_followers, least=core_similarity + CORE_MARGIN)
+    schema = "node bigint, core bigint, copies bigint"
+    cores = materialize(verify(_deal_to_leaders(members, crowds, n_bands), close, schema))
+    totals = store_counted(cores.groupBy("core").agg(F.sum("copies").alias("total")))
+    inside = look_up(cores, totals, ["core"]).selectExpr("node", "total - copies AS n_links", "core AS root")
+    placed = members.drop("core").join(cores.select("node", "core"), "node", "left")
+    return verify(deal_into_tiles(placed), _tally, _TALLY_SCHEMA).unionByName(inside)
+
+
 def with_classes(rows: DataFrame, items: DataFrame, tallies: DataFrame) -> DataFrame:
     """Give each row's ``id`` and ``digest`` its ``n_links`` and its ``class_id``, the lowest id that links reach.
 

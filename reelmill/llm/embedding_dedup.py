@@ -1,7 +1,8 @@
 """Near-duplicate vectors, found by random-hyperplane hashing (Charikar, STOC 2002) and verified by exact cosine."""
 
+from collections.abc import Callable
 from functools import lru_cache, partial
-from math import acos, ceil, log, log1p, log2, pi
+from math import acos, ceil, cos, log, log1p, log2, pi
 
 import numpy as np
 import pyarrow as pa
@@ -45,12 +46,13 @@ def _sign(vectors: pa.Array, n_tables: int, n_bits: int, seed: int) -> Columns:
     return [binary_rows(signatures.reshape(len(vectors), -1))]
 
 
-def _verify(tile: pa.Table, n_tables: int, threshold: float) -> Columns:
+def _links(tile: pa.Table, n_tables: int, threshold: float) -> buckets.Links:
     a, b = np.nonzero(buckets.candidate_matrix(tile, n_tables))
     matrix = _matrix(tile["vector"])
     norms = np.linalg.norm(matrix, axis=1)
-    linked = (matrix @ matrix.T)[a, b] / (norms[a] * norms[b]) >= threshold
-    return buckets.tally_links(tile, a[linked], b[linked])
+    cosines = (matrix @ matrix.T)[a, b] / (norms[a] * norms[b])
+    linked = cosines >= threshold
+    return buckets.Links(tile, a[linked], b[linked], cosines[linked])
 
 
 def _has_direction(vector: Column) -> Column:
@@ -85,8 +87,12 @@ def embedding_components(
     items = buckets.number_items(distinct.withColumns({"signature": signed["signs"], "length": F.size("vector")}))
 
     comparable = ["label", "length"]
-    tiles = buckets.deal_into_tiles(items, n_tables, 8 * F.col("length"), within=comparable)
-    verify = partial(_verify, n_tables=n_tables, threshold=threshold)
-    tallies = map_groups(tiles.drop("digest", "first_id"), [*buckets.TILE, *comparable], verify, buckets.TALLY_SCHEMA)
+
+    def verify(tiles: DataFrame, report: Callable[[buckets.Links], Columns], schema: str) -> DataFrame:
+        needed, keys = tiles.drop("digest", "first_id"), [*buckets.TILE, *comparable]
+        return map_groups(needed, keys, lambda tile: report(_links(tile, n_tables, threshold)), schema)
+
+    members = buckets.group_by_leader(items, n_tables, 8 * F.col("length"), within=comparable)
+    tallies = buckets.tally_links(members, n_tables, verify, core_similarity=cos(acos(threshold) / 2))
     classes = buckets.with_classes(rows, items, tallies)
     return classes.selectExpr("id AS vec_id", "n_links", "class_id AS component_id", "id <=> class_id AS kept")

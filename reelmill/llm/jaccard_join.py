@@ -3,8 +3,11 @@
 Candidates share a band of their MinHash signatures. Their values are then compared a few at a time, and a pair is
 dropped as soon as its posterior probability of reaching the threshold falls below a tolerance (BayesLSH-Lite;
 Satuluri and Parthasarathy, VLDB 2012). Only the texts of the remaining pairs are fetched and compared exactly.
+
+One minus the Jaccard similarity is a metric, which spares a large group of close copies from being paired up.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import accumulate
@@ -94,38 +97,42 @@ def _prune(tile: pa.Table, similarity: Similarity) -> Columns:
     return *(column.combine_chunks() for column in kept.columns), np.arange(len(needed)), partners
 
 
-def _links(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _links(tile: pa.Table, similarity: Similarity) -> buckets.Links:
     """The pairs of a pruned tile's rows that do reach the threshold, and their similarities."""
     partners = np.unpackbits(flat_bytes(tile["partners"])[0].reshape(len(tile), -1), axis=1)
     a, places = np.nonzero(partners)
     b = np.argsort(tile["place"].to_numpy())[places]
     jaccard = exact_jaccard(tile["text"].combine_chunks(), a, b, similarity.shingle_words)
     linked = jaccard >= similarity.threshold
-    return a[linked], b[linked], jaccard[linked]
+    return buckets.Links(tile, a[linked], b[linked], jaccard[linked])
 
 
-def _pruned_tiles(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The signed rows, their distinct items, and the tiles of items that are left to verify, with their texts."""
-    schema = "id bigint, digest binary, has_words boolean, n_bytes bigint, signature binary"
-    signed = materialize(map_batches(_digested(docs), partial(_sign, similarity=similarity), schema))
-    items = buckets.number_items(buckets.distinct_items(signed.where("has_words"), "n_bytes", "signature"))
-    tiles = buckets.deal_into_tiles(items, similarity.n_bands, F.col("n_bytes"))
-    schema = ", ".join(f"{name} bigint" for name in (*buckets.TILE, "node", "first_id", "copies"))
-    schema += ", digest binary, place int, partners binary"
-    pruned = store_counted(map_groups(tiles, buckets.TILE, partial(_prune, similarity=similarity), schema))
+def _verify(
+    docs: DataFrame, similarity: Similarity, tiles: DataFrame, report: Callable[[buckets.Links], Columns], schema: str
+) -> DataFrame:
+    """Prune the tiles by their signatures, fetch the texts that are left, and report each tile's links."""
+    numbers = ", ".join(f"{name} bigint" for name in (*buckets.TILE, "node", "first_id", "copies"))
+    pruned_schema = f"{numbers}, digest binary, place int, partners binary"
+    pruned = store_counted(map_groups(tiles, buckets.TILE, partial(_prune, similarity=similarity), pruned_schema))
 
     wanted = Counted(pruned.rows.select(F.xxhash64("first_id", "digest").alias("key")), pruned.n_rows)
     texts = look_up(_digested(docs).withColumn("key", F.xxhash64("id", "digest")), wanted, ["key"], "left_semi")
-    return signed, items, pruned.rows.join(texts.select("digest", "text").dropDuplicates(["digest"]), "digest")
+    filled = pruned.rows.join(texts.select("digest", "text").dropDuplicates(["digest"]), "digest")
+    return map_groups(filled, buckets.TILE, lambda tile: report(_links(tile, similarity)), schema)
+
 
+def _grouped(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The signed rows, their distinct items, and those items in the groups that their buckets form."""
+    schema = "id bigint, digest binary, has_words boolean, n_bytes bigint, signature binary"
+    signed = materialize(map_batches(_digested(docs), partial(_sign, similarity=similarity), schema))
+    items = buckets.number_items(buckets.distinct_items(signed.where("has_words"), "n_bytes", "signature"))
+    return signed, items, buckets.group_by_leader(items, similarity.n_bands, F.col("n_bytes"))
 
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    def tally(tile: pa.Table) -> Columns:
-        a, b, _ = _links(tile, similarity)
-        return buckets.tally_links(tile, a, b)
 
-    signed, items, tiles = _pruned_tiles(docs, similarity)
-    return buckets.with_classes(signed, items, map_groups(tiles, buckets.TILE, tally, buckets.TALLY_SCHEMA))
+def _classes(docs: DataFrame, similarity: Similarity, core_similarity: float) -> DataFrame:
+    signed, items, members = _grouped(docs, similarity)
+    tallies = buckets.tally_links(members, similarity.n_bands, partial(_verify, docs, similarity), core_similarity)
+    return buckets.with_classes(signed, items, tallies)
 
 
 def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -135,7 +142,8 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     words, and a null or blank one with nothing. Every row counts whatever its id: repeated rows link with each
     other, and a null id is the last choice to name a class.
     """
-    return _classes(docs, similarity).selectExpr("id AS doc_id", "class_id", "n_links")
+    classes = _classes(docs, similarity, core_similarity=(1 + similarity.threshold) / 2)
+    return classes.selectExpr("id AS doc_id", "class_id", "n_links")
 
 
 def jaccard_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -145,19 +153,23 @@ def jaccard_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     prefer ``jaccard_classes`` for a corpus that may hold large ones.
     """
 
-    def list_links(tile: pa.Table) -> Columns:
-        a, b, jaccard = _links(tile, similarity)
-        ids = tile["first_id"].combine_chunks()
-        return ids.take(a), ids.take(b), jaccard
+    def list_links(links: buckets.Links) -> Columns:
+        ids = links.tile["first_id"].combine_chunks()
+        return ids.take(links.a), ids.take(links.b), links.similarity
 
-    *_, tiles = _pruned_tiles(docs, similarity)
-    links = map_groups(tiles, buckets.TILE, list_links, "a bigint, b bigint, jaccard double")
+    *_, members = _grouped(docs, similarity)
+    tiles = buckets.deal_into_tiles(members)
+    links = _verify(docs, similarity, tiles, list_links, "a bigint, b bigint, jaccard double")
     return links.selectExpr("if(a < b, a, b) AS doc_id_a", "if(a < b, b, a) AS doc_id_b", "jaccard")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one row of each class of ``jaccard_classes``, one with its lowest id, with all its columns."""
-    kept = _classes(docs, similarity).where("leads").select(F.struct("id", "digest").alias("key"))
+    """Keep one row of each class of ``jaccard_classes``, one with its lowest id, with all its columns.
+
+    No links need counting here, so texts that link with the same leader are not compared with each other at all.
+    """
+    classes = _classes(docs, similarity, core_similarity=similarity.threshold)
+    kept = classes.where("leads").select(F.struct("id", "digest").alias("key"))
     key = F.struct(F.col("doc_id").cast("bigint").alias("id"), _digest(whole_text()).alias("digest"))
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
     return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelmill.llm import components
+from reelmill.llm import buckets, components
 from reelmill.llm.components import connected_components
 from reelmill.llm.embedding_dedup import embedding_components
 from reelmill.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_classes, jaccard_pairs
@@ -61,6 +61,42 @@ def test_classes_and_link_counts_are_those_of_all_pairs(spark, texts, either_siz
     assert_same_rows(found.collect(), classes_and_counts(range(len(texts)), links))
 
 
+@pytest.fixture
+def dealt(monkeypatch) -> list[int]:
+    """Use blocks of twelve items, and record how many rows each join deals into tiles."""
+    counts, deal_into_tiles = [], buckets.deal_into_tiles
+
+    def counting(members):
+        tiles = deal_into_tiles(members)
+        counts.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(buckets, "BLOCK_ITEMS", 12)
+    monkeypatch.setattr(buckets, "deal_into_tiles", counting)
+    return counts
+
+
+def test_a_crowd_of_close_texts_is_counted_without_pairing_it_up(spark, dealt):
+    crowd = [f"{prose(1, 300)} visit{number % 600}" for number in range(650)]
+    found = jaccard_classes(documents(spark, list(enumerate(crowd))))
+    assert_same_rows(found.collect(), [(number, 0, 649) for number in range(650)])
+    assert dealt[0] < 600
+
+
+def test_a_crowd_of_close_vectors_is_counted_without_pairing_it_up(spark, dealt):
+    crowd = 1 + np.random.default_rng(0).standard_normal((600, 24)) * 1e-4
+    found = embedding_components(frame(spark, zip(range(600), crowd.tolist(), [0] * 600), VECTORS))
+    assert_same_rows(found.collect(), [(number, 599, 0, number == 0) for number in range(600)])
+    assert dealt[0] < 600
+
+
+def test_one_text_of_each_class_stays_when_crowds_meet_their_leaders_first(spark, texts, dealt):
+    sets = list(map(shingles, texts))
+    links = [(a, b) for a, b in combinations(range(len(texts)), 2) if jaccard(sets[a], sets[b]) >= 0.8]
+    kept = drop_near_duplicates(documents(spark, list(enumerate(texts)))).collect()
+    assert sorted(row.doc_id for row in kept) == sorted(set(lowest_reachable(range(len(texts)), links).values()))
+
+
 def test_pairs_link_the_first_copies_of_different_texts(spark, texts):
     sets = {texts.index(text): shingles(text) for text in texts}
     pairs = [(a, b, jaccard(sets[a], sets[b])) for a, b in combinations(sorted(sets), 2)]
