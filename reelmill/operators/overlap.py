@@ -205,6 +205,23 @@ class Overlaps:
             pairs = pairs.union(spelt_out.toDF(*pairs.columns).join(pairs, _PAIR, "left_anti"))
         return self._with_group_counts(pairs)
 
+    def covering_pairs(self) -> DataFrame:
+        """Pairs in both directions that include every ``item_b`` of each ``item_a``, or one that stands for it.
+
+        An item stands for another if it has no more groups in all, yet shares with ``item_a`` every group that the
+        other does. A profile's item with the fewest groups thus stands for all those that share no small group.
+        """
+        pairs = _both_ways(self.near, _PAIR, _PAIR)
+        if self.far is not None:
+            counted = self.profiles.join(self._counts, "item").toDF("item_b", "profile_b", "n_groups")
+            delegates = top_per_key(counted, ["profile_b"], ["n_groups", "item_b"], 2)
+            reached = join_skewed(_both_ways(self.far, _PROFILE_PAIR, _PROFILE_PAIR), delegates, ["profile_b"])
+            # The first of a profile cannot be paired with itself, so the second stands for the rest there.
+            offered = self._for_each_item(reached.where("place = 1 OR profile_a = profile_b"), "item_a")
+            pairs = pairs.union(offered.where("item_a != item_b").select(*pairs.columns))
+            pairs = pairs.groupBy(*_PAIR).agg(F.max("n_shared").alias("n_shared"))
+        return self._with_group_counts(pairs)
+
     def closest_pairs(self, n: int) -> DataFrame:
         """Pairs in both directions that include the ``n`` best ``item_b`` of each ``item_a`` by Jaccard similarity.
 

@@ -70,7 +70,8 @@ def _most_usual(similar: DataFrame, name: str, *within: str) -> DataFrame:
 def _careers(credits: DataFrame) -> DataFrame:
     """The ``career`` of each ``family`` and ``imdb_id`` that has a partner. No long cast is paired up."""
     members = materialize(credits.select("family", "imdb_id").dropna().distinct().toDF("item", "group"))
-    met = Overlaps(members, min_shared=2).closest_pairs(n=1)
+    # A partner that stands for another is as loyal and as closely bound, so it ties every film that the other would.
+    met = Overlaps(members, min_shared=2).covering_pairs()
     partners = met.where(F.col("n_shared") >= PARTNER_LOYALTY * F.col("n_groups_b"))
     partners = partners.selectExpr("item_a", "item_b", "n_shared * n_shared / n_groups_b AS bond")
     their_films = join_skewed(members.toDF("item_b", "group"), partners, ["item_b"], spread_by=["group"])

@@ -1,8 +1,11 @@
 """Joining spelling variants and separating namesakes. The people and their misspellings are made up."""
 
+import random
+
 import pytest
 
-from reelmill.plans.people.identity import resolve_people
+from reelmill.operators import overlap
+from reelmill.plans.people.identity import _careers, resolve_people
 from reelmill.plans.people.queries import resolve_crew_names
 from tests.support import frame
 
@@ -49,6 +52,40 @@ def test_crew_credits_are_resolved_better_than_by_their_names(spark, data_dir):
     assert purity > plain_purity and completeness > plain_completeness
 
 
+def test_every_large_team_makes_a_namesake_and_joins_spellings(spark):
+    team_size, teams = overlap.LARGE_GROUP + 1, "aaabbbccc"
+    names = {team: [random.Random(f"{team}{n}").randbytes(6).hex() for n in range(team_size)] for team in set(teams)}
+    credits = [
+        (f"tt{film}", "starring", person, 2000)
+        for film, team in enumerate(teams)
+        for person in ("Jon Ashe" if film % 3 == 2 else "Jon Ash", *names[team])
+    ]
+    found = resolve_people(frame(spark, credits, "imdb_id string, role string, person string, year int"))
+    jons = found.where("person LIKE 'Jon %'").select("imdb_id", "person_id", "n_namesakes")
+    assert sorted(jons.collect()) == [(f"tt{film}", f"jonash#tt{film - film % 3}", 3) for film in range(len(teams))]
+
+
+def test_careers_are_the_same_whichever_casts_count_as_large(spark, monkeypatch):
+    draw = random.Random(0)
+    films_of = {f"random{n}": draw.sample(range(100, 140), draw.randint(2, 6)) for n in range(70)}
+    # Three teams that have only one name in common. The first member of each is too busy to be its partner.
+    films_of["shared"] = range(6)
+    for team in range(3):
+        films_of |= {f"team{team}-{n}": [2 * team, 2 * team + 1] for n in range(8)}
+        films_of[f"team{team}-0"] += range(1000 * (team + 1), 1000 * (team + 1) + 20)
+    rows = [(name, f"tt{film}") for name, own in films_of.items() for film in own]
+    credits = frame(spark, rows, "family string, imdb_id string")
+
+    def careers(large_group: int) -> set[frozenset]:
+        monkeypatch.setattr(overlap, "LARGE_GROUP", large_group)
+        found = _careers(credits).collect()
+        return {frozenset(row[:2] for row in found if row.career == one.career) for one in found}
+
+    paired_up = careers(len(films_of))
+    assert sum(name == "shared" for name, _ in map(min, paired_up)) == 3
+    assert careers(7) == paired_up
+
+
 @pytest.fixture(scope="module")
 def resolved(spark, as_if_large) -> list:
     return resolve_people(frame(spark, CREDITS, "imdb_id string, role string, person string, year int")).collect()
