@@ -44,7 +44,8 @@ _SIGN = "[:=]"
 # This one range holds every key character, and Java tests it about three times as fast as their own class.
 _LONG_RUN = "[+-z]{24,}"
 _ANY_VALUE = r"""[^\s"',;\[][^\s"',;]*"""
-_URL_PART = r"[^\s:/@]{1,128}"
+# A part ends at the next slash, so the search from one "://" never runs past another and stays linear.
+_URL_PART = r"[^\s:/@]++"
 _HOST = r"([A-Za-z0-9][A-Za-z0-9.-]{0,251}[A-Za-z0-9](?::[0-9]{1,5})?)"
 
 STRONG = (
@@ -54,7 +55,7 @@ STRONG = (
 )
 WEAK_SECRETS = (
     Detector("password", rf"(?i)(?:password|passwd|passphrase|pwd|(?<![a-z])pass){_IS}({_ANY_VALUE})", 3, _SIGN),
-    Detector("password", rf"://{_URL_PART}:([^\s/@\[][^\s/@]{{0,127}})(?=@)", hint=_SIGN),
+    Detector("password", rf"://{_URL_PART}:([^\s/@\[][^\s/@]*+)(?=@)", hint=_SIGN),
     Detector(
         "key",
         rf"(?<!{_KEY_CHAR})(?={_KEY_CHAR}{{30}})(?={_KEY_CHAR}*[A-Z])(?={_KEY_CHAR}*[a-z])(?={_KEY_CHAR}*[0-9])"
@@ -64,8 +65,8 @@ WEAK_SECRETS = (
 )
 WEAK_CONTEXT = (
     Detector("user", rf"(?i)(?<![a-z])(?:user|login|uid|account|client_?id)(?:_?name|[_ ]?s?id)?{_IS}([\w.@+-]+)", 2),
-    Detector("user", rf"://({_URL_PART})(?=:[^\s/@]{{1,128}}@)"),
-    Detector("endpoint", rf"://(?:[^\s/@]{{1,257}}@)?+{_HOST}"),
+    Detector("user", rf"://({_URL_PART})(?=:[^\s/@]++@)"),
+    Detector("endpoint", rf"://(?:[^\s/@]++@)?+{_HOST}"),
     Detector("endpoint", rf"(?i)(?<![a-z])(?:host(?:name)?|server|endpoint){_IS}(?![a-z0-9+:]{{1,32}}://){_HOST}"),
 )
 SCOPE_END = Detector("scope_end", r"(\n)(?=[ \t\r]*\n|\[[\w .-]{1,80}\]\r?\n|---)")
