@@ -1,7 +1,8 @@
 """Character language models with interpolated Kneser-Ney smoothing (Chen and Goodman, 1998).
 
 A text is read as lowercase words of letters and combining marks, each followed by one boundary symbol. The context
-of a symbol ends at the start of its word, so each distinct word of a batch is worked out only once.
+of a symbol runs across words, and is filled up with boundary symbols at the start of a text. Each distinct n-gram of
+a batch is worked out only once.
 """
 
 import unicodedata
@@ -12,16 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from reelmill.llm.arrays import (
-    CharTable,
-    binary_array,
-    code_points,
-    flat_bytes,
-    hash_columns,
-    offsets_of,
-    owners,
-    sums_within,
-)
+from reelmill.llm.arrays import CharTable, code_points, hash_columns, offsets_of, owners, sums_within
 
 BOUNDARY = ord(" ")
 # Below the shortest n-grams lies a uniform choice among about as many symbols as Unicode has letters.
@@ -51,17 +43,16 @@ class TextGrams:
         ends_word = ~in_word & np.roll(in_word, 1)
         first_words = np.searchsorted(np.flatnonzero(ends_word), offsets)
         opens_passage = (np.arange(first_words[-1]) - first_words[owners(first_words)]) % PASSAGE_WORDS == 0
-        self._passage_offsets = np.append(np.flatnonzero(opens_passage), first_words[-1])
         self._text_offsets = offsets_of(sums_within(opens_passage, first_words))
         symbols = symbols[in_word | ends_word]
-        words = binary_array(symbols, np.append(0, np.flatnonzero(symbols == BOUNDARY) + 1)).dictionary_encode()
-        spellings, byte_offsets = flat_bytes(words.dictionary)
-        self._words, self._word_offsets = words.indices.to_numpy(), byte_offsets // symbols.itemsize
-
-        columns = [spellings.view(symbols.dtype)]
-        for back in range(1, order):
-            earlier = np.roll(columns[-1], back)
-            columns.insert(0, earlier if back == 1 else np.where(columns[0] == BOUNDARY, BOUNDARY, earlier))
+        word_offsets = np.append(0, np.flatnonzero(symbols == BOUNDARY) + 1)
+        self._passage_offsets = word_offsets[np.append(opens_passage, True)]
+        text_starts = word_offsets[first_words[first_words < first_words[-1]]]
+
+        columns = [symbols]
+        for _ in range(1, order):
+            columns.insert(0, np.roll(columns[0], 1))
+            columns[0][text_starts] = BOUNDARY
         distinct = pa.array(hash_columns(columns, len(columns[0]))).dictionary_encode()
         self._gram_at = distinct.indices.to_numpy()
         example = np.empty(len(distinct.dictionary), np.int64)
@@ -70,12 +61,11 @@ class TextGrams:
 
     def counts(self) -> np.ndarray:
         """How often each n-gram occurs in all the texts together."""
-        uses = np.bincount(self._words)[owners(self._word_offsets)]
-        return np.bincount(self._gram_at, uses).astype(np.int64)
+        return np.bincount(self._gram_at)
 
     def per_passage(self, values: np.ndarray) -> np.ndarray:
         """Given a value for each n-gram, their sum over each passage."""
-        return sums_within(sums_within(values[self._gram_at], self._word_offsets)[self._words], self._passage_offsets)
+        return sums_within(values[self._gram_at], self._passage_offsets)
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """Given values for each passage, their sums over each text."""
@@ -109,7 +99,7 @@ class CharacterModel:
     def estimate(cls, grams: np.ndarray, counts: np.ndarray) -> "CharacterModel":
         """Estimate from the positive counts of the longest n-grams.
 
-        A shorter n-gram counts the different symbols that precede it. One that starts a word keeps its frequency.
+        A shorter n-gram counts the different symbols that precede it. One that starts a text keeps its frequency.
         """
         levels = []
         while grams.shape[1]:
@@ -121,7 +111,8 @@ class CharacterModel:
             leftovers = SortedTable(contexts, (discount * np.bincount(context) / totals).astype(np.float32))
             levels.insert(0, (shares, leftovers))
             grams = grams[:, 1:]
-            counts = np.where(grams[:, 0] == BOUNDARY, counts, 1) if grams.shape[1] > 1 else np.ones_like(counts)
+            starts_text = np.count_nonzero(grams[:, :2] == BOUNDARY, axis=1) == 2
+            counts = np.where(starts_text, counts, 1)
         return cls(tuple(levels))
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:

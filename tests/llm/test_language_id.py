@@ -31,10 +31,16 @@ def identifier(spark):
     return train_language_identifier(documents(spark, TRAINING + odd))
 
 
-def test_contexts_stop_at_the_start_of_a_word():
+def test_contexts_run_across_words_but_not_across_texts():
     found = TextGrams(["Ab, ab", "", "7c"], 3)
     counts = {"".join(map(chr, gram)): n for gram, n in zip(found.grams, found.counts())}
-    assert counts == {"  a": 2, " ab": 2, "ab ": 2, "  c": 1, " c ": 1}
+    assert counts == {"  a": 1, " ab": 2, "ab ": 2, "b a": 1, "  c": 1, " c ": 1}
+
+
+def test_word_order_tells_models_of_the_same_words_apart():
+    texts = ["ab cd ef " * 20, "ef cd ab " * 20]
+    entropies = cross_entropies(texts, [estimate([text], 5) for text in texts]).by_model
+    assert entropies[0, 0] + 1 < entropies[0, 1] and entropies[1, 1] + 1 < entropies[1, 0]
 
 
 def test_a_bigram_probability_worked_out_by_hand():
