@@ -102,7 +102,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
 
     strong = [detector.kind for detector in secret_scan.STRONG]
-    return secret_scan.find_secrets(read_table(spark, data_dir, "documents")).select(
+    return secret_scan.find_secrets(read_table(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in strong),
         F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),

@@ -89,7 +89,7 @@ def _may_hold_secret(text: Column) -> Column:
 
 
 def _matches(text: Column, number: int) -> Column:
-    """For each match of a detector: how far it ends after the one before, and the length of its span."""
+    """For each match of a detector: how far it ends after the one before, its length, and that of its span."""
     pattern = F.lit(DETECTORS[number].pattern)
     pieces = F.arrays_zip(
         F.split(text, pattern).alias("gap"),
@@ -102,13 +102,17 @@ def _matches(text: Column, number: int) -> Column:
             F.lit(number).alias("detector"),
             place.alias("place"),
             (F.length(piece["gap"]) + F.length(piece["match"])).alias("step"),
+            F.length(piece["match"]).alias("match_length"),
             F.length(piece["span"]).alias("length"),
         ),
     )
 
 
 def _parts(suspects: DataFrame) -> DataFrame:
-    """One row per part: its ``serial``, ``scope``, ``detector``, ``kind``, ``start``, ``end`` and ``is_strong``."""
+    """One row per part: its ``serial``, ``scope``, ``detector``, ``kind``, ``start``, ``end`` and ``is_strong``.
+
+    ``match_start`` is where the text that introduces the part begins.
+    """
     matches = F.concat(*(_matches(F.col("text"), number) for number in range(len(DETECTORS))))
     found = suspects.select("serial", whole_text("row.text").alias("text")).select("serial", F.inline(matches))
     end = F.sum("step").over(Window.partitionBy("serial", "detector").orderBy("place"))
@@ -120,6 +124,7 @@ def _parts(suspects: DataFrame) -> DataFrame:
         "detector",
         F.lit([each.kind for each in DETECTORS])[detector].alias("kind"),
         (F.col("end") - F.col("length")).alias("start"),
+        (F.col("end") - F.col("match_length")).alias("match_start"),
         "end",
         (detector < len(STRONG)).alias("is_strong"),
     )
@@ -144,12 +149,13 @@ def _confirmed(parts: DataFrame, reach: int) -> DataFrame:
     return weak.join(other, [*same_place, gap.between(0, reach), complementary], "left_semi").drop("stretch")
 
 
-def _scan(docs: DataFrame, reach: int) -> DataFrame:
+def _scan(docs: DataFrame, reach: int, whole_matches: bool = False) -> DataFrame:
     """Each ``row`` as a struct, with its ``spans``."""
     suspect, row = _may_hold_secret(F.coalesce("text", F.lit(""))), F.struct("*").alias("row")
     suspects = materialize(docs.where(suspect).select(row, F.monotonically_increasing_id().alias("serial")))
     parts = materialize(_parts(suspects))
-    reported = parts.where("is_strong").unionByName(_confirmed(parts, reach))
+    strong = parts.where("is_strong").withColumn("start", F.col("match_start" if whole_matches else "start"))
+    reported = strong.unionByName(_confirmed(parts, reach))
     ordered = F.sort_array(F.collect_set(F.struct("start", "detector", "kind", "end")))
     spans = F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
     found = reported.groupBy("serial").agg(spans.alias("spans"))
@@ -159,13 +165,15 @@ def _scan(docs: DataFrame, reach: int) -> DataFrame:
     return scanned.unionByName(docs.where(~suspect).select(row, none.alias("spans")))
 
 
-def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def find_secrets(docs: DataFrame, reach: int = REACH, whole_matches: bool = False) -> DataFrame:
     """Each row's ``doc_id`` and ``spans``: structs of ``kind``, ``start`` and exclusive ``end`` in code points.
 
     Spans are ordered by start and then as in ``DETECTORS``. Those of different kinds may overlap, but a weak one
     inside a strong one is left out. A null or empty text has none. Every row is scanned by itself, whatever its id.
+
+    The span of an assignment is its value. With ``whole_matches`` it starts at the keyword, such as ``token``.
     """
-    return _scan(docs.select("doc_id", "text"), reach).select("row.doc_id", "spans")
+    return _scan(docs.select("doc_id", "text"), reach, whole_matches).select("row.doc_id", "spans")
 
 
 def mask_spans(text: Column, spans: Column, mask: str = MASK) -> Column:
