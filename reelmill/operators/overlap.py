@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.dedup import top_per_key
-from reelmill.operators.skew import HotKeys, join_skewed, materialize_counts
-from reelmill.workspace import materialize
+from reelmill.operators.skew import HotKeys, SaltedRows, join_skewed, materialize_counts, tasks_for
+from reelmill.workspace import materialize, materialize_measured
 
 # Up to this size, meeting in a group is cheaper than looking the group up afterwards.
 LARGE_GROUP = 512
@@ -25,10 +25,15 @@ _PAIR = ["item_a", "item_b"]
 _PROFILE_PAIR = ["profile_a", "profile_b"]
 
 
-def _meetings(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _n_meetings(size: Column) -> Column:
+    """The number of pairs in all groups of these sizes."""
+    return F.coalesce(F.sum(F.shiftright(size * (size - 1), 1)), F.lit(0))
+
+
+def _meetings(left: DataFrame, right: DataFrame, keys: Sequence[str], n_meetings: int) -> DataFrame:
     """The pairs ``item_a < item_b`` of rows with equal keys, all other columns suffixed likewise."""
     # A key is small going in and large coming out, so Spark must not merge their partitions by size.
-    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), tasks_for(left, n_meetings))
 
     def side(rows: DataFrame, end: str) -> DataFrame:
         names = (name if name in keys else f"{name}_{end}" for name in rows.columns)
@@ -37,7 +42,7 @@ def _meetings(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return side(left, "a").join(side(right, "b").hint("merge"), list(keys)).where(F.col("item_a") < F.col("item_b"))
 
 
-def _meetings_in_tiles(members: DataFrame, hot_groups: HotKeys) -> DataFrame:
+def _meetings_in_tiles(members: DataFrame, hot_groups: HotKeys, n_meetings: int) -> DataFrame:
     """The meetings in what is left of the large groups, cut into tiles of bounded size."""
     widths = members.groupBy("group").agg(F.ceil(F.count("*") / LARGE_GROUP).cast("int").alias("width"))
     tiled = join_skewed(members, widths, ["group"], spread_by=["item"], hot=hot_groups)
@@ -45,13 +50,24 @@ def _meetings_in_tiles(members: DataFrame, hot_groups: HotKeys) -> DataFrame:
     every = F.explode(F.sequence(F.lit(0), F.col("width") - 1))
     across = tiled.select(*members.columns, own.alias("row"), every.alias("column"))
     down = tiled.select(*members.columns, every.alias("row"), own.alias("column"))
-    return _meetings(across, down, ["group", "row", "column"]).drop("row", "column")
+    return _meetings(across, down, ["group", "row", "column"], n_meetings).drop("row", "column")
 
 
 def _tally(mark: str) -> list[Column]:
     return [F.count("*").alias("n_shared"), F.min(mark).alias("least"), F.max(mark).alias("greatest")]
 
 
+def _tally_pairs(meetings: DataFrame, n_meetings: int, hot_items: HotKeys, **facts: Column) -> DataFrame:
+    """Tally each pair's meetings in tasks of bounded size. The ``facts`` must depend on the pair alone.
+
+    An item's meetings travel together, as such runs of rows compress far better than scattered pairs.
+    """
+    narrow = meetings.select(*_PAIR, "mark_a", *(fact.alias(name) for name, fact in facts.items()))
+    gathered, keys = SaltedRows(narrow, ["item_a"], ["item_b"], hot_items).gathered(n_meetings)
+    tallied = gathered.groupBy(*keys, "item_b", *facts).agg(*_tally("mark_a"))
+    return tallied.select(*_PAIR, "n_shared", "least", "greatest", *facts)
+
+
 def _sum_tallies() -> list[Column]:
     return [F.sum("n_shared").alias("n_shared"), F.min("least").alias("least"), F.max("greatest").alias("greatest")]
 
@@ -77,19 +93,32 @@ def _most_missed(n_sat_out: int) -> Column:
     return F.greatest(sat_out_by("a", "b"), sat_out_by("b", "a"))
 
 
-def _pairs_in_small_groups(small: DataFrame, min_shared: int) -> DataFrame:
+def _most_large_shared() -> Column:
+    """An upper bound on the large groups that two items share. Each bit that only one has rules out a group."""
+    bounds = (f"n_held_{end} - bit_count(bits_{end} & ~bits_{partner})" for end, partner in ("ab", "ba"))
+    return F.least(*map(F.expr, bounds))
+
+
+def _pairs_in_small_groups(small: DataFrame, min_shared: int, n_meetings: int, hot_items: HotKeys) -> DataFrame:
     """Tally the meetings of the pairs that may qualify, with their profiles in order if both have one."""
-    n_held = F.least("n_held_a", "n_held_b")
+    n_held = _most_large_shared()
     lower, higher = (F.when(n_held > 0, pick(*_PROFILE_PAIR)) for pick in (F.least, F.greatest))
-    keys = [*_PAIR, lower.alias("profile_a"), higher.alias("profile_b"), n_held.alias("n_held")]
-    doubt = F.max(_most_missed(min_shared - 1)).alias("doubt")
-    tallied = _meetings(small, small, ["group"]).groupBy(*keys).agg(*_tally("mark_a"), doubt)
+    facts = {"profile_a": lower, "profile_b": higher, "n_held": n_held, "doubt": _most_missed(min_shared - 1)}
+    tallied = _tally_pairs(_meetings(small, small, ["group"], n_meetings), n_meetings, hot_items, **facts)
     return materialize(tallied.where(f"n_shared + n_held >= {min_shared}"))
 
 
-def _profile_candidates(meetings: DataFrame, near: DataFrame, min_shared: int) -> DataFrame:
+def _pairs_in_large_groups(members: DataFrame, min_shared: int, hot_groups: HotKeys) -> DataFrame:
+    """Tally the meetings of profiles. Any of them may meet very many others, so tasks divide them by pair."""
+    n_meetings = members.groupBy("group").count().agg(_n_meetings(F.col("count"))).first()[0]
+    meetings = _meetings_in_tiles(members, hot_groups, n_meetings)
+    narrow = meetings.select(*_PAIR, "mark_a", _most_missed(min_shared - 1).alias("doubt"))
+    by_pair = narrow.repartition(tasks_for(narrow, n_meetings), *_PAIR).groupBy(*_PAIR)
+    return by_pair.agg(*_tally("mark_a"), F.max("doubt").alias("doubt"))
+
+
+def _profile_candidates(met: DataFrame, near: DataFrame, min_shared: int) -> DataFrame:
     """Tally the pairs of profiles that may qualify, if need be with the ``help`` of two items' small groups."""
-    met = meetings.groupBy(*_PAIR).agg(*_tally("mark_a"), F.max(_most_missed(min_shared - 1)).alias("doubt"))
     asked = near.where("profile_a < profile_b").selectExpr(
         "profile_a AS item_a", "profile_b AS item_b", "0L AS n_shared", "doubt", "n_shared AS help"
     )
@@ -120,9 +149,9 @@ def _profiles(in_large: DataFrame) -> DataFrame:
     return materialize(join_skewed(digests, lowest, ["digest"], spread_by=["item"]).select("item", "profile"))
 
 
-def _both_ways(pairs: DataFrame, ends: Sequence[str], names: Sequence[str]) -> DataFrame:
+def _both_ways(pairs: DataFrame, ends: Sequence[str], names: Sequence[str], *more: str) -> DataFrame:
     ways = [F.struct(*(F.col(end).alias(name) for end, name in zip(way, names))) for way in (ends, ends[::-1])]
-    return pairs.select(F.inline(F.array_distinct(F.array(*ways))), "n_shared")
+    return pairs.select(F.inline(F.array_distinct(F.array(*ways))), "n_shared", *more)
 
 
 class Overlaps:
@@ -142,12 +171,17 @@ class Overlaps:
         self._counts, self._hot_items = materialize_counts(counts, ["item"], "n_groups")
         members = members.select("item", "group", (F.col(mark) if mark else F.lit(False)).alias("mark"))
         members = join_skewed(members, self._counts, ["item"], "left_semi", spread_by=["group"], hot=self._hot_items)
-        sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-        large, hot_groups = materialize_counts(sizes.where(F.col("size") > LARGE_GROUP), ["group"], "size")
+        size = F.col("size")
+        sizes, measured = materialize_measured(
+            members.groupBy("group").agg(F.count("*").alias("size")).where(size > 1),
+            n_meetings=_n_meetings(F.when(size <= LARGE_GROUP, size)),
+        )
+        self._n_meetings = measured["n_meetings"]
+        large, hot_groups = materialize_counts(sizes.where(size > LARGE_GROUP), ["group"], "size")
         if large.isEmpty():
             self.profiles = self.far = None
-            met = _meetings(members, members, ["group"])
-            near = met.groupBy(*_PAIR).agg(*_tally("mark_a"), F.lit(0).alias("n_large"))
+            met = _meetings(members, members, ["group"], self._n_meetings)
+            near = _tally_pairs(met, self._n_meetings, self._hot_items).withColumn("n_large", F.lit(0))
         else:
             self.profiles, self.far, near = self._around_large_groups(materialize(members), large, hot_groups)
         self.near = near.where(F.col("n_shared") >= min_shared)
@@ -166,15 +200,18 @@ class Overlaps:
         taking_part = by_item(held.drop("size").join(sat_out, ["item", "group"], "left_anti"), signatures)
         signed = join_skewed(profiles, signatures.withColumnRenamed("item", "profile"), ["profile"], spread_by=["item"])
 
-        near = _pairs_in_small_groups(by_item(in_small, signed).fillna({"n_held": 0}), self._min_shared)
-        candidates = _profile_candidates(_meetings_in_tiles(taking_part, hot_groups), near, self._min_shared)
+        small = by_item(in_small, signed).fillna({"n_held": 0, "bits": 0})
+        near = _pairs_in_small_groups(small, self._min_shared, self._n_meetings, self._hot_items)
+        met = _pairs_in_large_groups(taking_part, self._min_shared, hot_groups)
+        candidates = _profile_candidates(met, near, self._min_shared)
         tallies = candidates.drop("doubt", "help").union(_missed_meetings(candidates, held, sat_out, taking_part))
         with_itself = held.groupBy(*(F.col("item").alias(end) for end in _PAIR)).agg(*_tally("mark"))
         exact = tallies.groupBy(*_PAIR).agg(*_sum_tallies()).union(with_itself)
         exact = materialize(exact.withColumnsRenamed(dict(zip(_PAIR, _PROFILE_PAIR))))
 
         lookup = exact.toDF(*_PROFILE_PAIR, "n_large", "least_large", "greatest_large")
-        near = join_skewed(near, lookup, _PROFILE_PAIR, "left", spread_by=_PAIR).fillna({"n_large": 0}).select(
+        looked_up = join_skewed(near.where("n_held > 0"), lookup, _PROFILE_PAIR, "left", spread_by=_PAIR)
+        near = looked_up.unionByName(near.where("n_held = 0"), allowMissingColumns=True).fillna({"n_large": 0}).select(
             *_PAIR,
             (F.col("n_shared") + F.col("n_large")).alias("n_shared"),
             F.least("least", "least_large").alias("least"),
@@ -228,7 +265,10 @@ class Overlaps:
         Of the items that share as many large groups with a profile, only those with the fewest groups and then the
         lowest ids can be among the best, unless they share a small group too. The rest are never listed.
         """
-        pairs = _both_ways(self.near, _PAIR, _PAIR)
+        similarity = F.expr("n_shared / (n_groups_a + n_groups_b - n_shared)")
+        scored = self._with_group_counts(self.near).withColumn("similarity", similarity)
+        scored = _both_ways(scored, _PAIR, _PAIR, "similarity")
+        pairs = top_per_key(scored, ["item_a"], [F.desc("similarity"), "item_b"], n).select(*_PAIR, "n_shared")
         if self.far is not None:
             rank = ["n_groups", "item_b"]
             counted = self.profiles.join(self._counts, "item").toDF("item_b", "profile_b", "n_groups")

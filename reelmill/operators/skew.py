@@ -17,10 +17,24 @@ from reelmill.workspace import materialize_measured
 HOT_ROWS = 5_000
 MAX_HOT_KEYS = 1_000
 SALTS = 256
+# A task can add up and sort this many narrow rows in a few hundred megabytes.
+ROWS_PER_TASK = 2_000_000
+# Up to this many rows of a few numbers are sent to every executor, rather than a far larger table being shuffled.
+BROADCAST_ROWS = 2_000_000
 
 HotKeys = list[int]
 
 
+def tasks_for(rows: DataFrame, n_rows: int) -> int:
+    """How many tasks should share ``n_rows``. Spark goes by shuffled bytes, which hide what a step expands them to."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-n_rows // ROWS_PER_TASK))
+
+
+def can_broadcast(n_rows: int) -> bool:
+    """Whether a narrow lookup that has been counted is small enough for every executor to hold."""
+    return n_rows <= BROADCAST_ROWS
+
+
 def _fits_one_task(rows: DataFrame) -> bool:
     """Whether Spark reckons the rows small enough to broadcast, in which case no key of them can hurt."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -61,8 +75,23 @@ class SaltedRows:
         spread = F.pmod(F.hash(*spread_by) if spread_by else F.spark_partition_id(), F.lit(SALTS))
         self._rows = rows.withColumn("_salt", F.when(self._is_hot, spread).otherwise(0)) if hot else rows
 
-    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """The result of a plain inner, left, semi or anti join with a lookup that has few rows per key."""
+    @property
+    def rows(self) -> DataFrame:
+        return self._rows.drop("_salt")
+
+    def gathered(self, n_rows: int) -> tuple[DataFrame, list[str]]:
+        """The rows, in enough tasks for the ``n_rows`` that they stand for, and the columns that divide them.
+
+        Aggregates and windows whose keys include those columns need no further shuffle.
+        """
+        keys = self._keys + self._salt
+        return self._rows.repartition(tasks_for(self._rows, n_rows), *keys), keys
+
+    def join(self, lookup: DataFrame, how: str = "inner", n_rows: int | None = None) -> DataFrame:
+        """The result of a plain inner, left, semi or anti join with a lookup that has few rows per key.
+
+        A join that yields much more than it reads is divided among tasks by the ``n_rows`` that are expected.
+        """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A salted {how} join would repeat rows of the lookup")
         if self._salt:
@@ -70,7 +99,8 @@ class SaltedRows:
                 raise TypeError(f"The keys {self._keys} must have the same types on both sides")
             last_salt = F.when(self._is_hot, SALTS - 1).otherwise(0)
             lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        return self._rows.join(lookup, self._keys + self._salt, how).drop("_salt")
+        rows = self._rows if n_rows is None else self.gathered(n_rows)[0]
+        return rows.join(lookup, self._keys + self._salt, how).drop("_salt")
 
     @contextmanager
     def held_in_place(self) -> Iterator[None]:

@@ -5,24 +5,39 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.dedup import top_per_key
 from reelmill.operators.ordering import with_position
-from reelmill.operators.skew import join_skewed, materialize_counts
+from reelmill.operators.skew import SaltedRows, can_broadcast, hot_keys, join_skewed, materialize_counts, tasks_for
 from reelmill.plans.ratings.similarity import FAN_RATING, nearest_films
 from reelmill.workspace import materialize
 
 # How much a film's similarity to a user's favourites multiplies its number of ratings.
 AFFINITY_WEIGHT = 20.0
 PLACES_PER_STRETCH = 10_000
+SIMILAR_FILMS = 10
 
 
-def _chart_places(users: DataFrame, n: int) -> DataFrame:
+def _chart_places(users: DataFrame, n: int, n_places: int) -> DataFrame:
     """The chart positions that are sure to hold each user's ``n`` most popular unrated movies."""
     last = F.col("n_train") + (n - 1)
     starts = F.explode(F.sequence(F.lit(0).cast("bigint"), last, F.lit(PLACES_PER_STRETCH)))
-    stretches = users.select("user_id", last.alias("last"), starts.alias("start")).repartition("user_id", "start")
+    stretches = users.select("user_id", last.alias("last"), starts.alias("start"))
+    stretches = stretches.repartition(tasks_for(users, n_places), "user_id", "start")
     stretch = F.sequence("start", F.least(F.col("start") + (PLACES_PER_STRETCH - 1), "last"))
     return stretches.select("user_id", F.explode(stretch).alias("position"))
 
 
+def _scores(offered: DataFrame, n_offers: int, hot_users: list[int]) -> DataFrame:
+    """Add up lists of ``offers`` to a ``score`` per user and movie. They are unpacked only after the shuffle."""
+    if hot_users:
+        # The offers to a very busy user are divided among tasks by movie, and so must travel one by one.
+        singly = F.transform("offers", lambda offer: F.array(offer))
+        lists = F.when(F.xxhash64("user_id").isin(hot_users), singly).otherwise(F.array("offers"))
+        offered = offered.withColumn("offers", F.explode(lists))
+    offered = offered.withColumn("first_id", F.col("offers")[0]["movie_id"])
+    gathered, keys = SaltedRows(offered, ["user_id"], ["first_id"], hot_users).gathered(n_offers)
+    score = F.min("n_ratings") * (1 + AFFINITY_WEIGHT * F.round(F.sum("similarity"), 9))
+    return gathered.select(*keys, F.inline("offers")).groupBy(*keys, "movie_id").agg(score.alias("score"))
+
+
 def recommend(train: DataFrame, users: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` best unrated movies for each ``user_id``, who has ``n_train`` training ratings.
 
@@ -33,19 +48,28 @@ def recommend(train: DataFrame, users: DataFrame, n: int = 10) -> DataFrame:
     counts = train.groupBy("movie_id").agg(F.count("*").alias("n_ratings"))
     chart, hot = materialize_counts(with_position(counts, [F.desc("n_ratings"), "movie_id"]), ["movie_id"], "n_ratings")
 
+    offer, is_favourite = F.struct("movie_id", "n_ratings", "similarity"), F.col("rating") >= FAN_RATING
+    n_rated, n_suggested = train.agg(F.count("*"), SIMILAR_FILMS * F.count_if(is_favourite)).first()
+    depth = F.col("n_train") + n
+    n_places, deepest = (figure or 0 for figure in users.agg(F.sum(depth), F.max(depth)).first())
+    hot_users = hot_keys(train, ["user_id"])
+
     popularity = chart.select(F.col("movie_id").alias("other_id"), "n_ratings")
-    similar = join_skewed(nearest_films(train), popularity, ["other_id"], spread_by=["movie_id"], hot=hot)
-    favourites = train.where(F.col("rating") >= FAN_RATING)
-    favourites = join_skewed(favourites, users.select("user_id"), ["user_id"], "left_semi", spread_by=["movie_id"])
-    suggested = join_skewed(favourites, materialize(similar), ["movie_id"], spread_by=["user_id"], hot=hot)
-    charted = join_skewed(_chart_places(users, n), chart, ["position"], spread_by=["user_id"])
-
-    offers = charted.select("user_id", "movie_id", "n_ratings", F.lit(0.0).alias("similarity")).union(
-        suggested.select("user_id", "other_id", "n_ratings", "similarity")
-    )
+    nearest = nearest_films(train, SIMILAR_FILMS)
+    similar = join_skewed(nearest, popularity, ["other_id"], spread_by=["movie_id"], hot=hot)
+    similar = similar.selectExpr("movie_id AS liked_id", "other_id AS movie_id", "n_ratings", "similarity")
+    similar = materialize(similar.groupBy("liked_id").agg(F.collect_list(offer)).toDF("movie_id", "offers"))
+    favourites = SaltedRows(train.where(is_favourite), ["user_id"], ["movie_id"], hot_users).join(users, "left_semi")
+    suggested = SaltedRows(favourites, ["movie_id"], ["user_id"], hot).join(similar, n_rows=n_suggested)
+
+    places, top = _chart_places(users, n, n_places), chart.where(F.col("position") < deepest)
+    if can_broadcast(deepest):
+        charted = places.join(F.broadcast(top), "position")
+    else:
+        charted = SaltedRows(places, ["position"], ["user_id"]).join(top, n_rows=n_places)
     # A rated movie is offered without popularity, which marks it in the same shuffle that adds the others up.
-    rated = train.select("user_id", "movie_id", F.lit(0), F.lit(0.0))
-    score = F.min("n_ratings") * (1 + AFFINITY_WEIGHT * F.round(F.sum("similarity"), 9))
-    scored = offers.union(rated).groupBy("user_id", "movie_id").agg(score.alias("score"))
+    plain = charted.select("user_id", "movie_id", "n_ratings").union(train.select("user_id", "movie_id", F.lit(0)))
+    offered = plain.withColumn("similarity", F.lit(0.0)).select("user_id", F.array(offer).alias("offers"))
+    scored = _scores(offered.union(suggested.select(*offered.columns)), n_places + n_rated + n_suggested, hot_users)
     best = top_per_key(scored.where(F.col("score") > 0), ["user_id"], [F.desc("score"), "movie_id"], n)
     return best.select("user_id", "place", "movie_id", "score")
