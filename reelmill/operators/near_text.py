@@ -21,15 +21,21 @@ def _masked_keys(texts: DataFrame, column: str, length_changes: list[int]) -> Da
     )
 
 
-def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+def one_edit_pairs(left: DataFrame, right: DataFrame | str) -> DataFrame:
     """All pairs of texts within one inserted, deleted or replaced code point, with ``edits`` of 0 or 1.
 
     Each side is one text column, and the two names must differ. One edit touches one segment of the
     right text and leaves the rest equal, so no pair is missed. Repeated texts are joined only once.
+
+    To pair different texts of one table, in both directions, give the second column's name as ``right``. Only the
+    shorter text then looks for the longer, and one shuffle serves both sides.
     """
-    (left_name,), (right_name,) = left.columns, right.columns
-    left_keys = _masked_keys(left.dropna().distinct(), left_name, [-1, 0, 1])
-    right_keys = _masked_keys(right.dropna().distinct(), right_name, [0])
+    within = isinstance(right, str)
+    (left_name,), (right_name,) = left.columns, [right] if within else right.columns
+    left_keys = _masked_keys(left.dropna().distinct().toDF("text"), "text", [0, 1] if within else [-1, 0, 1])
+    right_keys = left_keys if within else _masked_keys(right.dropna().distinct().toDF("text"), "text", [0])
     # Spark's size estimates ignore how many keys a text yields, so it must not choose a broadcast.
-    candidates = left_keys.join(right_keys.hint("merge"), "_key").select(left_name, right_name).distinct()
+    met = left_keys.alias("a").join(right_keys.alias("b").hint("merge"), "_key")
+    met = met.where("a.text != b.text") if within else met
+    candidates = met.select("a.text", "b.text").toDF(left_name, right_name).distinct()
     return candidates.withColumn("edits", F.levenshtein(left_name, right_name, 1)).where(F.col("edits") >= 0)

@@ -224,8 +224,9 @@ class Overlaps:
         """Repeat rows for every item of their ``profile_a``."""
         return join_skewed(self.profiles.toDF(name, "profile_a"), rows, ["profile_a"], spread_by=[name])
 
-    def _with_group_counts(self, pairs: DataFrame) -> DataFrame:
-        for end, other in ("ab", "ba"):
+    def _with_group_counts(self, pairs: DataFrame, ends: str = "ab") -> DataFrame:
+        for end in ends:
+            other = "ab".replace(end, "")
             lookup = self._counts.toDF(f"item_{end}", f"n_groups_{end}")
             pairs = join_skewed(pairs, lookup, [f"item_{end}"], spread_by=[f"item_{other}"], hot=self._hot_items)
         return pairs
@@ -247,6 +248,7 @@ class Overlaps:
 
         An item stands for another if it has no more groups in all, yet shares with ``item_a`` every group that the
         other does. A profile's item with the fewest groups thus stands for all those that share no small group.
+        Each pair has its ``n_shared`` and ``n_groups_b``.
         """
         pairs = _both_ways(self.near, _PAIR, _PAIR)
         if self.far is not None:
@@ -257,7 +259,7 @@ class Overlaps:
             offered = self._for_each_item(reached.where("place = 1 OR profile_a = profile_b"), "item_a")
             pairs = pairs.union(offered.where("item_a != item_b").select(*pairs.columns))
             pairs = pairs.groupBy(*_PAIR).agg(F.max("n_shared").alias("n_shared"))
-        return self._with_group_counts(pairs)
+        return self._with_group_counts(pairs, "b")
 
     def closest_pairs(self, n: int) -> DataFrame:
         """Pairs in both directions that include the ``n`` best ``item_b`` of each ``item_a`` by Jaccard similarity.

@@ -45,7 +45,7 @@ def _spellings(credits: DataFrame) -> DataFrame:
 def _similar_spellings(credits: DataFrame) -> DataFrame:
     """Each ``spelling`` beside every similar one that is more ``usual``, or as usual and earlier in the alphabet."""
     spellings, pair = materialize(_spellings(credits)), ["spelling", "usual"]
-    edited = one_edit_pairs(spellings.select("spelling"), spellings.select(F.col("spelling").alias("usual")))
+    edited = one_edit_pairs(spellings.select("spelling"), "usual")
     shortened = spellings.select("spelling", F.explode("short_forms").alias("usual"), F.lit(None).alias("edits"))
     near = edited.union(shortened).union(shortened.select("usual", "spelling", "edits"))
     near = near.where("spelling != usual").groupBy(*pair).agg(F.min("edits").alias("edits"))
@@ -67,21 +67,37 @@ def _most_usual(similar: DataFrame, name: str, *within: str) -> DataFrame:
     return onward.select(*keys, F.coalesce("further", "usual").alias(name))
 
 
-def _careers(credits: DataFrame) -> DataFrame:
-    """The ``career`` of each ``family`` and ``imdb_id`` that has a partner. No long cast is paired up."""
-    members = materialize(credits.select("family", "imdb_id").dropna().distinct().toDF("item", "group"))
+def _ties(members: DataFrame) -> DataFrame:
+    """The partners ``item_b`` that tie each ``group`` of each ``item_a``. The lowest of them is its ``lead``."""
     # A partner that stands for another is as loyal and as closely bound, so it ties every film that the other would.
     met = Overlaps(members, min_shared=2).covering_pairs()
     partners = met.where(F.col("n_shared") >= PARTNER_LOYALTY * F.col("n_groups_b"))
     partners = partners.selectExpr("item_a", "item_b", "n_shared * n_shared / n_groups_b AS bond")
     their_films = join_skewed(members.toDF("item_b", "group"), partners, ["item_b"], spread_by=["group"])
     together = their_films.join(members.toDF("item_a", "group"), ["item_a", "group"], "left_semi")
-    strongest = F.max("bond").over(Window.partitionBy("item_a", "group"))
-    ties = together.withColumn("strongest", strongest).where(F.col("bond") >= BOND_SHARE * F.col("strongest"))
-    edges = ties.select(F.xxhash64("item_a", "group"), F.xxhash64(F.lit("partner"), "item_a", "item_b"))
-    careers = connected_components(edges.toDF("a", "b"))
-    nodes = members.withColumn("node", F.xxhash64("item", "group"))
-    return nodes.join(careers, "node").drop("node").toDF("family", "imdb_id", "career")
+    film = Window.partitionBy("item_a", "group")
+    ties = together.withColumn("strongest", F.max("bond").over(film))
+    ties = ties.where(F.col("bond") >= BOND_SHARE * F.col("strongest"))
+    return ties.select("item_a", "group", "item_b", F.min("item_b").over(film).alias("lead"))
+
+
+def _careers(credits: DataFrame) -> DataFrame:
+    """The ``career`` of each ``family`` and ``imdb_id`` that has a partner. No long cast is paired up.
+
+    Films with the same lead are in one career, and so are leads that have a partner in common. Only the leads
+    therefore need to be connected, of which a steady team gives each member one or two.
+    """
+    worked_on = materialize(credits.select("family", "imdb_id").dropna().distinct())
+    item, group = F.xxhash64("family"), F.xxhash64("imdb_id")
+    ties = materialize(_ties(worked_on.select(item.alias("item"), group.alias("group"))))
+    first_lead = F.min("lead").over(Window.partitionBy("item_a", "item_b"))
+    links = ties.select("item_a", "lead", first_lead.alias("first_lead")).where("lead != first_lead").distinct()
+    node = F.xxhash64("item_a", "lead")
+    linked = connected_components(links.select(node.alias("a"), F.xxhash64("item_a", "first_lead").alias("b")))
+    led = ties.where("item_b = lead").select(F.xxhash64("item_a", "group").alias("work"), node.alias("node"))
+    careers = join_skewed(led, linked, ["node"], "left", spread_by=["work"])
+    careers = careers.select("work", F.coalesce("component", "node").alias("career"))
+    return worked_on.withColumn("work", F.xxhash64(item, group)).join(careers, "work").drop("work")
 
 
 def _with_name_keys(credits: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
+from reelmill import workspace
 from reelmill.operators import overlap, skew
 from reelmill.session import build_session
 from tests import odd_tables
@@ -61,3 +63,17 @@ def as_if_large(spark):
         yield
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stored_steps(monkeypatch) -> list[SimpleNamespace]:
+    """The column ``types`` and ``n_rows`` of every intermediate table that is stored during a test."""
+    steps, save = [], workspace.save
+
+    def recording(rows, path):
+        stored = save(rows, path)
+        steps.append(SimpleNamespace(types=dict(rows.dtypes), n_rows=stored.count()))
+        return stored
+
+    monkeypatch.setattr(workspace, "save", recording)
+    return steps
