@@ -13,13 +13,13 @@ from reelmill.plans.learning.tastes import predict_ratings
 
 def predict_held_out_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active user's latest rating, beside a prediction learnt from all other ratings."""
-    train, test = hold_out_latest(FilmData(spark, data_dir).current_ratings)
+    train, test = hold_out_latest(FilmData(spark, data_dir).valid_ratings)
     return predict_ratings(train, test.select("user_id", "movie_id", "rating"))
 
 
 def recommend_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten films for each active user, chosen without seeing that user's latest rating."""
-    train, test = hold_out_latest(FilmData(spark, data_dir).current_ratings)
+    train, test = hold_out_latest(FilmData(spark, data_dir).valid_ratings)
     return recommend(train, test.select("user_id", "n_train"))
 
 

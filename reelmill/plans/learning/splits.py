@@ -2,9 +2,11 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmill.operators.skew import SaltedRows
+from reelmill.plans.ratings.validity import latest_ratings
 from reelmill.workspace import materialize
 
 # Films released from this year on are held back.
@@ -24,16 +26,24 @@ class HeldOut(NamedTuple):
     test: DataFrame
 
 
-def hold_out_latest(current: DataFrame) -> HeldOut:
-    """Hold back each active user's latest rating; of several at that time, the highest movie id.
+def _mark_latest(ratings: DataFrame, keys: list[str], weight: Column) -> DataFrame:
+    """Give each key's latest rating the key's total weight as ``n``. Its other ratings get no ``n`` and no time."""
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("rated_epoch"), F.desc("movie_id"))
+    whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = ratings.withColumns({"place": F.row_number().over(newest_first), "n": F.sum(weight).over(whole)})
+    marks = (F.when(F.col("place") == 1, F.col(name)).alias(name) for name in ("rated_epoch", "n"))
+    return ranked.select("user_id", "movie_id", "rating", *marks)
 
-    The test rows also say how many ratings their user has left for training, in ``n_train``.
+
+def hold_out_latest(valid: DataFrame) -> HeldOut:
+    """Of the ratings that count, hold back each active user's latest; of several at that time, the highest movie id.
+
+    The test rows also say how many ratings their user has left for training, in ``n_train``. The log is shuffled and
+    stored once. A very busy user is divided among tasks, whose latest ratings are then compared.
     """
-    current = materialize(current)
-    users = current.groupBy("user_id").agg(
-        F.max(F.struct("rated_epoch", "movie_id", "rating")).alias("latest"), F.count("*").alias("n")
-    )
-    active = users.where(F.col("n") >= MIN_RATINGS)
-    test = materialize(active.select("user_id", "latest.movie_id", "latest.rating", (F.col("n") - 1).alias("n_train")))
-    train = current.drop("rated_epoch").join(test, ["user_id", "movie_id"], "left_anti")
-    return HeldOut(materialize(train), test)
+    gathered, keys = SaltedRows(valid, ["user_id"], ["movie_id"]).gathered(valid.count())
+    current = materialize(_mark_latest(latest_ratings(gathered, keys), keys, F.lit(1)))
+    n, columns = F.col("n"), ["user_id", "movie_id", "rating"]
+    finalists = materialize(_mark_latest(current.where(n.isNotNull()), ["user_id"], n))
+    train = current.where(n.isNull()).union(finalists.where(n.isNull() | (n < MIN_RATINGS)))
+    return HeldOut(train.select(*columns), finalists.where(n >= MIN_RATINGS).select(*columns, (n - 1).alias("n_train")))

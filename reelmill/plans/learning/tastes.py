@@ -5,9 +5,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.ordering import with_running_total
-from reelmill.operators.skew import join_skewed, materialize_counts
+from reelmill.operators.skew import SaltedRows, can_broadcast, join_skewed, materialize_counts
 from reelmill.plans.ratings.validity import RATING_SCALE
-from reelmill.workspace import materialize
 
 # Offsets are pulled towards 0 as if by this many ratings.
 SHRINKAGE = 3.0
@@ -18,9 +17,12 @@ RATINGS_PER_BLOCK = 5_000_000
 
 
 class _Side:
-    """The users or the movies: an offset each, and dense 32-bit numbers as ALS needs them."""
+    """The users or the movies: an offset each, and dense 32-bit numbers as ALS needs them.
 
-    def __init__(self, ratings: DataFrame, key: str, other_key: str, residual: Column):
+    A side that ``may_broadcast`` is sent to the ratings for as long as it is small enough.
+    """
+
+    def __init__(self, ratings: DataFrame, key: str, other_key: str, residual: Column, may_broadcast: bool = False):
         self._key, self._other_key = key, other_key
         self.offset, self.number, self.tastes = f"{key}_offset", f"{key}_number", f"{key}_tastes"
         n = F.count("*")
@@ -31,10 +33,16 @@ class _Side:
         )
         numbered = with_running_total(offsets, [key], F.col("_stand_ins"), "_first")
         self._table, self._hot = materialize_counts(numbered, [key], "_n")
+        n_ids, self._n_ratings = self._table.agg(F.count("*"), F.sum("_n")).first()
+        self._is_broadcast = may_broadcast and can_broadcast(n_ids)
 
     def describe(self, pairs: DataFrame) -> DataFrame:
         """Add the offset and the stand-in's number to training ratings."""
-        known = join_skewed(pairs, self._table, [self._key], spread_by=[self._other_key], hot=self._hot)
+        if self._is_broadcast:
+            known = pairs.join(F.broadcast(self._table), self._key)
+        else:
+            salted = SaltedRows(pairs, [self._key], [self._other_key], self._hot)
+            known = salted.join(self._table, n_rows=self._n_ratings)
         # Drawing by the pair keeps all stand-ins connected, so that their vectors lie in one space.
         number = F.col("_first") + F.pmod(F.hash(self._key, self._other_key), F.col("_stand_ins"))
         return known.select(*pairs.columns, self.offset, number.alias(self.number))
@@ -42,7 +50,8 @@ class _Side:
     def with_tastes(self, pairs: DataFrame, factors: DataFrame, rank: int) -> DataFrame:
         """Add the offset and the one vector of ``tastes`` of each real id, which are 0 and null if it is new."""
         numbers = F.explode(F.sequence("_first", F.col("_first") + F.col("_stand_ins") - 1))
-        parts = self._table.withColumn("id", numbers).join(factors, "id")
+        asked = self._table.join(pairs.select(self._key).distinct(), self._key, "left_semi")
+        parts = asked.withColumn("id", numbers).join(factors, "id")
         tastes = F.array(*(F.avg(F.col("features")[n]) for n in range(rank))).alias(self.tastes)
         learnt = parts.groupBy(self._key).agg(F.min(self.offset).alias(self.offset), tastes)
         known = join_skewed(pairs, learnt, [self._key], "left", spread_by=[self._other_key], hot=self._hot)
@@ -57,17 +66,17 @@ def predict_ratings(train: DataFrame, wanted: DataFrame, rank: int = 4, sweeps:
     n_train, mean = train.agg(F.count("*"), F.avg("rating")).first()
     if not n_train:
         return wanted.withColumn("predicted", F.lit(sum(RATING_SCALE) / len(RATING_SCALE)))
-    movies = _Side(train, "movie_id", "user_id", F.col("rating") - mean)
+    movies = _Side(train, "movie_id", "user_id", F.col("rating") - mean, may_broadcast=True)
     users = _Side(movies.describe(train), "user_id", "movie_id", F.col("rating") - mean - F.col(movies.offset))
     expected = mean + F.col(movies.offset) + F.col(users.offset)
 
-    residuals = users.describe(movies.describe(train)).select(
+    residuals = movies.describe(users.describe(train)).select(
         users.number, movies.number, (F.col("rating") - expected).alias("residual")
     )
     blocks = max(train.sparkSession.sparkContext.defaultParallelism, n_train // RATINGS_PER_BLOCK)
     als = ALS(rank=rank, maxIter=sweeps, regParam=0.1, seed=seed, checkpointInterval=5).setNumBlocks(blocks)
     als.setUserCol(users.number).setItemCol(movies.number).setRatingCol("residual")
-    model = als.fit(materialize(residuals))
+    model = als.fit(residuals)
     scored = users.with_tastes(movies.with_tastes(wanted, model.itemFactors, rank), model.userFactors, rank)
 
     match = sum(F.col(users.tastes)[n] * F.col(movies.tastes)[n] for n in range(rank))

@@ -1,5 +1,6 @@
 """Which rows of the rating log can be trusted, and which of a user's ratings counts."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -52,9 +53,12 @@ def rating_and_time(packed: Column) -> list[Column]:
     return [(packed % 16 / 2).alias("rating"), F.shiftright(packed, 4).alias("rated_epoch")]
 
 
-def latest_ratings(valid: DataFrame) -> DataFrame:
-    """Each user's latest valid rating of each movie; of two in the same second, the higher."""
-    return valid.groupBy("user_id", "movie_id").agg(*rating_and_time(F.max(precedence())))
+def latest_ratings(valid: DataFrame, user_keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Each user's latest valid rating of each movie; of two in the same second, the higher.
+
+    ``user_keys`` may add columns that follow from the user and the movie, such as a salt.
+    """
+    return valid.groupBy(*user_keys, "movie_id").agg(*rating_and_time(F.max(precedence())))
 
 
 def split_by_validity(ratings: DataFrame, path: str) -> DataFrame:
