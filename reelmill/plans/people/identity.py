@@ -33,9 +33,14 @@ _MIDDLE_INITIALS = r"(?<= )(\p{L}\.? )+"
 _REST_OF_FIRST_NAME = r"(?<=^\p{L})\S+(?= )"
 
 
+def _in_order() -> Column:
+    """The ``person``, with a surname that was put first moved to the end."""
+    return F.regexp_replace("person", r"^([^,]+), (?![JS]r\b)([^,]+)$", "$2 $1")
+
+
 def _spellings(credits: DataFrame) -> DataFrame:
     """Each ``spelling`` with its number ``n`` of credits and the spellings that would abbreviate it."""
-    name = F.max("in_order")
+    name = F.max(_in_order())
     plain = F.regexp_replace(name, _MIDDLE_INITIALS, "")
     forms = F.array(plain, *(F.regexp_replace(full, _REST_OF_FIRST_NAME, "") for full in (name, plain)))
     short_forms = F.array_distinct(F.transform(forms, lambda form: fold_name(form))).alias("short_forms")
@@ -100,27 +105,36 @@ def _careers(credits: DataFrame) -> DataFrame:
     return worked_on.withColumn("work", F.xxhash64(item, group)).join(careers, "work").drop("work")
 
 
-def _with_name_keys(credits: DataFrame) -> DataFrame:
-    """Add each credit's ``career``, if it has one, and the ``name_key`` that its spelling stands for."""
-
-    def beside(rows: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:
-        return join_skewed(rows, lookup, ["spelling", *keys], "left", spread_by=["imdb_id"])
-
-    similar = _similar_spellings(credits)
-    related = beside(credits, _most_usual(similar, "family"))
-    related = materialize(related.withColumn("family", F.coalesce("family", "spelling")))
-    placed = materialize(join_skewed(related, _careers(related), ["family", "imdb_id"], "left"))
-
-    stints = placed.select("spelling", "career").dropna().distinct()
+def _readings(similar: DataFrame, stints: DataFrame) -> DataFrame:
+    """The ``name_key`` of each ``spelling`` that stands for another in a ``career``, or outside any if that is null."""
     shared = similar.join(stints, "spelling").join(stints.toDF("usual", "career"), ["usual", "career"], "left_semi")
     shared = materialize(shared)
     is_rare = (F.col("n") <= STRAY_CREDITS) & (F.col("n_usual") >= STRAY_RATIO * F.col("n"))
     strays = similar.where(is_rare & F.isnotnull("edits") & (F.length("spelling") >= STRAY_LENGTH))
     # Outside any career, a spelling is read as it is inside one.
-    loose = _most_usual(strays.unionByName(shared.drop("career")), "when_loose")
-    read = beside(materialize(beside(placed, loose)), _most_usual(shared, "in_career", "career"), "career")
-    name_key = F.coalesce("in_career", F.when(F.isnull("career"), F.col("when_loose")), "spelling")
-    return materialize(read.withColumn("name_key", name_key))
+    loose = _most_usual(strays.unionByName(shared.drop("career")), "name_key")
+    return _most_usual(shared, "name_key", "career").unionByName(loose, allowMissingColumns=True)
+
+
+def _with_name_keys(credits: DataFrame) -> DataFrame:
+    """Add each credit's ``career``, if it has one, and replace its ``spelling`` by the ``name_key`` that it stands for.
+
+    Most spellings have no more usual one. Their credits stay where they are while the others are looked up.
+    """
+    similar = _similar_spellings(credits)
+    heads = _most_usual(similar, "head")
+    related = materialize(join_skewed(credits, heads, ["spelling"], "left", spread_by=["imdb_id"]))
+    family = F.coalesce("head", "spelling").alias("family")
+    careers = _careers(related.select(family, "imdb_id"))
+    placed = join_skewed(related.select("*", family), careers, ["family", "imdb_id"], "left")
+    placed = materialize(placed.drop("family"))
+
+    stint = F.struct("spelling", "career").alias("stint")
+    readings = _readings(similar, placed.select("spelling", "career").dropna().distinct()).select(stint, "name_key")
+    variants = placed.where("head IS NOT NULL").select("*", stint)
+    read = materialize(join_skewed(variants, readings, ["stint"], "left", spread_by=["imdb_id"]).drop("stint"))
+    named = read.unionByName(placed.where("head IS NULL"), allowMissingColumns=True)
+    return named.withColumn("name_key", F.coalesce("name_key", "spelling")).drop("head", "spelling")
 
 
 def _namesakes(named: DataFrame) -> DataFrame:
@@ -141,9 +155,9 @@ def _circumstances() -> Column:
     return F.array(*(F.xxhash64(F.lit(n), *facts[:n]) for n in (3, 2, 1)))
 
 
-def _with_namesakes(named: DataFrame) -> DataFrame:
+def _with_namesakes(named: DataFrame, namesakes: DataFrame) -> DataFrame:
     """Add each credit's ``namesake``. One outside the careers goes to the busiest in its role and decade."""
-    known = join_skewed(named, _namesakes(named), ["name_key", "career"], "left", spread_by=["imdb_id"])
+    known = join_skewed(named, namesakes, ["name_key", "career"], "left", spread_by=["imdb_id"])
     known = materialize(known.withColumn("circumstances", _circumstances()))
     seen = known.dropna(subset=["namesake"]).select("namesake", F.explode("circumstances").alias("circumstance"))
     busiest = dedup_keep_first(seen.groupBy(*seen.columns).count(), ["circumstance"], [F.desc("count"), "namesake"])
@@ -161,11 +175,15 @@ def resolve_people(credits: DataFrame) -> DataFrame:
     Credits have an ``imdb_id``, a ``role``, a ``year`` and the tidied name as ``person``; any may be null. The
     canonical name is the commonest way to write it. A credit without a name gets nulls.
     """
-    in_order = F.regexp_replace("person", r"^([^,]+), (?![JS]r\b)([^,]+)$", "$2 $1")
-    named = _with_name_keys(materialize(credits.withColumns({"in_order": in_order, "spelling": fold_name(in_order)})))
+    named = _with_name_keys(materialize(credits.withColumn("spelling", fold_name(_in_order()))))
     written = named.groupBy("name_key", F.col("person").alias("canonical_name")).count()
     usual = dedup_keep_first(written, ["name_key"], [F.desc("count"), F.desc("canonical_name")]).drop("count")
-    resolved = _with_namesakes(materialize(join_skewed(named, usual, ["name_key"], "left", spread_by=["imdb_id"])))
+    namesakes = _namesakes(named)
+    divided = namesakes.select("name_key", F.lit(True).alias("is_divided")).distinct()
+    names = usual.join(divided, "name_key", "left")
+    labelled = materialize(join_skewed(named, names, ["name_key"], "left", spread_by=["imdb_id"]))
+    resolved = _with_namesakes(labelled.where("is_divided"), namesakes)
+    resolved = resolved.unionByName(labelled.where("is_divided IS NULL"), allowMissingColumns=True)
     has_name = F.isnotnull("name_key")
     return resolved.select(
         *credits.columns,

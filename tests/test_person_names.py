@@ -86,6 +86,11 @@ def test_careers_are_the_same_whichever_casts_count_as_large(spark, monkeypatch)
     assert careers(7) == paired_up
 
 
+def test_credits_without_variants_or_namesakes_sit_out_those_steps(spark, stored_steps):
+    resolve_people(frame(spark, CREDITS, "imdb_id string, role string, person string, year int"))
+    assert sum("person" in step.types and step.n_rows == len(CREDITS) for step in stored_steps) <= 4
+
+
 @pytest.fixture(scope="module")
 def resolved(spark, as_if_large) -> list:
     return resolve_people(frame(spark, CREDITS, "imdb_id string, role string, person string, year int")).collect()
