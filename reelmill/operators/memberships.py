@@ -4,10 +4,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.skew import HotKeys, SaltedRows
+from reelmill.operators.skew import HotKeys, SaltedRows, can_broadcast
 from reelmill.workspace import materialize_measured, release
 
 MAX_SOLVER_STEPS = 1_000
@@ -33,23 +33,31 @@ def held_memberships(rows: DataFrame, hot_groups: HotKeys | None = None) -> Iter
         yield Memberships(by_item, by_group)
 
 
-def _with_image(state: DataFrame, memberships: Memberships, weights: DataFrame) -> DataFrame:
-    """Add ``guess_image``, the left-hand side of every equation evaluated at ``guess``."""
-    spread = memberships.by_item.join(state.select("item", "guess")).drop("item")
-    # The weights travel in the same shuffle as the sums, which saves a join.
-    totals = spread.unionByName(weights.select("group", "weight"), allowMissingColumns=True).groupBy("group").agg(
-        F.sum("guess").alias("total"), F.sum("weight").alias("weight")
-    )
-    pulls = memberships.by_group.join(totals).groupBy("item").agg(
-        F.sum(F.col("weight") * F.col("total")).alias("pull"), F.sum("weight").alias("own_pull")
-    )
-    image = (F.col("diagonal") + F.col("own_pull")) * F.col("guess") - F.col("pull")
-    return state.join(pulls, "item").select(*state.columns, image.alias("guess_image"))
+def _guess() -> Column:
+    return F.col("residual") / F.col("diagonal")
+
+
+def _with_image(state: DataFrame, memberships: Memberships, weights: SaltedRows, n_items: int) -> DataFrame:
+    """Add ``guess_image``, the left-hand side of every equation evaluated at the guess."""
+    guesses = state.select("item", _guess().alias("guess"))
+    if can_broadcast(n_items):
+        # Each group is then added up where its members already lie.
+        spread = memberships.by_group.rows.join(F.broadcast(guesses), "item")
+    else:
+        spread = memberships.by_item.join(guesses)
+    totals = weights.join(spread.groupBy("group").agg(F.sum("guess").alias("total")))
+    sums, kept = [F.sum(F.col("weight") * F.col("total")).alias("pull")], state.columns
+    # An item's pull on itself never changes, so only the first step adds it up.
+    if "own_pull" not in kept:
+        sums, kept = [*sums, F.sum("weight").alias("own_pull")], [*kept, "own_pull"]
+    pulls = memberships.by_group.join(totals).groupBy("item").agg(*sums)
+    image = (F.col("diagonal") + F.col("own_pull")) * _guess() - F.col("pull")
+    return state.join(pulls, "item").select(*kept, image.alias("guess_image"))
 
 
 def _advance(state: DataFrame, carry: float, step: float) -> DataFrame:
     """Move the solution along the guess plus a carried part of the last direction."""
-    direction = F.col("guess") + carry * F.col("direction")
+    direction = _guess() + carry * F.col("direction")
     direction_image = F.col("guess_image") + carry * F.col("direction_image")
     moved = {
         "solution": F.col("solution") + step * direction,
@@ -57,7 +65,7 @@ def _advance(state: DataFrame, carry: float, step: float) -> DataFrame:
         "direction": direction,
         "direction_image": direction_image,
     }
-    return state.withColumns(moved).drop("guess", "guess_image")
+    return state.withColumns(moved).drop("guess_image")
 
 
 def solve_coupled(memberships: Memberships, weights: DataFrame, equations: DataFrame) -> DataFrame:
@@ -69,22 +77,24 @@ def solve_coupled(memberships: Memberships, weights: DataFrame, equations: DataF
     ``tolerance``. The method is conjugate gradients in the form of Chronopoulos and Gear (1989), whose
     two sums per step are measured while the step is written.
     """
-    residual, guess, zero = F.col("residual"), F.col("guess"), F.lit(0.0)
-    state = equations.withColumns(
-        {"solution": zero, "residual": F.col("target"), "direction": zero, "direction_image": zero}
+    residual, guess, zero, n_items = F.col("residual"), _guess(), F.lit(0.0), equations.count()
+    state = equations.select("item", "diagonal", "tolerance", F.col("target").alias("residual")).withColumns(
+        {"solution": zero, "direction": zero, "direction_image": zero}
     )
+    held_weights = SaltedRows(weights.select("group", "weight"), ["group"], hot=[])
     last_size, step, superseded = float("inf"), 1.0, state
-    for _ in range(MAX_SOLVER_STEPS):
-        if state.where(F.abs(residual) > F.col("tolerance")).isEmpty():
-            return state.select(*equations.columns, "solution")
-        state, sums = materialize_measured(
-            _with_image(state.withColumn("guess", residual / F.col("diagonal")), memberships, weights),
-            size=F.sum(residual * guess),
-            curvature=F.sum(F.col("guess_image") * guess),
-        )
-        release(superseded)
-        superseded = state
-        carry, last_size = sums["size"] / last_size, sums["size"]
-        step = last_size / (sums["curvature"] - carry * last_size / step)
-        state = _advance(state, carry, step)
+    with held_weights.held_in_place():
+        for _ in range(MAX_SOLVER_STEPS):
+            if state.where(F.abs(residual) > F.col("tolerance")).isEmpty():
+                return equations.join(state.select("item", "solution"), "item")
+            state, sums = materialize_measured(
+                _with_image(state, memberships, held_weights, n_items),
+                size=F.sum(residual * guess),
+                curvature=F.sum(F.col("guess_image") * guess),
+            )
+            release(superseded)
+            superseded = state
+            carry, last_size = sums["size"] / last_size, sums["size"]
+            step = last_size / (sums["curvature"] - carry * last_size / step)
+            state = _advance(state, carry, step)
     raise RuntimeError(f"No solution within the tolerance after {MAX_SOLVER_STEPS} steps")

@@ -170,3 +170,19 @@ def test_one_edit_join_misses_no_pair(spark, monkeypatch, max_segments):
     expected = [(a, b, edit_distance(a, b)) for a, b in product(texts, texts) if edit_distance(a, b) <= 1]
     table = frame(spark, [(text,) for text in [*texts, *texts, None]], "a string")
     assert_same_rows(near_text.one_edit_pairs(table, table.toDF("b")).collect(), expected)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_the_solver_moves_only_its_own_columns_with_or_without_broadcasts(
+    spark, monkeypatch, stored_steps, broadcast_rows
+):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    rows = [(0, 0, 5.0), (0, 1, 3.0), (1, 0, 4.0), (1, 1, 1.0), (1, 2, 0.5), (2, 2, 2.0)]
+    design = np.array([[column in (movie, 3 + user) for column in range(6)] for user, movie, _ in rows], float)
+    ratings = np.array([row[2] for row in rows])
+    offsets = np.linalg.solve(design.T @ design + 10 * np.eye(6), design.T @ (ratings - ratings.mean()))
+
+    found = sorted(debiased_scores(frame(spark, rows, "user_id int, movie_id int, rating double")).collect())
+    assert [row[:3] for row in found] == [(0, 2, 4.5), (1, 2, 2.0), (2, 2, 1.25)]
+    assert [row.score for row in found] == pytest.approx(ratings.mean() + offsets[:3], abs=0.0004)
+    assert {"mean_rating" in step.types for step in stored_steps if "residual" in step.types} == {False}
