@@ -4,7 +4,7 @@ The input is distinct, materialized rows of ``item`` and ``group``. The network
 out, so a group of ``n`` members costs ``n`` rows rather than ``n²`` edges.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.memberships import held_memberships, solve_coupled
@@ -12,29 +12,47 @@ from reelmill.operators.overlap import Overlaps
 from reelmill.operators.skew import join_skewed, materialize_counts
 from reelmill.workspace import materialize, save, scratch_path
 
+# Groups of these kinds are numbered apart.
+_KINDS = _GIVEN, _OF_PAIR, _OF_PROFILES = range(3)
+
+
+def _new_number(kind: int) -> Column:
+    return F.monotonically_increasing_id() * len(_KINDS) + kind
+
+
+def _numbered(members: DataFrame, side: str, other: str) -> tuple[DataFrame, DataFrame]:
+    """The memberships with numbers in place of one side's keys, and the ``number`` of each key."""
+    counts = members.groupBy(side).count().withColumn("number", _new_number(_GIVEN))
+    numbers, hot = materialize_counts(counts, [side], "count")
+    joined = join_skewed(members, numbers, [side], spread_by=[other], hot=hot)
+    return joined.select(F.col("number").alias(side), other), numbers.drop("count")
+
 
 def _corrections_by_profile(far: DataFrame, profiles: DataFrame) -> DataFrame:
     """One group for all items of two profiles. Each profile's own group takes back what that adds within it."""
     weight, ends, is_mixed = 1 - F.col("n_shared"), F.array("profile_a", "profile_b"), F.expr("profile_a < profile_b")
     sides = far.select(F.explode(F.array_distinct(ends)).alias("profile"), *far.columns)
-    mixed = sides.where(is_mixed).select("profile", ends.alias("ends"), weight.alias("weight"))
+    mixed = far.where(is_mixed).select(ends.alias("ends"), weight.alias("weight"))
     own = sides.groupBy("profile").agg(F.array("profile"), F.sum(F.when(is_mixed, -weight).otherwise(weight)))
-    members = join_skewed(profiles, mixed.union(own).where("weight != 0"), ["profile"], spread_by=["item"])
-    return members.select("item", F.to_json(F.struct("ends")), "weight")
+    groups = mixed.union(own.drop("profile")).where("weight != 0").withColumn("group", _new_number(_OF_PROFILES))
+    groups = materialize(groups).withColumn("profile", F.explode("ends"))
+    members = join_skewed(profiles, groups, ["profile"], spread_by=["item"])
+    return members.select("item", "group", "weight")
 
 
 def _each_neighbour_once(members: DataFrame) -> DataFrame:
     """Weighted memberships in which the groups that two items share add up to a weight of 1.
 
     Items that share ``n`` groups get a further group with the weight ``1 - n``: whole profiles at a time for the
-    large groups, and pair by pair for what small groups add to that.
+    large groups, and pair by pair for what small groups add to that. The given groups must have been numbered.
     """
     overlaps, pair = Overlaps(members, min_shared=2), F.array("item_a", "item_b")
     weight = F.expr("greatest(n_large, 1) - n_shared").alias("weight")
-    corrections = overlaps.near.select(F.explode(pair).alias("item"), F.to_json(pair).alias("group"), weight)
+    pairs = overlaps.near.withColumn("group", _new_number(_OF_PAIR))
+    corrections = pairs.select(F.explode(pair).alias("item"), "group", weight)
     if overlaps.far is not None:
         corrections = corrections.union(_corrections_by_profile(overlaps.far, overlaps.profiles))
-    return corrections.union(members.select("item", F.to_json(F.array("group")), F.lit(1)))
+    return corrections.union(members.select("item", "group", F.lit(1)))
 
 
 def pagerank(members: DataFrame, damping: float = 0.85, error: float = 0.009) -> DataFrame:
@@ -43,7 +61,10 @@ def pagerank(members: DataFrame, damping: float = 0.85, error: float = 0.009) ->
     Each score is within the relative ``error`` of the exact one. The system's inverse has no negative
     entry, so missing every target by at most that share bounds every score by the same share.
     """
-    weighted = materialize(_each_neighbour_once(members))
+    # Every step of the solver moves its keys, and numbers are far smaller than names or pairs of names.
+    with_items, names = _numbered(members, "item", "group")
+    numbered, _ = _numbered(materialize(with_items), "group", "item")
+    weighted = materialize(_each_neighbour_once(materialize(numbered)))
     groups, hot_groups = materialize_counts(weighted.groupBy("group", "weight").count(), ["group"], "count")
     n_neighbours = F.sum(F.col("weight") * (F.col("count") - 1))
     with held_memberships(weighted, hot_groups) as memberships:
@@ -55,7 +76,8 @@ def pagerank(members: DataFrame, damping: float = 0.85, error: float = 0.009) ->
             F.lit((1 - damping) * error).alias("tolerance"),
         )
         solved = solve_coupled(memberships, groups, materialize(equations.where(F.col("n_neighbours") > 0)))
-    return solved.select("item", "n_neighbours", (F.col("diagonal") * F.col("solution")).alias("score"))
+    named = solved.withColumnRenamed("item", "number").join(names, "number")
+    return named.select("item", "n_neighbours", (F.col("diagonal") * F.col("solution")).alias("score"))
 
 
 def distances_from(members: DataFrame, sources: DataFrame) -> DataFrame:

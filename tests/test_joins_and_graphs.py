@@ -186,3 +186,11 @@ def test_the_solver_moves_only_its_own_columns_with_or_without_broadcasts(
     assert [row[:3] for row in found] == [(0, 2, 4.5), (1, 2, 2.0), (2, 2, 1.25)]
     assert [row.score for row in found] == pytest.approx(ratings.mean() + offsets[:3], abs=0.0004)
     assert {"mean_rating" in step.types for step in stored_steps if "residual" in step.types} == {False}
+
+
+def test_pagerank_stores_names_once_and_iterates_on_numbers(spark, stored_steps):
+    rows = [("Ann", "tt1"), ("Bob", "tt1"), ("Ann", "tt2"), ("Bob", "tt2"), ("Bob", "tt3"), ("Cy", "tt3")]
+    found = sorted(pagerank(frame(spark, rows, "item string, group string")).collect())
+    assert [row[:2] for row in found] == [("Ann", 1), ("Bob", 2), ("Cy", 1)]
+    assert [row.score for row in found] == pytest.approx([57 / 74, 108 / 74, 57 / 74], rel=0.01)
+    assert sum(step.types.get("item") == "string" for step in stored_steps) == 1
