@@ -16,11 +16,20 @@ from reelmill.sinks.database import Database
 from reelmill.sinks.folders import save_once
 from reelmill.sinks.progress import BatchProgress, log_progress
 from reelmill.sources.tables import RATING_COLUMNS, SCHEMAS
+from reelmill.workspace import materialize, release
 
+# The name of the starting log within the ratings table. Where the table does not keep it apart, its rows are
+# counted at the start and taken off the counts of the whole table.
+STARTING_LOAD = "starting-log"
 
-def _row_counts(ratings: DataFrame) -> DataFrame:
+
+def _row_counts(ratings: DataFrame, less: DataFrame | None = None) -> DataFrame:
+    """Each movie's rows and those of them with a null, ``less`` an earlier result if one is given."""
     has_null = F.greatest(*map(F.isnull, RATING_COLUMNS))
-    return ratings.groupBy("movie_id").agg(F.count("*").alias("n_rows"), F.count_if(has_null).alias("n_incomplete"))
+    rows = ratings.select("movie_id", F.lit(1).alias("n_rows"), has_null.cast("int").alias("n_incomplete"))
+    if less is not None:
+        rows = rows.union(less.selectExpr("movie_id", "-n_rows", "-n_incomplete"))
+    return rows.groupBy("movie_id").agg(*sums_of(["n_rows", "n_incomplete"]))
 
 
 class UpdatedDatabase:
@@ -39,12 +48,13 @@ class UpdatedDatabase:
     def start(self, wiki: DataFrame, films: DataFrame, ratings: DataFrame) -> None:
         """Store a cleaned wiki table, a catalog with one row per id and a rating log, as far as they are not stored."""
         save_once(wiki, f"{self.state_dir}/wiki")
-        save_once(_row_counts(ratings), f"{self.state_dir}/starting_counts")
         self.catalog.start(films)
         if not self.database.exists(tables.MOVIES_TABLE):
             tables.publish_movies(movies_of(self._state("wiki"), self.catalog.read()), self.database)
         if not self.database.exists(tables.RATINGS_TABLE):
-            self.database.create(ratings, tables.RATINGS_TABLE)
+            self.database.create(ratings, tables.RATINGS_TABLE, load=STARTING_LOAD)
+        if not self._keeps_start_apart():
+            save_once(_row_counts(ratings), f"{self.state_dir}/starting_counts")
 
     def apply(
         self,
@@ -69,16 +79,23 @@ class UpdatedDatabase:
 
     def summary(self) -> DataFrame:
         """The stored movies with their rating counts, the rows appended since the start, and those with a null."""
-        before = self._state("starting_counts").selectExpr("movie_id", "-n_rows", "-n_incomplete")
-        both = _row_counts(tables.read_ratings(self.database)).union(before).withColumnRenamed("n_rows", "n_appended")
-        appended = both.groupBy("movie_id").agg(*sums_of(["n_appended", "n_incomplete"]))
-        return join_left_aggregate(stored_distribution(self.database), appended, "kaggle_id", "movie_id", hot=[])
+        before = None if self._keeps_start_apart() else self._state("starting_counts")
+        ratings = tables.read_ratings(self.database, without=STARTING_LOAD)
+        appended = _row_counts(ratings, less=before).withColumnRenamed("n_rows", "n_appended")
+        movies = stored_distribution(self.database, hot=[])
+        return join_left_aggregate(movies, appended, "kaggle_id", "movie_id", hot=[])
+
+    def _keeps_start_apart(self) -> bool:
+        return self.database.has_load(tables.RATINGS_TABLE, STARTING_LOAD)
 
     def _state(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.state_dir}/{name}")
 
     def _refresh_movies(self, touched: DataFrame) -> None:
+        """The ids and the changes are each read more than once. Stored, they are also sized rightly for a join."""
+        touched = materialize(touched)
         current = movies_of(self._state("wiki"), self.catalog.read().join(touched, "id", "left_semi"))
         changes = touched.toDF("kaggle_id").join(current.withColumn("deleted", F.lit(False)), "kaggle_id", "left")
-        typed = tables.with_movie_types(changes.fillna({"deleted": True}), "deleted")
+        typed = materialize(tables.with_movie_types(changes.fillna({"deleted": True}), "deleted"))
         self.database.merge(typed, tables.MOVIES_TABLE, "kaggle_id")
+        release(touched, typed)

@@ -3,9 +3,10 @@
 import contextlib
 import io
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -105,3 +106,17 @@ def plan_of(rows: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+@contextlib.contextmanager
+def counted_rows(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """Once the block has ended, the rows that its stages have ``read`` and ``shuffled``, by their task metrics."""
+    context, counts = spark.sparkContext._jsc.sc(), SimpleNamespace(read=0, shuffled=0)
+    first_job = context.dagScheduler().numTotalJobs()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        stage = context.statusStore().lastStageAttempt(stage_id)
+        counts.read += stage.inputRecords()
+        counts.shuffled += stage.shuffleWriteRecords()
