stream_daily_ratings: compare and store a batch in one pass

Symptom: Every batch was copied aside, scanned and shuffled for each of two joins with the stored ratings, and shuffled again to be stored. The first batch was copied and scanned twice with nothing to compare it with.
Evidence: On 7,000,000 ratings the job read 46,510,630 rows in 18 scans and 29 stages, shuffled 437 MB and took 1013 CPU seconds a GB. Its largest task held 67 MB, and a join task up to 63 MB.
Fix: One merge join flags the repeats and leaves the rows evenly spread and in stored order. The semi join runs only where the batch can be broadcast, and the first batch is stored directly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 976 -> 746 s, shuffle 5.88 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 3.27 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 5019 -> 3474 s, shuffle 34.36 -> 23.77 GB, spill 5.30 -> 5.30 GB, read 26.91 -> 19.48 GB, longest task 41 -> 31 s, peak JVM execution memory of a task 1342 -> 1342 MB; with hot keys, at 1 GB of input CPU 1089 -> 766 s, shuffle 5.62 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 3.10 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -41,6 +41,15 @@ def _fits_one_task(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ahead of a join with ``wanted``, drop the rows that cannot match, if Spark can do so by broadcasting its keys.
+
+    Otherwise all rows are returned, as the filter would repeat the scan and the shuffle of the join itself.
+    """
+    wanted_keys = wanted.select(*keys)
+    return rows.join(wanted_keys, list(keys), "left_semi") if _fits_one_task(wanted_keys) else rows
+
+
 def _heaviest(rows: DataFrame, key: Column, size: Column) -> HotKeys:
     sizes = rows.withColumn("_key", key).groupBy("_key").agg(size.alias("size"))
     heaviest = sizes.where(F.col("size") >= HOT_ROWS).orderBy(F.desc("size"), "_key").limit(MAX_HOT_KEYS)

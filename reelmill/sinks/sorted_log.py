@@ -22,9 +22,12 @@ class SortedLog:
         self._schema = schema
         self._order = order
 
-    def append(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """Store a batch unless it has been stored before, and return it as stored."""
-        self._save(rows, batch_no, batch_no)
+    def append(self, rows: DataFrame, batch_no: int, rebalance: bool = True) -> DataFrame:
+        """Store a batch unless it has been stored before, and return it as stored.
+
+        Rows that a shuffle has just spread evenly need no ``rebalance``: each partition becomes a sorted file.
+        """
+        self._save(rows, batch_no, batch_no, rebalance)
         span = 1
         while (batch_no + 1) % (span * FAN_IN) == 0:
             span *= FAN_IN
@@ -61,5 +64,6 @@ class SortedLog:
     def _scan(self, runs: list[tuple[int, int]]) -> DataFrame:
         return self.spark.read.schema(self._schema).parquet(*(self._folder(*run) for run in runs))
 
-    def _save(self, rows: DataFrame, first: int, last: int) -> None:
-        save_once(rows.hint("rebalance", self._order[0]).sortWithinPartitions(*self._order), self._folder(first, last))
+    def _save(self, rows: DataFrame, first: int, last: int, rebalance: bool = True) -> None:
+        spread = rows.hint("rebalance", self._order[0]) if rebalance else rows
+        save_once(spread.sortWithinPartitions(*self._order), self._folder(first, last))

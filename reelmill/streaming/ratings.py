@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.casts import SECONDS_PER_DAY
 from reelmill.operators.intervals import merge_intervals
 from reelmill.operators.reshape import group_count
+from reelmill.operators.skew import prefiltered
 from reelmill.plans.catalog.lists import or_no_genre
 from reelmill.plans.ratings.activity import rated_day
 from reelmill.plans.ratings.counts import sums_of
@@ -49,13 +50,7 @@ class DailyRatings(StreamedTable):
     def contribution(self, batch: DataFrame, batch_no: int) -> DataFrame:
         copies = valid_ratings(batch).groupBy(*RATING_COLUMNS).agg(F.count("*").alias("copies"))
         dated = copies.withColumn("day_no", F.unix_date(rated_day()))
-        arrived, touched = materialize_measured(dated, days=F.array_join(F.collect_set("day_no"), ","))
-        stored = self.seen.before(batch_no).where(f"is_new AND day_no IN ({touched['days'] or 'NULL'})")
-        # A small batch is broadcast to the stored ratings, which are then never shuffled.
-        earlier = stored.join(arrived, list(RATING_COLUMNS), "left_semi").selectExpr(*RATING_COLUMNS, "false AS is_new")
-        compared = arrived.join(earlier, list(RATING_COLUMNS), "left")
-        flagged = self.seen.append(compared.fillna({"is_new": True}), batch_no)
-        release(arrived)
+        flagged = self._record(dated, batch_no)
         new = F.col("is_new").cast("bigint")
         return flagged.select(
             rated_day().alias("day"),
@@ -70,6 +65,21 @@ class DailyRatings(StreamedTable):
     def read(self) -> DataFrame:
         return self.table.read().select("day", "n_ratings", "n_repeats", _mean_rating())
 
+    def _record(self, dated: DataFrame, batch_no: int) -> DataFrame:
+        """Store a batch's distinct ratings, noting whether each ``is_new``, and return them as stored."""
+        if batch_no == 0:
+            return self.seen.append(dated.withColumn("is_new", F.lit(True)), batch_no)
+        arrived, touched = materialize_measured(dated, days=F.array_join(F.collect_set("day_no"), ","))
+        stored = self.seen.before(batch_no).where(f"is_new AND day_no IN ({touched['days'] or 'NULL'})")
+        # A small batch is broadcast to the stored ratings, which are then never shuffled.
+        earlier = prefiltered(stored, arrived, RATING_COLUMNS).selectExpr("day_no", *RATING_COLUMNS, "false AS is_new")
+        # Neither side repeats a key, and the time comes first: a merge join leaves even partitions in the log's order.
+        keys = ["day_no", "rated_epoch", "user_id", "movie_id", "rating"]
+        compared = arrived.join(earlier.hint("merge"), keys, "left")
+        flagged = self.seen.append(compared.fillna({"is_new": True}), batch_no, rebalance=False)
+        release(arrived)
+        return flagged
+
 
 class GenreActivity(StreamedTable):
     """Valid ratings per genre in sliding windows of whole weeks, counted from 1970-01-01."""

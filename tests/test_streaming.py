@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,7 +17,7 @@ from reelmill.streaming.batches import parquet_stream, rating_csv_stream
 from reelmill.streaming.movies import StreamedMovies
 from reelmill.streaming.ratings import DailyRatings, GenreActivity, RatingCounts, RatingSessions
 from tests.odd_tables import catalog_fields, numbered, page, write_tables
-from tests.support import assert_matches_sql, frame
+from tests.support import assert_matches_sql, counted_rows, frame
 
 NUMBERED_MOVIES = standalone("""
 -- uses: numbered_movies
@@ -147,3 +148,48 @@ def test_earlier_batches_are_compacted_into_few_sorted_folders(spark, tmp_path,
     assert [row.day for row in log.before(9).collect()] == list(range(-8, 1))
     assert len(log.before(11).inputFiles()) == 3
     assert len(log.superseded()) == 11
+
+
+@pytest.fixture
+def broadcast_bytes(request, spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, request.param)
+    yield
+    spark.conf.set(setting, before)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1"], indirect=True)
+def test_a_large_batch_is_read_and_shuffled_once_to_compare_it_and_stored_in_order(spark, tmp_path, broadcast_bytes):
+    job, passes = DailyRatings(spark, str(tmp_path)), []
+    for batch_no in range(2):
+        batch = frame(spark, [(n, batch_no, 3.0, 200_000 - 100 * n) for n in range(1000)], SCHEMAS["ratings"])
+        with counted_rows(spark) as rows:
+            job.apply(batch, batch_no)
+        passes.append((rows.read // 1000, rows.shuffled // 1000))
+    # One read and one shuffle of the second batch's three are of the stored ratings.
+    assert passes == [(1, 2), (3, 3)]
+    stored_times = [pq.read_table(path)["rated_epoch"].to_pylist() for path in tmp_path.glob("seen/*/*.parquet")]
+    assert sum(map(len, stored_times)) == 2000 and all(times == sorted(times) for times in stored_times)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["8k"], indirect=True)
+def test_a_small_batch_does_not_shuffle_the_stored_ratings_of_its_day(spark, tmp_path, broadcast_bytes):
+    job = DailyRatings(spark, str(tmp_path))
+    job.apply(frame(spark, [(n, 1, 3.0, 5) for n in range(10_000)], SCHEMAS["ratings"]), 0)
+    with counted_rows(spark) as rows:
+        job.apply(frame(spark, [(7, 1, 3.0, 5), (7, 2, 3.0, 5)], SCHEMAS["ratings"]), 1)
+    assert rows.shuffled < 20
+    assert job.read().collect() == [(date(1970, 1, 1), 10_001, 1, 3.0)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"], indirect=True)
+@pytest.mark.parametrize("opening", [[], [[]]], ids=["full first batch", "empty first batch"])
+def test_daily_figures_skip_invalid_rows_and_count_repeats_in_every_batch(spark, tmp_path, broadcast_bytes, opening):
+    resent, late, next_day = (1, 1, 4.0, 86_399), (2, 1, 1.0, 1), (1, 1, 5.0, 86_400)
+    invalid = [(None, 1, 4.0, 5), (1, None, 4.0, 5), (1, 1, None, 5), (1, 1, 4.0, None), (1, 1, 4.2, 5), (1, 1, 4.0, 0)]
+    batches = [[resent, resent, *invalid], [], [resent, next_day], invalid, [late, late, resent, next_day]]
+    job = DailyRatings(spark, str(tmp_path))
+    for batch_no, batch in enumerate(opening + batches):
+        job.apply(frame(spark, batch, SCHEMAS["ratings"]), batch_no)
+    assert sorted(job.read().collect()) == [(date(1970, 1, 1), 2, 4, 2.5), (date(1970, 1, 2), 1, 1, 5.0)]
