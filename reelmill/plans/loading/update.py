@@ -1,6 +1,7 @@
 """The follow-up job: later catalog and rating deliveries, applied to the stored movies and ratings."""
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ class UpdatedDatabase:
         save_once(wiki, f"{self.state_dir}/wiki")
         self.catalog.start(films)
         if not self.database.exists(tables.MOVIES_TABLE):
-            tables.publish_movies(movies_of(self._state("wiki"), self.catalog.read()), self.database)
+            tables.publish_movies(movies_of(self._wiki, self.catalog.read()), self.database)
         if not self.database.exists(tables.RATINGS_TABLE):
             self.database.create(ratings, tables.RATINGS_TABLE, load=STARTING_LOAD)
         if not self._keeps_start_apart():
@@ -91,10 +92,15 @@ class UpdatedDatabase:
     def _state(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.state_dir}/{name}")
 
+    @cached_property
+    def _wiki(self) -> DataFrame:
+        """The stored wiki table never changes, so its files and schema are looked up once."""
+        return self._state("wiki")
+
     def _refresh_movies(self, touched: DataFrame) -> None:
         """The ids and the changes are each read more than once. Stored, they are also sized rightly for a join."""
         touched = materialize(touched)
-        current = movies_of(self._state("wiki"), self.catalog.read().join(touched, "id", "left_semi"))
+        current = movies_of(self._wiki, self.catalog.read().join(touched, "id", "left_semi"))
         changes = touched.toDF("kaggle_id").join(current.withColumn("deleted", F.lit(False)), "kaggle_id", "left")
         typed = materialize(tables.with_movie_types(changes.fillna({"deleted": True}), "deleted"))
         self.database.merge(typed, tables.MOVIES_TABLE, "kaggle_id")
