@@ -98,10 +98,11 @@ class UpdatedDatabase:
         return self._state("wiki")
 
     def _refresh_movies(self, touched: DataFrame) -> None:
-        """The ids and the changes are each read more than once. Stored, they are also sized rightly for a join."""
+        """The ids, their films and the changes are each read twice. Stored, they are also sized rightly for a join."""
         touched = materialize(touched)
-        current = movies_of(self._wiki, self.catalog.read().join(touched, "id", "left_semi"))
+        films = materialize(self.catalog.read().join(touched, "id", "left_semi"))
+        current = movies_of(self._wiki, films)
         changes = touched.toDF("kaggle_id").join(current.withColumn("deleted", F.lit(False)), "kaggle_id", "left")
         typed = materialize(tables.with_movie_types(changes.fillna({"deleted": True}), "deleted"))
         self.database.merge(typed, tables.MOVIES_TABLE, "kaggle_id")
-        release(touched, typed)
+        release(touched, films, typed)

@@ -65,6 +65,16 @@ def as_if_large(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def broadcast_bytes(request, spark):
+    """Run a test with its parameter as the size up to which Spark broadcasts a table."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, request.param)
+    yield
+    spark.conf.set(setting, before)
+
+
 @pytest.fixture
 def stored_steps(monkeypatch) -> list[SimpleNamespace]:
     """The column ``types`` and ``n_rows`` of every intermediate table that is stored during a test."""

@@ -150,15 +150,6 @@ def test_earlier_batches_are_compacted_into_few_sorted_folders(spark, tmp_path,
     assert len(log.superseded()) == 11
 
 
-@pytest.fixture
-def broadcast_bytes(request, spark):
-    setting = "spark.sql.autoBroadcastJoinThreshold"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, request.param)
-    yield
-    spark.conf.set(setting, before)
-
-
 @pytest.mark.parametrize("broadcast_bytes", ["-1"], indirect=True)
 def test_a_large_batch_is_read_and_shuffled_once_to_compare_it_and_stored_in_order(spark, tmp_path, broadcast_bytes):
     job, passes = DailyRatings(spark, str(tmp_path)), []
